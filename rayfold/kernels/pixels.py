@@ -88,9 +88,15 @@ def augment(picture: np.ndarray, draws: Mapping | None, size: int) -> np.ndarray
 
 def to_tensor(picture: np.ndarray, means: Sequence[float], stds: Sequence[float]) -> np.ndarray:
     """Three float channels in which a level v has become (v / 255 - mean) / std."""
-    tensor = whole_levels(picture).astype(np.float32) - np.float32(255 * np.array(means))[:, None, None]
-    tensor *= np.float32(1 / (255 * np.array(stds)))[:, None, None]
-    return tensor
+    tables, levels = _normalized_levels(tuple(means), tuple(stds)), whole_levels(picture)
+    if len(levels) == 1:
+        return tables.take(levels[0], axis=1)
+    return np.stack([table.take(channel) for table, channel in zip(tables, levels)])
+
+
+@lru_cache(maxsize=8)
+def _normalized_levels(means: tuple[float, ...], stds: tuple[float, ...]) -> np.ndarray:
+    return np.array([(np.arange(256) / 255 - mean) / std for mean, std in zip(means, stds)], np.float32)
 
 
 def _gray(picture: np.ndarray) -> np.ndarray:

@@ -68,10 +68,10 @@ def attach_images(manifest: DataFrame, images: DataFrame) -> DataFrame:
     )
 
 
-def require_status(rows: DataFrame, expected: str) -> DataFrame:
-    """The same rows, but computing them fails, naming the path, at the first whose `status` is another."""
-    message = F.format_string("image %s is %s", "image_path", "status")
-    return rows.where(F.assert_true(F.col("status") == expected, message).isNull())
+def require_status(rows: DataFrame, expected: str) -> None:
+    """Fail, naming one such path, if any row has another `status`."""
+    if row := rows.where(F.col("status") != expected).select("image_path", "status").first():
+        raise ValueError(f"image {row.image_path} is {row.status}")
 
 
 def audit_image_tree(manifest: DataFrame, files: DataFrame) -> DataFrame:

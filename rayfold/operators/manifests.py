@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     age, first_label = MANIFEST_COLUMNS.index("age"), MANIFEST_COLUMNS.index(FINDINGS[0])
     status = f"""
         CASE
-            WHEN coalesce(_fields, array('')) = array('') THEN 'blank'
+            WHEN coalesce(line_text, '') IN ('', '\\r') THEN 'blank'
             WHEN size(_fields) != {len(MANIFEST)} THEN 'field_count'
             WHEN _fields[0] != ''
                 AND (_fields[{age}] = ''

@@ -48,7 +48,9 @@ def pair_predictions(scores: DataFrame, manifest: DataFrame, strict: bool = Fals
         .withColumn("status", F.lit("unlisted"))
     )
     pairs = listed.unionByName(unlisted, allowMissingColumns=True)
-    return require_status(pairs, "paired") if strict else pairs
+    if strict:
+        require_status(pairs, "paired")
+    return pairs
 
 
 def with_truth(scored: DataFrame, manifest: DataFrame, *attributes: str) -> DataFrame:

@@ -13,7 +13,9 @@ _STORED_FEATURES = "image_path string, features array<float>, readable boolean"
 
 
 def _store_by_status(rows: DataFrame, output: str, good: str, strict: bool) -> DataFrame:
-    stored = store(require_status(rows, good) if strict else rows, output, "status")
+    stored = store(rows, output, "status")
+    if strict:
+        require_status(stored, good)
     return stored.where(stored.status == good).drop("status")
 
 

@@ -53,6 +53,8 @@ def upsert(changes: DataFrame, table: str, batch_id: int, keys: Sequence[str]) -
     """Publish a table of summaries with a micro-batch's changed rows in place of those with the same keys."""
     versions = Versions(changes.sparkSession, table)
     if batch_id in versions.committed():
+        # A replayed micro-batch must still be computed, or its stateful operators would not save their state.
+        changes.write.format("noop").mode("append").save()
         return
     if current := versions.latest():
         with_changes = changes.withColumn("_is_new", F.lit(True)).unionByName(
