@@ -74,3 +74,8 @@ def penalized_auc() -> Column:
         "try_divide(n + 2, n) * (wins + positives_at_one / 2 * (n_soft + 1) + negatives_at_zero / 2)"
         " / (double(n_positive + 1) * (n_negative + n_soft + 1))"
     )
+
+
+def macro_auc() -> Column:
+    """The aggregate plain mean of the penalized AUC over the tallies of a group's findings."""
+    return F.avg(penalized_auc())

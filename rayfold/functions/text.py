@@ -4,13 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take padded text, "NaN" and suffixes such as "1d"; these patterns do not.
-WHOLE_NUMBER = r"[+-]?[0-9]+"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_WHOLE_NUMBER = r"[+-]?[0-9]+"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
+def whole_number_sql(text: str) -> str:
+    """SQL for the 32-bit whole number that a text expression spells, or null."""
+    return rf"IF({text} RLIKE r'\A{_WHOLE_NUMBER}\z', try_cast({text} AS int), NULL)"
+
+
+def decimal_number_sql(text: str) -> str:
+    """SQL for the decimal number, with or without an exponent, that a text expression spells, or null."""
+    return rf"IF({text} RLIKE r'\A{_DECIMAL_NUMBER}\z', try_cast({text} AS double), NULL)"
+
+
+def without_carriage_return(name: str) -> Column:
+    """A column's text without one final carriage return."""
+    return F.expr(rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line, without enclosing quotes and with nothing trimmed.
 

@@ -68,6 +68,12 @@ def select_and_test(outputs: DataFrame, runs: DataFrame, scores: DataFrame, mani
         )
         .where("place = 1")
         .selectExpr(
-            "policy_name", "n_candidates", "run_id", "epoch_no", "auc AS valid_auc", "loss AS valid_loss", "test_macro_f1"
+            "policy_name",
+            "n_candidates",
+            "run_id",
+            "epoch_no",
+            "auc AS valid_auc",
+            "loss AS valid_loss",
+            "test_macro_f1",
         )
     )

@@ -4,8 +4,9 @@ Examples are joined once and cached as packed matrices. A pass over them is one
 sums of the size of the model, and any number of heads, under any number of label policies, share it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,30 +21,45 @@ from rayfold.kernels.arrays import rebatched, to_matrix
 from rayfold.kernels.metrics import cross_entropy, sigmoid
 from rayfold.operators.heads import attach_features, load_heads
 from rayfold.operators.history import DivergenceError
-from rayfold.operators.labels import DEFAULT_POLICY, LabelPolicy
-from rayfold.operators.sums import PartitionSums, cached_for_sums
-from rayfold.runtime import small_frame
+from rayfold.operators.labels import DEFAULT_POLICY, LabelPolicy, per_label_policy
+from rayfold.operators.sums import cached, sum_over_partitions
+from rayfold.runtime import map_in_arrow, small_frame
 from rayfold.schema import FINDINGS, N_FINDINGS
 
 _ROWS_PER_BLOCK = 2048
 
 
+class Blocks(NamedTuple):
+    """Cached examples, each row a block of them, and the number of partitions they lie in."""
+
+    rows: DataFrame
+    n_partitions: int
+
+
 class Slope(NamedTuple):
-    """What a pass tells about a stack of heads: each finding's mean `loss`, and the `gradient` of their mean."""
+    """What a pass tells about a stack of heads: the `gradient` of each one's loss, and that `loss` by finding."""
 
     n_examples: int
-    loss: np.ndarray
     gradient: np.ndarray
+    loss: np.ndarray | None = None
 
 
-def training_examples(manifest: DataFrame, features: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """The manifest rows that have usable `features` and whose raw `labels` every policy turns into targets."""
-    is_usable = " AND ".join(f"({name} BETWEEN 0 AND 1 OR {name} = -1) IS NOT FALSE" for name in FINDINGS)
-    rows = manifest.where(F.expr(is_usable)).select("image_path", pack_labels("double").alias("labels"))
-    return attach_features(rows, features, n_features)
+def training_examples(
+    manifest: DataFrame, features: DataFrame, policy: LabelPolicy | None = DEFAULT_POLICY, n_features: int = N_FEATURES
+) -> DataFrame:
+    """The manifest rows that have usable `features` and whose `labels` a policy turns into targets in [0, 1].
+
+    These rows are the same under every policy. Without one, their labels stay raw.
+    """
+    rows = manifest.where(" AND ".join(f"({name} BETWEEN 0 AND 1 OR {name} = -1) IS NOT FALSE" for name in FINDINGS))
+    if policy:
+        rows = per_label_policy(rows, policy)
+    rows = rows.select("image_path", pack_labels("double").alias("labels"))
+    return attach_features(rows, features, n_features, keys_from=manifest)
 
 
-def cached_blocks(examples: DataFrame) -> AbstractContextManager[PartitionSums]:
+@contextmanager
+def cached_blocks(examples: DataFrame) -> Iterator[Blocks]:
     """The examples cached in blocks that reach NumPy without any work per row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,10 +67,11 @@ def cached_blocks(examples: DataFrame) -> AbstractContextManager[PartitionSums]:
             yield pa.record_batch({name: [to_matrix(block[name]).tobytes()] for name in ("features", "labels")})
 
     vectors = examples.select(F.col("features").cast("array<float>"), F.col("labels").cast("array<double>"))
-    return cached_for_sums(vectors.mapInArrow(pack, "features binary, labels binary"))
+    with cached(map_in_arrow(vectors, pack, "features binary, labels binary")) as rows:
+        yield Blocks(rows, rows.rdd.getNumPartitions())
 
 
-def _mean_over(blocks: PartitionSums, terms: Callable[[np.ndarray, np.ndarray], tuple]) -> tuple | None:
+def _mean_over(blocks: Blocks, terms: Callable[[np.ndarray, np.ndarray], Iterable]) -> tuple | None:
     """The number of examples and the means of `terms(inputs, labels)`, where inputs end in a 1 for the bias."""
 
     def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -64,42 +81,47 @@ def _mean_over(blocks: PartitionSums, terms: Callable[[np.ndarray, np.ndarray],
                 features = np.frombuffer(features.as_buffer(), np.float32).reshape(len(labels), -1)
                 yield len(labels), *terms(np.column_stack([features, np.ones(len(labels))]), labels.T)
 
-    total = blocks.total(summands)
+    total = sum_over_partitions(*blocks, summands)
     return total and (int(total[0]), *(part / total[0] for part in total[1:]))
 
 
-def _resolver(policies: Sequence[LabelPolicy]) -> Callable[[np.ndarray], np.ndarray]:
-    """From raw (finding, example) labels, NaN where blank, to (policy, finding, example) targets."""
-    blank = np.array([policy.blank_values for policy in policies])[:, :, None]
-    uncertain = np.array([policy.uncertain_values for policy in policies])[:, :, None]
-    return lambda labels: np.where(np.isnan(labels), blank, np.where(labels == -1, uncertain, labels))
-
-
 def measure_slope(
-    blocks: PartitionSums, heads: np.ndarray, policies: Sequence[LabelPolicy] = (DEFAULT_POLICY,)
+    blocks: Blocks, heads: np.ndarray, policies: Sequence[LabelPolicy] = (), with_loss: bool = False
 ) -> Slope | None:
-    """One pass for a (head, finding, weight) stack under one policy or one for each head; None without examples."""
-    resolve = _resolver(policies)
-
-    def terms(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        targets, scores = resolve(labels), sigmoid(heads @ inputs.T)
-        return cross_entropy(targets, scores).sum(axis=-1), (scores - targets) @ inputs / N_FINDINGS
+    """One pass for a (head, finding, weight) stack; None without examples.
 
-    means = _mean_over(blocks, terms)
-    if means and np.isnan(means[1]).any():
+    For examples with raw labels, `policies` gives each head's. The logarithms of the loss cost as much as the
+    rest of the pass, so they are taken only on request; a NaN loss shows in the gradient as well.
+    """
+    blank = np.array([policy.blank_values for policy in policies])[..., None]
+    uncertain = np.array([policy.uncertain_values for policy in policies])[..., None]
+
+    def terms(inputs: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+        targets = np.where(np.isnan(labels), blank, np.where(labels == -1, uncertain, labels)) if policies else labels
+        scores = sigmoid(heads @ inputs.T)
+        yield (scores - targets) @ inputs / N_FINDINGS
+        if with_loss:
+            yield cross_entropy(targets, scores).sum(axis=-1)
+
+    if not (means := _mean_over(blocks, terms)):
+        return None
+    slope = Slope(*means)
+    if np.isnan(slope.gradient).any():
         raise DivergenceError("the training loss is NaN")
-    return means and Slope(*means)
+    return slope
 
 
 def descend(
-    blocks: PartitionSums,
+    blocks: Blocks,
     state: Adam,
     rate: float | np.ndarray = LEARNING_RATE,
     weight_decay: float | np.ndarray = 0.0,
-    policies: Sequence[LabelPolicy] = (DEFAULT_POLICY,),
+    *,
+    policies: Sequence[LabelPolicy] = (),
+    with_loss: bool = False,
 ) -> Iterator[tuple[Slope, Adam]]:
     """Epochs of one Adam update each, for as long as they are asked for: the slope before it, the state after."""
-    while slope := measure_slope(blocks, state.values, policies):
+    while slope := measure_slope(blocks, state.values, policies, with_loss):
         state = state.update(slope.gradient, rate, weight_decay)
         yield slope, state
 
@@ -125,7 +147,6 @@ def train_head_step(
 def fit_to_optimum(
     examples: DataFrame,
     weight_decay: float = 0.001,
-    policy: LabelPolicy = DEFAULT_POLICY,
     *,
     n_features: int = N_FEATURES,
     tolerance: float = 1e-7,
@@ -140,11 +161,13 @@ def fit_to_optimum(
         raise ValueError("without weight decay the minimum need not exist")
     best = np.zeros((N_FINDINGS, n_features + 1))
     step, objective, gain = np.zeros_like(best), np.full(N_FINDINGS, np.inf), np.full(N_FINDINGS, np.inf)
-    columns = "finding string, n_examples bigint, objective double, weights array<double>, bias double, n_iterations int"
+    columns = (
+        "finding string, n_examples bigint, objective double, weights array<double>, bias double, n_iterations int"
+    )
     with cached_blocks(examples) as blocks:
         for iteration in range(1, max_iterations + 1):
             trial = best - step
-            means = _mean_over(blocks, _newton_terms(trial, policy))
+            means = _mean_over(blocks, partial(_newton_terms, trial))
             if not means:
                 return small_frame(examples.sparkSession, [], columns)
             n_examples, loss, gradient, curvature = means
@@ -163,14 +186,10 @@ def fit_to_optimum(
     raise DivergenceError(f"the fit has not converged after {max_iterations} passes")
 
 
-def _newton_terms(head: np.ndarray, policy: LabelPolicy) -> Callable[[np.ndarray, np.ndarray], tuple]:
-    resolve = _resolver([policy])
-
-    def terms(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        (targets,), logits = resolve(labels), head @ inputs.T
-        scores = sigmoid(logits)
-        weighted = (inputs * root[:, None] for root in np.sqrt(scores * (1 - scores)))
-        loss = (np.logaddexp(0, logits) - targets * logits).sum(axis=1)
-        return loss, (scores - targets) @ inputs, np.array([matrix.T @ matrix for matrix in weighted])
-
-    return terms
+def _newton_terms(head: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each finding's summed loss over a block, with its first and second derivatives."""
+    logits = head @ inputs.T
+    scores = sigmoid(logits)
+    weighted = (inputs * root[:, None] for root in np.sqrt(scores * (1 - scores)))
+    loss = (np.logaddexp(0, logits) - targets * logits).sum(axis=1)
+    return loss, (scores - targets) @ inputs, np.array([matrix.T @ matrix for matrix in weighted])

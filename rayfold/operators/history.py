@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rayfold.defaults import REPORT_EVERY
 from rayfold.functions.labels import finding_name
-from rayfold.functions.scores import comparable
+from rayfold.functions.scores import comparable, weighted_mean
 from rayfold.functions.vectors import has_nan, is_finite, is_finite_vector
 from rayfold.operators.ordered import latest_per_key, running_sums
 from rayfold.schema import BATCH_KEYS, EPOCH_KEYS, FINDINGS, N_FINDINGS, PASS_KEYS
@@ -13,8 +13,6 @@ from rayfold.schema import BATCH_KEYS, EPOCH_KEYS, FINDINGS, N_FINDINGS, PASS_KE
 # Running means are taken over blocks of 2**BLOCK_BITS batch numbers, so a long pass spreads over many tasks.
 BLOCK_BITS = 12
 
-CURVE_COLUMNS = ("train_loss", "valid_loss", "train_auc", "valid_auc")
-
 
 class DivergenceError(RuntimeError):
     """A training loss became NaN."""
@@ -76,25 +74,43 @@ def running_label_auc(log: DataFrame, phase: str = "valid") -> DataFrame:
     )
 
 
+def _curves() -> list[Column]:
+    """The aggregates of an epoch's batches; one whose size is null takes no part."""
+    weights = {phase: f"IF(phase = '{phase}', batch_size, NULL)" for phase in ("train", "valid")}
+    return [
+        weighted_mean(figure, weight).alias(f"{phase}_{figure}")
+        for figure in ("loss", "auc")
+        for phase, weight in weights.items()
+    ]
+
+
 def learning_curves(log: DataFrame) -> DataFrame:
     """Each epoch's size-weighted training and validation figures side by side; null for a missing phase."""
+    return usable_batches(log).groupBy(*EPOCH_KEYS).agg(*_curves())
 
-    def curve(name: str) -> Column:
-        phase, figure = name.split("_")
-        weight = f"IF(phase = '{phase}', batch_size, NULL)"
-        return F.expr(f"sum({figure} * {weight}) / sum({weight}) AS {name}")
 
-    return usable_batches(log).groupBy(*EPOCH_KEYS).agg(*map(curve, CURVE_COLUMNS))
+def condense_log(log: DataFrame) -> DataFrame:
+    """Each batch's latest entry, and `had_nan` if any of them had a NaN loss. Takes its own output, too."""
+    was_nan = "had_nan" if "had_nan" in log.columns else "isnan(loss)"
+    return log.groupBy(*BATCH_KEYS).agg(
+        *(F.expr(f"max_by({name}, logged_at) AS {name}") for name in ("batch_size", "loss", "auc")),
+        F.expr("max(logged_at) AS logged_at"),
+        F.expr(f"bool_or({was_nan}) AS had_nan"),
+    )
 
 
 def monitored_curves(log: DataFrame) -> DataFrame:
     """`learning_curves` for every epoch with any entry, and whether a training entry of it `diverged`."""
-    alerts = log.groupBy(*EPOCH_KEYS).agg(F.expr("bool_or(phase = 'train' AND isnan(loss)) AS diverged"))
-    return alerts.join(learning_curves(log), list(EPOCH_KEYS), "left").select(*EPOCH_KEYS, *CURVE_COLUMNS, "diverged")
+    return (
+        condense_log(log)
+        .withColumn("batch_size", F.when(_is_usable(), F.col("batch_size")))
+        .groupBy(*EPOCH_KEYS)
+        .agg(*_curves(), F.expr("bool_or(had_nan AND phase = 'train') AS diverged"))
+    )
 
 
 def mark_saved_epochs(curves: DataFrame) -> DataFrame:
-    """Add `is_saved`, for an epoch whose validation AUC beats 0 and all earlier ones, and `is_best` for the last such."""
+    """Add `is_saved` where the validation AUC beats 0 and all earlier ones, and `is_best` for the last such."""
     run = Window.partitionBy("run_id")
     auc = comparable("valid_auc")
     best_before = F.max(auc).over(run.orderBy("epoch_no").rowsBetween(Window.unboundedPreceding, -1))

@@ -20,7 +20,7 @@ def in_folder(images: DataFrame, prefix: str) -> DataFrame:
 
 def not_yet_done(images: DataFrame, done: DataFrame) -> DataFrame:
     """The files whose path is not in `done`. Paths are compared by themselves, so a few new files move no others."""
-    return keep_wanted(images, images.select("image_path").join(done, "image_path", "left_anti"), "image_path")
+    return keep_wanted(images, images.select("image_path").join(done, "image_path", "left_anti"))
 
 
 def mark_readable(images: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def decode_images(images: DataFrame) -> DataFrame:
     )
 
 
-def attach_files(rows: DataFrame, images: DataFrame) -> DataFrame:
+def attach_files(rows: DataFrame, images: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add each row's still encoded picture, and `has_file`, which is null if its path names none.
 
     Joining comes before decoding, so only compressed bytes are shuffled. The rows of a path that is listed
-    very often are spread over many tasks.
+    very often are spread over many tasks; see `skew_join`.
     """
     pictures = path_and_picture(images).withColumn("has_file", F.lit(True))
-    return skew_join(rows, pictures, "image_path", "left", rows_per_task=_IMAGES_WORTH_A_TASK)
+    return skew_join(rows, pictures, "image_path", "left", rows_per_task=_IMAGES_WORTH_A_TASK, keys_from=keys_from)
 
 
 def file_status() -> Column:

@@ -9,16 +9,20 @@ from pyspark.sql.types import ArrayType
 
 from rayfold.runtime import task_count
 
-# A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = 1000
+# A hot key is never cut into pieces of fewer rows than this.
+MIN_PIECE_ROWS = 100
 
 # Upper bounds on what is sent to every task: salted keys, inlined variants, and bytes of wanted keys.
 MAX_HOT_KEYS = 256
 MAX_INLINE_VARIANTS = 10_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Pieces are hashed to partitions, so they must be small to even out. A key is hot from a quarter of a partition.
+_PIECES_PER_PARTITION = 64
+_PIECES_OF_A_HOT_KEY = 16
+
 _SKETCH_ITEMS = 8192
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 64
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> tuple[int, dict[str | None, int]]:
@@ -26,11 +30,11 @@ def find_hot_keys(rows: DataFrame, key: str) -> tuple[int, dict[str | None, int]
 
     One scan of the column feeds a frequent-items sketch of fixed size; no rows are shuffled.
     """
-    n_rows, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
-    ).first()
-    piece = max(n_rows / task_count(rows.sparkSession) / 4, MIN_HOT_ROWS)
-    return n_rows, {value: math.ceil(count / piece) for value, count in frequent or [] if count > 2 * piece}
+    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
+    n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
+    piece = max(n_rows / task_count(rows.sparkSession) / _PIECES_PER_PARTITION, MIN_PIECE_ROWS)
+    pieces = {value: math.ceil(count / piece) for value, count in frequent or []}
+    return n_rows, {value: n_pieces for value, n_pieces in pieces.items() if n_pieces >= _PIECES_OF_A_HOT_KEY}
 
 
 def skew_join(
@@ -41,54 +45,54 @@ def skew_join(
     *,
     also_on: Sequence[str] = (),
     rows_per_task: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a few values of `key` may dominate, to a `lookup` with few rows per value.
 
     The rows of each hot value are salted over several partitions and its lookup rows are copied to each;
-    all other values join as usual. `how` is `inner`, `left`, `left_semi` or `left_anti`. Where later
-    work costs far more than its bytes suggest, `rows_per_task` says how few rows are worth a task.
+    all other values join as usual. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+    Where later work costs far more than its bytes suggest, `rows_per_task` says how few rows are worth a task.
+    Where `rows` are costly to compute, `keys_from` is a cheaper table with the same keys to look for hot ones in.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would report the copies of a lookup row")
     on = [key, *also_on]
-    n_rows, pieces = find_hot_keys(rows, key)
+    n_rows, pieces = find_hot_keys(rows if keys_from is None else keys_from, key)
     if pieces:
         n_salts = _pieces_of(F.col(key), pieces)
-        # The partition number parts identical rows. Unlike a random salt, it is the same after a retry.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        rows = rows.withColumn("_salt", F.pmod(spread, n_salts).cast("int"))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        on.append("_salt")
+        rows, lookup, on = _deal_salts(rows, n_salts), _copy_to_salts(lookup, n_salts), [*on, "_salt"]
     if rows_per_task:
         rows = rows.repartition(min(n_rows // rows_per_task + 1, task_count(rows.sparkSession)), *on)
+    if how == "inner" and (pieces or rows_per_task):
+        # Were Spark to broadcast `rows`, a hot value's rows would all meet in the task that reads its lookup row.
+        lookup = lookup.hint("merge")
     return rows.join(lookup, on, how).drop("_salt")
 
 
-def keep_wanted(heavy: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a table of large, uniquely keyed rows whose key is in `wanted`.
+def keep_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with one of the distinct `wanted` keys in all of their columns.
 
-    Keys that are measured to be few are broadcast, so the large rows are filtered where they are read.
+    Keys that are measured to be few are broadcast, so the large table is filtered where it is read.
     Otherwise both sides are shuffled.
     """
-    wanted = wanted.select(key)
-    n_bytes = wanted.agg(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return heavy.join(F.broadcast(wanted) if n_bytes <= MAX_BROADCAST_BYTES else wanted, key, "left_semi")
+    key_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + _ROW_OVERHEAD_BYTES
+    are_few = (wanted.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(wanted) if are_few else wanted, wanted.columns, "left_semi")
 
 
 def for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Repeat each row for every variant of a job, such as its label policies or its runs.
 
     A short list of variants becomes a literal, and the rows are repeated where they are read. A longer
-    one is copied to a fixed number of lanes, and each row is shuffled to one of them.
+    one is copied to a fixed number of salts, and each row is shuffled to one of them.
     """
     listed = variants.select(F.to_json(F.struct("*"))).limit(MAX_INLINE_VARIANTS + 1).collect()
     if len(listed) <= MAX_INLINE_VARIANTS:
         text = f"[{','.join(variant for (variant,) in listed)}]"
         return rows.select("*", F.inline(F.from_json(F.lit(text), ArrayType(variants.schema))))
-    n_lanes = task_count(rows.sparkSession)
-    rows = rows.withColumn("_lane", F.abs(F.xxhash64(F.spark_partition_id(), *rows.columns) % n_lanes))
-    variants = variants.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    return rows.join(variants, "_lane").drop("_lane")
+    n_salts = F.lit(task_count(rows.sparkSession))
+    return _deal_salts(rows, n_salts).join(_copy_to_salts(variants, n_salts), "_salt").drop("_salt")
 
 
 def _pieces_of(key: Column, pieces: dict[str | None, int]) -> Column:
@@ -98,3 +102,14 @@ def _pieces_of(key: Column, pieces: dict[str | None, int]) -> Column:
         by_value = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
         n_pieces = n_pieces.when(key.isin(*named), by_value[key])
     return n_pieces.otherwise(1)
+
+
+def _deal_salts(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """Hand out salts in turn, which parts even identical rows. The local sort makes a retry deal the same way."""
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    turn = F.spark_partition_id() + F.monotonically_increasing_id()
+    return in_fixed_order.withColumn("_salt", (turn % n_salts).cast("int"))
+
+
+def _copy_to_salts(rows: DataFrame, n_salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -5,7 +5,7 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rayfold.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, csv_fields
+from rayfold.functions.text import csv_fields, decimal_number_sql, whole_number_sql, without_carriage_return
 from rayfold.operators.joins import skew_join
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient, prepare_splits
 from rayfold.schema import FINDINGS, MANIFEST, MANIFEST_COLUMNS, N_FINDINGS
@@ -16,6 +16,9 @@ RULES = ("no_patient", "repeated_path", "conflicting_labels", "bad_label")
 # The columns that say which delivered line a row came from, in the order in which they decide a conflict.
 PROVENANCE = ("received_at", "delivery_id", "line_no")
 
+# The spellings of a label that are common enough to be accepted without parsing them.
+_USUAL_LABELS = ("", "1.0", "0.0", "-1.0", "1", "0", "-1")
+
 
 def check_manifest(manifest: DataFrame) -> None:
     """Fail unless the columns, their types and their order are a manifest's; labels are packed by position."""
@@ -39,22 +42,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is `blank`, `field_count`, `bad_value` or `ok`; the manifest columns are null unless it is
     `ok`. Each line is judged by itself, so this needs no shuffle and also works on a stream.
     """
-    age, first_label = MANIFEST_COLUMNS.index("age"), MANIFEST_COLUMNS.index(FINDINGS[0])
-    status = f"""
-        CASE
-            WHEN coalesce(line_text, '') IN ('', '\\r') THEN 'blank'
-            WHEN size(_fields) != {len(MANIFEST)} THEN 'field_count'
-            WHEN _fields[0] != ''
-                AND (_fields[{age}] = ''
-                     OR _fields[{age}] RLIKE r'\\A{WHOLE_NUMBER}\\z' AND try_cast(_fields[{age}] AS int) IS NOT NULL)
-                AND forall(
-                    slice(_fields, {first_label + 1}, {N_FINDINGS}),
-                    text -> text = '' OR text RLIKE r'\\A{DECIMAL_NUMBER}\\z' AND abs(try_cast(text AS double)) IN (0, 1))
-                THEN 'ok'
-            ELSE 'bad_value'
-        END"""
     values = (
-        f"IF(status = 'ok', try_cast(nullif(get(_fields, {place}), '') AS {column.dataType.simpleString()}), NULL)"
+        f"try_cast(IF(status = 'ok', nullif(_fields[{place}], ''), NULL) AS {column.dataType.simpleString()})"
         f" AS {column.name}"
         for place, column in enumerate(MANIFEST)
     )
@@ -62,12 +51,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # split and check each line once for every mention of a field.
     return (
         lines.where("line_no > 1")
-        .withColumn("_fields", csv_fields(F.regexp_replace("line_text", r"\r\z", "")))
-        .withColumn("status", F.expr(f"explode(array({status}))"))
+        .withColumn("_line", without_carriage_return("line_text"))
+        .withColumn("_fields", csv_fields(F.col("_line")))
+        .withColumn("status", F.explode(F.array(_line_status())))
         .selectExpr(*lines.columns, "status", *values)
     )
 
 
+def _line_status() -> Column:
+    age = f"_fields[{MANIFEST_COLUMNS.index('age')}]"
+    labels = f"slice(_fields, {MANIFEST_COLUMNS.index(FINDINGS[0]) + 1}, {N_FINDINGS})"
+    is_age = f"{age} = '' OR {whole_number_sql(age)} IS NOT NULL"
+    is_label = f"text IN {_USUAL_LABELS} OR abs({decimal_number_sql('text')}) IN (0, 1)"
+    return F.expr(f"""
+        CASE
+            WHEN coalesce(_line, '') = '' THEN 'blank'
+            WHEN size(_fields) != {len(MANIFEST)} THEN 'field_count'
+            WHEN _fields[0] != '' AND ({is_age}) AND forall({labels}, text -> {is_label}) THEN 'ok'
+            ELSE 'bad_value'
+        END""")
+
+
 def rejection_reason() -> Column:
     """Why a parsed line cannot join a split: its status, or `no_patient`; null for a usable line."""
     return F.when(F.col("status") != "ok", F.col("status")).when(~has_patient(), "no_patient")
@@ -121,11 +125,11 @@ def failing_rows(train: DataFrame, test: DataFrame) -> DataFrame:
         "conflicting_labels": F.expr("n_labellings > 1"),
         "bad_label": F.expr(f"IF(manifest = 'train', {bad_in_train}, {bad_in_test})"),
     }
-    broken_rules = F.array_compact(F.array(*(F.when(is_broken[rule], rule) for rule in RULES)))
+    broken_rules = F.split(F.concat_ws(" ", *(F.when(is_broken[rule], rule) for rule in RULES)), " ")
     return (
         skew_join(rows, repeated_paths, "image_path", "left", also_on=["manifest"])
+        .where(F.greatest(*is_broken.values()))
         .select(*rows.columns, broken_rules.alias("broken_rules"))
-        .where("size(broken_rules) > 0")
     )
 
 

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from rayfold.defaults import BATCH_SIZE, SEED
 from rayfold.functions.labels import finding_name
-from rayfold.functions.scores import bce_loss, is_soft, masked_auc, mean_loss, penalized_auc, plain_auc, weighted_mean
+from rayfold.functions.scores import (
+    bce_loss,
+    is_soft,
+    macro_auc,
+    masked_auc,
+    mean_loss,
+    penalized_auc,
+    plain_auc,
+    weighted_mean,
+)
 from rayfold.functions.vectors import is_unit_vector
 from rayfold.operators.batching import assign_batches
 from rayfold.operators.tallies import large_groups, tally_batches, tally_groups, to_cells
@@ -45,13 +54,41 @@ def auc_lower_bound(outputs: DataFrame) -> DataFrame:
     )
 
 
+def mask_uncertain(cells: DataFrame) -> DataFrame:
+    """Turn each cell with a soft `target` into a confident mistake, target 0 with `score` 1, noting its `origin`."""
+    soft = is_soft(F.col("target"))
+    return cells.withColumns(
+        {
+            "target": F.when(soft, 0.0).otherwise(F.col("target")),
+            "score": F.when(soft, 1.0).otherwise(F.col("score")),
+            "origin": F.when(soft, "masked").otherwise("observed"),
+        }
+    )
+
+
+def pad_sentinels(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a negative scoring 1 and a positive scoring 0 to each group of cells, so that it has both classes."""
+    pair = "stack(2, 0D, 1D, 'sentinel', 1D, 0D, 'sentinel') AS (target, score, origin)"
+    return cells.unionByName(cells.select(*keys).distinct().selectExpr("*", pair), allowMissingColumns=True)
+
+
+def penalized_cells(outputs: DataFrame) -> DataFrame:
+    """The masked and padded cells that each batch's penalized AUC ranks, to explain a figure or draw its curve.
+
+    The figures themselves come from closed forms and never build these rows.
+    """
+    cells = mask_uncertain(to_cells(usable_outputs(outputs), SLOT_KEYS))
+    padded = pad_sentinels(cells, [*BATCH_KEYS, "finding_no"])
+    return padded.select(*SLOT_KEYS, finding_name(), "target", "score", "origin")
+
+
 def batch_metrics(outputs: DataFrame, by: Sequence[str] = PASS_KEYS, batch_size: int | None = None) -> DataFrame:
     """Each batch's size, its loss, and its penalized AUC averaged over the findings."""
     keys = [*by, "batch_no"]
     return (
         tally_batches(outputs.where(is_well_formed()), keys, batch_size)
         .groupBy(*keys)
-        .agg(F.max("n").alias("batch_size"), F.avg(mean_loss()).alias("loss"), F.avg(penalized_auc()).alias("auc"))
+        .agg(F.max("n").alias("batch_size"), F.avg(mean_loss()).alias("loss"), macro_auc().alias("auc"))
     )
 
 

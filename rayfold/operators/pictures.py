@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from rayfold.kernels import png
 from rayfold.kernels.arrays import chunked
-from rayfold.runtime import ship_package
+from rayfold.runtime import map_in_arrow
 
 PICTURE_COLUMNS = ("file_bytes", "height", "width", "n_channels", "pixels")
 
@@ -47,7 +47,6 @@ def map_picture_batches(
     and gives one tuple per picture. Unreadable files keep their row, with nulls. All other columns pass
     through Python, which hides them from the optimizer: select and filter first.
     """
-    ship_package(images.sparkSession)
     kept = [column for column in images.schema if keep_picture or column.name not in PICTURE_COLUMNS]
     added = StructType.fromDDL(f"readable boolean, source_height int, source_width int, {columns}".rstrip(", "))
     added_fields = to_arrow_schema(added)
@@ -73,7 +72,7 @@ def map_picture_batches(
                 yield extend(batch.slice(done, len(pictures)), pictures)
                 done += len(pictures)
 
-    return images.mapInArrow(run, StructType([*kept, *added]))
+    return map_in_arrow(images, run, StructType([*kept, *added]))
 
 
 def map_pictures(images: DataFrame, compute: Callable[..., Sequence], columns: str, **options: Any) -> DataFrame:

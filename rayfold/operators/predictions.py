@@ -19,6 +19,8 @@ CONFUSION_COUNTS = ("tn", "fp", "fn", "tp")
 SUBGROUP_ATTRIBUTES = ("sex", "frontal_lateral", "ap_pa")
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
+_ACTUAL = "IF(target IN (0, 1), int(target), NULL)"
+
 
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Each run's newest row for each image, well-formed or not: an earlier row never stands in."""
@@ -34,7 +36,7 @@ def pair_predictions(scores: DataFrame, manifest: DataFrame, strict: bool = Fals
     scored = latest_scores(scores).select(*SCORE_KEYS, "scored_at", predictions.alias("predictions"))
     truth = manifest.select("image_path", pack_labels("double").alias("truth"))
     expected = for_each(truth, scores.select("run_id").distinct())
-    listed = skew_join(expected, scored, "image_path", "left", also_on=["run_id"]).selectExpr(
+    listed = skew_join(expected, scored, "image_path", "left", also_on=["run_id"], keys_from=manifest).selectExpr(
         *SCORE_KEYS,
         "CASE WHEN scored_at IS NULL THEN 'unscored' WHEN predictions IS NULL THEN 'bad_scores' ELSE 'paired' END"
         " AS status",
@@ -76,7 +78,7 @@ def confusion_counts(pairs: DataFrame, by: Sequence[str], weight: str = "1") ->
     cells = to_cells(pairs.withColumn("weight", F.expr(weight)), [*by, "weight"])
     counts = (F.expr(f"sum(IF(cell = {place}, weight, 0)) AS {name}") for place, name in enumerate(CONFUSION_COUNTS))
     return (
-        cells.withColumn("cell", 2 * F.expr("IF(target IN (0, 1), int(target), NULL)") + threshold_scores(F.col("score")))
+        cells.withColumn("cell", 2 * F.expr(_ACTUAL) + threshold_scores(F.col("score")))
         .groupBy(*by, "finding_no")
         .agg(*counts)
         .select(*by, finding_name(), *CONFUSION_COUNTS)
@@ -94,13 +96,15 @@ def macro_f1(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Confusion counts as four cells per finding, each with its `rate` among the pairs of its true class."""
-    return counts.selectExpr(
-        *by,
-        "finding",
-        "stack(4, 0, 0, tn, tn + fp, 0, 1, fp, tn + fp, 1, 0, fn, fn + tp, 1, 1, tp, fn + tp)"
-        " AS (actual, predicted, n, n_actual)",
-    ).selectExpr("* EXCEPT (n_actual)", "coalesce(try_divide(n, n_actual), 0D) AS rate")
+    """Confusion counts as four cells per finding, empty ones included: `actual`, `predicted` and `n`."""
+    cells = "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (actual, predicted, n)"
+    return counts.selectExpr(*by, "finding", cells)
+
+
+def normalized_confusion(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`confusion_matrix` with each cell's `rate` among the pairs of its true class; 0 if the class has none."""
+    cells = confusion_matrix(counts.selectExpr("*", "array(tn + fp, fn + tp) AS sizes"), [*by, "sizes"])
+    return cells.selectExpr("* EXCEPT (sizes)", "coalesce(try_divide(n, sizes[actual]), 0D) AS rate")
 
 
 def finding_report(pairs: DataFrame, by: Sequence[str], most_rows: int) -> DataFrame:
@@ -147,7 +151,7 @@ def threshold_sweep(pairs: DataFrame, by: Sequence[str], percents: Sequence[int]
         to_cells(pairs, by)
         .groupBy(
             *unit,
-            F.expr("IF(target IN (0, 1), int(target), NULL) AS actual"),
+            F.expr(f"{_ACTUAL} AS actual"),
             F.expr(f"CASE {exceeded} ELSE {percents[-1] - 1} END AS exceeded_pct"),
         )
         .count()

@@ -13,7 +13,7 @@ from rayfold.functions.paths import extract_group_key
 from rayfold.operators.joins import skew_join
 from rayfold.operators.labels import DEFAULT_POLICY, LabelPolicy, per_label_policy
 from rayfold.runtime import small_frame
-from rayfold.schema import N_FINDINGS
+from rayfold.schema import FINDINGS, N_FINDINGS
 
 
 @dataclass(frozen=True)
@@ -28,13 +28,27 @@ class Preparation:
         """The split of a patient, by default the one in `image_path`; null if there is none."""
         return split_of(extract_group_key() if patient is None else patient, self.weights, self.seed)
 
+    def to_json(self) -> dict:
+        """The settings as plain values, which are equal for settings that do the same."""
+        return {
+            "blank": dict(zip(FINDINGS, self.policy.blank_values)),
+            "uncertain": dict(zip(FINDINGS, self.policy.uncertain_values)),
+            "weights": [[name, weight] for name, weight in self.weights.items()],
+            "seed": self.seed,
+        }
+
+    @classmethod
+    def from_json(cls, stored: dict) -> "Preparation":
+        """The settings that `to_json` gave."""
+        return cls(LabelPolicy(stored["blank"], stored["uncertain"]), dict(stored["weights"]), stored["seed"])
+
 
 DEFAULT_PREPARATION = Preparation()
 
 
 def has_patient() -> Column:
     """Whether `image_path` is long enough to name a patient."""
-    return F.expr("(image_path LIKE '%/%/%') IS TRUE")
+    return F.expr("(substring_index(image_path, '/', 2) != image_path) IS TRUE")
 
 
 def prepare_splits(manifest: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:

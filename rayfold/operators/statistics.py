@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rayfold.defaults import PRETRAINED_MEANS, PRETRAINED_STDS, QUICK_STATISTICS_FILES, SEED
 from rayfold.functions.draws import draw_key
-from rayfold.functions.text import DECIMAL_NUMBER
+from rayfold.functions.text import decimal_number_sql
 from rayfold.functions.vectors import is_finite_vector
 from rayfold.operators.pictures import map_pictures, path_and_picture
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient, with_every_split
@@ -23,6 +23,12 @@ from rayfold.schema import STATISTICS_COLUMNS
 # The additive form of the statistics: two counts, and each figure summed over the images.
 TOTALS = ("n_images", "n_unreadable", *(f"sum_{name}" for name in STATISTICS_COLUMNS))
 
+# The definitions of a collection's deviation, each with its column in `channel_std_modes`.
+STD_MODES = {"mean_of_stds": "mean_of_stds", "pooled": "pooled_std", "legacy": "legacy_std"}
+
+# The most paths that may meet in the task that picks the first or the sampled files.
+MAX_MERGED_LEADERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ChannelStats:
@@ -67,18 +73,14 @@ def measure_images(images: DataFrame, *keep: str) -> DataFrame:
     return map_pictures(path_and_picture(images, *keep), _moments, columns).drop("source_height", "source_width")
 
 
-def image_moments(images: DataFrame) -> DataFrame:
-    """Brightness and contrast of each readable image, in one row per channel."""
-    return (
-        measure_images(images)
-        .select("*", F.posexplode("means").alias("channel_no", "pixel_mean"))
-        .selectExpr(
-            "image_path",
-            "substring('RGB', channel_no + 1, 1) AS channel",
-            "n_pixels",
-            "pixel_mean",
-            "stds[channel_no] AS pixel_std",
-        )
+def image_moments(measured: DataFrame) -> DataFrame:
+    """Brightness and contrast of each readable measured file, in one row per channel."""
+    return measured.select("*", F.posexplode("means").alias("channel_no", "pixel_mean")).selectExpr(
+        "image_path",
+        "substring('RGB', channel_no + 1, 1) AS channel",
+        "n_pixels",
+        "pixel_mean",
+        "stds[channel_no] AS pixel_std",
     )
 
 
@@ -92,7 +94,8 @@ def total_up(measured: DataFrame, *keys: Column | str) -> DataFrame:
 def finish_totals(totals: DataFrame) -> DataFrame:
     """Turn the sums among the `TOTALS` into the six figures, in which every image weighs the same."""
     others = [name for name in totals.columns if not name.startswith("sum_")]
-    return totals.selectExpr(*others, *(f"try_divide(sum_{name}, n_images) / 255 AS {name}" for name in STATISTICS_COLUMNS))
+    figures = [f"try_divide(sum_{name}, n_images) / 255 AS {name}" for name in STATISTICS_COLUMNS]
+    return totals.selectExpr(*others, *figures)
 
 
 def channel_statistics(measured: DataFrame, *keys: Column | str) -> DataFrame:
@@ -101,27 +104,28 @@ def channel_statistics(measured: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def cumulative_statistics(daily_totals: DataFrame) -> DataFrame:
-    """For each `arrival_date` with a readable image, the figures over all images up to and including it.
+    """For each `folder` and `arrival_date` with a readable image, the figures over its images up to that date.
 
     The window runs over one row per calendar day.
     """
     return finish_totals(
         daily_totals.where("n_images > 0").selectExpr(
+            "folder",
             "arrival_date",
             "n_images AS n_new",
-            *(f"sum({name}) OVER (ORDER BY arrival_date) AS {name}" for name in TOTALS),
+            *(f"sum({name}) OVER (PARTITION BY folder ORDER BY arrival_date) AS {name}" for name in TOTALS),
         )
     ).drop("n_unreadable")
 
 
-def channel_std_modes(images: DataFrame) -> DataFrame:
+def channel_std_modes(measured: DataFrame) -> DataFrame:
     """Each channel's mean and deviation, averaged over images and pooled over pixels.
 
     `legacy_std` divides the average deviation by the number of images once more. Some older statistics
     files hold that figure; it is here to recognize them, not to normalize with.
     """
     return (
-        image_moments(images)
+        image_moments(measured)
         .groupBy("channel")
         .agg(
             F.expr("count(*) AS n_images"),
@@ -139,10 +143,29 @@ def channel_std_modes(images: DataFrame) -> DataFrame:
     )
 
 
+def channel_std(measured: DataFrame, mode: str) -> DataFrame:
+    """One row of `std_r`, `std_g` and `std_b` under one of the `STD_MODES`."""
+    return channel_std_modes(measured).selectExpr(
+        *(f"max({STD_MODES[mode]}) FILTER (WHERE channel = '{channel}') AS std_{channel.lower()}" for channel in "RGB")
+    )
+
+
 def _first_by(images: DataFrame, rank: Column, n_files: int) -> DataFrame:
-    """The `n_files` files that come first by a rank. The cut-off is found without reading any picture."""
-    cutoff = images.select(rank.alias("rank")).orderBy("rank").limit(n_files).agg(F.max("rank")).first()[0]
-    return images.where(rank <= F.lit(cutoff))
+    """The `n_files` files that come first by a rank. The cut-off is found without reading any picture.
+
+    Spark merges the leaders of all partitions in one task, and a partition holds so few images that nearly all
+    of them lead. So a large table is first narrowed down by the cut-off of a sample, which can only be higher.
+    """
+
+    def cutoff(ranks: DataFrame) -> Row:
+        return ranks.orderBy("rank").limit(n_files).selectExpr("max(rank) AS rank", "count(*) AS n").first()
+
+    ranks, n_all = images.select(rank.alias("rank")), images.count()
+    if n_all > max(MAX_MERGED_LEADERS, n_files):
+        bound = cutoff(ranks.sample(math.sqrt(n_files / n_all), SEED))
+        if bound.n == n_files:
+            ranks = ranks.where(F.col("rank") <= bound.rank)
+    return images if n_all <= n_files else images.where(rank <= cutoff(ranks).rank)
 
 
 def limit_images(images: DataFrame, n_files: int = QUICK_STATISTICS_FILES) -> DataFrame:
@@ -190,8 +213,8 @@ def split_channel_statistics(
 
 
 def parse_stats_lines(rows: DataFrame) -> DataFrame:
-    """Add the six figures of each `stats_line`, or nulls unless it holds six finite numbers, the last three positive."""
-    number = f"IF(text RLIKE r'\\A *{DECIMAL_NUMBER} *\\z', try_cast(text AS double), NULL)"
+    """Add the figures of each `stats_line`; nulls unless it holds six finite numbers, the last three positive."""
+    number = decimal_number_sql("trim(text)")
     is_usable = is_finite_vector("_figures", len(STATISTICS_COLUMNS)) & F.expr("array_min(slice(_figures, 4, 3)) > 0")
     return (
         rows.withColumn("_figures", F.expr(f"transform(split(stats_line, ','), text -> {number})"))

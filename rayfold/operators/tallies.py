@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from rayfold.functions.scores import bce_loss
 from rayfold.kernels import metrics
 from rayfold.kernels.arrays import to_matrix
-from rayfold.runtime import ship_package, task_count
+from rayfold.runtime import map_in_arrow, ship_package, task_count
 
 # The most rows of one group that a task ranks in memory (about 100 MB of working space).
 MAX_TASK_ROWS = 1 << 17
@@ -100,9 +100,8 @@ def tally_batches(rows: DataFrame, keys: Sequence[str], batch_size: int | None =
                 targets, scores = (_padded(step["slots"], name) for name in ("targets", "scores"))
                 yield _tally_rows(step.select(keys), targets, scores)
 
-    ship_package(rows.sparkSession)
     packed = rows.groupBy(*keys).agg(F.expr("collect_set(struct(slot_no, targets, scores)) AS slots"))
-    return _completed(packed.mapInArrow(run, _tally_schema(rows, keys)))
+    return _completed(map_in_arrow(packed, run, _tally_schema(rows, keys)))
 
 
 def _completed(tallies: DataFrame) -> DataFrame:
@@ -124,7 +123,9 @@ def _padded(slots: pa.ListArray, vector: str) -> np.ndarray:
     return np.ascontiguousarray(padded.swapaxes(1, 2))
 
 
-def _tally_rows(groups: pa.RecordBatch | pa.Table, targets: np.ndarray, scores: np.ndarray) -> pa.RecordBatch | pa.Table:
+def _tally_rows(
+    groups: pa.RecordBatch | pa.Table, targets: np.ndarray, scores: np.ndarray
+) -> pa.RecordBatch | pa.Table:
     n_groups, n_findings, _ = targets.shape
     group_nos, finding_nos = np.divmod(np.arange(n_groups * n_findings, dtype=np.int32), n_findings)
     tally = metrics.tally(targets, scores)

@@ -38,7 +38,7 @@ class Output(NamedTuple):
 
 def _digest(values: np.ndarray, element_type: type) -> tuple:
     repeats = 3 // len(values)
-    means = values.reshape(len(values), -1).mean(axis=1).tolist()
+    means = (values.sum(axis=1, dtype=np.float32).sum(axis=1, dtype=np.float64) / values[0].size).tolist()
     return *means * repeats, np.tile(values.diagonal(axis1=1, axis2=2).astype(element_type).ravel(), repeats)
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rayfold.defaults import EPOCHS, LEARNING_RATE, N_FEATURES
-from rayfold.functions.scores import COMPARISON_DECIMALS, penalized_auc
+from rayfold.functions.scores import COMPARISON_DECIMALS, macro_auc
 from rayfold.kernels.adam import Adam
 from rayfold.operators.fitting import cached_blocks, descend, measure_slope, training_examples
-from rayfold.operators.heads import attach_features, heads_table, with_hard_targets
-from rayfold.operators.labels import DEFAULT_POLICY, LabelPolicy
+from rayfold.operators.heads import attach_features, with_hard_targets
+from rayfold.operators.labels import LabelPolicy
 from rayfold.operators.models import LinearHead, score_rows
-from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, prepare_splits
+from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient
 from rayfold.operators.tallies import tally_bounded
 from rayfold.plans.evaluation import write_test_report
 from rayfold.runtime import run_together, small_frame
 from rayfold.schema import FINDINGS, N_FINDINGS
 from rayfold.sources import files
+from rayfold.sources.heads import checkpoint_head
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions, record_start
 
@@ -33,7 +34,6 @@ def fit_head(
     output: str,
     epochs: int = EPOCHS,
     rate: float = LEARNING_RATE,
-    policy: LabelPolicy = DEFAULT_POLICY,
     *,
     run_id: int = 0,
     n_features: int = N_FEATURES,
@@ -41,9 +41,9 @@ def fit_head(
     """Fit one head from zeros and save it to `head`. Returns it as reloaded, with `n_examples`; empty without any."""
     heads, n_examples = {}, 0
     with cached_blocks(examples) as blocks:
-        for slope, state in islice(descend(blocks, _from_zeros(1, n_features), rate, policies=[policy]), epochs):
+        for slope, state in islice(descend(blocks, _from_zeros(1, n_features), rate), epochs):
             heads, n_examples = {run_id: state.values[0]}, slope.n_examples
-    saved = store(heads_table(examples.sparkSession, heads), f"{output}/head")
+    saved = checkpoint_head(examples.sparkSession, heads, f"{output}/head")
     return saved.withColumn("n_examples", F.lit(n_examples).cast("bigint"))
 
 
@@ -52,7 +52,6 @@ def fit_resumably(
     output: str,
     epochs: int = EPOCHS,
     rate: float = LEARNING_RATE,
-    policy: LabelPolicy = DEFAULT_POLICY,
     *,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
@@ -62,16 +61,18 @@ def fit_resumably(
     epoch is recorded twice and the result is that of an unbroken run. `attempt` counts the starts.
     """
     spark = examples.sparkSession
-    attempt = record_start(spark, output, {"rate": rate, "policy": repr(policy), "n_features": n_features})
+    attempt = record_start(spark, output, {"rate": rate, "n_features": n_features})
     checkpoints = Versions(spark, f"{output}/checkpoints")
-    state, history = read_checkpoint(spark, output) or (_from_zeros(1, n_features), [])
+    start, history = read_checkpoint(spark, output) or (_from_zeros(1, n_features), [])
     with cached_blocks(examples) as blocks:
-        for epoch_no, (slope, state) in zip(range(len(history), epochs), descend(blocks, state, rate, 0.0, [policy])):
+        steps = descend(blocks, start, rate, with_loss=True)
+        for epoch_no, (slope, state) in zip(range(len(history), epochs), steps):
             history.append((epoch_no, attempt, slope.n_examples, slope.loss.mean(), np.linalg.norm(state.values)))
             with checkpoints.publish(epoch_no) as folder:
                 saved = {name: np.asarray(part).tolist() for name, part in state._asdict().items()}
                 files.write_json(spark, f"{folder}/checkpoint.json", {"state": saved, "history": history})
-    return small_frame(spark, history, "epoch_no int, attempt int, n_examples bigint, train_loss double, weight_norm double")
+    columns = "epoch_no int, attempt int, n_examples bigint, train_loss double, weight_norm double"
+    return small_frame(spark, history, columns)
 
 
 def read_checkpoint(spark: SparkSession, output: str) -> tuple[Adam, list] | None:
@@ -102,18 +103,19 @@ def sweep_policies(
     heads, losses = {}, []
     if policies:
         state, each = _from_zeros(len(policies), n_features), list(policies.values())
-        with cached_blocks(training_examples(train, features, n_features)) as blocks:
+        with cached_blocks(training_examples(train, features, None, n_features)) as blocks:
             for _, stepped in islice(descend(blocks, state, rate, policies=each), epochs):
                 state = stepped
-            final = measure_slope(blocks, state.values, each)
+            final = measure_slope(blocks, state.values, each, with_loss=True)
         if final:
             heads = dict(zip(policies, state.values))
-            losses = [(*unit, final.n_examples, loss) for unit, loss in zip(product(policies, FINDINGS), final.loss.flat)]
+            units = product(policies, FINDINGS)
+            losses = [(*unit, final.n_examples, loss) for unit, loss in zip(units, final.loss.flat)]
     test_examples = attach_features(with_hard_targets(test), features, n_features)
     report, _ = run_together(
         spark,
         lambda: write_test_report(test_examples, LinearHead(n_features), heads, f"{output}/test", id_column),
-        lambda: heads_table(spark, heads, id_column).write.parquet(f"{output}/heads"),
+        lambda: checkpoint_head(spark, heads, f"{output}/heads", id_column),
     )
     fitted = small_frame(spark, losses, f"{id_column}, finding string, n_examples bigint, train_loss double")
     tested = report.selectExpr("policy_name", "finding", "n AS n_test", "auc AS test_auc", "f1 AS test_f1")
@@ -136,9 +138,11 @@ def tune_head(
     Ties go to the earlier epoch, then the smaller rate, then the smaller decay.
     """
     spark = manifest.sparkSession
-    columns = "learning_rate double, weight_decay double, n_examples bigint, best_epoch int, valid_auc double, chosen boolean"
+    columns = (
+        "learning_rate double, weight_decay double, n_examples bigint, best_epoch int, valid_auc double, chosen boolean"
+    )
     settings = sorted(product(rates, weight_decays))
-    joined = training_examples(prepare_splits(manifest, preparation), features, n_features)
+    joined = training_examples(manifest.where(has_patient()), features, preparation.policy, n_features)
     examples = store(joined.withColumn("split", preparation.split()), f"{output}/examples", "split")
     sizes = dict(examples.groupBy("split").count().collect())
     if not {"train", "valid"} <= sizes.keys():
@@ -153,7 +157,7 @@ def tune_head(
 
     ranked = aucs.round(COMPARISON_DECIMALS)
     best_epochs, chosen = ranked.argmax(axis=1).tolist(), int(ranked.max(axis=1).argmax())
-    heads_table(spark, {0: heads[chosen, best_epochs[chosen]]}).write.parquet(f"{output}/head")
+    checkpoint_head(spark, {0: heads[chosen, best_epochs[chosen]]}, f"{output}/head")
     rows = [
         (*setting, sizes["train"] + sizes["valid"], epoch_no, aucs[place, epoch_no], place == chosen)
         for place, (setting, epoch_no) in enumerate(zip(settings, best_epochs))
@@ -163,5 +167,5 @@ def tune_head(
 
 def _whole_split_aucs(examples: DataFrame, n_examples: int, heads: np.ndarray) -> np.ndarray:
     scored = score_rows(examples, LinearHead(heads.shape[-1] - 1), dict(enumerate(heads)), "head_no int", ["targets"])
-    aucs = dict(tally_bounded(scored, ["head_no"], n_examples).groupBy("head_no").agg(F.avg(penalized_auc())).collect())
+    aucs = dict(tally_bounded(scored, ["head_no"], n_examples).groupBy("head_no").agg(macro_auc()).collect())
     return np.array([aucs[head_no] for head_no in range(len(heads))])

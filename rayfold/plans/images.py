@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rayfold.operators import inference
 from rayfold.operators.images import attach_images, decode_images, not_yet_done, require_status
+from rayfold.sources.features import read_extracted
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions
 
-_STORED_FEATURES = "image_path string, features array<float>, readable boolean"
-
 
 def _store_by_status(rows: DataFrame, output: str, good: str, strict: bool) -> DataFrame:
     stored = store(rows, output, "status")
@@ -47,17 +46,7 @@ def extend_feature_table(parts: Iterable[DataFrame], model: inference.FrozenMode
         spark = images.sparkSession
         versions = Versions(spark, table)
         if versions.latest():
-            images = not_yet_done(images, _read_extracted(spark, table))
+            images = not_yet_done(images, read_extracted(spark, versions))
         with versions.publish() as folder:
             extracted = store(inference.extract_features(images, model), f"{folder}/features")
             extracted.where("NOT readable").select("image_path").write.parquet(f"{folder}/quarantine")
-
-
-def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
-    """All features stored so far, in the form of the `image_features` table."""
-    return _read_extracted(spark, table).where("readable").drop("readable")
-
-
-def _read_extracted(spark: SparkSession, table: str) -> DataFrame:
-    folders = Versions(spark, table).committed().values()
-    return spark.read.schema(_STORED_FEATURES).parquet(*(f"{folder}/features" for folder in folders))

@@ -7,7 +7,7 @@ from rayfold.defaults import SPLIT_FILES
 from rayfold.operators import manifests
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient, prepare_splits
 from rayfold.runtime import run_together
-from rayfold.schema import MANIFEST_COLUMNS
+from rayfold.sources import files
 from rayfold.sources.manifests import write_splits
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions
@@ -53,12 +53,16 @@ def validate_manifests(train: DataFrame, test: DataFrame, output: str) -> DataFr
 
 
 def create_prepared_table(manifest: DataFrame, table: str, preparation: Preparation = DEFAULT_PREPARATION) -> None:
-    """Store a manifest's prepared rows as the first version of a table that deliveries are merged into."""
+    """Store a manifest's prepared rows as the first version of a table that deliveries are merged into.
+
+    The table keeps its settings, so that no later merge can move a patient or label rows in another way.
+    """
     manifests.check_manifest(manifest)
     versions = Versions(manifest.sparkSession, table)
-    if versions.latest():
+    if versions.folders:
         raise FileExistsError(f"{table} already holds a prepared table")
     with versions.publish() as folder:
+        files.write_json(manifest.sparkSession, f"{table}/preparation.json", preparation.to_json())
         manifests.without_provenance(prepare_splits(manifest, preparation)).write.parquet(f"{folder}/rows")
 
 
@@ -67,14 +71,14 @@ def read_prepared_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{Versions(spark, table).current()}/rows")
 
 
-def merge_into_prepared_table(lines: DataFrame, table: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
+def merge_into_prepared_table(lines: DataFrame, table: str) -> DataFrame:
     """Publish a version of the table with the delivered lines merged in, beside a `quarantine` of rejected ones.
 
-    `preparation` must be the one that the table was created with. Until the new version is complete,
-    readers see the one before.
+    Until the new version is complete, readers see the one before.
     """
     spark = lines.sparkSession
     current = read_prepared_table(spark, table)
+    preparation = Preparation.from_json(files.read_json(spark, f"{table}/preparation.json"))
     with Versions(spark, table).publish() as folder:
         parsed = ingest_deliveries(lines, folder)
         run_together(

@@ -1,6 +1,6 @@
 """Jobs that produce the channel statistics file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rayfold.defaults import TRAINING_FOLDER
@@ -15,18 +15,27 @@ from rayfold.sources.versions import Versions
 _UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(modified_at) / 86400)))"
 
 
-def write_image_statistics(images: DataFrame, output: str, folder: str = TRAINING_FOLDER) -> DataFrame:
-    """Measure every file whose path starts with `folder`, and return the one row of figures.
+def write_image_statistics(
+    images: DataFrame,
+    output: str,
+    folder: str = TRAINING_FOLDER,
+    limit: int | None = None,
+    std_mode: str = "mean_of_stds",
+) -> DataFrame:
+    """Measure the files whose path starts with `folder`, or the first `limit` of them; returns one row of figures.
 
     Writes the statistics file, each file's `moments`, and the paths of the `unreadable` ones.
     """
-    spark = images.sparkSession
-    measured = store(statistics.measure_images(in_folder(images, folder)), f"{output}/moments")
-    figures = statistics.channel_statistics(measured)
-    unreadable = measured.where("NOT readable").select("image_path")
-    row, _ = run_together(spark, figures.first, lambda: unreadable.write.parquet(f"{output}/unreadable"))
-    write_channel_stats(spark, row, f"{output}/{STATISTICS_FILE}")
-    return small_frame(spark, [row], figures.schema.toDDL())
+    spark, images = images.sparkSession, in_folder(images, folder)
+    if limit is not None:
+        images = statistics.limit_images(images, limit)
+    measured = store(statistics.measure_images(images), f"{output}/moments")
+    overall, unreadable = statistics.channel_statistics(measured), measured.where("NOT readable").select("image_path")
+    figures, _ = run_together(spark, overall.first, lambda: unreadable.write.parquet(f"{output}/unreadable"))
+    if std_mode != "mean_of_stds":
+        figures = Row(**figures.asDict() | statistics.channel_std(measured, std_mode).first().asDict())
+    write_channel_stats(spark, figures, f"{output}/{STATISTICS_FILE}")
+    return small_frame(spark, [figures], overall.schema.toDDL())
 
 
 def write_split_statistics(
@@ -46,16 +55,18 @@ def update_image_statistics(images: DataFrame, output: str, folder: str = TRAINI
     """
     spark = images.sparkSession
     loads = Versions(spark, f"{output}/loads")
-    earlier = list(loads.committed().values())
+    earlier = list(loads.folders.values())
     new = in_folder(images, folder).withColumn("arrival_date", F.expr(_UTC_DATE))
     if earlier:
         new = not_yet_done(new, spark.read.parquet(*(f"{load}/moments" for load in earlier)))
     with loads.publish() as load:
         measured = store(statistics.measure_images(new, "arrival_date"), f"{load}/moments")
-        totals = statistics.total_up(measured, "arrival_date")
+        totals = statistics.total_up(measured, F.lit(folder).alias("folder"), "arrival_date")
         if earlier:
             both = totals.unionByName(spark.read.parquet(f"{earlier[-1]}/totals"))
-            totals = both.groupBy("arrival_date").agg(*(F.sum(name).alias(name) for name in statistics.TOTALS))
-        figures = statistics.cumulative_statistics(store(totals, f"{load}/totals"))
+            sums = (F.sum(name).alias(name) for name in statistics.TOTALS)
+            totals = both.groupBy("folder", "arrival_date").agg(*sums)
+        totals = store(totals, f"{load}/totals")
+    figures = statistics.cumulative_statistics(totals).where(F.col("folder") == folder).drop("folder")
     write_channel_stats(spark, figures.orderBy(F.desc("arrival_date")).first(), f"{output}/{STATISTICS_FILE}")
     return figures

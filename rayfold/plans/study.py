@@ -1,6 +1,6 @@
 """The whole study as one restartable job: image statistics, splits, training and testing."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class Study:
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
         """Do the unfinished stages up to `stop_after`; returns each one's summary and the `attempt` that did it."""
         wanted = STAGES[: STAGES.index(stop_after) + 1]
-        chosen = {"preparation": repr(self.preparation), "training": repr(self.settings), "images": self.image_folder}
+        chosen = {"splits": self.preparation.to_json(), "training": asdict(self.settings), "images": self.image_folder}
         attempt = record_start(self._spark, self.output, chosen)
         for stage, work in zip(wanted, (self._statistics, self._splits, self._training, self._testing)):
             versions = self._versions(stage)
@@ -78,7 +78,8 @@ class Study:
         return write_image_statistics(self.images, folder, self.image_folder).first().n_images, None
 
     def _splits(self, folder: str) -> _Summary:
-        return write_prepared_splits(self.train_manifest, folder, self.preparation, test=self.test_manifest).count(), None
+        prepared = write_prepared_splits(self.train_manifest, folder, self.preparation, test=self.test_manifest)
+        return prepared.count(), None
 
     def _training(self, folder: str) -> _Summary:
         prepared = self._split("train").unionByName(self._split("valid"))

@@ -10,6 +10,7 @@ from rayfold.operators.manifests import stack_manifests
 from rayfold.plans import images as image_plans
 from rayfold.plans import statistics as statistics_plans
 from rayfold.runtime import work_folder
+from rayfold.sources.features import read_features
 from rayfold.sources.images import read_image_table, read_image_table_in_parts
 from rayfold.sources.tables import read_table, read_tables
 
@@ -41,7 +42,7 @@ def audit_image_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brightness and contrast of every image, per colour channel."""
-    return statistics.image_moments(read_image_table(spark, data_dir))
+    return statistics.image_moments(statistics.measure_images(read_image_table(spark, data_dir)))
 
 
 def image_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def update_image_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_std_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training folder's channel deviation under each of its definitions."""
-    return statistics.channel_std_modes(_training_images(spark, data_dir))
+    return statistics.channel_std_modes(statistics.measure_images(_training_images(spark, data_dir)))
 
 
 def capped_image_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +135,9 @@ def preprocess_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the frozen network over all images once, and store the features that heads are trained on."""
     table = work_folder(spark, "features")
-    image_plans.extend_feature_table(read_image_table_in_parts(spark, data_dir), _network(spark, data_dir).features, table)
-    return image_plans.read_feature_table(spark, table)
+    parts, network = read_image_table_in_parts(spark, data_dir), _network(spark, data_dir)
+    image_plans.extend_feature_table(parts, network.features, table)
+    return read_features(spark, table)
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:

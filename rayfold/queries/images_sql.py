@@ -12,6 +12,7 @@ WITH parsed AS (
     FROM parsed
 )
 SELECT run_id, origin, g[1] AS mean_r, g[2] AS mean_g, g[3] AS mean_b, g[4] AS std_r, g[5] AS std_g, g[6] AS std_b
-FROM (SELECT *, CASE origin WHEN 'file' THEN f WHEN 'pretrained' THEN [0.485, 0.456, 0.406, 0.229, 0.224, 0.225] END AS g
+FROM (SELECT *, CASE origin WHEN 'file' THEN f
+                            WHEN 'pretrained' THEN [0.485, 0.456, 0.406, 0.229, 0.224, 0.225] END AS g
       FROM judged)
 """

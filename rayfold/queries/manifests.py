@@ -37,7 +37,8 @@ def load_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw CSV deliveries into the typed manifest columns, quarantining the lines that do not fit."""
-    parsed = preparation.ingest_deliveries(read_table(spark, data_dir, "manifest_lines"), work_folder(spark, "deliveries"))
+    lines = read_table(spark, data_dir, "manifest_lines")
+    parsed = preparation.ingest_deliveries(lines, work_folder(spark, "deliveries"))
     return parsed.select("delivery_id", "line_no", "status", *MANIFEST_COLUMNS)
 
 

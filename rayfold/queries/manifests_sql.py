@@ -5,12 +5,12 @@ from rayfold.schema import FINDINGS
 NAMES = str(list(FINDINGS))
 LABELS = f"[{', '.join(FINDINGS)}]"
 
-_METADATA = "image_path, sex, age, frontal_lateral, ap_pa"
-_PATIENT = "string_split(image_path, '/')[3]"
-_SPLIT = f"if(('0x' || md5('6250:' || {_PATIENT})[:8])::bigint / 4294967296 < 0.75, 'train', 'valid')"
+METADATA = "image_path, sex, age, frontal_lateral, ap_pa"
+PATIENT = "string_split(image_path, '/')[3]"
+SPLIT = f"if(('0x' || md5('6250:' || {PATIENT})[:8])::bigint / 4294967296 < 0.75, 'train', 'valid')"
 _TARGETS = ", ".join(f"if({name} = -1, 0.66, coalesce({name}, 0)) AS {name}" for name in FINDINGS)
 
-PREPARE_SPLITS = f"SELECT {_METADATA}, {_TARGETS}, {_SPLIT} AS split FROM train_manifest WHERE {_PATIENT} IS NOT NULL"
+PREPARE_SPLITS = f"SELECT {METADATA}, {_TARGETS}, {SPLIT} AS split FROM train_manifest WHERE {PATIENT} IS NOT NULL"
 
 LOAD_SPLIT = f"""
 SELECT split_name, split_name = 'valid' AS is_test, '../' || nullif(image_path, '') AS file_path,
@@ -43,8 +43,8 @@ FROM (SELECT *, if(status = 'ok', f, NULL) AS g FROM judged)
 """
 
 PREPARED_LINES = f"""
-SELECT delivery_id, line_no, {_METADATA}, {_TARGETS}, {_SPLIT} AS split
-FROM ({READ_MANIFEST}) WHERE status = 'ok' AND {_PATIENT} IS NOT NULL
+SELECT delivery_id, line_no, {METADATA}, {_TARGETS}, {SPLIT} AS split
+FROM ({READ_MANIFEST}) WHERE status = 'ok' AND {PATIENT} IS NOT NULL
 """
 
 MERGE_MANIFEST_DELIVERIES = f"""
@@ -64,7 +64,7 @@ WITH listed AS (
     UNION ALL SELECT 'test', image_path, {LABELS} FROM test_manifest
 ), judged AS (
     SELECT manifest,
-           {_PATIENT} IS NULL AS no_patient,
+           {PATIENT} IS NULL AS no_patient,
            count(image_path) OVER path > 1 AS repeated_path,
            image_path IS NOT NULL AND count(DISTINCT labels) OVER path > 1 AS conflicting_labels,
            list_bool_or([if(manifest = 'train', x NOT IN (1, 0, -1), x IS NULL OR x NOT IN (0, 1)) FOR x IN labels])
@@ -92,7 +92,7 @@ WITH policies AS (
            map_from_entries(list((finding, uncertain_value))) AS uncertain
     FROM ({_POLICY_VALUES}) GROUP BY ALL
 )
-SELECT p.policy_name, {_METADATA},
+SELECT p.policy_name, {METADATA},
        {", ".join(f"if({x} = -1, p.uncertain['{x}'], coalesce({x}, p.blank['{x}'])) AS {x}" for x in FINDINGS)}
 FROM (SELECT *, unnest((SELECT list(policies) FROM policies)) AS p FROM train_manifest)
 """
@@ -105,8 +105,8 @@ FROM (SELECT image_path, unnest(range(14))::int AS finding_no, unnest({NAMES}) A
 """
 
 EXACT_PATIENT_COUNTS = f"""
-SELECT finding, label_kind, count(*) AS n_rows, count(DISTINCT {_PATIENT}) AS n_patients
-FROM ({LABELS_TO_LONG}) WHERE {_PATIENT} IS NOT NULL GROUP BY ALL
+SELECT finding, label_kind, count(*) AS n_rows, count(DISTINCT {PATIENT}) AS n_patients
+FROM ({LABELS_TO_LONG}) WHERE {PATIENT} IS NOT NULL GROUP BY ALL
 """
 
 POLICY_LABEL_EFFECTS = f"""
@@ -120,14 +120,14 @@ FROM (SELECT *, CASE label_kind WHEN 'blank' THEN blank_value WHEN 'uncertain' T
 GROUP BY ALL
 """
 
-SPLIT_PATIENTS = f"SELECT {_PATIENT} AS patient, count(*) AS n_rows, split FROM ({PREPARE_SPLITS}) GROUP BY ALL"
+SPLIT_PATIENTS = f"SELECT {PATIENT} AS patient, count(*) AS n_rows, split FROM ({PREPARE_SPLITS}) GROUP BY ALL"
 
-ROWS_FOR_PATIENTS = f"SELECT * FROM train_manifest WHERE {_PATIENT} IN (SELECT {_PATIENT} FROM test_manifest)"
+ROWS_FOR_PATIENTS = f"SELECT * FROM train_manifest WHERE {PATIENT} IN (SELECT {PATIENT} FROM test_manifest)"
 
 SPLIT_SIZES = f"""
 WITH placed AS (
-    SELECT if({_PATIENT} IS NULL, 'none', {_SPLIT}) AS split, {_PATIENT} AS patient FROM train_manifest
-    UNION ALL SELECT 'test', {_PATIENT} FROM test_manifest
+    SELECT if({PATIENT} IS NULL, 'none', {SPLIT}) AS split, {PATIENT} AS patient FROM train_manifest
+    UNION ALL SELECT 'test', {PATIENT} FROM test_manifest
 ), sizes AS (
     SELECT split, count(placed.split) AS n_rows, count(DISTINCT patient) AS n_patients
     FROM (SELECT unnest(['train', 'valid', 'none', 'test']) AS split) LEFT JOIN placed USING (split) GROUP BY ALL
@@ -140,7 +140,7 @@ FROM sizes
 
 SPLIT_LABEL_DISTRIBUTION = f"""
 WITH cells AS (
-    SELECT split, {_PATIENT} AS patient, unnest({NAMES}) AS finding, unnest({LABELS}) AS y FROM ({PREPARE_SPLITS})
+    SELECT split, {PATIENT} AS patient, unnest({NAMES}) AS finding, unnest({LABELS}) AS y FROM ({PREPARE_SPLITS})
 ), grid AS (
     SELECT split, unnest({NAMES}) AS finding FROM (VALUES ('train'), ('valid')) AS splits(split)
 )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rayfold.operators import comparison, history, passes, predictions
+from rayfold.operators.labels import DEFAULT_POLICY, load_policies
+from rayfold.operators.splits import Preparation, prepare_splits
 from rayfold.plans import evaluation
 from rayfold.runtime import work_folder
 from rayfold.sources.tables import read_table, read_tables
@@ -45,6 +47,11 @@ def auc_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.auc_lower_bound(read_table(spark, data_dir, "pass_outputs"))
 
 
+def penalized_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch's cells as its penalized AUC sees them: soft targets masked, and the two sentinels added."""
+    return passes.penalized_cells(read_table(spark, data_dir, "pass_outputs"))
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch log of loss and mean AUC, derived from stored outputs."""
     return passes.batch_metrics(read_table(spark, data_dir, "pass_outputs"))
@@ -107,7 +114,8 @@ def f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test confusion matrix per finding, as counts and as shares of the true class."""
-    return predictions.confusion_matrix(predictions.confusion_counts(_run_pairs(spark, data_dir), _BY_RUN), _BY_RUN)
+    counts = predictions.confusion_counts(_run_pairs(spark, data_dir), _BY_RUN)
+    return predictions.normalized_confusion(counts, _BY_RUN)
 
 
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +139,13 @@ def best_policy_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.best_policy_per_finding(*tables)
 
 
+def per_label_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next run's training data: the splits prepared with each finding under the policy that did best for it."""
+    winners = best_policy_per_finding(spark, data_dir).withColumn("policy_name", F.lit("mixed"))
+    policy = load_policies(winners).get("mixed", DEFAULT_POLICY)
+    return prepare_splits(read_table(spark, data_dir, "train_manifest"), Preparation(policy))
+
+
 def select_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's best run and epoch on validation data alone, with that run's test F1."""
     tables = read_tables(spark, data_dir, "pass_outputs", "training_runs", "test_scores", "test_manifest")

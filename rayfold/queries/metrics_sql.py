@@ -3,7 +3,8 @@
 These follow the definitions step by step, masking and padding real rows, where the jobs use closed forms.
 """
 
-from rayfold.queries.manifests_sql import LABELS, NAMES
+from rayfold.queries.manifests_sql import LABELS, METADATA, NAMES, PATIENT, SPLIT
+from rayfold.schema import FINDINGS
 
 _PASS = "run_id, epoch_no, phase"
 _BATCH = f"{_PASS}, batch_no"
@@ -47,7 +48,7 @@ def penalized_auc(cells: str, keys: str) -> str:
 
 
 _OUTPUT_CELLS = f"""cells AS (
-    SELECT {_BATCH}, unnest({NAMES}) AS finding, unnest(targets)::double AS y, unnest(scores)::double AS p
+    SELECT {_BATCH}, slot_no, unnest({NAMES}) AS finding, unnest(targets)::double AS y, unnest(scores)::double AS p
     FROM (SELECT DISTINCT * FROM pass_outputs WHERE {holds("targets")} AND {holds("scores")})
 )"""
 
@@ -61,6 +62,14 @@ JOIN ({penalized_auc("cells", f"{_BATCH}, finding")}) USING ({_BATCH}, finding)
 
 AUC_LOWER_BOUND = f"SELECT {_BATCH}, finding, n, n_masked, auc FROM ({_BATCH_FINDINGS})"
 
+PENALIZED_CELLS = f"""
+WITH {_OUTPUT_CELLS}
+SELECT {_BATCH}, slot_no, finding, if(y IN (0, 1), y, 0) AS target, if(y IN (0, 1), p, 1) AS score,
+       if(y IN (0, 1), 'observed', 'masked') AS origin
+FROM cells
+UNION ALL SELECT DISTINCT {_BATCH}, NULL, finding, unnest([0, 1]), unnest([1, 0]), 'sentinel' FROM cells
+"""
+
 BATCH_METRICS = f"""
 SELECT {_BATCH}, max(n) AS batch_size, avg(loss) AS loss, avg(auc) AS auc FROM ({_BATCH_FINDINGS}) GROUP BY ALL
 """
@@ -244,6 +253,18 @@ LEFT JOIN label_policies USING (finding, policy_name)
 QUALIFY row_number() OVER (PARTITION BY finding ORDER BY round(mean_auc, 9) DESC, policy_name) = 1
 """
 
+_MIXED_TARGETS = ", ".join(
+    f"""CASE WHEN {name} IS NULL THEN coalesce((SELECT blank_value FROM winners WHERE finding = '{name}'), 0)
+             WHEN {name} = -1 THEN coalesce((SELECT uncertain_value FROM winners WHERE finding = '{name}'), 0.66)
+             ELSE {name} END AS {name}"""
+    for name in FINDINGS
+)
+
+SPLITS_UNDER_BEST_POLICIES = f"""
+WITH winners AS MATERIALIZED ({BEST_POLICY_PER_FINDING})
+SELECT {METADATA}, {_MIXED_TARGETS}, {SPLIT} AS split FROM train_manifest WHERE {PATIENT} IS NOT NULL
+"""
+
 SELECT_AND_TEST = f"""
 SELECT policy_name, count(*) OVER (PARTITION BY policy_name) AS n_candidates, run_id, epoch_no,
        auc AS valid_auc, loss AS valid_loss, f1 AS test_macro_f1

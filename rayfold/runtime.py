@@ -36,14 +36,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def map_in_arrow(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`DataFrame.mapInArrow` for a function that uses this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks; does its work once per application."""
+    """Make this package importable in the Python tasks that are defined from now on; works once per application."""
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive, path = io.BytesIO(), f"{work_folder(spark, 'package')}/{package.name}-tasks.zip"
+            archive, path = io.BytesIO(), f"{work_folder(spark, package.name)}.zip"
             with zipfile.ZipFile(archive, "w") as contents:
                 for module in sorted(package.rglob("*.py")):
                     contents.writestr(str(module.relative_to(package.parent)), module.read_bytes())

@@ -1,8 +1,11 @@
 """Single small files on any file system that Spark can reach."""
 
+import io
 import json
+from contextlib import closing
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -23,22 +26,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob; none if there is no such folder."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Give a file this content, creating it and its folders as needed."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A file's content."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -48,12 +53,19 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value that `write_json` stored."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
+
+
+def write_array(spark: SparkSession, path: str, array: np.ndarray) -> None:
+    """Store a model's parameters in NumPy's own format."""
+    content = io.BytesIO()
+    np.save(content, array)
+    write_bytes(spark, path, content.getvalue())
+
+
+def read_array(spark: SparkSession, path: str) -> np.ndarray:
+    """The array that `write_array` stored."""
+    return np.load(io.BytesIO(read_bytes(spark, path)))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

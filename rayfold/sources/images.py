@@ -33,7 +33,7 @@ def read_image_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_image_table_in_parts(spark: SparkSession, data_dir: str, files_per_part: int = 10_000) -> Iterator[DataFrame]:
     """The `image_files` table a number of Parquet files at a time, for jobs that save their progress."""
     table = read_table(spark, data_dir, _TABLE)
-    for part in batched(sorted(table.inputFiles()), files_per_part):
+    for part in list(batched(sorted(table.inputFiles()), files_per_part)) or [()]:
         yield for_decoding(spark.read.schema(table.schema).parquet(*map(unquote, part)))
 
 
@@ -49,7 +49,9 @@ def read_image_files(spark: SparkSession, root: str, pattern: str = "*") -> Data
     """
     found = spark.read.load(f"{root}/{pattern}", format="binaryFile", recursiveFileLookup=True)
     return found.select(
-        _relative_path(spark, root), F.col("modificationTime").alias("modified_at"), F.col("content").alias("file_bytes")
+        _relative_path(spark, root),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
 
 

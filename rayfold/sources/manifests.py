@@ -88,5 +88,5 @@ def _write_split(rows: DataFrame, path: str, single_file: bool) -> None:
         return
     staging = f"{path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
     write_csv(rows.repartition(1), staging)
-    (part,) = (name for name in files.list_names(rows.sparkSession, staging) if name.startswith("part-"))
+    (part,) = files.find_names(rows.sparkSession, staging, "part-*")
     files.rename(rows.sparkSession, f"{staging}/{part}", path)

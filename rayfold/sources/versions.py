@@ -10,45 +10,41 @@ from rayfold.sources import files
 
 
 class Versions:
-    """Numbered folders beneath one root, written by one job at a time.
+    """Numbered folders beneath one root, as they stood when this was opened plus those published through it.
 
     A version goes into a folder of its own and counts only once an empty marker of the same name exists
     in `_committed`. A stopped job thus leaves a folder that nobody reads, and the job that redoes the work
     takes a new one. Nothing is renamed or deleted, so object stores are as safe as HDFS, and readers of an
-    earlier version are never disturbed.
+    earlier version are never disturbed. One job at a time may publish.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._markers = f"{root}/_committed"
-
-    def committed(self) -> dict[int, str]:
-        """The folder of each complete version by its number, oldest first."""
-        names = files.list_names(self._spark, self._markers)
-        return {int(name.partition("-")[0]): f"{self._root}/{name}" for name in names if name[0].isdigit()}
+        names = files.find_names(spark, f"{root}/_committed", "[0-9]*")
+        self.folders = {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
 
     def latest(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        return next(reversed(self.committed().values()), None)
+        return self.folders[max(self.folders)] if self.folders else None
 
     def current(self) -> str:
         """The folder of the newest complete version, which must exist."""
-        folder = self.latest()
-        if folder is None:
+        if not self.folders:
             raise FileNotFoundError(f"{self._root} holds no complete version")
-        return folder
+        return self.latest()
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder, and commit it as version `number` (by default the next) if the block succeeds."""
         if number is None:
-            number = max(self.committed(), default=-1) + 1
+            number = max(self.folders, default=-1) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self._root}/{name}"
-        if number in self.committed():
+        if files.find_names(self._spark, f"{self._root}/_committed", f"{number:010d}-*"):
             raise RuntimeError(f"another job has published version {number} of {self._root}")
-        files.write_bytes(self._spark, f"{self._markers}/{name}", b"")
+        files.write_bytes(self._spark, f"{self._root}/_committed/{name}", b"")
+        self.folders[number] = f"{self._root}/{name}"
 
 
 def record_start(spark: SparkSession, output: str, settings: dict) -> int:
@@ -63,4 +59,4 @@ def record_start(spark: SparkSession, output: str, settings: dict) -> int:
             raise ValueError(f"{output} was started with {before}, not with {settings}")
     with starts.publish() as folder:
         files.write_json(spark, f"{folder}/settings.json", settings)
-    return len(starts.committed())
+    return len(starts.folders)

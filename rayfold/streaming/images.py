@@ -7,25 +7,21 @@ from rayfold.functions.paths import folder_of
 from rayfold.operators.inference import FrozenModel, batch_inference
 from rayfold.operators.statistics import channel_statistics, measure_images
 from rayfold.schema import STATISTICS_COLUMNS
-from rayfold.streaming.sinks import read_current, start, upsert
+from rayfold.streaming.sinks import SummaryTable, start
 
-_STATISTICS = f"folder string, n_images bigint, n_unreadable bigint, {' double, '.join(STATISTICS_COLUMNS)} double"
 _PREDICTIONS = "image_path string, status string, scores array<double>, predictions array<int>"
 
 
 def track_statistics(images: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each folder's channel statistics and count of unreadable files current. State is eight sums a folder."""
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed, f"{output}/statistics", batch_id, ["folder"])
-
+    table = _statistics_table(images.sparkSession, output)
     figures = channel_statistics(measure_images(images), folder_of().alias("folder"))
-    return start(figures.writeStream.outputMode("update").foreachBatch(publish), output, every)
+    return start(figures.writeStream.outputMode("update").foreachBatch(table.upsert), output, every)
 
 
 def read_statistics(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of each folder."""
-    return read_current(spark, f"{output}/statistics", _STATISTICS)
+    return _statistics_table(spark, output).read()
 
 
 def score_images(images: DataFrame, model: FrozenModel, output: str, every: str | None = None) -> StreamingQuery:
@@ -37,3 +33,9 @@ def score_images(images: DataFrame, model: FrozenModel, output: str, every: str
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """The predictions so far."""
     return spark.read.schema(_PREDICTIONS).parquet(f"{output}/predictions")
+
+
+def _statistics_table(spark: SparkSession, output: str) -> SummaryTable:
+    figures = ", ".join(f"{name} double" for name in STATISTICS_COLUMNS)
+    columns = f"folder string, n_images bigint, n_unreadable bigint, {figures}"
+    return SummaryTable(spark, f"{output}/statistics", columns, ["folder"])

@@ -35,7 +35,8 @@ def prepare_splits(
         )
         .drop("status")
     )
-    return start(routed.writeStream.format("parquet").partitionBy("split").option("path", f"{output}/rows"), output, every)
+    writer = routed.writeStream.format("parquet").partitionBy("split").option("path", f"{output}/rows")
+    return start(writer, output, every)
 
 
 def read_prepared(spark: SparkSession, output: str) -> DataFrame:

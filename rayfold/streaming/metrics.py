@@ -1,27 +1,16 @@
-"""Live metrics of running jobs. A micro-batch recomputes only what its rows touch, with the batch operators."""
+"""Live metrics of running jobs. A micro-batch recomputes only what its rows touch, with the batch operators.
+
+Rows are thinned out to one per key before they are journalled, so repeats never pile up in the history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rayfold.operators.history import CURVE_COLUMNS, mark_saved_epochs, monitored_curves
+from rayfold.operators import history, passes, predictions
 from rayfold.operators.ordered import latest_per_key
-from rayfold.operators.passes import batch_metrics, epoch_metrics, is_well_formed
-from rayfold.operators.predictions import (
-    CONFUSION_COUNTS,
-    SCORE_KEYS,
-    confusion_counts,
-    f1_per_label,
-    latest_scores,
-    with_every_group,
-    with_truth,
-)
-from rayfold.schema import BATCH_KEYS, EPOCH_KEYS, PASS_KEYS, SLOT_KEYS
-from rayfold.streaming.sinks import append_to_journal, read_current, recall, start, upsert
-
-_HISTORY = "run_id bigint, epoch_no int, phase string, n_rows bigint, n_batches bigint, loss double, auc double"
-_CURVES = f"run_id bigint, epoch_no int, {' double, '.join(CURVE_COLUMNS)} double, diverged boolean"
-_CONFUSION = f"run_id bigint, finding string, {' bigint, '.join(CONFUSION_COUNTS)} bigint, f1 double"
+from rayfold.schema import BATCH_KEYS, EPOCH_KEYS, PASS_KEYS
+from rayfold.streaming.sinks import Journal, SummaryTable, start
 
 
 def track_passes(outputs: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -30,24 +19,23 @@ def track_passes(outputs: DataFrame, output: str, every: str | None = None) -> S
     Only the batches that gained rows are ranked again. Their passes are then summed up from the stored
     figures of their batches, not from their rows.
     """
-    rows_journal, figures_journal = f"{output}/rows", f"{output}/batches"
+    spark = outputs.sparkSession
+    rows, figures = Journal(spark, f"{output}/rows", BATCH_KEYS), Journal(spark, f"{output}/batches", PASS_KEYS)
+    table = _history_table(spark, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        rows = append_to_journal(arrived, rows_journal, batch_id)
-        whole_batches = rows.unionByName(recall(rows, rows_journal, batch_id, BATCH_KEYS))
-        revised = batch_metrics(whole_batches).withColumn("revision", F.lit(batch_id).cast("bigint"))
-        revised = append_to_journal(revised, figures_journal, batch_id)
-        whole_passes = revised.unionByName(recall(revised, figures_journal, batch_id, PASS_KEYS))
-        figures = epoch_metrics(latest_per_key(whole_passes, BATCH_KEYS, "revision"))
-        upsert(figures, f"{output}/history", batch_id, PASS_KEYS)
+        new_rows, old_rows = rows.record(passes.usable_outputs(arrived), batch_id)
+        revised = passes.batch_metrics(new_rows.unionByName(old_rows)).selectExpr("*", f"{batch_id}L AS revision")
+        new_figures, old_figures = figures.record(revised, batch_id)
+        batches = latest_per_key(new_figures.unionByName(old_figures), BATCH_KEYS, "revision")
+        table.upsert(passes.epoch_metrics(batches), batch_id)
 
-    usable = outputs.where(is_well_formed()).select(*SLOT_KEYS, "targets", "scores")
-    return start(usable.writeStream.foreachBatch(update), output, every)
+    return start(outputs.writeStream.foreachBatch(update), output, every)
 
 
 def read_passes(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of each pass."""
-    return read_current(spark, f"{output}/history", _HISTORY)
+    return _history_table(spark, output).read()
 
 
 def track_curves(log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -55,20 +43,19 @@ def track_curves(log: DataFrame, output: str, every: str | None = None) -> Strea
 
     Of a batch's entries the one that was logged last counts, whichever arrives last.
     """
-    journal = f"{output}/entries"
+    spark = log.sparkSession
+    entries, table = Journal(spark, f"{output}/entries", EPOCH_KEYS), _curves_table(spark, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        entries = append_to_journal(arrived, journal, batch_id)
-        whole_epochs = entries.unionByName(recall(entries, journal, batch_id, EPOCH_KEYS))
-        upsert(monitored_curves(whole_epochs), f"{output}/curves", batch_id, EPOCH_KEYS)
+        new, old = entries.record(history.condense_log(arrived), batch_id)
+        table.upsert(history.monitored_curves(new.unionByName(old)), batch_id)
 
-    entries = log.select(*BATCH_KEYS, "batch_size", "loss", "auc", "logged_at")
-    return start(entries.writeStream.foreachBatch(update), output, every)
+    return start(log.drop("finding_aucs").writeStream.foreachBatch(update), output, every)
 
 
 def read_curves(spark: SparkSession, output: str) -> DataFrame:
     """The current curves, in which `is_best` marks each run's best epoch so far."""
-    return mark_saved_epochs(read_current(spark, f"{output}/curves", _CURVES)).drop("is_saved")
+    return history.mark_saved_epochs(_curves_table(spark, output).read()).drop("is_saved")
 
 
 def track_confusion(scores: DataFrame, manifest: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -77,25 +64,41 @@ def track_confusion(scores: DataFrame, manifest: DataFrame, output: str, every:
     For each image of a micro-batch, what its latest scores counted for until now is taken back and what they
     count for now is added. So a replaced score leaves no trace, and other images are not counted again.
     """
-    journal, table, unit = f"{output}/scores", f"{output}/confusion", ["run_id", "finding"]
+    spark = scores.sparkSession
+    journal, table = Journal(spark, f"{output}/scores", predictions.SCORE_KEYS), _confusion_table(spark, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        new = append_to_journal(arrived, journal, batch_id)
-        old = recall(new, journal, batch_id, SCORE_KEYS)
-        added = latest_scores(new.unionByName(old)).withColumn("sign", F.lit(1))
-        taken_back = latest_scores(old).withColumn("sign", F.lit(-1))
-        pairs = with_every_group(with_truth(added.unionByName(taken_back), manifest), new.select("run_id").distinct())
+        new, old = journal.record(predictions.latest_scores(arrived), batch_id)
+        added = predictions.latest_scores(new.unionByName(old)).withColumn("sign", F.lit(1))
+        taken_back = predictions.latest_scores(old).withColumn("sign", F.lit(-1))
+        pairs = predictions.with_truth(added.unionByName(taken_back), manifest)
+        pairs = predictions.with_every_group(pairs, new.select("run_id").distinct())
         counts = (
-            confusion_counts(pairs, ["run_id"], weight="sign")
-            .unionByName(read_confusion(new.sparkSession, output).drop("f1"))
-            .groupBy(*unit)
-            .agg(*(F.sum(name).alias(name) for name in CONFUSION_COUNTS))
+            predictions.confusion_counts(pairs, ["run_id"], weight="sign")
+            .unionByName(table.read().drop("f1"))
+            .groupBy("run_id", "finding")
+            .agg(*(F.sum(name).alias(name) for name in predictions.CONFUSION_COUNTS))
         )
-        upsert(f1_per_label(counts), table, batch_id, unit)
+        table.upsert(predictions.f1_per_label(counts), batch_id)
 
     return start(scores.writeStream.foreachBatch(update), output, every)
 
 
 def read_confusion(spark: SparkSession, output: str) -> DataFrame:
     """The current counts and F1 of each run and finding."""
-    return read_current(spark, f"{output}/confusion", _CONFUSION)
+    return _confusion_table(spark, output).read()
+
+
+def _history_table(spark: SparkSession, output: str) -> SummaryTable:
+    columns = "run_id bigint, epoch_no int, phase string, n_rows bigint, n_batches bigint, loss double, auc double"
+    return SummaryTable(spark, f"{output}/history", columns, PASS_KEYS)
+
+
+def _curves_table(spark: SparkSession, output: str) -> SummaryTable:
+    figures = "train_loss double, valid_loss double, train_auc double, valid_auc double, diverged boolean"
+    return SummaryTable(spark, f"{output}/curves", f"run_id bigint, epoch_no int, {figures}", EPOCH_KEYS)
+
+
+def _confusion_table(spark: SparkSession, output: str) -> SummaryTable:
+    columns = "run_id bigint, finding string, tn bigint, fp bigint, fn bigint, tp bigint, f1 double"
+    return SummaryTable(spark, f"{output}/confusion", columns, ["run_id", "finding"])

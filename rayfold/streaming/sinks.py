@@ -1,4 +1,4 @@
-"""Starting streams, and tables that a micro-batch may write twice without harm."""
+"""Starting streams, and tables that a replayed micro-batch may write again without harm."""
 
 import operator
 from collections.abc import Sequence
@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rayfold.operators.joins import keep_wanted
 from rayfold.operators.ordered import latest_per_key
+from rayfold.runtime import small_frame
+from rayfold.sources import files
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions
 
-# History is pruned by the key ranges of at most this many runs; beyond that a join alone selects it.
-MAX_PRUNED_RUNS = 100
+# A journal notes the key ranges of at most this many runs per micro-batch; beyond that it prunes nothing.
+MAX_NOTED_RUNS = 100
+
+# For each of some runs, the lowest and highest value of each key. None stands for all keys of all runs.
+_Ranges = list[dict[str, list]] | None
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
@@ -25,59 +31,79 @@ def start(writer: DataStreamWriter, output: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
-def append_to_journal(rows: DataFrame, journal: str, batch_id: int) -> DataFrame:
-    """Store a micro-batch's rows, unless an earlier try at it already has, and return them as stored."""
-    spark = rows.sparkSession
-    versions = Versions(spark, journal)
-    if folder := versions.committed().get(batch_id):
-        return spark.read.schema(rows.schema).parquet(folder)
-    with versions.publish(batch_id) as folder:
-        return store(rows, folder)
+class SummaryTable:
+    """A small table of current figures. Each micro-batch publishes a whole version, so readers need no merging."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+        self._spark = spark
+        self._versions = Versions(spark, path)
+        self._columns = columns
+        self._keys = keys
+
+    def read(self) -> DataFrame:
+        """The present rows; none before the first micro-batch."""
+        if folder := self._versions.latest():
+            return self._spark.read.schema(self._columns).parquet(folder)
+        return small_frame(self._spark, [], self._columns)
 
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Put a micro-batch's changed rows in place of those with the same keys, unless it has done so before."""
+        if batch_id in self._versions.folders:
+            # A replayed micro-batch must still be computed, or its stateful operators would not save their state.
+            changes.write.format("noop").mode("append").save()
+            return
+        if self._versions.folders:
+            new, old = changes.withColumn("_is_new", F.lit(True)), self.read().withColumn("_is_new", F.lit(False))
+            changes = latest_per_key(new.unionByName(old), self._keys, "_is_new").drop("_is_new")
+        with self._versions.publish(batch_id) as folder:
+            changes.write.parquet(folder)
 
-def recall(rows: DataFrame, journal: str, batch_id: int, keys: Sequence[str]) -> DataFrame:
-    """What earlier micro-batches appended to a journal under the keys of `rows`, the first being `run_id`.
 
-    The ranges of the keys are pushed into the scan, so Parquet skips the finished runs, epochs and batches
-    that make up most of a long history.
+class Journal:
+    """What each micro-batch brought, kept in Parquet so that a late row can be set beside its predecessors.
+
+    The first of the `keys` is `run_id`. Each entry notes the key ranges of its runs. Looking back opens only
+    the entries whose ranges overlap those at hand, so finished runs, epochs and batches cost nothing.
     """
-    spark = rows.sparkSession
-    folders = [folder for number, folder in Versions(spark, journal).committed().items() if number < batch_id]
-    if not folders:
-        return rows.limit(0)
-    earlier = spark.read.schema(rows.schema).parquet(*folders).where(_within_ranges(rows, keys))
-    return earlier.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-
-
-def upsert(changes: DataFrame, table: str, batch_id: int, keys: Sequence[str]) -> None:
-    """Publish a table of summaries with a micro-batch's changed rows in place of those with the same keys."""
-    versions = Versions(changes.sparkSession, table)
-    if batch_id in versions.committed():
-        # A replayed micro-batch must still be computed, or its stateful operators would not save their state.
-        changes.write.format("noop").mode("append").save()
-        return
-    if current := versions.latest():
-        with_changes = changes.withColumn("_is_new", F.lit(True)).unionByName(
-            changes.sparkSession.read.schema(changes.schema).parquet(current).withColumn("_is_new", F.lit(False))
-        )
-        changes = latest_per_key(with_changes, keys, "_is_new").select(*changes.columns)
-    with versions.publish(batch_id) as folder:
-        changes.write.parquet(folder)
-
-
-def read_current(spark: SparkSession, table: str, columns: str) -> DataFrame:
-    """The present rows of a table that `upsert` maintains; none before its first micro-batch."""
-    folder = Versions(spark, table).latest()
-    return spark.read.schema(columns).parquet(*([folder] if folder else []))
-
-
-def _within_ranges(rows: DataFrame, keys: Sequence[str]) -> Column:
-    run, *others = keys
-    spans = (F.array(F.min(key), F.max(key)).alias(key) for key in others)
-    boxes = rows.groupBy(run).agg(*spans).limit(MAX_PRUNED_RUNS + 1).collect()
-    if len(boxes) > MAX_PRUNED_RUNS:
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self._spark = spark
+        self._entries = Versions(spark, path)
+        self._keys = keys
+        self._ranges: dict[int, _Ranges] = {
+            batch_id: files.read_json(spark, f"{folder}/_ranges.json")
+            for batch_id, folder in self._entries.folders.items()
+        }
+
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a micro-batch's rows once. Returns them, and what earlier ones stored under the same keys."""
+        if batch_id not in self._entries.folders:
+            with self._entries.publish(batch_id) as folder:
+                self._ranges[batch_id] = self._measure(store(rows, folder))
+                files.write_json(self._spark, f"{folder}/_ranges.json", self._ranges[batch_id])
+        folders, ranges = self._entries.folders, self._ranges[batch_id]
+        stored = self._spark.read.schema(rows.schema).parquet(folders[batch_id])
+        related = [folders[other] for other in folders if other < batch_id and _overlap(self._ranges[other], ranges)]
+        if not related:
+            return stored, stored.limit(0)
+        earlier = self._spark.read.schema(rows.schema).parquet(*related).where(_within(ranges))
+        return stored, keep_wanted(earlier, stored.select(*self._keys).distinct())
+
+    def _measure(self, rows: DataFrame) -> _Ranges:
+        spans = ", ".join(f"array(min({key}), max({key})) AS {key}" for key in self._keys)
+        runs = rows.groupBy(self._keys[0]).agg(F.expr(f"struct({spans})")).limit(MAX_NOTED_RUNS + 1).collect()
+        return [run.asDict() for _, run in runs] if len(runs) <= MAX_NOTED_RUNS else None
+
+
+def _overlap(these: _Ranges, those: _Ranges) -> bool:
+    def meet(one: dict[str, list], other: dict[str, list]) -> bool:
+        return all(low <= other[key][1] and other[key][0] <= high for key, (low, high) in one.items())
+
+    return these is None or those is None or any(meet(one, other) for one in these for other in those)
+
+
+def _within(ranges: _Ranges) -> Column:
+    if ranges is None:
         return F.lit(True)
-    inside = (
-        reduce(operator.and_, (F.col(key).between(*box[key]) for key in others), F.col(run) == box[run]) for box in boxes
-    )
-    return reduce(operator.or_, inside, F.lit(False))
+    in_run = (reduce(operator.and_, (F.col(key).between(*span) for key, span in run.items())) for run in ranges)
+    return reduce(operator.or_, in_run, F.lit(False))

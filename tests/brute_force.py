@@ -142,6 +142,11 @@ def penalized_auc(targets: np.ndarray, scores: np.ndarray) -> float:
     return auc(*zip(*cells)) * len(cells) / len(targets)
 
 
+def macro_auc(targets: np.ndarray, scores: np.ndarray) -> float:
+    """The penalized AUC of (example, finding) cells, averaged over the findings."""
+    return np.mean([penalized_auc(*finding) for finding in zip(targets.T, scores.T)])
+
+
 def cross_entropy(targets: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """The loss of each cell, for scores strictly between 0 and 1."""
     return -(targets * np.log(scores) + (1 - targets) * np.log(1 - scores))
@@ -181,7 +186,8 @@ def adam_path(inputs: np.ndarray, targets: np.ndarray, rate: float, decay: float
 
 def held_out_figures(data_dir: str, features: dict[str, np.ndarray], finding: str, unit: Sequence[float]) -> tuple:
     """The number of test labels, the AUC and the F1 of one finding's weights and bias."""
-    rows = [row for row in rows_of(data_dir, "test_manifest") if row["image_path"] in features and row[finding] in (0, 1)]
+    manifest = rows_of(data_dir, "test_manifest")
+    rows = [row for row in manifest if row["image_path"] in features and row[finding] in (0, 1)]
     truth = np.array([row[finding] for row in rows])
     scores = np.array([sigmoid(np.dot(unit, [*features[row["image_path"]], 1])) for row in rows])
     n_claims = truth.sum() + (scores > 0.5).sum()

@@ -174,7 +174,7 @@ def _lines(draw: random.Random, paths: list[str]) -> list[tuple]:
 
     header = ",".join(MANIFEST_HEADER)
     return [
-        (delivery_id, line_no, moment(hour), "﻿" + header if line_no == 1 else line())
+        (delivery_id, line_no, moment(hour), "\ufeff" + header if line_no == 1 else line())
         for delivery_id, hour in ((5, 1), (2, 30), (9, 30), (1, 80))
         for line_no in range(1, 60)
     ]

@@ -40,7 +40,7 @@ def test_fit_head(spark, data_dir):
     assert not rows
 
 
-def test_a_fit_is_the_same_through_a_deep_tree_of_sums_and_reloads_unchanged(spark, awkward_dir, examples, tmp_path, monkeypatch):
+def test_a_deep_tree_of_sums_gives_the_same_saved_head(spark, awkward_dir, examples, tmp_path, monkeypatch):
     monkeypatch.setattr(sums, "FAN_IN", 3)
     plans.fit_head(examples.repartition(11), str(tmp_path), epochs=2, rate=0.1, run_id=7)
     _, head, *_ = brute_force.adam_path(*brute_force.examples(awkward_dir), 0.1)
@@ -108,7 +108,8 @@ def test_the_converged_head_agrees_with_mllib(spark, awkward_dir, examples):
 
 
 def test_policy_sweep(spark, data_dir):
-    rows, features = {row[:2]: row[2:] for row in models.policy_sweep(spark, data_dir).collect()}, brute_force.stored_features(data_dir)
+    rows = {row[:2]: row[2:] for row in models.policy_sweep(spark, data_dir).collect()}
+    features = brute_force.stored_features(data_dir)
     for policy in {row["policy_name"] for row in brute_force.rows_of(data_dir, "label_policies")}:
         inputs, targets = brute_force.examples(data_dir, policy=policy)
         *_, head = brute_force.adam_path(inputs, targets, 0.1)
@@ -131,10 +132,11 @@ def test_tune_head(spark, data_dir, tmp_path):
     settings = list(product([0.001, 0.01, 0.1], [0.0, 0.001]))
     heads = np.array([list(brute_force.adam_path(*train, *setting)) for setting in settings])
     scores = brute_force.sigmoid(heads @ inputs.T)
-    aucs = np.array([[np.mean(list(map(brute_force.penalized_auc, targets.T, epoch.round(14)))) for epoch in run] for run in scores])
+    aucs = np.array([[brute_force.macro_auc(targets, epoch.T.round(14)) for epoch in run] for run in scores])
     chosen, chosen_epoch = np.unravel_index(aucs.round(9).argmax(), aucs.shape)
     for no, row in zip(range(6), sorted(models.tune_head(spark, data_dir).collect()), strict=True):
-        assert_close(row, (*settings[no], len(train[0]) + len(inputs), aucs[no].round(9).argmax(), aucs[no].max(), no == chosen))
+        n_examples, best_epoch = len(train[0]) + len(inputs), aucs[no].round(9).argmax()
+        assert_close(row, (*settings[no], n_examples, best_epoch, aucs[no].max(), no == chosen))
 
     plans.tune_head(*read_tables(spark, data_dir, "train_manifest", "image_features"), str(tmp_path))
     (saved,) = load_heads(spark.read.parquet(f"{tmp_path}/head")).values()

@@ -95,7 +95,9 @@ def test_a_row_scores_the_same_among_any_neighbours():
 
 
 @pytest.mark.parametrize(
-    ("model", "shape"), [(LinearHead(5), (3, 5)), (ConvNet(size=18, widths=(3, 4)), (3, 18, 18, 3))], ids=["head", "net"]
+    ("model", "shape"),
+    [(LinearHead(5), (3, 5)), (ConvNet(size=24, widths=(3, 4)), (3, 24, 24, 3))],
+    ids=["head", "network"],
 )
 def test_gradients_agree_with_finite_differences(model, shape):
     generator = np.random.default_rng(1)
@@ -107,6 +109,11 @@ def test_gradients_agree_with_finite_differences(model, shape):
         assert ((above - below) * slope).sum() / 2e-7 == pytest.approx((gradient * direction).sum(), rel=1e-5)
 
 
+def test_a_network_refuses_a_size_that_would_cut_off_pixels():
+    with pytest.raises(ValueError, match="shrunk evenly"):
+        ConvNet(size=18, widths=(3, 4))
+
+
 @given(st.lists(st.integers(0, 9)), st.integers(1, 7))
 def test_rebatching_keeps_all_rows_in_order(sizes, n_rows):
     numbers = iter(range(sum(sizes)))

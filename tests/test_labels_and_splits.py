@@ -70,7 +70,9 @@ def test_patient_estimates_are_close_and_ignore_repeats_and_order(spark):
     assert estimates(_patients(spark, 150_000, 7).union(_patients(spark, 90_000))) == {once}
 
 
-@pytest.mark.parametrize("weights", [{"train": 0.75, "valid": 0.25}, {"none": 0, "a": 6, "b": 3, "c": 1, "d": 0}, {"a": 2}])
+@pytest.mark.parametrize(
+    "weights", [{"train": 0.75, "valid": 0.25}, {"none": 0, "a": 6, "b": 3, "c": 1, "d": 0}, {"a": 2}]
+)
 def test_split_shares_follow_the_weights(spark, weights):
     n = 20_000
     sizes = dict(splits.split_groups(_patients(spark, n), weights).groupBy("split").count().collect())
@@ -122,14 +124,19 @@ def test_copies_of_a_row_are_scattered_over_the_epoch(spark):
 
 def test_batches_cut_the_first_epoch_and_only_training_drops_a_short_one(spark, data_dir):
     batches = manifests.assign_batches(spark, data_dir).collect()
-    train, test = ({64 * row.batch_no + row.slot_no: row.image_path for row in batches if row.manifest == name} for name in ("train", "test"))
+    train, test = (
+        {64 * row.batch_no + row.slot_no: row.image_path for row in batches if row.manifest == name}
+        for name in ("train", "test")
+    )
     epoch = manifests.shuffle_epochs(spark, data_dir).where("epoch_no = 0").collect()
     assert train == {row.position_no: row.image_path for row in epoch if row.position_no < len(epoch) // 64 * 64}
     assert sorted(test) == list(range(len(test)))
     assert Counter(test.values()) == Counter(row["image_path"] for row in rows_of(data_dir, "test_manifest"))
 
 
-@pytest.mark.parametrize(("n", "drop_last", "sizes"), [(130, False, [64, 64, 2]), (130, True, [64, 64]), (63, True, []), (0, False, [])])
+@pytest.mark.parametrize(
+    ("n", "drop_last", "sizes"), [(130, False, [64, 64, 2]), (130, True, [64, 64]), (63, True, []), (0, False, [])]
+)
 def test_batch_sizes(spark, n, drop_last, sizes):
     batches = batching.assign_batches(spark.range(n), drop_last=drop_last).groupBy("batch_no").count()
     assert sorted(batches.collect()) == list(enumerate(sizes))

@@ -33,7 +33,7 @@ def test_split_files_hold_exactly_the_returned_rows(spark, awkward_dir, tmp_path
 
 
 def test_any_text_survives_a_split_file_and_other_tools_can_read_it(spark, tmp_path):
-    paths = ["", " ", '"', '""', "a\\", '\\"', "a\rb", "\r", "a\r\nb", "\n", "#a", "\ta\t", "﻿a", "null", "Path", "😷"]
+    paths = ["", " ", '"', '""', "a\\", '\\"', "a\rb", "\r", "a\r\nb", "\n", "#a", "\ta\t", "\ufeffa", "null", "Path", "😷"]
     manifest = table(spark, "train_manifest", [manifest_row(path, 1e-7, float("inf")) for path in [*paths, None]])
     write_splits({"odd": manifest}, str(tmp_path), single_file=True)
     assert_same_rows(read_split(spark, str(tmp_path), "odd"), manifest)
@@ -96,7 +96,7 @@ def test_each_kind_of_line_gets_its_status(spark):
 
 
 def test_labels_of_a_csv_manifest_are_doubles_even_if_blank_or_whole(spark, tmp_path):
-    (tmp_path / "train.csv").write_bytes(f"﻿{HEADER}\r\na/b/c,Male,,Frontal,,1{BLANKS}\r\n".encode())
+    (tmp_path / "train.csv").write_bytes(f"\ufeff{HEADER}\r\na/b/c,Male,,Frontal,,1{BLANKS}\r\n".encode())
     manifest = read_manifest(spark, str(tmp_path / "train.csv"))
     assert manifest.schema == MANIFEST
     assert manifest.collect() == [("a/b/c", "Male", None, "Frontal", None, 1.0, *[None] * 13)]
@@ -134,7 +134,8 @@ def test_deliveries_merge_to_the_same_table_in_any_order_and_twice(spark, awkwar
     for name in ("at_once", "bit_by_bit"):
         preparation.create_prepared_table(manifest, f"{tmp_path}/{name}")
     for deliveries in ([1, 9], [5, 2], [9, 5]):
-        preparation.merge_into_prepared_table(lines.where(F.col("delivery_id").isin(deliveries)), f"{tmp_path}/bit_by_bit")
+        some_lines = lines.where(F.col("delivery_id").isin(deliveries))
+        preparation.merge_into_prepared_table(some_lines, f"{tmp_path}/bit_by_bit")
     at_once = preparation.merge_into_prepared_table(lines, f"{tmp_path}/at_once")
     assert_same_rows(preparation.read_prepared_table(spark, f"{tmp_path}/bit_by_bit"), at_once)
     (quarantine,) = Path(tmp_path, "at_once").glob("*/quarantine")

@@ -34,9 +34,10 @@ KNOWN_AUCS = [
 @pytest.mark.usefixtures("cluster_like")
 @pytest.mark.parametrize("is_large", [False, True])
 def test_known_aucs(spark, is_large):
-    rows = [(no, [float(y)], [float(p)]) for no, (targets, scores, *_) in enumerate(KNOWN_AUCS) for y, p in zip(targets, scores)]
+    rows = [(no, [float(y)], [float(p)]) for no, known in enumerate(KNOWN_AUCS) for y, p in zip(*known[:2])]
     tallied = tallies.tally_groups(spark.createDataFrame(rows, VECTORS), ["group_no"], is_large).orderBy("group_no")
-    for row, known in zip(tallied.select(formulas.plain_auc(), formulas.penalized_auc()).collect(), KNOWN_AUCS, strict=True):
+    aucs = tallied.select(formulas.plain_auc(), formulas.penalized_auc()).collect()
+    for row, known in zip(aucs, KNOWN_AUCS, strict=True):
         assert_close(row, known[2:])
 
 
@@ -51,7 +52,8 @@ def test_a_score_that_is_tied_across_partitions_is_ranked_exactly(spark):
 
 
 @pytest.mark.parametrize(
-    ("target", "score", "loss"), [(0.66, 0.8, 0.6944836341), (1.0, 0.0, 100.0), (0.0, 0.0, 0.0), (1.0, None, None), (1.0, NAN, NAN)]
+    ("target", "score", "loss"),
+    [(0.66, 0.8, 0.6944836341), (1.0, 0.0, 100.0), (0.0, 0.0, 0.0), (1.0, None, None), (1.0, NAN, NAN)],
 )
 def test_known_losses(spark, target, score, loss):
     assert_close(spark.range(1).select(formulas.bce_loss(F.lit(target), F.lit(score))).first(), [loss])
@@ -61,7 +63,8 @@ def test_known_losses(spark, target, score, loss):
 def test_the_approximate_auc_keeps_a_tight_error_bound(spark, data_dir, monkeypatch, max_task_rows):
     monkeypatch.setattr(tallies, "MAX_TASK_ROWS", max_task_rows)
     exact = {tuple(row.values())[:6]: row["auc"] for row in run_sql(metrics_sql.ROC_AUC, data_dir).to_pylist()}
-    cells = passes.usable_outputs(read_table(spark, data_dir, "pass_outputs")).toPandas().groupby(["run_id", "epoch_no", "phase"])
+    outputs = passes.usable_outputs(read_table(spark, data_dir, "pass_outputs"))
+    cells = outputs.toPandas().groupby(["run_id", "epoch_no", "phase"])
     vectors = {key: (np.stack(rows["targets"]), np.stack(rows["scores"])) for key, rows in cells}
     for row in metrics.approx_roc_auc(spark, data_dir).collect():
         auc = exact.pop(row[:6])
@@ -82,7 +85,7 @@ def test_evaluate_averages_the_shuffled_batches(spark):
     for row in passes.evaluate(scored, ["group_no"], 32).collect():
         group = batches[batches.group_no == row.group_no]
         auc_sum = sum(
-            len(batch) * np.mean(list(map(brute_force.penalized_auc, np.stack(batch.targets).T, np.stack(batch.scores).T)))
+            len(batch) * brute_force.macro_auc(np.stack(batch.targets), np.stack(batch.scores))
             for _, batch in group.groupby("batch_no")
         )
         loss = brute_force.cross_entropy(np.stack(group.targets), np.stack(group.scores)).mean()
@@ -91,15 +94,22 @@ def test_evaluate_averages_the_shuffled_batches(spark):
 
 @pytest.mark.parametrize(
     ("aucs", "expected"),
-    [([0.6, 0.7, 0.7, NAN], [(1, 2)]), ([0.6, 0.6 + 1e-12, 0.5], [(0, 1)]), ([0.0, 0.0], []), ([None, 0.2, 0.1, 0.3], [(3, 2)])],
+    [
+        ([0.6, 0.7, 0.7, NAN], [(1, 2)]),
+        ([0.6, 0.6 + 1e-12, 0.5], [(0, 1)]),
+        ([0.0, 0.0], []),
+        ([None, 0.2, 0.1, 0.3], [(3, 2)]),
+    ],
 )
 def test_the_best_epoch_is_the_earliest_that_strictly_improves(spark, aucs, expected):
-    log = table(spark, "batch_log", [(1, no, "valid", 0, 64, 0.5, auc, None, moment(no)) for no, auc in enumerate(aucs)])
+    entries = [(1, no, "valid", 0, 64, 0.5, auc, None, moment(no)) for no, auc in enumerate(aucs)]
+    log = table(spark, "batch_log", entries)
     assert history.best_epoch(log).select("epoch_no", "n_saves").collect() == expected
 
 
 def test_overall_means_are_weighted_by_size_but_those_of_findings_are_not(spark):
-    log = table(spark, "batch_log", [(1, 0, "valid", no, n, x, x, [x] * 14, moment(-no)) for no, n, x in [(0, 64, 1), (5, 16, 0)]])
+    entries = [(1, 0, "valid", no, n, x, x, [x] * 14, moment(-no)) for no, n, x in [(0, 64, 1), (5, 16, 0)]]
+    log = table(spark, "batch_log", entries)
     assert history.running_weighted_mean(log).where("batch_no = 5").first().running_auc == 0.8
     assert history.running_label_auc(log).where("batch_no = 5").first().running_auc == 0.5
 
@@ -121,7 +131,8 @@ def test_strict_pairing_fails_on_an_unscored_image(spark):
 
 
 def test_malformed_outputs_are_set_aside_beside_the_history(spark, tmp_path):
-    rows = [(1, 0, "train", 0, slot_no, [1.0] * 14, scores, moment(0)) for slot_no, scores in enumerate([[0.5] * 14, None, [2.0] * 14])]
+    score_lists = [[0.5] * 14, None, [2.0] * 14]
+    rows = [(1, 0, "train", 0, slot_no, [1.0] * 14, scores, moment(0)) for slot_no, scores in enumerate(score_lists)]
     evaluation.write_pass_history(table(spark, "pass_outputs", rows), str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/history").first().n_rows == 1
     assert sorted(row.slot_no for row in spark.read.parquet(f"{tmp_path}/malformed").collect()) == [1, 2]

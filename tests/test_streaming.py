@@ -25,7 +25,8 @@ def feed(spark, awkward_dir, tmp_path):
         folder.mkdir()
 
         def start():
-            start_job(stream_table(spark, str(tmp_path), name, files_per_trigger=1), f"{tmp_path}/out").awaitTermination()
+            source = stream_table(spark, str(tmp_path), name, files_per_trigger=1)
+            start_job(source, f"{tmp_path}/out").awaitTermination()
 
         for no in range(4):
             pq.write_table(rows.take(order[no::4]), folder / f"{no}.parquet")
@@ -42,15 +43,14 @@ def feed(spark, awkward_dir, tmp_path):
 def crash(request, monkeypatch):
     """Makes one start fail in its first micro-batch, which Spark then replays."""
 
-    def failing_upsert(*arguments):
+    def failing_upsert(*arguments, upsert=sinks.SummaryTable.upsert):
         if request.param == "after publishing":
-            sinks.upsert(*arguments)
+            upsert(*arguments)
         raise InterruptedError("made-up crash")
 
     def between(start):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(metrics, "upsert", failing_upsert)
-            patch.setattr(images, "upsert", failing_upsert)
+            patch.setattr(sinks.SummaryTable, "upsert", failing_upsert)
             start()
 
     return between
@@ -62,7 +62,8 @@ def test_prepared_lines_are_appended_once(spark, awkward_dir, feed):
     assert_same_rows(prepared, run_sql(manifests_sql.PREPARED_LINES, awkward_dir))
     assert prepared.count() + rejected.count() == len(run_sql(manifests_sql.READ_MANIFEST, awkward_dir))
     assert {row.reason for row in rejected.collect()} == {"blank", "field_count", "bad_value", "no_patient"}
-    assert {path.name for path in Path(output).glob("rows/split=*")} == {"split=train", "split=valid", "split=quarantine"}
+    folders = {path.name for path in Path(output).glob("rows/split=*")}
+    assert folders == {"split=train", "split=valid", "split=quarantine"}
 
 
 def test_images_are_scored_once(spark, awkward_dir, feed):
@@ -106,15 +107,19 @@ def test_confusion_counts_survive_rescoring_and_a_crash(spark, awkward_dir, feed
     assert_same_rows(metrics.read_confusion(spark, output), run_sql(metrics_sql.CONFUSION_COUNTS, awkward_dir))
 
 
-@pytest.mark.parametrize("max_pruned_runs", [0, 10])
-def test_recall_reads_only_the_keys_at_hand(spark, tmp_path, monkeypatch, max_pruned_runs):
-    monkeypatch.setattr(sinks, "MAX_PRUNED_RUNS", max_pruned_runs)
+@pytest.mark.parametrize("max_noted_runs", [0, 10])
+def test_a_journal_looks_back_only_where_the_keys_at_hand_can_be(spark, tmp_path, monkeypatch, max_noted_runs):
+    monkeypatch.setattr(sinks, "MAX_NOTED_RUNS", max_noted_runs)
     rows = spark.range(100).selectExpr("id DIV 10 AS run_id", "id % 10 AS batch_no")
-    for batch_id in (0, 1, 2):
-        sinks.append_to_journal(rows, str(tmp_path), batch_id)
-    recalled = sinks.recall(rows.where("run_id = 4 AND batch_no IN (2, 5)"), str(tmp_path), 2, rows.columns)
-    assert sorted(recalled.collect()) == [(4, 2), (4, 2), (4, 5), (4, 5)]
-    assert ("LessThanOrEqual(batch_no,5)" in plan_of(recalled)) == bool(max_pruned_runs)
+    for batch_id, part in enumerate(["run_id > 2", "run_id < 4 OR batch_no > 5", "batch_no < 3"]):
+        sinks.Journal(spark, str(tmp_path), rows.columns).record(rows.where(part), batch_id)
+    journal = sinks.Journal(spark, str(tmp_path), rows.columns)
+    _, earlier = journal.record(rows.where("run_id = 4 AND batch_no IN (2, 5)"), 3)
+
+    assert sorted(earlier.collect()) == [(4, 2), (4, 2), (4, 5)]
+    if max_noted_runs:
+        assert not any("/0000000001-" in path for path in earlier.inputFiles())
+        assert "LessThanOrEqual(batch_no,5)" in plan_of(earlier)
 
 
 @pytest.mark.parametrize("query", [streams.stream_image_statistics, streams.stream_score_images])

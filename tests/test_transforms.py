@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from rayfold.functions import draws
 from rayfold.operators import inference, transforms
-from rayfold.plans.images import extend_feature_table, read_feature_table
+from rayfold.plans.images import extend_feature_table
 from rayfold.queries import images
 from rayfold.schema import FINDINGS
+from rayfold.sources.features import read_features
 from rayfold.sources.images import read_image_table, read_image_table_in_parts
 from rayfold.sources.tables import read_table
 from tests import brute_force
@@ -112,7 +113,8 @@ def test_preprocess_eval(spark, data_dir):
     figures = np.array(brute_force.six_figures(rgb_pictures(data_dir, "xray/train/").values()))
     for row, rgb in _with_sources(images.preprocess_eval(spark, data_dir), data_dir):
         assert (row["source_height"], row["source_width"]) == rgb.shape[:2]
-        _assert_digest(row, brute_force.normalize(brute_force.resize(rgb), figures), ONE_ROUNDING / 255 / figures[3:].min())
+        expected = brute_force.normalize(brute_force.resize(rgb), figures)
+        _assert_digest(row, expected, ONE_ROUNDING / 255 / figures[3:].min())
 
 
 def test_whole_tensors_are_offered_at_any_size(spark, awkward_dir):
@@ -155,7 +157,8 @@ def test_draws_are_uniform_and_independent(spark):
 
     np.testing.assert_allclose(coins.mean(axis=0), 0.5, atol=2.5 / n**0.5)
     np.testing.assert_allclose(np.corrcoef(np.hstack([coins, jitter]).T), np.eye(7), atol=5 / n**0.5)
-    np.testing.assert_allclose(np.quantile(jitter - [1, 1, 1, 0], [0, 0.25, 1], axis=0).T, [[-0.2, -0.1, 0.2]] * 4, atol=0.006)
+    quantiles = np.quantile(jitter - [1, 1, 1, 0], [0, 0.25, 1], axis=0)
+    np.testing.assert_allclose(quantiles.T, [[-0.2, -0.1, 0.2]] * 4, atol=0.006)
     assert set(orders) == {"".join(order) for order in permutations("bcsh")}
     assert boxes.min() == 0 and (boxes[:, :2] + boxes[:, 2:]).max() == 224
     assert 0.84 <= (boxes[:, 2] * boxes[:, 3]).min() / 224**2 < 0.86
@@ -180,7 +183,8 @@ def test_batch_inference(spark, data_dir):
 def test_an_image_scores_the_same_in_any_company(spark, awkward_dir):
     network = inference.BlockNetwork.from_table(read_table(spark, awkward_dir, "frozen_network"))
     files = read_table(spark, awkward_dir, "image_files")
-    together, apart = (by_path(inference.batch_inference(rows, network.scores)) for rows in (files, files.repartition(23)))
+    together = by_path(inference.batch_inference(files, network.scores))
+    apart = by_path(inference.batch_inference(files.repartition(23), network.scores))
     assert together == apart
 
 
@@ -191,7 +195,8 @@ def test_a_callers_model_sees_normalized_tensors(spark, awkward_dir):
     files = read_image_table(spark, awkward_dir)
     scored = inference.batch_inference(files, inference.TensorModel(load, size=14)).where("status = 'scored'")
     for row, rgb in _with_sources(scored, awkward_dir):
-        np.testing.assert_allclose(row["scores"], brute_force.normalize(brute_force.resize(rgb, 14))[0, :, 1], atol=0.01)
+        expected = brute_force.normalize(brute_force.resize(rgb, 14))
+        np.testing.assert_allclose(row["scores"], expected[0, :, 1], atol=0.01)
     with pytest.raises(PythonException, match="scores of shape"):
         inference.batch_inference(files, inference.TensorModel(load, size=5)).collect()
 
@@ -207,7 +212,7 @@ def test_feature_extraction_goes_on_after_a_stop(spark, awkward_dir, tmp_path):
     extend_feature_table(parts, lambda pictures: np.full((len(pictures), 1), 2), features)
 
     first_part = by_path(parts[0])
-    for row, _ in _with_sources(read_feature_table(spark, features), awkward_dir):
+    for row, _ in _with_sources(read_features(spark, features), awkward_dir):
         assert row["features"] == [1 if row["image_path"] in first_part else 2]
     unreadable = by_path(files).keys() - rgb_pictures(awkward_dir).keys()
     assert by_path(spark.read.parquet(f"{features}/*/quarantine")).keys() == unreadable
