@@ -16,9 +16,9 @@ from rayfold.operators.images import in_folder
 from rayfold.operators.inference import BlockNetwork
 from rayfold.operators.labels import LabelPolicy
 from rayfold.operators.models import ConvNet
-from rayfold.operators.splits import Preparation, prepare_splits
+from rayfold.operators.splits import Preparation
 from rayfold.operators.statistics import STD_MODES, ChannelStats
-from rayfold.operators.training import Training
+from rayfold.operators.training import HEAD_TRAINING, NETWORK_TRAINING, Training
 from rayfold.plans import evaluation, preparation, training
 from rayfold.plans.images import extend_feature_table
 from rayfold.plans.statistics import update_image_statistics, write_image_statistics
@@ -145,9 +145,9 @@ def _preparation(args: Namespace) -> Preparation:
     return Preparation(policy, dict(args.weight or defaults.SPLIT_WEIGHTS), args.seed)
 
 
-def _settings(args: Namespace, usual: Training = training.HEAD_TRAINING) -> Training:
-    given = {field.name: getattr(args, field.name) for field in fields(Training)}
-    return replace(usual, **{name: value for name, value in given.items() if value is not None})
+def _settings(args: Namespace, usual: Training = HEAD_TRAINING) -> dict:
+    given = {field.name: value for field in fields(Training) if (value := getattr(args, field.name)) is not None}
+    return {"output": args.output, "preparation": _preparation(args), "settings": replace(usual, **given)}
 
 
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -155,7 +155,7 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _manifests(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return prepare_splits(_manifest(spark, args.manifest), _preparation(args)), _manifest(spark, args.test_manifest)
+    return _manifest(spark, args.manifest), _manifest(spark, args.test_manifest)
 
 
 def _images(spark: SparkSession, path: str) -> DataFrame:
@@ -203,29 +203,28 @@ def _extract_features(spark: SparkSession, args: Namespace) -> None:
 def _train_head(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a linear head on stored features."""
     features = read_features(spark, args.features)
-    return training.train_classifier(*_manifests(spark, args), features, args.output, _settings(args), args.n_features)
+    return training.train_classifier(*_manifests(spark, args), features, n_features=args.n_features, **_settings(args))
 
 
 def _train_transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a new last layer for a frozen network, on augmented images."""
     pictures, network = _images(spark, args.images), _network(spark, args.network)
     return training.train_classifier_from_images(
-        *_manifests(spark, args), pictures, network.features, network.n_features, args.output, _settings(args)
+        *_manifests(spark, args), pictures, network.features, n_features=network.n_features, **_settings(args)
     )
 
 
 def _train_network(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a convolutional network from scratch."""
-    pictures, settings = _images(spark, args.images), _settings(args, training.NETWORK_TRAINING)
+    pictures, settings = _images(spark, args.images), _settings(args, NETWORK_TRAINING)
     network = ConvNet(ChannelStats.of(in_folder(pictures, args.folder)), args.size, args.widths)
-    return training.train_full_network(*_manifests(spark, args), pictures, network, args.output, settings)
+    return training.train_full_network(*_manifests(spark, args), pictures, network, **settings)
 
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run statistics, splits, training and testing, skipping the stages that an earlier start finished."""
-    inputs = _manifest(spark, args.manifest), _manifest(spark, args.test_manifest), _images(spark, args.images)
-    study = Study(*inputs, _network(spark, args.network), args.output, _preparation(args), _settings(args), args.folder)
-    return study.run(args.stop_after)
+    pictures, network = _images(spark, args.images), _network(spark, args.network)
+    return Study(*_manifests(spark, args), pictures, network, **_settings(args)).run(args.stop_after)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -5,7 +5,7 @@ until they are written out, which saves two thirds of the work on X-rays, and le
 between steps, so that a chain of steps loses precision only once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -13,8 +13,8 @@ import numpy as np
 # Weights of red, green and blue in a pixel's gray level (ITU-R BT.601).
 _LUMA = np.array([0.299, 0.587, 0.114], np.float32)
 
-# Offsets of red, green and blue on the hue circle, in sixths of a turn.
-_HUE_OFFSETS = np.array([5, 3, 1], np.float32)[:, None, None]
+# Where red, green and blue lie on the hue circle, in sixths of a turn.
+_HUE_PEAKS = (0, 2, 4)
 
 # The letters of the jitter steps: brightness, contrast, saturation and hue.
 JITTER_STEPS = "bcsh"
@@ -76,63 +76,72 @@ def crop(picture: np.ndarray, box: Sequence[int]) -> np.ndarray:
 
 def jitter(picture: np.ndarray, amounts: Sequence[float], step_order: str) -> np.ndarray:
     """Change brightness, contrast, saturation and hue by `amounts`, in the order of their letters."""
-    picture = picture.astype(np.float32, copy=False)
+    picture = np.array(picture, np.float32, order="C")
     in_colour = len(picture) == 3
     for step in step_order:
         amount = amounts[JITTER_STEPS.index(step)]
         if step == "b":
-            picture = _blend(picture, 0.0, amount)
+            _blend(picture, 0.0, amount)
         elif step == "c":
-            picture = _blend(picture, _gray(picture).mean(), amount)
+            _blend(picture, _gray(picture.mean(axis=(1, 2))), amount)
         elif step == "s" and in_colour:
-            picture = _blend(picture, _gray(picture), amount)
+            _blend(picture, _gray(picture), amount)
         elif step == "h" and in_colour:
-            picture = _turn_hue(picture, amount)
+            _turn_hue(picture, amount)
     return picture
 
 
-def augment(picture: np.ndarray, draws: Mapping | None, size: int) -> np.ndarray:
-    """Apply one epoch's draws, if any; the result still has to be resized to the network's input.
+def augment(picture: np.ndarray, draws: Iterable[Mapping | None], size: int) -> Iterator[np.ndarray]:
+    """The picture under each epoch's draws, or as it is for None; still to be resized to the network's input.
 
-    Mirroring commutes with resizing, so a picture that is only mirrored stays at its own size.
+    Mirroring commutes with resizing, so a picture that is only mirrored stays at its own size, and one
+    resized copy serves all the epochs that jitter and crop.
     """
-    if draws and draws["flipped"]:
-        picture = mirror(picture)
-    if draws and draws["augmented"]:
-        picture = crop(jitter(resize(picture, size), draws["jitter"], draws["step_order"]), draws["crop_box"])
-    return picture
+    resized = None
+    for drawn in draws:
+        if not (drawn and drawn["augmented"]):
+            yield mirror(picture) if drawn and drawn["flipped"] else picture
+            continue
+        if resized is None:
+            resized = resize(picture, size)
+        jittered = jitter(mirror(resized) if drawn["flipped"] else resized, drawn["jitter"], drawn["step_order"])
+        yield crop(jittered, drawn["crop_box"])
 
 
 def to_tensor(picture: np.ndarray, means: Sequence[float], stds: Sequence[float]) -> np.ndarray:
     """Three float channels in which a level v has become (v / 255 - mean) / std."""
-    tables, levels = _normalized_levels(tuple(means), tuple(stds)), whole_levels(picture)
-    if len(levels) == 1:
-        return tables.take(levels[0], axis=1)
-    return np.stack([table.take(channel) for table, channel in zip(tables, levels)])
+    whole, rest, scale = _normalizing_terms(tuple(means), tuple(stds))
+    tensor = whole_levels(picture).astype(np.float32) - whole
+    tensor -= rest
+    tensor *= scale
+    return tensor
 
 
 @lru_cache(maxsize=8)
-def _normalized_levels(means: tuple[float, ...], stds: tuple[float, ...]) -> np.ndarray:
-    return np.array([(np.arange(256) / 255 - mean) / std for mean, std in zip(means, stds)], np.float32)
+def _normalizing_terms(means: tuple[float, ...], stds: tuple[float, ...]) -> np.ndarray:
+    """The mean level goes in two parts, so that levels close to it lose no digits in single precision."""
+    level = 255 * np.array(means)
+    return np.float32([np.rint(level), level - np.rint(level), 1 / (255 * np.array(stds))])[:, :, None, None]
 
 
-def _gray(picture: np.ndarray) -> np.ndarray:
-    return np.tensordot(_LUMA, picture, axes=1) if len(picture) == 3 else picture[0]
+def _gray(levels: np.ndarray) -> np.ndarray:
+    return np.einsum("c,c...->...", _LUMA, levels) if len(levels) == 3 else levels[0]
 
 
-def _blend(picture: np.ndarray, base: np.ndarray | float, factor: float) -> np.ndarray:
-    blended = picture * factor
-    blended += base * (1 - factor)
-    return blended.clip(0, 255, out=blended) if factor > 1 else blended
+def _blend(picture: np.ndarray, base: np.ndarray | float, factor: float) -> None:
+    picture *= factor
+    picture += base * (1 - factor)
+    if factor > 1:
+        picture.clip(0, 255, out=picture)
 
 
-def _turn_hue(picture: np.ndarray, turns: float) -> np.ndarray:
+def _turn_hue(picture: np.ndarray, turns: float) -> None:
     red, green, blue = picture
-    value = picture.max(axis=0)
-    chroma = value - picture.min(axis=0)
-    hue = np.where(
-        value == red, green - blue, np.where(value == green, 2 * chroma + blue - red, 4 * chroma + red - green)
-    ) / np.maximum(chroma, 1e-6)
-    sector = hue + (_HUE_OFFSETS + 6 * turns)
-    sector -= 6 * np.floor(sector / 6)
-    return value - chroma * np.minimum(sector, 4 - sector).clip(0, 1)
+    lowest, highest = picture.min(axis=0), picture.max(axis=0)
+    chroma = highest - lowest
+    off_red = np.where(highest == green, 2 * chroma + blue - red, 4 * chroma + red - green)
+    hue = np.where(highest == red, green - blue, off_red) / np.maximum(chroma, 1e-6) + 6 * turns
+    hue -= 6 * np.floor(hue / 6)
+    for channel, peak in zip(picture, _HUE_PEAKS):
+        closeness = np.abs(np.abs(hue - peak) - 3) - 1
+        channel[:] = lowest + chroma * closeness.clip(0, 1)

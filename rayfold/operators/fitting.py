@@ -19,8 +19,9 @@ from rayfold.functions.labels import pack_labels
 from rayfold.kernels.adam import Adam
 from rayfold.kernels.arrays import rebatched, to_matrix
 from rayfold.kernels.metrics import cross_entropy, sigmoid
-from rayfold.operators.heads import attach_features, load_heads
+from rayfold.operators.heads import load_heads, usable_features
 from rayfold.operators.history import DivergenceError
+from rayfold.operators.joins import skew_join
 from rayfold.operators.labels import DEFAULT_POLICY, LabelPolicy, per_label_policy
 from rayfold.operators.sums import cached, sum_over_partitions
 from rayfold.runtime import map_in_arrow, small_frame
@@ -55,7 +56,8 @@ def training_examples(
     if policy:
         rows = per_label_policy(rows, policy)
     rows = rows.select("image_path", pack_labels("double").alias("labels"))
-    return attach_features(rows, features, n_features, keys_from=manifest)
+    usable = usable_features(features, n_features)
+    return skew_join(rows, usable, "image_path", rows_per_task=_ROWS_PER_BLOCK, keys_from=manifest)
 
 
 @contextmanager

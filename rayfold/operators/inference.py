@@ -1,9 +1,9 @@
 """Running a frozen model over an image table, from file bytes to a vector per image in one pass."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
-from itertools import islice
+from functools import cached_property, lru_cache, partial
+from itertools import batched, chain, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from rayfold.defaults import IMAGE_SIZE
 from rayfold.functions.labels import finding_name
 from rayfold.functions.scores import threshold_scores
 from rayfold.kernels import pixels
-from rayfold.kernels.arrays import chunked
 from rayfold.kernels.layers import affine
 from rayfold.kernels.metrics import sigmoid
 from rayfold.operators.pictures import map_picture_batches, path_and_picture
@@ -29,6 +28,11 @@ MAX_NETWORK_UNITS = 10_000
 _VIEWS_PER_CALL = 64
 
 
+def network_input(pictures: Iterable[np.ndarray], stats: ChannelStats, size: int) -> np.ndarray:
+    """Inside a task: pictures resized and normalized, as (image, channel, row, column) floats."""
+    return np.stack([pixels.to_tensor(pixels.resize(picture, size), stats.means, stats.stds) for picture in pictures])
+
+
 @dataclass
 class TensorModel:
     """A caller's network, such as an ONNX or PyTorch model, as a `FrozenModel`.
@@ -45,8 +49,7 @@ class TensorModel:
         return self.load()
 
     def __call__(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        resized = (pixels.resize(picture, self.size) for picture in pictures)
-        return self._predict(np.stack([pixels.to_tensor(one, self.stats.means, self.stats.stds) for one in resized]))
+        return self._predict(network_input(pictures, self.stats, self.size))
 
 
 @lru_cache(maxsize=1024)
@@ -136,12 +139,8 @@ def extract_views(rows: DataFrame, model: FrozenModel, draws: Column) -> DataFra
     """
 
     def compute(pictures: Sequence[np.ndarray], draw_lists: Sequence[list]) -> list[tuple]:
-        views = (
-            pixels.augment(picture, drawn, IMAGE_SIZE)
-            for picture, draw_list in zip(pictures, draw_lists)
-            for drawn in draw_list
-        )
-        features = (row for some in chunked(views, lambda _: 1, _VIEWS_PER_CALL) for row in np.float32(model(some)))
+        views = chain.from_iterable(map(partial(pixels.augment, size=IMAGE_SIZE), pictures, draw_lists))
+        features = (row for some in batched(views, _VIEWS_PER_CALL) for row in np.float32(model(some)))
         return [(list(islice(features, len(draw_list))),) for draw_list in draw_lists]
 
     drawn = rows.withColumn("_draws", draws)

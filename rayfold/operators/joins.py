@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rayfold.runtime import task_count
+from rayfold.runtime import task_count, tasks_for
 
 # A hot key is never cut into pieces of fewer rows than this.
 MIN_PIECE_ROWS = 100
@@ -25,16 +25,16 @@ _SKETCH_ITEMS = 8192
 _ROW_OVERHEAD_BYTES = 64
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> tuple[int, dict[str | None, int]]:
-    """The row count, and the values of a text column that would overload a partition with the pieces each needs.
+def find_hot_keys(rows: DataFrame, key: str) -> tuple[int, dict[int, int]]:
+    """The row count, and the hashes of the key values that would overload a partition with the pieces each needs.
 
     One scan of the column feeds a frequent-items sketch of fixed size; no rows are shuffled.
     """
-    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
+    sketch = f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
     n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
     piece = max(n_rows / task_count(rows.sparkSession) / _PIECES_PER_PARTITION, MIN_PIECE_ROWS)
-    pieces = {value: math.ceil(count / piece) for value, count in frequent or []}
-    return n_rows, {value: n_pieces for value, n_pieces in pieces.items() if n_pieces >= _PIECES_OF_A_HOT_KEY}
+    pieces = {hashed: math.ceil(count / piece) for hashed, count in frequent or []}
+    return n_rows, {hashed: n_pieces for hashed, n_pieces in pieces.items() if n_pieces >= _PIECES_OF_A_HOT_KEY}
 
 
 def skew_join(
@@ -50,7 +50,8 @@ def skew_join(
     """Join `rows`, in which a few values of `key` may dominate, to a `lookup` with few rows per value.
 
     The rows of each hot value are salted over several partitions and its lookup rows are copied to each;
-    all other values join as usual. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    all other values join as usual. `how` is `inner`, `left`, `left_semi` or `left_anti`, and the key must
+    have the same type on both sides.
 
     Where later work costs far more than its bytes suggest, `rows_per_task` says how few rows are worth a task.
     Where `rows` are costly to compute, `keys_from` is a cheaper table with the same keys to look for hot ones in.
@@ -60,25 +61,30 @@ def skew_join(
     on = [key, *also_on]
     n_rows, pieces = find_hot_keys(rows if keys_from is None else keys_from, key)
     if pieces:
-        n_salts = _pieces_of(F.col(key), pieces)
+        n_salts = _pieces_of(key, pieces)
         rows, lookup, on = _deal_salts(rows, n_salts), _copy_to_salts(lookup, n_salts), [*on, "_salt"]
     if rows_per_task:
-        rows = rows.repartition(min(n_rows // rows_per_task + 1, task_count(rows.sparkSession)), *on)
-    if how == "inner" and (pieces or rows_per_task):
+        n_tasks = tasks_for(rows.sparkSession, n_rows, rows_per_task)
+        rows, lookup = rows.repartition(n_tasks, *on), lookup.repartition(n_tasks, *on)
+    if rows_per_task or (pieces and how == "inner"):
         # Were Spark to broadcast `rows`, a hot value's rows would all meet in the task that reads its lookup row.
         lookup = lookup.hint("merge")
     return rows.join(lookup, on, how).drop("_salt")
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether a table of text and number columns is within `MAX_BROADCAST_BYTES`."""
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def keep_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a large table that agree with one of the distinct `wanted` keys in all of their columns.
 
     Keys that are measured to be few are broadcast, so the large table is filtered where it is read.
     Otherwise both sides are shuffled.
     """
-    key_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + _ROW_OVERHEAD_BYTES
-    are_few = (wanted.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
-    return rows.join(F.broadcast(wanted) if are_few else wanted, wanted.columns, "left_semi")
+    return rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
 
 
 def for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
@@ -95,13 +101,9 @@ def for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
     return _deal_salts(rows, n_salts).join(_copy_to_salts(variants, n_salts), "_salt").drop("_salt")
 
 
-def _pieces_of(key: Column, pieces: dict[str | None, int]) -> Column:
-    named = {value: count for value, count in pieces.items() if value is not None}
-    n_pieces = F.when(key.isNull(), pieces.get(None, 1))
-    if named:
-        by_value = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-        n_pieces = n_pieces.when(key.isin(*named), by_value[key])
-    return n_pieces.otherwise(1)
+def _pieces_of(key: str, pieces: dict[int, int]) -> Column:
+    by_hash = ", ".join(f"{hashed}L, {n_pieces}" for hashed, n_pieces in pieces.items())
+    return F.expr(f"coalesce(map({by_hash})[xxhash64({key})], 1)")
 
 
 def _deal_salts(rows: DataFrame, n_salts: Column) -> DataFrame:

@@ -116,9 +116,9 @@ def policy_label_effects(manifest: DataFrame, policies: DataFrame) -> DataFrame:
     """
     kinds = (
         labels_to_long(manifest)
-        .groupBy("finding_no", "label_kind", F.expr("raw_label BETWEEN 0 AND 1"))
-        .agg(F.count("*").alias("n"), F.avg("raw_label").alias("label"), F.min("raw_label").alias("lowest"))
-        .select("finding_no", "n", F.expr("IF(lowest BETWEEN 0 AND 1, label, lowest) AS label"))
+        .withColumn("label", F.expr("IF(raw_label NOT BETWEEN 0 AND 1 AND raw_label != -1, double('NaN'), raw_label)"))
+        .groupBy("finding_no", "label_kind", F.isnan("label"))
+        .agg(F.count("*").alias("n"), F.avg("label").alias("label"))
     )
     targets = (
         _policy_vectors(policies)

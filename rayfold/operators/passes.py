@@ -28,6 +28,10 @@ HISTOGRAM_BINS = 1024
 # What an error bound leaves for floating-point arithmetic.
 _ARITHMETIC_SLACK = 1e-12
 
+# What tells the rows of a pass apart, and a stretch of it that has at most 2**17 rows.
+_ROW_KEYS = ("batch_no", "slot_no")
+_STRETCH = "hash(shiftright(batch_no, 11), shiftright(slot_no, 6))"
+
 
 def is_well_formed() -> Column:
     """Whether a row's `targets` and `scores` each hold one number in [0, 1] per finding."""
@@ -40,7 +44,7 @@ def usable_outputs(outputs: DataFrame) -> DataFrame:
 
 
 def _pass_tallies(outputs: DataFrame) -> DataFrame:
-    return tally_groups(usable_outputs(outputs), PASS_KEYS, large_groups(outputs, PASS_KEYS))
+    return tally_groups(outputs.where(is_well_formed()), PASS_KEYS, large_groups(outputs, PASS_KEYS), _ROW_KEYS)
 
 
 def _batch_tallies(outputs: DataFrame) -> DataFrame:
@@ -200,12 +204,14 @@ def histogram_auc(rows: DataFrame, keys: Sequence[str], n_bins: int = HISTOGRAM_
 def approx_roc_auc(outputs: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The ROC AUC of each pass and finding without a distributed sort, and a guaranteed `error_bound`.
 
-    Large passes are estimated from histograms. A pass that fits in a task gains nothing from a histogram,
-    and gets its exact value.
+    Large passes are estimated from histograms. They are dealt to tasks in long stretches, since a task that saw
+    a little of every pass would have as many bins as cells. A pass that fits in a task gets its exact value.
     """
-    rows, is_large = usable_outputs(outputs), F.lit(large_groups(outputs, PASS_KEYS))
-    estimated = histogram_auc(rows.where(is_large), PASS_KEYS, n_bins)
-    exact = tally_groups(rows.where(~is_large), PASS_KEYS, is_large=False).withColumn("unsure", F.lit(0.0))
+    is_large = F.lit(large_groups(outputs, PASS_KEYS))
+    stretches = usable_outputs(outputs.where(is_large)).repartition(*PASS_KEYS, F.expr(_STRETCH))
+    estimated = histogram_auc(stretches, PASS_KEYS, n_bins)
+    small = outputs.where(~is_large & is_well_formed())
+    exact = tally_groups(small, PASS_KEYS, is_large=False, row_keys=_ROW_KEYS).withColumn("unsure", F.lit(0.0))
     return estimated.unionByName(exact.select(*estimated.columns)).select(
         *PASS_KEYS,
         finding_name(),

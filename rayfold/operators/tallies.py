@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from rayfold.functions.scores import bce_loss
 from rayfold.kernels import metrics
 from rayfold.kernels.arrays import to_matrix
-from rayfold.runtime import map_in_arrow, ship_package, task_count
+from rayfold.runtime import map_in_arrow, ship_package
 
 # The most rows of one group that a task ranks in memory (about 100 MB of working space).
 MAX_TASK_ROWS = 1 << 17
@@ -64,14 +64,24 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
     return reduce(operator.or_, matches)
 
 
-def tally_groups(rows: DataFrame, keys: Sequence[str], is_large: Column | bool = True) -> DataFrame:
-    """The tally of each group and `finding_no`. Groups that are not `is_large` must be within `MAX_TASK_ROWS`."""
-    rows = rows.select(*keys, "targets", "scores")
-    if isinstance(is_large, bool):
-        return _completed((_tally_by_sorting if is_large else _tally_in_tasks)(rows, keys))
-    return _completed(
-        _tally_by_sorting(rows.where(is_large), keys).unionByName(_tally_in_tasks(rows.where(~is_large), keys))
-    )
+def tally_groups(
+    rows: DataFrame, keys: Sequence[str], is_large: Column | bool = True, row_keys: Sequence[str] = ()
+) -> DataFrame:
+    """The tally of each group and `finding_no`. Groups that are not `is_large` must be within `MAX_TASK_ROWS`.
+
+    If `row_keys` are given, rows of a group that agree in them are copies and count once.
+    """
+
+    def once_each(some: DataFrame) -> DataFrame:
+        return (some.dropDuplicates([*keys, *row_keys]) if row_keys else some).select(*keys, "targets", "scores")
+
+    rows, parts = rows.select(*keys, *row_keys, "targets", "scores"), []
+    if is_large is not False:
+        parts.append(_tally_by_sorting(once_each(rows.where(F.lit(is_large))), keys))
+    if is_large is not True:
+        gathered = rows.where(~F.lit(is_large)).repartition(*keys)
+        parts.append(_tally_in_tasks(once_each(gathered), keys))
+    return _completed(reduce(DataFrame.unionByName, parts))
 
 
 def tally_bounded(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
@@ -91,7 +101,7 @@ def tally_batches(rows: DataFrame, keys: Sequence[str], batch_size: int | None =
     else:
         are_small = batch_size <= MAX_PACKED_ROWS
     if not are_small:
-        return tally_groups(rows.dropDuplicates([*keys, "slot_no"]), keys)
+        return tally_groups(rows, keys, row_keys=["slot_no"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +151,7 @@ def _tally_in_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return _tally_rows(group.select(keys).slice(0, 1), targets, scores)
 
     ship_package(rows.sparkSession)
-    spread = rows.repartition(task_count(rows.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(run, _tally_schema(rows, keys))
+    return rows.groupBy(*keys).applyInArrow(run, _tally_schema(rows, keys))
 
 
 def _tally_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

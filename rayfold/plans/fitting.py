@@ -11,7 +11,7 @@ from rayfold.defaults import EPOCHS, LEARNING_RATE, N_FEATURES
 from rayfold.functions.scores import COMPARISON_DECIMALS, macro_auc
 from rayfold.kernels.adam import Adam
 from rayfold.operators.fitting import cached_blocks, descend, measure_slope, training_examples
-from rayfold.operators.heads import attach_features, with_hard_targets
+from rayfold.operators.heads import held_out_examples
 from rayfold.operators.labels import LabelPolicy
 from rayfold.operators.models import LinearHead, score_rows
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient
@@ -111,7 +111,7 @@ def sweep_policies(
             heads = dict(zip(policies, state.values))
             units = product(policies, FINDINGS)
             losses = [(*unit, final.n_examples, loss) for unit, loss in zip(units, final.loss.flat)]
-    test_examples = attach_features(with_hard_targets(test), features, n_features)
+    test_examples = held_out_examples(test, features, n_features)
     report, _ = run_together(
         spark,
         lambda: write_test_report(test_examples, LinearHead(n_features), heads, f"{output}/test", id_column),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rayfold.defaults import SPLIT_FILES, TRAINING_FOLDER
-from rayfold.operators.inference import BlockNetwork, FrozenModel
+from rayfold.operators.examples import BACKBONE_EXAMPLES, backbone_examples
+from rayfold.operators.inference import BlockNetwork
 from rayfold.operators.models import LinearHead
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation
-from rayfold.operators.training import Training
+from rayfold.operators.training import HEAD_TRAINING, Training
 from rayfold.plans import training
 from rayfold.plans.preparation import write_prepared_splits
 from rayfold.plans.statistics import write_image_statistics
@@ -17,7 +18,6 @@ from rayfold.runtime import small_frame
 from rayfold.sources import files
 from rayfold.sources.channel_stats import STATISTICS_FILE, read_channel_stats
 from rayfold.sources.manifests import read_split
-from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions, record_start
 
 STAGES = ("statistics", "splits", "training", "testing")
@@ -40,7 +40,7 @@ class Study:
     network: BlockNetwork
     output: str
     preparation: Preparation = DEFAULT_PREPARATION
-    settings: Training = training.HEAD_TRAINING
+    settings: Training = HEAD_TRAINING
     image_folder: str = TRAINING_FOLDER
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
@@ -64,16 +64,16 @@ class Study:
     def _spark(self) -> SparkSession:
         return self.images.sparkSession
 
+    @property
+    def _head(self) -> LinearHead:
+        return LinearHead(self.network.n_features)
+
     def _versions(self, stage: str) -> Versions:
         return Versions(self._spark, f"{self.output}/{stage}")
 
     def _split(self, name: str) -> DataFrame:
         return read_split(self._spark, self.folder_of("splits"), SPLIT_FILES[name]).withColumn("split", F.lit(name))
 
-    def _backbone(self) -> FrozenModel:
-        stats = read_channel_stats(self._spark, f"{self.folder_of('statistics')}/{STATISTICS_FILE}")
-        return self.network.normalizing_with(stats).features
-
     def _statistics(self, folder: str) -> _Summary:
         return write_image_statistics(self.images, folder, self.image_folder).first().n_images, None
 
@@ -82,13 +82,14 @@ class Study:
         return prepared.count(), None
 
     def _training(self, folder: str) -> _Summary:
-        prepared = self._split("train").unionByName(self._split("valid"))
-        examples = training.backbone_examples(prepared, self.images, self._backbone(), self.settings)
-        return training.fit(examples, LinearHead(self.network.n_features), folder, self.settings)
+        stats = read_channel_stats(self._spark, f"{self.folder_of('statistics')}/{STATISTICS_FILE}")
+        backbone = self.network.normalizing_with(stats).features
+        prepared, test = self._split("train").unionByName(self._split("valid")), self._split("test")
+        examples = backbone_examples(prepared, test, self.images, backbone, self.preparation, self.settings)
+        return training.fit(training.store_examples(examples, folder), self._head, folder, self.settings)
 
     def _testing(self, folder: str) -> _Summary:
-        examples = training.backbone_test_examples(self._split("test"), self.images, self._backbone())
-        examples = store(examples, f"{folder}/examples")
-        head = LinearHead(self.network.n_features)
-        report = training.report_on_best_model(examples, head, self.folder_of("training"), folder)
-        return examples.count(), report.agg(F.avg("auc")).first()[0]
+        trained = self.folder_of("training")
+        examples = self._spark.read.schema(BACKBONE_EXAMPLES).parquet(f"{trained}/examples")
+        report = training.report_on_best_model(examples, self._head, trained, folder)
+        return examples.where("split = 'test'").count(), report.agg(F.avg("auc")).first()[0]

@@ -63,6 +63,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """As many partitions as the rows are worth, up to `task_count`."""
+    return min(n_rows // rows_per_task + 1, task_count(spark))
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """The rows of a table of settings or model parameters, refusing one that is too large to be that."""
     rows = frame.limit(limit + 1).collect()

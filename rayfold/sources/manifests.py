@@ -20,13 +20,13 @@ from rayfold.sources.csv import read_csv, write_csv
 _FILE_SCHEMA = StructType([StructField(title, column.dataType) for title, column in zip(MANIFEST_HEADER, MANIFEST)])
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A manifest from a header CSV file or a folder of them; fails on a line that does not fit.
 
     The schema is declared, so labels are doubles even in a column that is blank or holds whole numbers.
     To set bad lines aside instead, start from `read_delivery_lines`.
     """
-    return read_csv(spark, path, _FILE_SCHEMA).toDF(*MANIFEST_COLUMNS)
+    return read_csv(spark, path, _FILE_SCHEMA, multi_line).toDF(*MANIFEST_COLUMNS)
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +68,7 @@ def read_split(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = split_path(root, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no split named {name!r}: {path} does not exist")
-    return read_manifest(spark, path)
+    return read_manifest(spark, path, multi_line=True)
 
 
 def load_split(spark: SparkSession, root: str, name: str, image_root: str = "../") -> DataFrame:

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rayfold.functions.labels import finding_name
-from rayfold.runtime import task_count
 from rayfold.sources.csv import read_csv, write_csv
 
 DEFAULT_HEADER = ("SUBJECT_ID", "PROBABILITY")
 
 
-def write_predictions(scores: DataFrame, path: str, header: Sequence[str] = DEFAULT_HEADER) -> None:
+def write_predictions(scores: DataFrame, path: str, n_tasks: int, header: Sequence[str] = DEFAULT_HEADER) -> None:
     """Write each row's `scores` beneath `run_id=<run>/finding=<finding>`, under the two given column names.
 
     Tasks get equal ranges of runs and paths, so each writes few files and a large run is shared among many.
     """
     id_title, probability_title = header
-    in_ranges = scores.repartitionByRange(task_count(scores.sparkSession), "run_id", "image_path")
+    in_ranges = scores.repartitionByRange(n_tasks, "run_id", "image_path")
     cells = in_ranges.select("*", F.posexplode("scores").alias("finding_no", "score"))
     rows = cells.select(
         F.col("image_path").alias(id_title), F.col("score").alias(probability_title), "run_id", finding_name()

@@ -33,7 +33,8 @@ def test_split_files_hold_exactly_the_returned_rows(spark, awkward_dir, tmp_path
 
 
 def test_any_text_survives_a_split_file_and_other_tools_can_read_it(spark, tmp_path):
-    paths = ["", " ", '"', '""', "a\\", '\\"', "a\rb", "\r", "a\r\nb", "\n", "#a", "\ta\t", "\ufeffa", "null", "Path", "😷"]
+    paths = ["", " ", '"', '""', "a\\", '\\"', "a\rb", "\r", "a\r\nb", "\n", "#a", "\ta\t", "\ufeffa", "null", "😷"]
+    paths += MANIFEST_HEADER[:1]
     manifest = table(spark, "train_manifest", [manifest_row(path, 1e-7, float("inf")) for path in [*paths, None]])
     write_splits({"odd": manifest}, str(tmp_path), single_file=True)
     assert_same_rows(read_split(spark, str(tmp_path), "odd"), manifest)
