@@ -28,14 +28,15 @@ from rayfold.kernels import metrics
 from rayfold.kernels.arrays import to_matrix
 from rayfold.runtime import map_in_arrow, ship_package
 
-# The most rows of one group that a task ranks in memory (about 100 MB of working space).
-MAX_TASK_ROWS = 1 << 17
+# The most rows of one group that a task ranks in memory (about 150 MB of working space).
+MAX_TASK_ROWS = 1 << 18
 
 # The most rows of a mini-batch that travel as one packed row.
 MAX_PACKED_ROWS = 1024
 
 _MAX_LISTED_GROUPS = 32
 _BATCHES_PER_STEP = 64
+_CELLS_PER_STEP = 1 << 16
 
 _COUNTED_CELLS = {
     "n_positive": "target = 1",
@@ -136,12 +137,14 @@ def _padded(slots: pa.ListArray, vector: str) -> np.ndarray:
 def _tally_rows(
     groups: pa.RecordBatch | pa.Table, targets: np.ndarray, scores: np.ndarray
 ) -> pa.RecordBatch | pa.Table:
+    """The tallies of (group, finding, row) cells beside their groups' keys, ranked a few findings at a time."""
     n_groups, n_findings, _ = targets.shape
+    n_steps = min(targets.size // _CELLS_PER_STEP + 1, n_findings)
+    steps = list(map(metrics.tally, np.array_split(targets, n_steps, axis=1), np.array_split(scores, n_steps, axis=1)))
     group_nos, finding_nos = np.divmod(np.arange(n_groups * n_findings, dtype=np.int32), n_findings)
-    tally = metrics.tally(targets, scores)
     rows = groups.take(group_nos).append_column("finding_no", pa.array(finding_nos))
     for name in _SUMS:
-        rows = rows.append_column(name, pa.array(tally[name].ravel()))
+        rows = rows.append_column(name, pa.array(np.hstack([step[name] for step in steps]).ravel()))
     return rows
 
 

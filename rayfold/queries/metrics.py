@@ -98,7 +98,10 @@ def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's test loss and batch-averaged AUC, taken in shuffled batches as in its validation passes."""
+    """Each run's test loss and batch-averaged AUC, taken in shuffled batches as in its validation passes.
+
+    A batch needs whole label vectors, so the pass is over the scored images whose labels are all 0 or 1.
+    """
     scores, manifest = read_tables(spark, data_dir, "test_scores", "test_manifest")
     pairs = predictions.with_truth(predictions.latest_scores(scores), manifest)
     return passes.evaluate(pairs.drop("scored_at"), _BY_RUN)

@@ -197,6 +197,15 @@ FROM (SELECT unnest((SELECT list(DISTINCT run_id) FROM test_scores)) AS run_id,
 FULL JOIN ({_LATEST_SCORES}) USING (run_id, image_path)
 """
 
+# The AUC of a test pass depends on its shuffle; these are the figures that do not.
+TEST_PASS_LOSSES = f"""
+SELECT run_id, count(*) // 14 AS n_rows, ceil(n_rows / 64)::bigint AS n_batches, avg({COST}) AS loss
+FROM (SELECT run_id, unnest({LABELS}) AS y, unnest(scores)::double AS p
+      FROM ({_LATEST_SCORES}) JOIN test_manifest USING (image_path)
+      WHERE {holds("scores")} AND {holds(LABELS, "x IN (0, 1)")})
+GROUP BY run_id
+"""
+
 CONFUSION_COUNTS = f"""
 WITH {_TEST_CELLS} SELECT *, {F1} AS f1 FROM (SELECT run_id, finding, {confusion()} FROM cells GROUP BY ALL)
 """

@@ -104,13 +104,25 @@ def test_a_query_is_shown_or_written(spark, tiny_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/sizes").count() == 4
 
 
-@pytest.mark.parametrize("query", ["train_head_step", "roc_auc", "stream_score_images"])
-def test_the_first_job_of_an_application_ships_the_package_to_its_tasks(tiny_dir, tmp_path, query):
-    repository = str(Path(rayfold.__file__).parents[1])
-    script = f"import sys; sys.path.append({repository!r}); from rayfold.cli import main; main()"
+ONE_APPLICATION_PER_QUERY = """
+import sys
+from pyspark.sql import SparkSession
+
+repository, data_dir, *queries = sys.argv[1:]
+sys.path.append(repository)
+from rayfold.cli import main
+
+for query in queries:
+    main(["query", query, data_dir])
+    SparkSession.active().stop()
+"""
+
+
+def test_the_first_job_of_an_application_ships_the_package_to_its_tasks(tiny_dir, tmp_path):
     settings = f"--master local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={tmp_path}/shared"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     environment["PYSPARK_SUBMIT_ARGS"] = f"{settings} --conf spark.sql.shuffle.partitions=2 pyspark-shell"
-    command = [sys.executable, "-c", script, "query", query, tiny_dir]
-    finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    arguments = [Path(rayfold.__file__).parents[1], tiny_dir, "train_head_step", "roc_auc", "stream_score_images"]
+    command = [sys.executable, "-c", ONE_APPLICATION_PER_QUERY, *arguments]
+    finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
     assert finished.returncode == 0, finished.stderr[-2000:]

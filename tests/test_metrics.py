@@ -51,6 +51,16 @@ def test_a_score_that_is_tied_across_partitions_is_ranked_exactly(spark):
     assert_same_rows(tallies.tally_groups(rows, ["group_no"], True), tallies.tally_groups(rows, ["group_no"], False))
 
 
+def test_ranking_a_few_findings_at_a_time_changes_nothing(spark):
+    vector = "transform(sequence(1, 14), finding -> {})"
+    rows = spark.range(20_000).selectExpr(
+        "0 AS group_no",
+        vector.format("pmod(hash(id, finding), 3) / 2") + " AS targets",
+        vector.format("pmod(hash(finding, id), 1001) / 1000") + " AS scores",
+    )
+    assert_same_rows(tallies.tally_groups(rows, ["group_no"], False), tallies.tally_groups(rows, ["group_no"], True))
+
+
 @pytest.mark.parametrize(
     ("target", "score", "loss"),
     [(0.66, 0.8, 0.6944836341), (1.0, 0.0, 100.0), (0.0, 0.0, 0.0), (1.0, None, None), (1.0, NAN, NAN)],
@@ -92,6 +102,10 @@ def test_evaluate_averages_the_shuffled_batches(spark):
         assert_close(row[1:], (80, 3, loss, auc_sum / 80))
 
 
+def test_a_test_pass_covers_every_fully_labelled_image(spark, data_dir):
+    assert_same_rows(metrics.evaluate(spark, data_dir).drop("auc"), run_sql(metrics_sql.TEST_PASS_LOSSES, data_dir))
+
+
 @pytest.mark.parametrize(
     ("aucs", "expected"),
     [
