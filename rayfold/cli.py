@@ -65,7 +65,9 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    labels, learning, folder = _preparation_options(), _training_options(), ArgumentParser(add_help=False)
+    labels = _preparation_options()
+    learning = _training_options()
+    folder = ArgumentParser(add_help=False)
     folder.add_argument("--folder", default=defaults.TRAINING_FOLDER, help="how the training images' paths start")
 
     splits = command("prepare-splits", _prepare_splits, "manifest", "output", options=[labels])
@@ -208,7 +210,8 @@ def _train_head(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train_transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a new last layer for a frozen network, on augmented images."""
-    pictures, network = _images(spark, args.images), _network(spark, args.network)
+    pictures = _images(spark, args.images)
+    network = _network(spark, args.network)
     return training.train_classifier_from_images(
         *_manifests(spark, args), pictures, network.features, n_features=network.n_features, **_settings(args)
     )
@@ -216,14 +219,16 @@ def _train_transfer(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train_network(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a convolutional network from scratch."""
-    pictures, settings = _images(spark, args.images), _settings(args, NETWORK_TRAINING)
+    pictures = _images(spark, args.images)
+    settings = _settings(args, NETWORK_TRAINING)
     network = ConvNet(ChannelStats.of(in_folder(pictures, args.folder)), args.size, args.widths)
     return training.train_full_network(*_manifests(spark, args), pictures, network, **settings)
 
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run statistics, splits, training and testing, skipping the stages that an earlier start finished."""
-    pictures, network = _images(spark, args.images), _network(spark, args.network)
+    pictures = _images(spark, args.images)
+    network = _network(spark, args.network)
     return Study(*_manifests(spark, args), pictures, network, **_settings(args)).run(args.stop_after)
 
 
@@ -245,7 +250,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a growing table of a data folder, from its checkpoint."""
-    data_dir, sink = args.data_dir, {"output": args.output, "every": args.every}
+    data_dir = args.data_dir
+    sink = {"output": args.output, "every": args.every}
     match args.name:
         case "splits":
             query = manifest_streams.prepare_splits(stream_table(spark, data_dir, "manifest_lines"), **sink)

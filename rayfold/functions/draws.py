@@ -87,7 +87,8 @@ def crop_draw(key: Column, size: int = IMAGE_SIZE) -> Column:
         try_key = F.xxhash64(key, try_no)
         side = F.sqrt(uniform(try_key, "area", *CROP_AREAS)) * size
         stretch = F.exp(uniform(try_key, "ratio", *(math.log(ratio) / 2 for ratio in CROP_RATIOS)))
-        height, width = F.rint(side / stretch), F.rint(side * stretch)
+        height = F.rint(side / stretch)
+        width = F.rint(side * stretch)
         top = uniform(try_key, "top") * (size + 1 - height)
         left = uniform(try_key, "left") * (size + 1 - width)
         return F.array(top, left, height, width).cast("array<int>")

@@ -21,7 +21,8 @@ def is_soft(target: Column) -> Column:
 
 def bce_loss(target: Column, score: Column) -> Column:
     """The binary cross-entropy of one cell; soft targets count as they are."""
-    target, score = target.cast("double"), score.cast("double")
+    target = target.cast("double")
+    score = score.cast("double")
 
     def floored_log(value: Column) -> Column:
         return F.when(value.isNotNull(), F.greatest(F.log(value), F.lit(LOG_FLOOR)))

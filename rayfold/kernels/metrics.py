@@ -20,18 +20,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def cross_entropy(targets: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """The binary cross-entropy of every cell, in double precision."""
-    targets, scores = np.asarray(targets, np.float64), np.asarray(scores, np.float64)
+    targets = np.asarray(targets, np.float64)
+    scores = np.asarray(scores, np.float64)
     with np.errstate(divide="ignore"):
-        log_yes, log_no = np.maximum(np.log(scores), LOG_FLOOR), np.maximum(np.log(1 - scores), LOG_FLOOR)
+        log_yes = np.maximum(np.log(scores), LOG_FLOOR)
+        log_no = np.maximum(np.log(1 - scores), LOG_FLOOR)
     return -(targets * log_yes + (1 - targets) * log_no)
 
 
 def tally(targets: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
     """The counts from which loss, F1 and every kind of AUC follow; see `rayfold.operators.tallies`."""
     order = np.argsort(scores, axis=-1)
-    targets, scores = np.take_along_axis(targets, order, -1), np.take_along_axis(scores, order, -1)
+    targets = np.take_along_axis(targets, order, -1)
+    scores = np.take_along_axis(scores, order, -1)
     positive, negative = targets == 1, targets == 0
-    n_positive, n_negative = positive.sum(-1), negative.sum(-1)
+    n_positive = positive.sum(-1)
+    n_negative = negative.sum(-1)
     score_rises = scores[..., 1:] > scores[..., :-1]
 
     def pairs_above(higher: np.ndarray, lower: np.ndarray) -> np.ndarray:

@@ -42,7 +42,9 @@ def resize_weights(length: int, size: int) -> np.ndarray:
 @lru_cache(maxsize=1024)
 def _resize_bands(length: int, size: int) -> list[tuple[slice, slice, np.ndarray]]:
     """The blocks along the diagonal of `resize_weights`; skipping the zeros around them is five times faster."""
-    weights, step, bands = resize_weights(length, size), max(16, 24 * size // length), []
+    weights = resize_weights(length, size)
+    step = max(16, 24 * size // length)
+    bands = []
     for start in range(0, size, step):
         target = slice(start, start + step)
         used = np.flatnonzero(weights[target].any(axis=0))
@@ -55,7 +57,8 @@ def resize(picture: np.ndarray, size: int) -> np.ndarray:
     """The picture scaled bilinearly to a square, whatever its aspect ratio."""
     channels, height, width = picture.shape
     picture = np.ascontiguousarray(picture, np.float32)
-    narrowed, resized = np.empty((channels, height, size), np.float32), np.empty((channels, size, size), np.float32)
+    narrowed = np.empty((channels, height, size), np.float32)
+    resized = np.empty((channels, size, size), np.float32)
     for target, source, weights in _resize_bands(width, size):
         np.matmul(picture[:, :, source], weights.T, out=narrowed[:, :, target])
     for target, source, weights in _resize_bands(height, size):
@@ -137,7 +140,8 @@ def _blend(picture: np.ndarray, base: np.ndarray | float, factor: float) -> None
 
 def _turn_hue(picture: np.ndarray, turns: float) -> None:
     red, green, blue = picture
-    lowest, highest = picture.min(axis=0), picture.max(axis=0)
+    lowest = picture.min(axis=0)
+    highest = picture.max(axis=0)
     chroma = highest - lowest
     off_red = np.where(highest == green, 2 * chroma + blue - red, 4 * chroma + red - green)
     hue = np.where(highest == red, green - blue, off_red) / np.maximum(chroma, 1e-6) + 6 * turns

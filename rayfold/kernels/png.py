@@ -78,7 +78,9 @@ def _sections(file: bytes) -> Iterator[tuple[bytes, bytes]]:
 def _guesses() -> np.ndarray:
     """Each filter's guess for every pair of left and upper neighbours, all relative to the upper left one."""
     left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
-    off_left, off_up, off_corner = abs(up), abs(left), abs(left + up)
+    off_left = abs(up)
+    off_up = abs(left)
+    off_corner = abs(left + up)
     paeth = np.where(off_left <= np.minimum(off_up, off_corner), left, np.where(off_up <= off_corner, up, 0))
     return np.stack([np.zeros_like(left), left, up, (left + up) >> 1, paeth]).ravel()
 
@@ -87,22 +89,24 @@ def _unfilter(files: list[bytes], height: int, width: int, channels: int) -> np.
     """Undo the row filters of equally sized files together, giving (file, channel, row, column) bytes.
 
     A pixel depends only on its left and upper neighbours, so one anti-diagonal of all the files is a
-    single vector step. In the flattened, zero-bordered grid an anti-diagonal has a stride of `width`.
+    single vector step, which needs just the two anti-diagonals before it.
     """
     lines = np.frombuffer(b"".join(files), np.uint8).reshape(len(files), height, -1)
     filters = np.repeat(lines[:, :, 0].T, channels, axis=1).astype(np.int32)
     centres = (filters * _N_DIFFERENCES + 255) * _N_DIFFERENCES + 255
     is_filtered = np.sign(filters)
-
-    grid = np.zeros((height + 1, width + 1, len(files), channels), np.int32)
-    grid[1:, 1:] = lines[:, :, 1:].reshape(-1, height, width, channels).transpose(1, 2, 0, 3)
-    flat = grid.reshape((height + 1) * (width + 1), -1)
-    corners, ups, lefts, pixels = flat, flat[1:], flat[width + 1 :], flat[width + 2 :]
     guesses = _guesses()
+
+    grid = lines[:, :, 1:].reshape(-1, height, width, channels).transpose(1, 2, 0, 3).copy()
+    flat = grid.reshape(height * width, -1)
+    # Anti-diagonals are kept by row, beneath one row of zeros that stands for the space above the picture.
+    before_last, last = np.zeros((2, height + 1, flat.shape[1]), np.int32)
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        cells = slice(diagonal + top * width, diagonal + bottom * width, width)
-        corner = corners[cells]
-        entry = centres[top:bottom] + (lefts[cells] - corner) * _N_DIFFERENCES + (ups[cells] - corner)
-        pixels[cells] = (pixels[cells] + guesses.take(entry) + corner * is_filtered[top:bottom]) & 255
-    return np.ascontiguousarray(grid[1:, 1:].transpose(2, 3, 0, 1), np.uint8)
+        cells = flat[diagonal + top * (width - 1) :: max(width - 1, 1)][: bottom - top]
+        left, up, corner = last[top + 1 : bottom + 1], last[top:bottom], before_last[top:bottom]
+        entry = centres[top:bottom] + (left - corner) * _N_DIFFERENCES + (up - corner)
+        cells += (guesses.take(entry) + corner * is_filtered[top:bottom]).astype(np.uint8)
+        before_last[top + 1 : bottom + 1] = cells
+        before_last, last = last, before_last
+    return np.ascontiguousarray(grid.transpose(2, 3, 0, 1))

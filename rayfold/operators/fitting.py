@@ -83,8 +83,11 @@ def _mean_over(blocks: Blocks, terms: Callable[[np.ndarray, np.ndarray], Iterabl
                 features = np.frombuffer(features.as_buffer(), np.float32).reshape(len(labels), -1)
                 yield len(labels), *terms(np.column_stack([features, np.ones(len(labels))]), labels.T)
 
-    total = sum_over_partitions(*blocks, summands)
-    return total and (int(total[0]), *(part / total[0] for part in total[1:]))
+    total = sum_over_partitions(blocks.rows, blocks.n_partitions, summands)
+    if total is None:
+        return None
+    n_examples, *sums = total
+    return int(n_examples), *(part / n_examples for part in sums)
 
 
 def measure_slope(
@@ -105,7 +108,8 @@ def measure_slope(
         if with_loss:
             yield cross_entropy(targets, scores).sum(axis=-1)
 
-    if not (means := _mean_over(blocks, terms)):
+    means = _mean_over(blocks, terms)
+    if means is None:
         return None
     slope = Slope(*means)
     if np.isnan(slope.gradient).any():
@@ -137,7 +141,8 @@ def train_head_step(
     with cached_blocks(examples) as blocks:
         slope = measure_slope(blocks, stack)
     if slope:
-        run_ids, stepped = list(heads), Adam.start(stack).update(slope.gradient, rate).values
+        run_ids = list(heads)
+        stepped = Adam.start(stack).update(slope.gradient, rate).values
         rows = [
             (run_ids[head], FINDINGS[finding], weight, slope.n_examples, gradient, stepped[head, finding, weight])
             for (head, finding, weight), gradient in np.ndenumerate(slope.gradient)
@@ -162,7 +167,9 @@ def fit_to_optimum(
     if not weight_decay > 0:
         raise ValueError("without weight decay the minimum need not exist")
     best = np.zeros((N_FINDINGS, n_features + 1))
-    step, objective, gain = np.zeros_like(best), np.full(N_FINDINGS, np.inf), np.full(N_FINDINGS, np.inf)
+    step = np.zeros_like(best)
+    objective = np.full(N_FINDINGS, np.inf)
+    gain = np.full(N_FINDINGS, np.inf)
     columns = (
         "finding string, n_examples bigint, objective double, weights array<double>, bias double, n_iterations int"
     )
@@ -170,7 +177,7 @@ def fit_to_optimum(
         for iteration in range(1, max_iterations + 1):
             trial = best - step
             means = _mean_over(blocks, partial(_newton_terms, trial))
-            if not means:
+            if means is None:
                 return small_frame(examples.sparkSession, [], columns)
             n_examples, loss, gradient, curvature = means
             reached = loss + weight_decay / 2 * (trial**2).sum(axis=1)

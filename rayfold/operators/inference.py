@@ -104,19 +104,22 @@ class BlockNetwork:
 
 def extract_features(images: DataFrame, model: FrozenModel) -> DataFrame:
     """Each file's `features`, which are null unless it is `readable`."""
-    return map_picture_batches(
-        path_and_picture(images), lambda pictures: zip(np.float32(model(pictures))), "features array<float>"
-    ).select("image_path", "features", "readable")
+
+    def extract(pictures: Sequence[np.ndarray]) -> Iterable[tuple]:
+        return [(vector,) for vector in np.asarray(model(pictures), np.float32)]
+
+    extracted = map_picture_batches(path_and_picture(images), extract, "features array<float>")
+    return extracted.select("image_path", "features", "readable")
 
 
 def batch_inference(images: DataFrame, model: FrozenModel) -> DataFrame:
     """Each file's `status`, `scored` or `unreadable`, and its `scores` and `predictions` by finding."""
 
-    def score(pictures: Sequence[np.ndarray]) -> zip:
+    def score(pictures: Sequence[np.ndarray]) -> Iterable[tuple]:
         scores = np.asarray(model(pictures), np.float64)
         if scores.shape != (len(pictures), N_FINDINGS):
             raise ValueError(f"the model gave scores of shape {scores.shape} for {len(pictures)} images")
-        return zip(scores)
+        return [(vector,) for vector in scores]
 
     return map_picture_batches(path_and_picture(images), score, "scores array<double>").select(
         "image_path",

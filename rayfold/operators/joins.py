@@ -62,10 +62,13 @@ def skew_join(
     n_rows, pieces = find_hot_keys(rows if keys_from is None else keys_from, key)
     if pieces:
         n_salts = _pieces_of(key, pieces)
-        rows, lookup, on = _deal_salts(rows, n_salts), _copy_to_salts(lookup, n_salts), [*on, "_salt"]
+        rows = _deal_salts(rows, n_salts)
+        lookup = _copy_to_salts(lookup, n_salts)
+        on = [*on, "_salt"]
     if rows_per_task:
         n_tasks = tasks_for(rows.sparkSession, n_rows, rows_per_task)
-        rows, lookup = rows.repartition(n_tasks, *on), lookup.repartition(n_tasks, *on)
+        rows = rows.repartition(n_tasks, *on)
+        lookup = lookup.repartition(n_tasks, *on)
     if rows_per_task or (pieces and how == "inner"):
         # Were Spark to broadcast `rows`, a hot value's rows would all meet in the task that reads its lookup row.
         lookup = lookup.hint("merge")

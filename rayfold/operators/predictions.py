@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rayfold.functions.labels import finding_name, pack_hard_labels, pack_labels
@@ -15,10 +15,12 @@ from rayfold.operators.tallies import tally_bounded, to_cells
 from rayfold.schema import N_FINDINGS
 
 SCORE_KEYS = ("run_id", "image_path")
-CONFUSION_COUNTS = ("tn", "fp", "fn", "tp")
 SUBGROUP_ATTRIBUTES = ("sex", "frontal_lateral", "ap_pa")
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
+# Each count of a confusion matrix, with the actual and the predicted label of its cell.
+CONFUSION_COUNTS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+
 _ACTUAL = "IF(target IN (0, 1), int(target), NULL)"
 
 
@@ -73,14 +75,21 @@ def run_pairs(scores: DataFrame, manifest: DataFrame) -> DataFrame:
     return with_every_group(with_truth(latest_scores(scores), manifest), scores.select("run_id").distinct())
 
 
-def confusion_counts(pairs: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
-    """`tn`, `fp`, `fn` and `tp` for each group and `finding`. `weight` is what a row counts for, as SQL."""
-    cells = to_cells(pairs.withColumn("weight", F.expr(weight)), [*by, "weight"])
-    counts = (F.expr(f"sum(IF(cell = {place}, weight, 0)) AS {name}") for place, name in enumerate(CONFUSION_COUNTS))
+def _weighted_counts() -> list[Column]:
+    """The four confusion counts as aggregates over rows with `actual`, `predicted` and `weight`."""
+    return [
+        F.expr(f"sum(IF(actual = {actual} AND predicted = {predicted}, weight, 0)) AS {name}")
+        for name, (actual, predicted) in CONFUSION_COUNTS.items()
+    ]
+
+
+def confusion_counts(pairs: DataFrame, by: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """`tn`, `fp`, `fn` and `tp` for each group and `finding`. `weight` is what a row counts for."""
+    cells = to_cells(pairs.withColumn("weight", F.lit(weight)), [*by, "weight"])
     return (
-        cells.withColumn("cell", 2 * F.expr(_ACTUAL) + threshold_scores(F.col("score")))
+        cells.withColumns({"actual": F.expr(_ACTUAL), "predicted": threshold_scores(F.col("score"))})
         .groupBy(*by, "finding_no")
-        .agg(*counts)
+        .agg(*_weighted_counts())
         .select(*by, finding_name(), *CONFUSION_COUNTS)
     )
 
@@ -146,7 +155,6 @@ def threshold_sweep(pairs: DataFrame, by: Sequence[str], percents: Sequence[int]
     unit = [*by, "finding_no"]
     percents = sorted(set(percents), reverse=True)
     exceeded = " ".join(f"WHEN double(score) > {percent / 100!r}D THEN {percent}" for percent in percents)
-    counts = (F.expr(f"sum(IF(cell = {place}, count, 0)) AS {name}") for place, name in enumerate(CONFUSION_COUNTS))
     swept = (
         to_cells(pairs, by)
         .groupBy(
@@ -154,11 +162,11 @@ def threshold_sweep(pairs: DataFrame, by: Sequence[str], percents: Sequence[int]
             F.expr(f"{_ACTUAL} AS actual"),
             F.expr(f"CASE {exceeded} ELSE {percents[-1] - 1} END AS exceeded_pct"),
         )
-        .count()
+        .agg(F.count("*").alias("weight"))
         .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS threshold_pct")
-        .selectExpr("*", "2 * actual + int(exceeded_pct >= threshold_pct) AS cell")
+        .selectExpr("*", "int(exceeded_pct >= threshold_pct) AS predicted")
         .groupBy(*unit, "threshold_pct")
-        .agg(*counts)
+        .agg(*_weighted_counts())
     )
     is_best = F.row_number().over(Window.partitionBy(*unit).orderBy(F.desc("f1"), "threshold_pct")) == 1
     return f1_per_label(swept).select(

@@ -57,9 +57,8 @@ def prepare_splits(manifest: DataFrame, preparation: Preparation = DEFAULT_PREPA
     The split is a function of the patient, so this is one projection: no list of patients, no join and no
     shuffle, and it works on a stream as it does on a table.
     """
-    return per_label_policy(manifest.where(has_patient()), preparation.policy).withColumn(
-        "split", preparation.split()
-    )
+    relabelled = per_label_policy(manifest.where(has_patient()), preparation.policy)
+    return relabelled.withColumn("split", preparation.split())
 
 
 def distinct_groups(manifest: DataFrame) -> DataFrame:
@@ -85,9 +84,9 @@ def with_every_split(figures: DataFrame, names: list[str]) -> DataFrame:
     return figures.unionByName(splits, allowMissingColumns=True)
 
 
-def _sizes(train: DataFrame, preparation: Preparation) -> DataFrame:
+def _sizes(manifest: DataFrame, preparation: Preparation) -> DataFrame:
     """One row per patient, and one for the rows without: `split`, `patient` and `n_rows`."""
-    patients = train.groupBy(extract_group_key().alias("patient")).agg(F.count("*").alias("n_rows"))
+    patients = manifest.groupBy(extract_group_key().alias("patient")).agg(F.count("*").alias("n_rows"))
     return patients.withColumn("split", F.coalesce(preparation.split(F.col("patient")), F.lit("none")))
 
 
@@ -127,6 +126,7 @@ def split_label_distribution(manifest: DataFrame, preparation: Preparation = DEF
         )
     )
     all_splits = Window.partitionBy("finding_no")
+    overall_mean = F.try_divide(F.sum("label_sum").over(all_splits), F.sum("n_labels").over(all_splits))
     return (
         _totals(_sizes(manifest.where(has_patient()), preparation), list(preparation.weights))
         .withColumn("finding_no", F.expr(f"explode(sequence(0, {N_FINDINGS - 1}))"))
@@ -141,8 +141,6 @@ def split_label_distribution(manifest: DataFrame, preparation: Preparation = DEF
             "n_negative",
             F.expr("n_labels - n_positive - n_negative AS n_soft"),
             F.try_divide("label_sum", "n_labels").alias("mean_label"),
-            F.try_divide(F.sum("label_sum").over(all_splits), F.sum("n_labels").over(all_splits)).alias(
-                "overall_mean"
-            ),
+            overall_mean.alias("overall_mean"),
         )
     )

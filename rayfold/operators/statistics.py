@@ -27,7 +27,7 @@ TOTALS = ("n_images", "n_unreadable", *(f"sum_{name}" for name in STATISTICS_COL
 STD_MODES = {"mean_of_stds": "mean_of_stds", "pooled": "pooled_std", "legacy": "legacy_std"}
 
 # The most paths that may meet in the task that picks the first or the sampled files.
-MAX_MERGED_LEADERS = 1_000_000
+MAX_MERGED_PATHS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,10 @@ UNIT_RANGE = ChannelStats((0.0, 0.0, 0.0), (1.0, 1.0, 1.0))
 
 def _moments(picture: np.ndarray) -> tuple[int, list[float], list[float]]:
     """Sums are whole numbers until the last step, so a flat picture has a deviation of exactly 0."""
-    levels = picture.reshape(len(picture), -1).astype(np.int64)
+    levels = picture.reshape(len(picture), -1).astype(np.float64)
     n, repeats = levels.shape[1], 3 // len(picture)
-    sums, squares = levels.sum(axis=1).tolist(), (levels * levels).sum(axis=1).tolist()
+    sums = list(map(int, levels.sum(axis=1)))
+    squares = map(int, np.vecdot(levels, levels))
     stds = [math.sqrt(n * square - total * total) / n for total, square in zip(sums, squares)]
     return n, [total / n for total in sums] * repeats, stds * repeats
 
@@ -153,15 +154,16 @@ def channel_std(measured: DataFrame, mode: str) -> DataFrame:
 def _first_by(images: DataFrame, rank: Column, n_files: int) -> DataFrame:
     """The `n_files` files that come first by a rank. The cut-off is found without reading any picture.
 
-    Spark merges the leaders of all partitions in one task, and a partition holds so few images that nearly all
-    of them lead. So a large table is first narrowed down by the cut-off of a sample, which can only be higher.
+    Spark merges the top rows of all partitions in one task, and a partition holds so few images that those are
+    nearly all of them. So a large table is first narrowed down by the cut-off of a sample, which can only be higher.
     """
 
     def cutoff(ranks: DataFrame) -> Row:
         return ranks.orderBy("rank").limit(n_files).selectExpr("max(rank) AS rank", "count(*) AS n").first()
 
-    ranks, n_all = images.select(rank.alias("rank")), images.count()
-    if n_all > max(MAX_MERGED_LEADERS, n_files):
+    ranks = images.select(rank.alias("rank"))
+    n_all = images.count()
+    if n_all > max(MAX_MERGED_PATHS, n_files):
         bound = cutoff(ranks.sample(math.sqrt(n_files / n_all), SEED))
         if bound.n == n_files:
             ranks = ranks.where(F.col("rank") <= bound.rank)

@@ -76,7 +76,8 @@ def tally_groups(
     def once_each(some: DataFrame) -> DataFrame:
         return (some.dropDuplicates([*keys, *row_keys]) if row_keys else some).select(*keys, "targets", "scores")
 
-    rows, parts = rows.select(*keys, *row_keys, "targets", "scores"), []
+    rows = rows.select(*keys, *row_keys, "targets", "scores")
+    parts = []
     if is_large is not False:
         parts.append(_tally_by_sorting(once_each(rows.where(F.lit(is_large))), keys))
     if is_large is not True:
@@ -128,7 +129,8 @@ def _tally_schema(rows: DataFrame, keys: Sequence[str]) -> StructType:
 
 def _padded(slots: pa.ListArray, vector: str) -> np.ndarray:
     """One vector of packed batches as a (batch, finding, slot) array, with NaN in the empty slots."""
-    sizes, values = slots.value_lengths().to_numpy(), to_matrix(slots.flatten().field(vector))
+    sizes = slots.value_lengths().to_numpy()
+    values = to_matrix(slots.flatten().field(vector))
     padded = np.full((len(sizes), sizes.max(), values.shape[1]), np.nan, values.dtype)
     padded[np.arange(sizes.max()) < sizes[:, None]] = values
     return np.ascontiguousarray(padded.swapaxes(1, 2))
@@ -167,11 +169,13 @@ def _tally_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     unit = [*keys, "finding_no"]
     order = [*unit, "place", "side"]
+    # Soft and null targets are placed beyond every score, where they are ahead of no positive.
     entries = to_cells(rows, keys).selectExpr(
         "*",
         "IF(target IN (0, 1), score, 2) AS place",
         "explode(IF(target = 1, array(-1, 1), array(0))) AS side",
     )
+    # The low 33 bits of an increasing id are the row's number within its partition.
     ranked = (
         entries.withColumn("salt", F.spark_partition_id())
         .repartitionByRange(*order, "salt")

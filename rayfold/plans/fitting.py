@@ -42,7 +42,8 @@ def fit_head(
     heads, n_examples = {}, 0
     with cached_blocks(examples) as blocks:
         for slope, state in islice(descend(blocks, _from_zeros(1, n_features), rate), epochs):
-            heads, n_examples = {run_id: state.values[0]}, slope.n_examples
+            heads = {run_id: state.values[0]}
+            n_examples = slope.n_examples
     saved = checkpoint_head(examples.sparkSession, heads, f"{output}/head")
     return saved.withColumn("n_examples", F.lit(n_examples).cast("bigint"))
 
@@ -99,16 +100,17 @@ def sweep_policies(
     The examples are stored once with their raw labels, and every pass over them serves all policies. The
     default rate is high because there are few updates.
     """
-    spark, id_column = train.sparkSession, "policy_name string"
+    spark = train.sparkSession
+    id_column = "policy_name string"
     heads, losses = {}, []
     if policies:
-        state, each = _from_zeros(len(policies), n_features), list(policies.values())
+        each = list(policies.values())
         with cached_blocks(training_examples(train, features, None, n_features)) as blocks:
-            for _, stepped in islice(descend(blocks, state, rate, policies=each), epochs):
-                state = stepped
-            final = measure_slope(blocks, state.values, each, with_loss=True)
+            steps = descend(blocks, _from_zeros(len(each), n_features), rate, policies=each)
+            path = [state.values for _, state in islice(steps, epochs)]
+            final = measure_slope(blocks, path[-1], each, with_loss=True) if path else None
         if final:
-            heads = dict(zip(policies, state.values))
+            heads = dict(zip(policies, path[-1]))
             units = product(policies, FINDINGS)
             losses = [(*unit, final.n_examples, loss) for unit, loss in zip(units, final.loss.flat)]
     test_examples = held_out_examples(test, features, n_features)
@@ -156,7 +158,8 @@ def tune_head(
     aucs = _whole_split_aucs(valid, sizes["valid"], np.concatenate(heads)).reshape(len(settings), epochs)
 
     ranked = aucs.round(COMPARISON_DECIMALS)
-    best_epochs, chosen = ranked.argmax(axis=1).tolist(), int(ranked.max(axis=1).argmax())
+    best_epochs = ranked.argmax(axis=1).tolist()
+    chosen = int(ranked.max(axis=1).argmax())
     checkpoint_head(spark, {0: heads[chosen, best_epochs[chosen]]}, f"{output}/head")
     rows = [
         (*setting, sizes["train"] + sizes["valid"], epoch_no, aucs[place, epoch_no], place == chosen)

@@ -77,9 +77,10 @@ def merge_into_prepared_table(lines: DataFrame, table: str) -> DataFrame:
     Until the new version is complete, readers see the one before.
     """
     spark = lines.sparkSession
-    current = read_prepared_table(spark, table)
+    versions = Versions(spark, table)
+    current = spark.read.parquet(f"{versions.current()}/rows")
     preparation = Preparation.from_json(files.read_json(spark, f"{table}/preparation.json"))
-    with Versions(spark, table).publish() as folder:
+    with versions.publish() as folder:
         parsed = ingest_deliveries(lines, folder)
         run_together(
             spark,

@@ -26,11 +26,13 @@ def write_image_statistics(
 
     Writes the statistics file, each file's `moments`, and the paths of the `unreadable` ones.
     """
-    spark, images = images.sparkSession, in_folder(images, folder)
+    spark = images.sparkSession
+    images = in_folder(images, folder)
     if limit is not None:
         images = statistics.limit_images(images, limit)
     measured = store(statistics.measure_images(images), f"{output}/moments")
-    overall, unreadable = statistics.channel_statistics(measured), measured.where("NOT readable").select("image_path")
+    overall = statistics.channel_statistics(measured)
+    unreadable = measured.where("NOT readable").select("image_path")
     figures, _ = run_together(spark, overall.first, lambda: unreadable.write.parquet(f"{output}/unreadable"))
     if std_mode != "mean_of_stds":
         figures = Row(**figures.asDict() | statistics.channel_std(measured, std_mode).first().asDict())

@@ -84,7 +84,8 @@ class Study:
     def _training(self, folder: str) -> _Summary:
         stats = read_channel_stats(self._spark, f"{self.folder_of('statistics')}/{STATISTICS_FILE}")
         backbone = self.network.normalizing_with(stats).features
-        prepared, test = self._split("train").unionByName(self._split("valid")), self._split("test")
+        prepared = self._split("train").unionByName(self._split("valid"))
+        test = self._split("test")
         examples = backbone_examples(prepared, test, self.images, backbone, self.preparation, self.settings)
         return training.fit(training.store_examples(examples, folder), self._head, folder, self.settings)
 

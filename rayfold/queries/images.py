@@ -135,13 +135,15 @@ def preprocess_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the frozen network over all images once, and store the features that heads are trained on."""
     table = work_folder(spark, "features")
-    parts, network = read_image_table_in_parts(spark, data_dir), _network(spark, data_dir)
+    parts = read_image_table_in_parts(spark, data_dir)
+    network = _network(spark, data_dir)
     image_plans.extend_feature_table(parts, network.features, table)
     return read_features(spark, table)
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every image for every finding with the frozen network, from file bytes to probabilities."""
-    files, network = read_image_table(spark, data_dir), _network(spark, data_dir)
+    files = read_image_table(spark, data_dir)
+    network = _network(spark, data_dir)
     scored = image_plans.write_image_scores(files, network.scores, work_folder(spark, "scores"))
     return inference.scores_to_long(scored, "image_path")

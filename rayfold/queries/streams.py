@@ -47,6 +47,7 @@ def stream_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and F1 kept current as test scores arrive; a rescored image replaces its earlier result."""
-    output, manifest = work_folder(spark, "stream-confusion"), read_table(spark, data_dir, "test_manifest")
+    output = work_folder(spark, "stream-confusion")
+    manifest = read_table(spark, data_dir, "test_manifest")
     metrics.track_confusion(stream_table(spark, data_dir, "test_scores"), manifest, output).awaitTermination()
     return metrics.read_confusion(spark, output)

@@ -49,7 +49,8 @@ def ship_package(spark: SparkSession) -> None:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive, path = io.BytesIO(), f"{work_folder(spark, package.name)}.zip"
+            archive = io.BytesIO()
+            path = f"{work_folder(spark, package.name)}.zip"
             with zipfile.ZipFile(archive, "w") as contents:
                 for module in sorted(package.rglob("*.py")):
                     contents.writestr(str(module.relative_to(package.parent)), module.read_bytes())

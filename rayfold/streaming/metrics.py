@@ -20,7 +20,8 @@ def track_passes(outputs: DataFrame, output: str, every: str | None = None) -> S
     figures of their batches, not from their rows.
     """
     spark = outputs.sparkSession
-    rows, figures = Journal(spark, f"{output}/rows", BATCH_KEYS), Journal(spark, f"{output}/batches", PASS_KEYS)
+    rows = Journal(spark, f"{output}/rows", BATCH_KEYS)
+    figures = Journal(spark, f"{output}/batches", PASS_KEYS)
     table = _history_table(spark, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
@@ -44,7 +45,8 @@ def track_curves(log: DataFrame, output: str, every: str | None = None) -> Strea
     Of a batch's entries the one that was logged last counts, whichever arrives last.
     """
     spark = log.sparkSession
-    entries, table = Journal(spark, f"{output}/entries", EPOCH_KEYS), _curves_table(spark, output)
+    entries = Journal(spark, f"{output}/entries", EPOCH_KEYS)
+    table = _curves_table(spark, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         new, old = entries.record(history.condense_log(arrived), batch_id)
@@ -65,7 +67,8 @@ def track_confusion(scores: DataFrame, manifest: DataFrame, output: str, every:
     count for now is added. So a replaced score leaves no trace, and other images are not counted again.
     """
     spark = scores.sparkSession
-    journal, table = Journal(spark, f"{output}/scores", predictions.SCORE_KEYS), _confusion_table(spark, output)
+    journal = Journal(spark, f"{output}/scores", predictions.SCORE_KEYS)
+    table = _confusion_table(spark, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         new, old = journal.record(predictions.latest_scores(arrived), batch_id)

@@ -53,7 +53,8 @@ class SummaryTable:
             changes.write.format("noop").mode("append").save()
             return
         if self._versions.folders:
-            new, old = changes.withColumn("_is_new", F.lit(True)), self.read().withColumn("_is_new", F.lit(False))
+            new = changes.withColumn("_is_new", F.lit(True))
+            old = self.read().withColumn("_is_new", F.lit(False))
             changes = latest_per_key(new.unionByName(old), self._keys, "_is_new").drop("_is_new")
         with self._versions.publish(batch_id) as folder:
             changes.write.parquet(folder)
@@ -81,7 +82,8 @@ class Journal:
             with self._entries.publish(batch_id) as folder:
                 self._ranges[batch_id] = self._measure(store(rows, folder))
                 files.write_json(self._spark, f"{folder}/_ranges.json", self._ranges[batch_id])
-        folders, ranges = self._entries.folders, self._ranges[batch_id]
+        folders = self._entries.folders
+        ranges = self._ranges[batch_id]
         stored = self._spark.read.schema(rows.schema).parquet(folders[batch_id])
         related = [folders[other] for other in folders if other < batch_id and _overlap(self._ranges[other], ranges)]
         if not related:

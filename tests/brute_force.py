@@ -40,12 +40,15 @@ def decode_png(file: bytes | None) -> np.ndarray | None:
     if not file or not file.startswith(b"\x89PNG") or not file.endswith(b"IEND\xaeB`\x82"):
         return None
     width, height, _, colour_type = struct.unpack(">IIBB", file[16:26])
-    channels, start, packed = {0: 1, 2: 3, 6: 4}[colour_type], 8, b""
+    channels = {0: 1, 2: 3, 6: 4}[colour_type]
+    start = 8
+    packed = b""
     while start < len(file):
         length = int.from_bytes(file[start : start + 4])
         packed += file[start + 8 : start + 8 + length] if file[start + 4 : start + 8] == b"IDAT" else b""
         start += length + 12
-    data, rows = iter(zlib.decompress(packed)), [[0] * (channels * (width + 1))]
+    data = iter(zlib.decompress(packed))
+    rows = [[0] * (channels * (width + 1))]
     for _ in range(height):
         kind, row = next(data), [0] * channels
         for x in range(width * channels):
@@ -85,7 +88,8 @@ def _axis_weights(length: int, size: int) -> np.ndarray:
 
 def resize(rgb: np.ndarray, size: int = 224) -> np.ndarray:
     """The unrounded bilinear resize."""
-    rows, columns = _axis_weights(rgb.shape[0], size), _axis_weights(rgb.shape[1], size)
+    rows = _axis_weights(rgb.shape[0], size)
+    columns = _axis_weights(rgb.shape[1], size)
     return np.dstack([rows @ np.array(rgb[:, :, channel], float) @ columns.T for channel in range(3)])
 
 
@@ -93,7 +97,8 @@ def jitter(rgb: np.ndarray, amounts: Sequence[float], step_order: str) -> np.nda
     """The unrounded colour jitter."""
     rgb = rgb.astype(float)
     for step in step_order:
-        amount, gray = amounts["bcsh".index(step)], (rgb @ [0.299, 0.587, 0.114])[:, :, None]
+        amount = amounts["bcsh".index(step)]
+        gray = (rgb @ [0.299, 0.587, 0.114])[:, :, None]
         if step != "h":
             rgb = np.clip(amount * rgb + (1 - amount) * {"b": 0, "c": gray.mean(), "s": gray}[step], 0, 255)
         elif np.ptp(rgb, axis=2).any():
@@ -131,7 +136,8 @@ def network_features(data_dir: str, rgb: np.ndarray, figures: Sequence[float] =
 
 def auc(targets: np.ndarray, scores: np.ndarray) -> float | None:
     """The ROC AUC, from every positive-negative pair."""
-    targets, scores = np.asarray(targets), np.asarray(scores)
+    targets = np.asarray(targets)
+    scores = np.asarray(scores)
     gaps = scores[targets == 1][:, None] - scores[targets == 0]
     return float(np.mean((np.sign(gaps) + 1) / 2)) if gaps.size else None
 
@@ -160,7 +166,8 @@ def stored_features(data_dir: str) -> dict[str, np.ndarray]:
 
 def examples(data_dir: str, split: str | None = None, policy: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The inputs, ending in a 1 for the bias, and targets of all training examples or those of one split."""
-    features, replacements = stored_features(data_dir), {finding: {None: 0, -1: 0.66} for finding in FINDINGS}
+    features = stored_features(data_dir)
+    replacements = {finding: {None: 0, -1: 0.66} for finding in FINDINGS}
     for row in rows_of(data_dir, "label_policies"):
         if row["policy_name"] == policy:
             replacements[row["finding"]] = {None: row["blank_value"], -1: row["uncertain_value"]}
@@ -179,7 +186,8 @@ def adam_path(inputs: np.ndarray, targets: np.ndarray, rate: float, decay: float
     head = first = second = np.zeros((targets.shape[1], inputs.shape[1]))
     for step in range(1, 11):
         gradient = (sigmoid(inputs @ head.T) - targets).T @ inputs / targets.size + decay * head
-        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        first = 0.9 * first + 0.1 * gradient
+        second = 0.999 * second + 0.001 * gradient**2
         head = head - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         yield head
 

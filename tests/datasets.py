@@ -17,8 +17,13 @@ from tests.brute_force import png_guess
 
 NAN, INF = float("nan"), float("inf")
 
-_TEXT, _INT, _LONG, _DOUBLE = pa.string(), pa.int32(), pa.int64(), pa.float64()
-_TIME, _FLOATS, _DOUBLES = pa.timestamp("us", "UTC"), pa.list_(pa.float32()), pa.list_(pa.float64())
+_TEXT = pa.string()
+_INT = pa.int32()
+_LONG = pa.int64()
+_DOUBLE = pa.float64()
+_TIME = pa.timestamp("us", "UTC")
+_FLOATS = pa.list_(pa.float32())
+_DOUBLES = pa.list_(pa.float64())
 _BATCH = {"run_id": _LONG, "epoch_no": _INT, "phase": _TEXT, "batch_no": _LONG}
 _METADATA = {"image_path": _TEXT, "sex": _TEXT, "age": _INT, "frontal_lateral": _TEXT, "ap_pa": _TEXT}
 _COLUMNS = {
@@ -88,9 +93,11 @@ def png_section(kind: bytes, body: bytes) -> bytes:
 def encode_png(pixels: np.ndarray, filters: Sequence[int] = (0,), n_sections: int = 1) -> bytes:
     """(row, column, channel) bytes as a PNG whose rows cycle through the given filters."""
     height, width, channels = pixels.shape
-    data, above = bytearray(), [0] * (channels * (width + 1))
+    data = bytearray()
+    above = [0] * (channels * (width + 1))
     for row_no, row in enumerate(pixels.reshape(height, -1).tolist()):
-        kind, row = filters[row_no % len(filters)], [0] * channels + row
+        kind = filters[row_no % len(filters)]
+        row = [0] * channels + row
         data.append(kind)
         for x in range(channels, len(row)):
             data.append((row[x] - png_guess(kind, row[x - channels], above[x], above[x - channels])) % 256)

@@ -29,7 +29,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; floating-point numbers agree to 9 digits."""
-    actual, expected = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual = actual.toArrow()
+    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(actual) == _columns(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -66,7 +66,8 @@ def test_image_statistics_of_a_folder_of_files(tiny_dir, tmp_path, mode):
 
 def test_features_are_extracted_trained_on_and_tested(spark, tiny_dir, tmp_path):
     manifest, test = _tables(tiny_dir, "train_manifest", "test_manifest")
-    features, options = tmp_path / "features", "--epochs 2 --batch-size 8 --learning-rate 0.1 --weight-decay 0.001"
+    features = tmp_path / "features"
+    options = "--epochs 2 --batch-size 8 --learning-rate 0.1 --weight-decay 0.001"
     _run("extract-features", *_tables(tiny_dir, "image_files", "frozen_network"), features)
     _run("train-head", manifest, test, features, tmp_path / "run", "--n-features", 32, *options.split())
     _run("test-report", tmp_path / "run/head", test, features, tmp_path / "again", "--n-features", 32)

@@ -57,7 +57,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, data_dir):
     inputs, targets = brute_force.examples(data_dir)
     heads = [np.zeros((14, 65)), *brute_force.adam_path(inputs, targets, 0.001)]
     for no, row in zip(range(10), models.resume_training(spark, data_dir).collect(), strict=True):
-        loss, norm = _losses(heads[no], inputs, targets).mean(), np.linalg.norm(heads[no + 1])
+        loss = _losses(heads[no], inputs, targets).mean()
+        norm = np.linalg.norm(heads[no + 1])
         assert_close(row, (no, 1 if no <= 3 else 2, len(inputs), loss, norm))
 
 
@@ -85,7 +86,8 @@ def test_the_converged_head_is_at_the_minimum(spark, data_dir):
     inputs, targets = brute_force.examples(data_dir)
     rows = models.fit_head_converged(spark, data_dir).collect()
     assert [row[:2] for row in rows] == [(finding, len(inputs)) for finding in FINDINGS]
-    head, objectives = np.array([[*row.weights, row.bias] for row in rows]), np.array([row.objective for row in rows])
+    head = np.array([[*row.weights, row.bias] for row in rows])
+    objectives = np.array([row.objective for row in rows])
     np.testing.assert_allclose(objectives, _losses(head, inputs, targets) + 0.0005 * (head**2).sum(axis=1))
     gradient = (brute_force.sigmoid(inputs @ head.T) - targets).T @ inputs / len(inputs) + 0.001 * head
     most_that_is_left = (gradient**2).sum(axis=1) / (2 * 0.001)
@@ -135,7 +137,8 @@ def test_tune_head(spark, data_dir, tmp_path):
     aucs = np.array([[brute_force.macro_auc(targets, epoch.T.round(14)) for epoch in run] for run in scores])
     chosen, chosen_epoch = np.unravel_index(aucs.round(9).argmax(), aucs.shape)
     for no, row in zip(range(6), sorted(models.tune_head(spark, data_dir).collect()), strict=True):
-        n_examples, best_epoch = len(train[0]) + len(inputs), aucs[no].round(9).argmax()
+        n_examples = len(train[0]) + len(inputs)
+        best_epoch = aucs[no].round(9).argmax()
         assert_close(row, (*settings[no], n_examples, best_epoch, aucs[no].max(), no == chosen))
 
     plans.tune_head(*read_tables(spark, data_dir, "train_manifest", "image_features"), str(tmp_path))

@@ -88,7 +88,8 @@ def test_extreme_logits_give_probabilities_and_a_finite_loss():
 
 def test_a_row_scores_the_same_among_any_neighbours():
     generator = np.random.default_rng(0)
-    units, inputs = generator.normal(size=(14, 148)), generator.normal(size=(101, 147))
+    units = generator.normal(size=(14, 148))
+    inputs = generator.normal(size=(101, 147))
     together = layers.affine(units, inputs)
     for start, stop in [(0, 1), (3, 5), (7, 100), (100, 101)]:
         np.testing.assert_array_equal(layers.affine(units, inputs[start:stop]), together[start:stop])
@@ -102,7 +103,8 @@ def test_a_row_scores_the_same_among_any_neighbours():
 def test_gradients_agree_with_finite_differences(model, shape):
     generator = np.random.default_rng(1)
     values = generator.normal(0, 0.2, model.initial_values(0).shape)
-    inputs, slope = generator.normal(size=shape), generator.normal(size=(3, 14))
+    inputs = generator.normal(size=shape)
+    slope = generator.normal(size=(3, 14))
     gradient = model.forward(values, inputs)[1](slope)
     for direction in generator.normal(size=(10, *values.shape)):
         above, below = (model.forward(values + step * direction, inputs)[0] for step in (1e-7, -1e-7))

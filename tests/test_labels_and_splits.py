@@ -96,7 +96,8 @@ def test_unusable_weights_are_refused(spark, weights):
 def test_each_epoch_is_an_unrelated_permutation_of_the_manifest(spark, data_dir):
     paths = Counter(row["image_path"] for row in rows_of(data_dir, "train_manifest"))
     single = sorted(path for path, count in paths.items() if count == 1 and path is not None)
-    placed, orders = manifests.shuffle_epochs(spark, data_dir).collect(), [range(len(single))]
+    placed = manifests.shuffle_epochs(spark, data_dir).collect()
+    orders = [range(len(single))]
     assert len(placed) == 10 * paths.total()
     for epoch_no in range(10):
         epoch = [row for row in placed if row.epoch_no == epoch_no]

@@ -153,7 +153,8 @@ def test_malformed_outputs_are_set_aside_beside_the_history(spark, tmp_path):
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
-    output, header = f"{tmp_path}/not/yet/there", ("Image id", "P.value")
+    output = f"{tmp_path}/not/yet/there"
+    header = ("Image id", "P.value")
     evaluation.export_predictions(table(spark, "test_scores", [(1, "old", [0.5] * 14, moment(0))]), output, header)
     scores = table(spark, "test_scores", [(2, " a,b", [0.25] * 14, moment(0)), (2, "short", [0.5], moment(0))])
     folder = evaluation.export_predictions(scores, output, header)

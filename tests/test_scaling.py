@@ -29,7 +29,8 @@ def _one_third_hot(spark, hot="'hot'"):
     ("how", "hot"), [("inner", "'1'"), ("left", "'1'"), ("left", "NULL"), ("left_semi", "'1'"), ("left_anti", "'hot'")]
 )
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, how, hot):
-    rows, lookup = _one_third_hot(spark, hot), spark.range(1, 90_000, 2).selectExpr("string(id) AS key", "id")
+    rows = _one_third_hot(spark, hot)
+    lookup = spark.range(1, 90_000, 2).selectExpr("string(id) AS key", "id")
     joined = joins.skew_join(rows, lookup, "key", how)
     assert largest_share(joined) < BALANCED < 1 / 3 < largest_share(rows.join(lookup, "key", how))
     assert_same_rows(joined, rows.join(lookup, "key", how))
@@ -79,7 +80,7 @@ def test_only_the_large_groups_are_sorted_across_tasks(spark, monkeypatch):
 def test_narrowing_a_large_table_first_picks_the_same_files(spark, monkeypatch, pick, n_files):
     paths = spark.range(5000).selectExpr("md5(string(id)) AS image_path")
     expected = by_path(pick(paths, n_files))
-    monkeypatch.setattr(statistics, "MAX_MERGED_LEADERS", 10)
+    monkeypatch.setattr(statistics, "MAX_MERGED_PATHS", 10)
     assert by_path(pick(paths, n_files)) == expected and len(expected) == n_files
 
 

@@ -21,7 +21,8 @@ def feed(spark, awkward_dir, tmp_path):
 
     def run(name, start_job, between=lambda start: None):
         rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
-        order, folder = random.Random(1).sample(range(len(rows)), len(rows)), tmp_path / f"{name}.parquet"
+        order = random.Random(1).sample(range(len(rows)), len(rows))
+        folder = tmp_path / f"{name}.parquet"
         folder.mkdir()
 
         def start():
@@ -58,7 +59,8 @@ def crash(request, monkeypatch):
 
 def test_prepared_lines_are_appended_once(spark, awkward_dir, feed):
     output = feed("manifest_lines", manifests.prepare_splits)
-    prepared, rejected = manifests.read_prepared(spark, output), manifests.read_quarantine(spark, output)
+    prepared = manifests.read_prepared(spark, output)
+    rejected = manifests.read_quarantine(spark, output)
     assert_same_rows(prepared, run_sql(manifests_sql.PREPARED_LINES, awkward_dir))
     assert prepared.count() + rejected.count() == len(run_sql(manifests_sql.READ_MANIFEST, awkward_dir))
     assert {row.reason for row in rejected.collect()} == {"blank", "field_count", "bad_value", "no_patient"}

@@ -27,7 +27,8 @@ ONE_ROUNDING = 0.51
 
 def _with_sources(frame, data_dir, folder=""):
     """Each result row beside the picture it was made from."""
-    rows, pictures = by_path(frame), rgb_pictures(data_dir, folder)
+    rows = by_path(frame)
+    pictures = rgb_pictures(data_dir, folder)
     assert rows.keys() == pictures.keys()
     return [(row, pictures[path]) for path, row in rows.items()]
 
@@ -143,7 +144,8 @@ def test_preprocess_train(spark, data_dir):
 
 
 def test_augmentation_follows_the_epoch_and_not_the_partitioning(spark, awkward_dir):
-    files, prepare = read_image_table(spark, awkward_dir), partial(transforms.preprocess_train, size=12)
+    files = read_image_table(spark, awkward_dir)
+    prepare = partial(transforms.preprocess_train, size=12)
     assert by_path(prepare(files.repartition(3), epoch_no=4)) == by_path(prepare(files, epoch_no=4))
     assert by_path(prepare(files, epoch_no=5)) != by_path(prepare(files, epoch_no=4))
 
@@ -202,7 +204,8 @@ def test_a_callers_model_sees_normalized_tensors(spark, awkward_dir):
 
 
 def test_feature_extraction_goes_on_after_a_stop(spark, awkward_dir, tmp_path):
-    files, features = read_table(spark, awkward_dir, "image_files"), f"{tmp_path}/features"
+    files = read_table(spark, awkward_dir, "image_files")
+    features = f"{tmp_path}/features"
     files.repartition(4).write.parquet(f"{tmp_path}/my data/image_files.parquet")
     parts = list(read_image_table_in_parts(spark, f"{tmp_path}/my data", files_per_part=3))
 
