@@ -1,7 +1,7 @@
 """The one place where image rows cross into Python.
 
-Every image job is a single Arrow pass that decodes, computes and returns only what the job keeps, so
-decoded pixels are never shuffled. An image table holds its pictures in one of three forms:
+Every image job is a single Arrow pass that decodes, computes and returns only what the job keeps.
+An image table holds its pictures in one of three forms:
 
 - `file_bytes`: an encoded PNG;
 - `height`, `width`, `n_channels`, `pixels`: gray, BGR or BGRA bytes, as Spark's image source gives them;

@@ -77,7 +77,7 @@ def track_confusion(scores: DataFrame, manifest: DataFrame, output: str, every:
         pairs = predictions.with_truth(added.unionByName(taken_back), manifest)
         pairs = predictions.with_every_group(pairs, new.select("run_id").distinct())
         counts = (
-            predictions.confusion_counts(pairs, ["run_id"], weight="sign")
+            predictions.confusion_counts(pairs, ["run_id"], weight=F.col("sign"))
             .unionByName(table.read().drop("f1"))
             .groupBy("run_id", "finding")
             .agg(*(F.sum(name).alias(name) for name in predictions.CONFUSION_COUNTS))
