@@ -1,23 +1,25 @@
 """The command line: one subcommand per job, with paths and settings as arguments.
 
 Manifests are header CSV if their name ends in .csv, else Parquet. Images are a Parquet table of file bytes
-if their name ends in .parquet, else the folder that the manifests' paths are relative to.
+if their name ends in .parquet, else the folder that the manifests' paths are relative to. A network is an
+ONNX file if its name ends in .onnx, else a `frozen_network` table.
 """
 
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rayfold import defaults
 from rayfold.operators.images import in_folder
-from rayfold.operators.inference import BlockNetwork
+from rayfold.operators.inference import Backbone, BlockNetwork
 from rayfold.operators.labels import LabelPolicy
 from rayfold.operators.models import ConvNet
 from rayfold.operators.splits import Preparation
-from rayfold.operators.statistics import STD_MODES, ChannelStats
+from rayfold.operators.statistics import PRETRAINED, STD_MODES, ChannelStats
 from rayfold.operators.training import HEAD_TRAINING, NETWORK_TRAINING, Training
 from rayfold.plans import evaluation, preparation, training
 from rayfold.plans.images import extend_feature_table
@@ -28,6 +30,7 @@ from rayfold.schema import FINDINGS
 from rayfold.sources.features import read_features
 from rayfold.sources.images import for_decoding, read_decoded_images, stream_image_table
 from rayfold.sources.manifests import read_delivery_lines, read_manifest
+from rayfold.sources.networks import read_onnx_model
 from rayfold.sources.predictions import DEFAULT_HEADER
 from rayfold.sources.tables import read_table, stream_table
 from rayfold.streaming import images as image_streams
@@ -166,8 +169,10 @@ def _images(spark: SparkSession, path: str) -> DataFrame:
     return read_decoded_images(spark, path)
 
 
-def _network(spark: SparkSession, path: str) -> BlockNetwork:
-    return BlockNetwork.from_table(spark.read.parquet(path))
+def _backbone(spark: SparkSession, path: str) -> Backbone:
+    if path.endswith(".onnx"):
+        return partial(read_onnx_model, spark, path)
+    return BlockNetwork.from_table(spark.read.parquet(path)).backbone
 
 
 def _prepare_splits(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -199,7 +204,7 @@ def _update_statistics(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _extract_features(spark: SparkSession, args: Namespace) -> None:
     """Store a frozen network's features of the images that have none yet."""
-    extend_feature_table([_images(spark, args.images)], _network(spark, args.network).features, args.output)
+    extend_feature_table([_images(spark, args.images)], _backbone(spark, args.network)(PRETRAINED), args.output)
 
 
 def _train_head(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -211,10 +216,8 @@ def _train_head(spark: SparkSession, args: Namespace) -> DataFrame:
 def _train_transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a new last layer for a frozen network, on augmented images."""
     pictures = _images(spark, args.images)
-    network = _network(spark, args.network)
-    return training.train_classifier_from_images(
-        *_manifests(spark, args), pictures, network.features, n_features=network.n_features, **_settings(args)
-    )
+    backbone = _backbone(spark, args.network)(PRETRAINED)
+    return training.train_classifier_from_images(*_manifests(spark, args), pictures, backbone, **_settings(args))
 
 
 def _train_network(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -228,8 +231,8 @@ def _train_network(spark: SparkSession, args: Namespace) -> DataFrame:
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run statistics, splits, training and testing, skipping the stages that an earlier start finished."""
     pictures = _images(spark, args.images)
-    network = _network(spark, args.network)
-    return Study(*_manifests(spark, args), pictures, network, **_settings(args)).run(args.stop_after)
+    backbone = _backbone(spark, args.network)
+    return Study(*_manifests(spark, args), pictures, backbone, **_settings(args)).run(args.stop_after)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -23,6 +23,9 @@ from rayfold.schema import N_FINDINGS
 # A frozen model: from a list of pictures of any size to a matrix with one row for each.
 FrozenModel = Callable[[Sequence[np.ndarray]], np.ndarray]
 
+# A feature extractor that is still to be told how to normalize its input.
+Backbone = Callable[[ChannelStats], FrozenModel]
+
 MAX_NETWORK_UNITS = 10_000
 
 _VIEWS_PER_CALL = 64
@@ -79,14 +82,9 @@ class BlockNetwork:
             raise ValueError(f"the frozen network's layers do not fit together: {hidden.shape}, {output.shape}")
         return cls(hidden, output)
 
-    @property
-    def n_features(self) -> int:
-        """The length of a feature vector."""
-        return len(self.hidden)
-
-    def normalizing_with(self, stats: ChannelStats) -> "BlockNetwork":
-        """The same network behind other normalization constants."""
-        return replace(self, stats=stats)
+    def backbone(self, stats: ChannelStats) -> FrozenModel:
+        """The network's `features` behind the given normalization constants."""
+        return replace(self, stats=stats).features
 
     def features(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
         """The hidden layer's output for each picture."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rayfold.defaults import SPLIT_FILES, TRAINING_FOLDER
 from rayfold.operators.examples import BACKBONE_EXAMPLES, backbone_examples
-from rayfold.operators.inference import BlockNetwork
+from rayfold.operators.inference import Backbone
 from rayfold.operators.models import LinearHead
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation
 from rayfold.operators.training import HEAD_TRAINING, Training
@@ -37,7 +37,7 @@ class Study:
     train_manifest: DataFrame
     test_manifest: DataFrame
     images: DataFrame
-    network: BlockNetwork
+    backbone: Backbone
     output: str
     preparation: Preparation = DEFAULT_PREPARATION
     settings: Training = HEAD_TRAINING
@@ -64,10 +64,6 @@ class Study:
     def _spark(self) -> SparkSession:
         return self.images.sparkSession
 
-    @property
-    def _head(self) -> LinearHead:
-        return LinearHead(self.network.n_features)
-
     def _versions(self, stage: str) -> Versions:
         return Versions(self._spark, f"{self.output}/{stage}")
 
@@ -83,14 +79,14 @@ class Study:
 
     def _training(self, folder: str) -> _Summary:
         stats = read_channel_stats(self._spark, f"{self.folder_of('statistics')}/{STATISTICS_FILE}")
-        backbone = self.network.normalizing_with(stats).features
         prepared = self._split("train").unionByName(self._split("valid"))
         test = self._split("test")
-        examples = backbone_examples(prepared, test, self.images, backbone, self.preparation, self.settings)
-        return training.fit(training.store_examples(examples, folder), self._head, folder, self.settings)
+        examples = backbone_examples(prepared, test, self.images, self.backbone(stats), self.preparation, self.settings)
+        stored = training.store_examples(examples, folder)
+        return training.fit(stored, LinearHead.for_examples(stored), folder, self.settings)
 
     def _testing(self, folder: str) -> _Summary:
         trained = self.folder_of("training")
         examples = self._spark.read.schema(BACKBONE_EXAMPLES).parquet(f"{trained}/examples")
-        report = training.report_on_best_model(examples, self._head, trained, folder)
+        report = training.report_on_best_model(examples, LinearHead.for_examples(examples), trained, folder)
         return examples.where("split = 'test'").count(), report.agg(F.avg("auc")).first()[0]

@@ -108,6 +108,21 @@ def encode_png(pixels: np.ndarray, filters: Sequence[int] = (0,), n_sections: in
     return b"\x89PNG\r\n\x1a\n" + png_section(b"IHDR", header) + body + png_section(b"IEND", b"")
 
 
+def pooling_onnx_model() -> bytes:
+    """An ONNX network whose features are the means of its three input channels, spelled out as protobuf fields."""
+
+    def number(field: int, value: int) -> bytes:
+        return bytes([field << 3, value])
+
+    def nested(field: int, *parts: bytes) -> bytes:
+        return bytes([field << 3 | 2, sum(map(len, parts))]) + b"".join(parts)
+
+    floats = nested(2, nested(1, number(1, 1)))
+    node = nested(1, nested(1, b"x"), nested(2, b"y"), nested(4, b"GlobalAveragePool"))
+    ports = nested(11, nested(1, b"x"), floats) + nested(12, nested(1, b"y"), floats)
+    return number(1, 8) + nested(7, node, nested(2, b"pool"), ports) + nested(8, number(2, 13))
+
+
 def awkward_study() -> dict[str, list[tuple]]:
     """Every table of a study, a few hundred rows each, full of repeats, ties, nulls and corruption."""
     draw = random.Random(7)

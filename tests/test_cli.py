@@ -12,9 +12,11 @@ import rayfold
 from rayfold.cli import main
 from rayfold.plans.preparation import read_prepared_table
 from rayfold.schema import MANIFEST_HEADER
+from rayfold.sources.features import read_features
 from rayfold.sources.manifests import read_split
-from tests.brute_force import rgb_pictures, rows_of, six_figures
-from tests.helpers import assert_close
+from tests.brute_force import normalize, resize, rgb_pictures, rows_of, six_figures
+from tests.datasets import pooling_onnx_model
+from tests.helpers import assert_close, by_path
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -76,6 +78,21 @@ def test_features_are_extracted_trained_on_and_tested(spark, tiny_dir, tmp_path)
     assert {row.finding: row.auc for row in first} == {row.finding: row.auc for row in again}
 
 
+def test_an_onnx_network_gives_features_and_carries_a_study(spark, tiny_dir, tmp_path):
+    pytest.importorskip("onnxruntime")
+    network = tmp_path / "pooling.onnx"
+    network.write_bytes(pooling_onnx_model())
+    _run("extract-features", *_tables(tiny_dir, "image_files"), network, tmp_path / "features")
+    extracted = by_path(read_features(spark, f"{tmp_path}/features"))
+    for path, rgb in rgb_pictures(tiny_dir).items():
+        np.testing.assert_allclose(extracted[path]["features"], normalize(resize(rgb)).mean(axis=(0, 1)), atol=0.01)
+
+    inputs = _tables(tiny_dir, "train_manifest", "test_manifest", "image_files")
+    _run("study", *inputs, network, tmp_path / "study", "--epochs", 1)
+    (saved,) = tmp_path.glob("study/training/*/model/*/values.npy")
+    assert np.load(saved).shape == (14, 4)
+
+
 @pytest.mark.parametrize(
     ("command", "tables", "options", "written"),
     [
