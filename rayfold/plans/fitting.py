@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import islice, product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.defaults import EPOCHS, LEARNING_RATE, N_FEATURES
@@ -19,10 +19,10 @@ from rayfold.operators.tallies import tally_bounded
 from rayfold.plans.evaluation import write_test_report
 from rayfold.runtime import run_together, small_frame
 from rayfold.schema import FINDINGS, N_FINDINGS
-from rayfold.sources import files
+from rayfold.sources.checkpoints import Checkpoints
 from rayfold.sources.heads import checkpoint_head
 from rayfold.sources.tables import store
-from rayfold.sources.versions import Versions, record_start
+from rayfold.sources.versions import record_start
 
 
 def _from_zeros(n_heads: int, n_features: int) -> Adam:
@@ -58,33 +58,23 @@ def fit_resumably(
 ) -> DataFrame:
     """Fit a head until `epochs` are done, going on from the last complete checkpoint; returns the history.
 
-    Each epoch's weights, optimizer state and history are committed together under the epoch's number, so no
-    epoch is recorded twice and the result is that of an unbroken run. `attempt` counts the starts.
+    The result is that of an unbroken run. `attempt` tells which start did each epoch.
     """
     spark = examples.sparkSession
     attempt = record_start(spark, output, {"rate": rate, "n_features": n_features})
-    checkpoints = Versions(spark, f"{output}/checkpoints")
-    start, history = read_checkpoint(spark, output) or (_from_zeros(1, n_features), [])
+    checkpoints = Checkpoints(spark, output)
+    done = checkpoints.read()
+    start = done[-1][0] if done else _from_zeros(1, n_features)
+    history = [figures for _, figures in done]
     with cached_blocks(examples) as blocks:
         steps = descend(blocks, start, rate, with_loss=True)
-        for epoch_no, (slope, state) in zip(range(len(history), epochs), steps):
+        for epoch_no, (slope, state) in zip(range(len(done), epochs), steps):
             history.append((epoch_no, attempt, slope.n_examples, slope.loss.mean(), np.linalg.norm(state.values)))
-            with checkpoints.publish(epoch_no) as folder:
-                saved = {name: np.asarray(part).tolist() for name, part in state._asdict().items()}
-                files.write_json(spark, f"{folder}/checkpoint.json", {"state": saved, "history": history})
+            checkpoints.append(state, history[-1])
     columns = "epoch_no int, attempt int, n_examples bigint, train_loss double, weight_norm double"
     return small_frame(spark, history, columns)
 
 
-def read_checkpoint(spark: SparkSession, output: str) -> tuple[Adam, list] | None:
-    """The optimizer state and the history rows of the last epoch that `fit_resumably` completed, if any."""
-    folder = Versions(spark, f"{output}/checkpoints").latest()
-    if folder is None:
-        return None
-    saved = files.read_json(spark, f"{folder}/checkpoint.json")
-    return Adam(**{name: np.array(part) for name, part in saved["state"].items()}), saved["history"]
-
-
 def sweep_policies(
     train: DataFrame,
     test: DataFrame,

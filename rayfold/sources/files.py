@@ -56,16 +56,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
-def write_array(spark: SparkSession, path: str, array: np.ndarray) -> None:
-    """Store a model's parameters in NumPy's own format."""
+def write_arrays(spark: SparkSession, path: str, **arrays: np.ndarray | float) -> None:
+    """Store named arrays and numbers, such as a model's parameters, in NumPy's own format."""
     content = io.BytesIO()
-    np.save(content, array)
+    np.savez(content, **arrays)
     write_bytes(spark, path, content.getvalue())
 
 
-def read_array(spark: SparkSession, path: str) -> np.ndarray:
-    """The array that `write_array` stored."""
-    return np.load(io.BytesIO(read_bytes(spark, path)))
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray | float]:
+    """What `write_arrays` stored."""
+    stored = np.load(io.BytesIO(read_bytes(spark, path)))
+    return {name: array if array.ndim else array.item() for name, array in stored.items()}
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -89,8 +89,8 @@ def test_an_onnx_network_gives_features_and_carries_a_study(spark, tiny_dir, tmp
 
     inputs = _tables(tiny_dir, "train_manifest", "test_manifest", "image_files")
     _run("study", *inputs, network, tmp_path / "study", "--epochs", 1)
-    (saved,) = tmp_path.glob("study/training/*/model/*/values.npy")
-    assert np.load(saved).shape == (14, 4)
+    (saved,) = tmp_path.glob("study/training/*/model/*/model.npz")
+    assert np.load(saved)["values"].shape == (14, 4)
 
 
 @pytest.mark.parametrize(
@@ -98,7 +98,7 @@ def test_an_onnx_network_gives_features_and_carries_a_study(spark, tiny_dir, tmp
     [
         ("update-statistics", "image_files", "", "image_statistics.csv"),
         ("train-transfer", "train_manifest test_manifest image_files frozen_network", "--epochs 1", "test/confusion"),
-        ("train-network", "train_manifest test_manifest image_files", "--epochs 1", "model/*/values.npy"),
+        ("train-network", "train_manifest test_manifest image_files", "--epochs 1", "model/*/model.npz"),
         ("study", "train_manifest test_manifest image_files frozen_network", "--stop-after splits", "*/*/valid.csv"),
         ("evaluate", "pass_outputs", "", "history"),
         ("export", "test_scores", "--header ID P", "*/predictions/run_id=*/finding=edema"),

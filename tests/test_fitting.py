@@ -64,8 +64,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, data_dir):
 
 def test_a_half_written_checkpoint_is_ignored(spark, examples, tmp_path, monkeypatch):
     def stop_in_the_third_checkpoint(session, path, value, write=files.write_json):
-        if len(value.get("history", [])) == 3:
-            files.write_bytes(session, path, b'{"state": {"values": [[')
+        if "/checkpoints/0000000002-" in path:
+            files.write_bytes(session, path, b"[2, 1, ")
             raise InterruptedError
         write(session, path, value)
 

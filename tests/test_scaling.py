@@ -66,6 +66,22 @@ def test_wanted_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limi
     assert kept.count() == 100
 
 
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("query", [metrics.pair_predictions, metrics.roc_auc, manifests.shuffle_epochs])
+def test_results_survive_the_loss_of_some_shuffle_output(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
+    monkeypatch.setattr(tallies, "MAX_TASK_ROWS", 0)
+    result = query(spark, awkward_dir)
+    before = result.toArrow()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    for shuffle_id in sorted(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))[-2:]:
+        for map_no in range(0, tracker.getNumAvailableOutputs(shuffle_id), 2):
+            tracker.unregisterMapOutput(shuffle_id, map_no, executor)
+    assert_same_rows(result, before)
+
+
 def test_only_the_large_groups_are_sorted_across_tasks(spark, monkeypatch):
     rows = _one_third_hot(spark, "NULL")
     assert tallies.large_groups(rows, ["key"]) is False
