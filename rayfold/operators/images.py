@@ -1,6 +1,7 @@
 """Decoding an image tree and matching it with the manifests."""
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from rayfold.operators.pictures import SWAP_RED_AND_BLUE, map_pictures, path_and
 from rayfold.operators.transforms import RGB_PIXELS
 from rayfold.schema import MANIFEST_COLUMNS
 
+# A scan is narrowed to a list of at most this many files.
+MAX_LISTED_FILES = 10_000
+
 _IMAGES_WORTH_A_TASK = 128
 
 
@@ -18,9 +22,29 @@ def in_folder(images: DataFrame, prefix: str) -> DataFrame:
     return images.where(F.col("image_path").startswith(prefix))
 
 
+def source_file(images: DataFrame) -> Column:
+    """The file that each row is read from; empty text if the table is not a plain scan of files."""
+    try:
+        return images.metadataColumn("_metadata")["file_path"].alias("source_file")
+    except AnalysisException:
+        return F.lit("").alias("source_file")
+
+
+def prune_scan(images: DataFrame, picked: DataFrame) -> DataFrame:
+    """Narrow a scan to the `source_file`s of some picked rows, if those are few.
+
+    A filter or join on rows would still read the picture bytes of the whole table; this opens no other file.
+    """
+    files = picked.select("source_file").distinct().limit(MAX_LISTED_FILES + 1).collect()
+    if len(files) > MAX_LISTED_FILES:
+        return images
+    return images.where(source_file(images).isin([row.source_file for row in files]))
+
+
 def not_yet_done(images: DataFrame, done: DataFrame) -> DataFrame:
-    """The files whose path is not in `done`. Paths are compared by themselves, so a few new files move no others."""
-    return keep_wanted(images, images.select("image_path").join(done, "image_path", "left_anti"))
+    """The images whose path is not in `done`. Paths are compared by themselves, so few new ones cost little."""
+    new = images.select("image_path", source_file(images)).join(done, "image_path", "left_anti")
+    return keep_wanted(prune_scan(images, new), new.select("image_path"))
 
 
 def mark_readable(images: DataFrame) -> DataFrame:
@@ -77,16 +101,16 @@ def require_status(rows: DataFrame, expected: str) -> None:
 def audit_image_tree(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Each path that is `missing`, `unreadable` or `unlisted`, with how often it is listed and its size.
 
-    Files shrink to a verdict where they are read, and meet the manifest in one aggregation rather than an
-    outer join, so a path that is listed very often is counted before the shuffle.
+    Files shrink to a flag and a size where they are read, and meet the manifest in one aggregation rather
+    than an outer join, so a path that is listed very often is counted before the shuffle.
     """
-    verdicts = map_pictures(
+    checked = map_pictures(
         files.selectExpr("image_path", "file_bytes", "bigint(length(file_bytes)) AS n_bytes"), lambda _: (), ""
     ).select("image_path", "readable", "n_bytes")
     listings = manifest.where("image_path IS NOT NULL").select("image_path", F.lit(True).alias("listed"))
     problem = "CASE WHEN readable IS NULL THEN 'missing' WHEN NOT readable THEN 'unreadable' ELSE 'unlisted' END"
     return (
-        verdicts.unionByName(listings, allowMissingColumns=True)
+        checked.unionByName(listings, allowMissingColumns=True)
         .groupBy("image_path")
         .agg(*map(F.expr, ["max(readable) AS readable", "count(listed) AS n_listed", "max(n_bytes) AS n_bytes"]))
         .where("readable IS NOT TRUE OR n_listed = 0")

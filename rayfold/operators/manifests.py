@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` and the typed manifest columns to each delivered line after the header.
 
     The status is `blank`, `field_count`, `bad_value` or `ok`; the manifest columns are null unless it is
-    `ok`. Each line is judged by itself, so this needs no shuffle and also works on a stream.
+    `ok`. Each line is checked by itself, so this needs no shuffle and also works on a stream.
     """
     values = (
         f"try_cast(IF(status = 'ok', nullif(_fields[{place}], ''), NULL) AS {column.dataType.simpleString()})"

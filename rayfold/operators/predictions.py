@@ -71,7 +71,7 @@ def with_every_group(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def run_pairs(scores: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The `targets` and `scores` on which each run is judged; every run that scored anything is present."""
+    """The `targets` and `scores` on which each run is tested; every run that scored anything is present."""
     return with_every_group(with_truth(latest_scores(scores), manifest), scores.select("run_id").distinct())
 
 

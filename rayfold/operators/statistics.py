@@ -12,8 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rayfold.defaults import PRETRAINED_MEANS, PRETRAINED_STDS, QUICK_STATISTICS_FILES, SEED
-from rayfold.functions.draws import draw_key
+from rayfold.defaults import PRETRAINED_MEANS, PRETRAINED_STDS
 from rayfold.functions.text import decimal_number_sql
 from rayfold.functions.vectors import is_finite_vector
 from rayfold.operators.pictures import map_pictures, path_and_picture
@@ -26,9 +25,6 @@ TOTALS = ("n_images", "n_unreadable", *(f"sum_{name}" for name in STATISTICS_COL
 # The definitions of a collection's deviation, each with its column in `channel_std_modes`.
 STD_MODES = {"mean_of_stds": "mean_of_stds", "pooled": "pooled_std", "legacy": "legacy_std"}
 
-# The most paths that may meet in the task that picks the first or the sampled files.
-MAX_MERGED_PATHS = 1_000_000
-
 
 @dataclass(frozen=True)
 class ChannelStats:
@@ -151,57 +147,6 @@ def channel_std(measured: DataFrame, mode: str) -> DataFrame:
     )
 
 
-def _first_by(images: DataFrame, rank: Column, n_files: int) -> DataFrame:
-    """The `n_files` files that come first by a rank. The cut-off is found without reading any picture.
-
-    Spark merges the top rows of all partitions in one task, and a partition holds so few images that those are
-    nearly all of them. So a large table is first narrowed down by the cut-off of a sample, which can only be higher.
-    """
-
-    def cutoff(ranks: DataFrame) -> Row:
-        return ranks.orderBy("rank").limit(n_files).selectExpr("max(rank) AS rank", "count(*) AS n").first()
-
-    ranks = images.select(rank.alias("rank"))
-    n_all = images.count()
-    if n_all > max(MAX_MERGED_PATHS, n_files):
-        bound = cutoff(ranks.sample(math.sqrt(n_files / n_all), SEED))
-        if bound.n == n_files:
-            ranks = ranks.where(F.col("rank") <= bound.rank)
-    return images if n_all <= n_files else images.where(rank <= cutoff(ranks).rank)
-
-
-def limit_images(images: DataFrame, n_files: int = QUICK_STATISTICS_FILES) -> DataFrame:
-    """The first files in path order."""
-    return _first_by(images, F.col("image_path"), n_files)
-
-
-def sample_images(images: DataFrame, n_files: int = QUICK_STATISTICS_FILES, seed: int = SEED) -> DataFrame:
-    """A uniform sample without replacement that depends only on the seed and the paths."""
-    draw = F.lpad(F.hex(draw_key(seed, "image_path")), 16, "0")
-    return _first_by(images, F.concat(draw, "image_path"), n_files)
-
-
-def capped_statistics(images: DataFrame, n_files: int = QUICK_STATISTICS_FILES) -> DataFrame:
-    """The figures of the first files in path order, which is quick but sees only the first patients."""
-    taken = limit_images(images, n_files)
-    return channel_statistics(measure_images(taken)).select(
-        F.expr("n_images + n_unreadable AS n_files"),
-        "n_images",
-        taken.agg(F.max("image_path")).scalar().alias("last_path"),
-        *STATISTICS_COLUMNS,
-    )
-
-
-def sampled_statistics(images: DataFrame, n_files: int = QUICK_STATISTICS_FILES, seed: int = SEED) -> DataFrame:
-    """The figures of a uniform sample of files, beside the number of files it was drawn from."""
-    return channel_statistics(measure_images(sample_images(images, n_files, seed))).select(
-        images.agg(F.count("*")).scalar().alias("n_files"),
-        F.expr("n_images + n_unreadable AS n_sampled"),
-        "n_images",
-        *STATISTICS_COLUMNS,
-    )
-
-
 def split_channel_statistics(
     train: DataFrame, test: DataFrame, images: DataFrame, preparation: Preparation = DEFAULT_PREPARATION
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rayfold.defaults import TRAINING_FOLDER
 from rayfold.operators import statistics
 from rayfold.operators.images import in_folder, not_yet_done
+from rayfold.operators.sampling import limit_images
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation
 from rayfold.runtime import run_together, small_frame
 from rayfold.sources.channel_stats import STATISTICS_FILE, write_channel_stats
@@ -29,7 +30,7 @@ def write_image_statistics(
     spark = images.sparkSession
     images = in_folder(images, folder)
     if limit is not None:
-        images = statistics.limit_images(images, limit)
+        images = limit_images(images, limit)
     measured = store(statistics.measure_images(images), f"{output}/moments")
     overall = statistics.channel_statistics(measured)
     unreadable = measured.where("NOT readable").select("image_path")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rayfold.defaults import TRAINING_FOLDER
 from rayfold.functions.draws import JITTER_NAMES
-from rayfold.operators import images, inference, statistics, transforms
+from rayfold.operators import images, inference, sampling, statistics, transforms
 from rayfold.operators.manifests import stack_manifests
 from rayfold.plans import images as image_plans
 from rayfold.plans import statistics as statistics_plans
@@ -62,12 +62,12 @@ def channel_std_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_image_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick channel statistics from the first 2,000 training files."""
-    return statistics.capped_statistics(_training_images(spark, data_dir))
+    return sampling.capped_statistics(_training_images(spark, data_dir))
 
 
 def sampled_image_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel statistics estimated from a uniform sample of 2,000 training files."""
-    return statistics.sampled_statistics(_training_images(spark, data_dir))
+    return sampling.sampled_statistics(_training_images(spark, data_dir))
 
 
 def split_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ WITH lines AS (
     SELECT *, [nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')
                FOR x IN regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1)] AS f
     FROM lines
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN coalesce(line, '') = '' THEN 'blank'
         WHEN len(f) != 19 THEN 'field_count'
@@ -39,7 +39,7 @@ WITH lines AS (
 SELECT delivery_id, line_no, status,
        g[1] AS image_path, g[2] AS sex, g[3]::int AS age, g[4] AS frontal_lateral, g[5] AS ap_pa,
        {", ".join(f"g[{place}]::double AS {name}" for place, name in enumerate(FINDINGS, start=6))}
-FROM (SELECT *, if(status = 'ok', f, NULL) AS g FROM judged)
+FROM (SELECT *, if(status = 'ok', f, NULL) AS g FROM checked)
 """
 
 PREPARED_LINES = f"""
@@ -62,7 +62,7 @@ VALIDATE_MANIFESTS = f"""
 WITH listed AS (
     SELECT 'train' AS manifest, image_path, {LABELS} AS labels FROM train_manifest
     UNION ALL SELECT 'test', image_path, {LABELS} FROM test_manifest
-), judged AS (
+), checked AS (
     SELECT manifest,
            {PATIENT} IS NULL AS no_patient,
            count(image_path) OVER path > 1 AS repeated_path,
@@ -77,7 +77,7 @@ WITH listed AS (
 SELECT manifest, rule_name, count(no_patient) AS n_rows,
        count(*) FILTER (CASE rule_name WHEN 'no_patient' THEN no_patient WHEN 'repeated_path' THEN repeated_path
                         WHEN 'conflicting_labels' THEN conflicting_labels ELSE bad_label END) AS n_failed
-FROM rules LEFT JOIN judged USING (manifest) GROUP BY ALL
+FROM rules LEFT JOIN checked USING (manifest) GROUP BY ALL
 """
 
 _POLICY_VALUES = f"""

@@ -17,7 +17,7 @@ def for_decoding(images: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread a scan of image files over all cores if it has no more than one input split for each.
 
     Decoding costs far more than reading, so a table of a few row groups would leave most cores idle. The
-    shuffle is thus bounded by a split per core, and a large table is left as it is. A stream is judged by
+    shuffle is thus bounded by a split per core, and a large table is left as it is. A stream is sized up by
     the `scan` of its present files.
     """
     n_cores = images.sparkSession.sparkContext.defaultParallelism

@@ -53,6 +53,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_read_by_scans(frame: DataFrame, column: str) -> list[int]:
+    """For a collected DataFrame, how many files each of its scans of a column opened."""
+    counts, plans = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while plans:
+        leaves = plans.pop().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if "QueryStage" in leaf.nodeName():
+                plans.append(leaf.plan())
+            elif "Scan parquet" in leaf.nodeName() and column in leaf.requiredSchema().fieldNames():
+                counts.append(leaf.metrics().apply("numFiles").value())
+    return counts
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]

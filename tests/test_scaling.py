@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rayfold import runtime
-from rayfold.operators import batching, joins, splits, statistics, tallies
-from rayfold.operators.images import in_folder
+from rayfold.operators import batching, joins, sampling, splits, statistics, tallies
+from rayfold.operators.images import in_folder, not_yet_done
 from rayfold.operators.ordered import running_sums
 from rayfold.queries import images, manifests, metrics, models
 from rayfold.sources.images import for_decoding
 from rayfold.sources.tables import read_table
 from rayfold.sources.versions import Versions
-from tests.helpers import assert_same_rows, by_path, largest_share, plan_of
+from tests.helpers import assert_same_rows, by_path, files_read_by_scans, largest_share, plan_of
 
 # With 8 partitions an even share is 0.125, and a hot key that is not split takes more than a third.
 BALANCED = 0.2
@@ -91,15 +91,29 @@ def test_only_the_large_groups_are_sorted_across_tasks(spark, monkeypatch):
     assert tallies.large_groups(rows, ["key"]) is True
 
 
-@pytest.mark.parametrize("pick", [statistics.limit_images, statistics.sample_images])
+@pytest.mark.parametrize("pick", [sampling.limit_images, sampling.sample_images])
 @pytest.mark.parametrize("n_files", [1, 50, 4990])
 def test_narrowing_a_large_table_first_picks_the_same_files(spark, monkeypatch, pick, n_files):
     paths = spark.range(5000).selectExpr("md5(string(id)) AS image_path")
     expected = by_path(pick(paths, n_files))
-    monkeypatch.setattr(statistics, "MAX_MERGED_PATHS", 10)
+    monkeypatch.setattr(sampling, "MAX_MERGED_PATHS", 10)
     assert by_path(pick(paths, n_files)) == expected and len(expected) == n_files
 
 
+@pytest.mark.parametrize(
+    "pick",
+    [lambda files: sampling.sample_images(files, 3), lambda files: not_yet_done(files, files.where("id > 2"))],
+    ids=["sample", "new"],
+)
+def test_a_few_picked_images_open_only_their_own_files(spark, tmp_path, monkeypatch, pick):
+    monkeypatch.setattr(sampling, "MAX_MERGED_PATHS", 10)
+    rows = spark.range(200, numPartitions=20).selectExpr("id", "string(id) AS image_path", "X'00' AS file_bytes")
+    rows.write.parquet(f"{tmp_path}/table")
+    picked = pick(spark.read.parquet(f"{tmp_path}/table").repartition(4, "image_path").withColumn("extra", F.lit(1)))
+    assert len(picked.collect()) == 3
+    assert sorted(files_read_by_scans(picked, "file_bytes")) in ([1], [2], [3])
+
+
 def test_only_a_scan_with_few_splits_is_shuffled_for_decoding(spark):
     n_cores = spark.sparkContext.defaultParallelism
     few, many = (spark.range(1000, numPartitions=n).toDF("image_path") for n in (1, n_cores + 1))
