@@ -10,8 +10,9 @@ from rayfold.functions.vectors import has_nan, is_finite, is_finite_vector
 from rayfold.operators.ordered import latest_per_key, running_sums
 from rayfold.schema import BATCH_KEYS, EPOCH_KEYS, FINDINGS, N_FINDINGS, PASS_KEYS
 
-# Running means are taken over blocks of 2**BLOCK_BITS batch numbers, so a long pass spreads over many tasks.
+# A pass is worked on in blocks of 2**BLOCK_BITS batch numbers, so a long one spreads over many tasks.
 BLOCK_BITS = 12
+BLOCK_KEYS = (*PASS_KEYS, "block_no")
 
 
 class DivergenceError(RuntimeError):
@@ -90,25 +91,36 @@ def learning_curves(log: DataFrame) -> DataFrame:
 
 
 def condense_log(log: DataFrame) -> DataFrame:
-    """Each batch's latest entry, and `had_nan` if any of them had a NaN loss. Takes its own output, too."""
+    """Each batch's latest entry, its `block_no`, and `had_nan` if any entry had a NaN loss. Takes its own output."""
     was_nan = "had_nan" if "had_nan" in log.columns else "isnan(loss)"
-    return log.groupBy(*BATCH_KEYS).agg(
+    batches = log.groupBy(*BATCH_KEYS).agg(
         *(F.expr(f"max_by({name}, logged_at) AS {name}") for name in ("batch_size", "loss", "auc")),
         F.expr("max(logged_at) AS logged_at"),
         F.expr(f"bool_or({was_nan}) AS had_nan"),
     )
+    return batches.withColumn("block_no", _block())
 
 
-def monitored_curves(log: DataFrame) -> DataFrame:
-    """`learning_curves` for every epoch with any entry, and whether a training entry of it `diverged`."""
+def block_figures(log: DataFrame) -> DataFrame:
+    """Each block of a pass as if its usable batches were one, and whether any of its entries `had_nan`."""
     return (
         condense_log(log)
-        .withColumn("batch_size", F.when(_is_usable(), F.col("batch_size")))
-        .groupBy(*EPOCH_KEYS)
-        .agg(*_curves(), F.expr("bool_or(had_nan AND phase = 'train') AS diverged"))
+        .withColumn("weight", F.when(_is_usable(), F.col("batch_size")))
+        .groupBy(*BLOCK_KEYS)
+        .agg(
+            F.sum("weight").alias("batch_size"),
+            weighted_mean("loss", "weight").alias("loss"),
+            weighted_mean("auc", "weight").alias("auc"),
+            F.bool_or("had_nan").alias("had_nan"),
+        )
     )
 
 
+def monitored_curves(blocks: DataFrame) -> DataFrame:
+    """From `block_figures`, the curves of every epoch with any entry, and whether a training entry `diverged`."""
+    return blocks.groupBy(*EPOCH_KEYS).agg(*_curves(), F.expr("bool_or(had_nan AND phase = 'train') AS diverged"))
+
+
 def mark_saved_epochs(curves: DataFrame) -> DataFrame:
     """Add `is_saved` where the validation AUC beats 0 and all earlier ones, and `is_best` for the last such."""
     run = Window.partitionBy("run_id")

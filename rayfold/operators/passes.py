@@ -96,14 +96,19 @@ def batch_metrics(outputs: DataFrame, by: Sequence[str] = PASS_KEYS, batch_size:
     )
 
 
+def combine_passes(parts: DataFrame, by: Sequence[str] = PASS_KEYS) -> DataFrame:
+    """Each pass's figures from those of its parts, weighted by their rows. Negative counts take a part out."""
+    return parts.groupBy(*by).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_batches").alias("n_batches"),
+        weighted_mean("loss", "n_rows").alias("loss"),
+        weighted_mean("auc", "n_rows").alias("auc"),
+    )
+
+
 def epoch_metrics(batches: DataFrame, by: Sequence[str] = PASS_KEYS) -> DataFrame:
     """Each pass's loss and AUC: the figures of its batches, weighted by their sizes."""
-    return batches.groupBy(*by).agg(
-        F.sum("batch_size").alias("n_rows"),
-        F.count("*").alias("n_batches"),
-        weighted_mean("loss", "batch_size").alias("loss"),
-        weighted_mean("auc", "batch_size").alias("auc"),
-    )
+    return combine_passes(batches.selectExpr("*", "batch_size AS n_rows", "1 AS n_batches"), by)
 
 
 def evaluate_passes(outputs: DataFrame, by: Sequence[str] = PASS_KEYS, batch_size: int | None = None) -> DataFrame:

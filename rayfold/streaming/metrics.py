@@ -16,20 +16,18 @@ from rayfold.streaming.sinks import Journal, SummaryTable, start
 def track_passes(outputs: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each pass's loss and penalized AUC current in `history`, though rows come late or twice.
 
-    Only the batches that gained rows are ranked again. Their passes are then summed up from the stored
-    figures of their batches, not from their rows.
+    Only the batches that gained rows are ranked again: what they added to their pass until now is taken back,
+    and what they add now is put in. The rest of the pass is not read, however long it is.
     """
-    spark = outputs.sparkSession
-    rows = Journal(spark, f"{output}/rows", BATCH_KEYS)
-    figures = Journal(spark, f"{output}/batches", PASS_KEYS)
-    table = _history_table(spark, output)
+    journal = Journal(outputs.sparkSession, f"{output}/rows", BATCH_KEYS)
+    table = _history_table(outputs.sparkSession, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        new_rows, old_rows = rows.record(passes.usable_outputs(arrived), batch_id)
-        revised = passes.batch_metrics(new_rows.unionByName(old_rows)).selectExpr("*", f"{batch_id}L AS revision")
-        new_figures, old_figures = figures.record(revised, batch_id)
-        batches = latest_per_key(new_figures.unionByName(old_figures), BATCH_KEYS, "revision")
-        table.upsert(passes.epoch_metrics(batches), batch_id)
+        new, old = journal.record(passes.usable_outputs(arrived), batch_id)
+        added = passes.evaluate_passes(new.unionByName(old))
+        taken_back = passes.evaluate_passes(old).withColumns({name: -F.col(name) for name in ("n_rows", "n_batches")})
+        so_far = table.read().join(new.select(*PASS_KEYS).distinct(), list(PASS_KEYS), "left_semi")
+        table.upsert(passes.combine_passes(so_far.unionByName(added).unionByName(taken_back)), batch_id)
 
     return start(outputs.writeStream.foreachBatch(update), output, every)
 
@@ -42,15 +40,20 @@ def read_passes(spark: SparkSession, output: str) -> DataFrame:
 def track_curves(log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the learning curves current in `curves`, with an alert on each epoch that logged a NaN training loss.
 
-    Of a batch's entries the one that was logged last counts, whichever arrives last.
+    Of a batch's entries the one that was logged last counts, whichever arrives last. A logged loss can be too
+    large to take back out of a sum without trace, so the blocks of batches that gained entries are summed anew,
+    and their epochs from the stored sums of their blocks.
     """
-    spark = log.sparkSession
-    entries = Journal(spark, f"{output}/entries", EPOCH_KEYS)
-    table = _curves_table(spark, output)
+    entries = Journal(log.sparkSession, f"{output}/entries", history.BLOCK_KEYS)
+    blocks = Journal(log.sparkSession, f"{output}/blocks", EPOCH_KEYS)
+    table = _curves_table(log.sparkSession, output)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        new, old = entries.record(history.condense_log(arrived), batch_id)
-        table.upsert(history.monitored_curves(new.unionByName(old)), batch_id)
+        new_entries, old_entries = entries.record(history.condense_log(arrived), batch_id)
+        revised = history.block_figures(new_entries.unionByName(old_entries))
+        new_blocks, old_blocks = blocks.record(revised.selectExpr("*", f"{batch_id}L AS revision"), batch_id)
+        current = latest_per_key(new_blocks.unionByName(old_blocks), history.BLOCK_KEYS, "revision")
+        table.upsert(history.monitored_curves(current), batch_id)
 
     return start(log.drop("finding_aucs").writeStream.foreachBatch(update), output, every)
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,11 +15,12 @@ from rayfold.sources import files
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions
 
-# A journal notes the key ranges of at most this many runs per micro-batch; beyond that it prunes nothing.
-MAX_NOTED_RUNS = 100
+# A journal notes at most this many key ranges per micro-batch, and pushes at most this many into a scan.
+MAX_NOTED_RANGES = 5000
+_MAX_PUSHED_RANGES = 50
 
-# For each of some runs, the lowest and highest value of each key. None stands for all keys of all runs.
-_Ranges = list[dict[str, list]] | None
+# For each value of the leading keys, the lowest and highest value of the last one. None stands for all keys.
+_Ranges = dict[tuple, tuple] | None
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
@@ -63,49 +64,53 @@ class SummaryTable:
 class Journal:
     """What each micro-batch brought, kept in Parquet so that a late row can be set beside its predecessors.
 
-    The first of the `keys` is `run_id`. Each entry notes the key ranges of its runs. Looking back opens only
-    the entries whose ranges overlap those at hand, so finished runs, epochs and batches cost nothing.
+    Each entry notes the range of the last key under each value of the others, such as the batches of each pass.
+    Looking back opens only the entries whose ranges overlap those at hand, so finished work costs nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self._spark = spark
         self._entries = Versions(spark, path)
         self._keys = keys
-        self._ranges: dict[int, _Ranges] = {
-            batch_id: files.read_json(spark, f"{folder}/_ranges.json")
-            for batch_id, folder in self._entries.folders.items()
-        }
+        self._ranges: dict[int, _Ranges] = {}
 
     def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a micro-batch's rows once. Returns them, and what earlier ones stored under the same keys."""
-        if batch_id not in self._entries.folders:
-            with self._entries.publish(batch_id) as folder:
-                self._ranges[batch_id] = self._measure(store(rows, folder))
-                files.write_json(self._spark, f"{folder}/_ranges.json", self._ranges[batch_id])
         folders = self._entries.folders
-        ranges = self._ranges[batch_id]
+        if batch_id not in folders:
+            with self._entries.publish(batch_id) as folder:
+                files.write_json(self._spark, f"{folder}/_ranges.json", self._measure(store(rows, folder)))
         stored = self._spark.read.schema(rows.schema).parquet(folders[batch_id])
-        related = [folders[other] for other in folders if other < batch_id and _overlap(self._ranges[other], ranges)]
+        ranges = self._ranges_of(batch_id)
+        related = [folders[other] for other in folders if other < batch_id and _overlap(ranges, self._ranges_of(other))]
         if not related:
             return stored, stored.limit(0)
-        earlier = self._spark.read.schema(rows.schema).parquet(*related).where(_within(ranges))
+        earlier = self._spark.read.schema(rows.schema).parquet(*related).where(self._within(ranges))
         return stored, keep_wanted(earlier, stored.select(*self._keys).distinct())
 
-    def _measure(self, rows: DataFrame) -> _Ranges:
-        spans = ", ".join(f"array(min({key}), max({key})) AS {key}" for key in self._keys)
-        runs = rows.groupBy(self._keys[0]).agg(F.expr(f"struct({spans})")).limit(MAX_NOTED_RUNS + 1).collect()
-        return [run.asDict() for _, run in runs] if len(runs) <= MAX_NOTED_RUNS else None
+    def _measure(self, rows: DataFrame) -> list[Row] | None:
+        *leading, last = self._keys
+        ranges = rows.groupBy(*leading).agg(F.min(last), F.max(last)).limit(MAX_NOTED_RANGES + 1).collect()
+        return ranges if len(ranges) <= MAX_NOTED_RANGES else None
 
+    def _ranges_of(self, batch_id: int) -> _Ranges:
+        if batch_id not in self._ranges:
+            noted = files.read_json(self._spark, f"{self._entries.folders[batch_id]}/_ranges.json")
+            self._ranges[batch_id] = None if noted is None else {tuple(row[:-2]): tuple(row[-2:]) for row in noted}
+        return self._ranges[batch_id]
 
-def _overlap(these: _Ranges, those: _Ranges) -> bool:
-    def meet(one: dict[str, list], other: dict[str, list]) -> bool:
-        return all(low <= other[key][1] and other[key][0] <= high for key, (low, high) in one.items())
+    def _within(self, ranges: _Ranges) -> Column:
+        if ranges is None or len(ranges) > _MAX_PUSHED_RANGES:
+            return F.lit(True)
+        *leading, last = map(F.col, self._keys)
+        in_each = [
+            reduce(operator.and_, map(operator.eq, leading, values), last.between(*bounds))
+            for values, bounds in ranges.items()
+        ]
+        return reduce(operator.or_, in_each, F.lit(False))
 
-    return these is None or those is None or any(meet(one, other) for one in these for other in those)
 
-
-def _within(ranges: _Ranges) -> Column:
-    if ranges is None:
-        return F.lit(True)
-    in_run = (reduce(operator.and_, (F.col(key).between(*span) for key, span in run.items())) for run in ranges)
-    return reduce(operator.or_, in_run, F.lit(False))
+def _overlap(these: _Ranges, those: _Ranges) -> bool:
+    if these is None or those is None:
+        return True
+    return any(these[key][0] <= those[key][1] and those[key][0] <= these[key][1] for key in these.keys() & those.keys())

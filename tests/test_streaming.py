@@ -109,9 +109,9 @@ def test_confusion_counts_survive_rescoring_and_a_crash(spark, awkward_dir, feed
     assert_same_rows(metrics.read_confusion(spark, output), run_sql(metrics_sql.CONFUSION_COUNTS, awkward_dir))
 
 
-@pytest.mark.parametrize("max_noted_runs", [0, 10])
-def test_a_journal_looks_back_only_where_the_keys_at_hand_can_be(spark, tmp_path, monkeypatch, max_noted_runs):
-    monkeypatch.setattr(sinks, "MAX_NOTED_RUNS", max_noted_runs)
+@pytest.mark.parametrize("max_noted_ranges", [0, 10])
+def test_a_journal_looks_back_only_where_the_keys_at_hand_can_be(spark, tmp_path, monkeypatch, max_noted_ranges):
+    monkeypatch.setattr(sinks, "MAX_NOTED_RANGES", max_noted_ranges)
     rows = spark.range(100).selectExpr("id DIV 10 AS run_id", "id % 10 AS batch_no")
     for batch_id, part in enumerate(["run_id > 2", "run_id < 4 OR batch_no > 5", "batch_no < 3"]):
         sinks.Journal(spark, str(tmp_path), rows.columns).record(rows.where(part), batch_id)
@@ -119,7 +119,7 @@ def test_a_journal_looks_back_only_where_the_keys_at_hand_can_be(spark, tmp_path
     _, earlier = journal.record(rows.where("run_id = 4 AND batch_no IN (2, 5)"), 3)
 
     assert sorted(earlier.collect()) == [(4, 2), (4, 2), (4, 5)]
-    if max_noted_runs:
+    if max_noted_ranges:
         assert not any("/0000000001-" in path for path in earlier.inputFiles())
         assert "LessThanOrEqual(batch_no,5)" in plan_of(earlier)
 
