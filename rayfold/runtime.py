@@ -9,6 +9,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,17 +26,24 @@ _shipping = threading.Lock()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach, beneath the session's `spark.checkpoint.dir`."""
+    """A new folder that all executors can reach, beneath the session's `spark.checkpoint.dir`.
+
+    Where that is not set and Spark runs in a single process, a temporary folder stands in for it.
+    """
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rayfold-"))
-        root = context.getCheckpointDir()
+        root = _single_process_folder()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_process_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='rayfold-')}"
+
+
 def map_in_arrow(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """`DataFrame.mapInArrow` for a function that uses this package."""
     ship_package(rows.sparkSession)
@@ -52,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
             archive = io.BytesIO()
             path = f"{work_folder(spark, package.name)}.zip"
             with zipfile.ZipFile(archive, "w") as contents:
-                for module in sorted(package.rglob("*.py")):
+                for module in sorted(set(package.rglob("*.py")) - set(package.rglob("*_sql.py"))):
                     contents.writestr(str(module.relative_to(package.parent)), module.read_bytes())
             files.write_bytes(spark, path, archive.getvalue())
             spark.sparkContext.addPyFile(files.qualified(spark, path))
