@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rayfold.llm.documents import whole_text
-from rayfold.llm.text_arrays import to_bytes
+from rayfold.llm.text_arrays import groups_of, to_bytes
 from rayfold.runtime import map_in_arrow
 
 # The padding and the end mark are bytes that UTF-8 never uses.
@@ -84,13 +84,11 @@ def count_grams(docs: DataFrame, length: int, by: Sequence[str]) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
-        for batch in batches:
-            numbered = pa.table(batch.select(by).append_column("row", pa.array(np.arange(len(batch)))))
-            for *group, rows in zip(*numbered.group_by(by, use_threads=False).aggregate([("row", "list")]).columns):
-                for window in gram_windows(batch["text"].take(rows.values), length):
-                    held[tuple(group)].append(pa.table(np.unique(window.grams, return_counts=True), ["gram", "count"]))
-                    if sum(len(part) for parts in held.values() for part in parts) > MAX_HELD_COUNTS:
-                        yield from _release(held, by)
+        for group, batch in groups_of(batches, by):
+            for window in gram_windows(batch["text"], length):
+                held[group].append(pa.table(np.unique(window.grams, return_counts=True), ["gram", "count"]))
+                if sum(len(part) for parts in held.values() for part in parts) > MAX_HELD_COUNTS:
+                    yield from _release(held, by)
         yield from _release(held, by)
 
     texts = docs.select(*by, whole_text().alias("text"))

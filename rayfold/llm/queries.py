@@ -6,15 +6,30 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rayfold.llm import exact_dedup, language, mixing, near_dedup, packing
+from rayfold.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, toxicity, urls, warc
 from rayfold.llm.documents import is_held_out
 from rayfold.llm.frames import spread, stored
 from rayfold.llm.tables import read_table
+from rayfold.llm.warc_files import read_archives
+from rayfold.runtime import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The documents that a model does not learn from, so that its accuracy can be measured: (folds, held-out fold).
 LANGUAGE_FOLD = (5, 0)
+TOXICITY_FOLD = (3, 1)
+
+TOXIC_FROM_SCORE = 0.7
+
+URL_RULES = (
+    urls.Rule(urls.BLOCK, "net", "/"),
+    urls.Rule(urls.ALLOW, "example.net", "/en/"),
+    urls.Rule(urls.BLOCK, "example.com", "/de/"),
+    urls.Rule(urls.ALLOW, "org", "/fr/"),
+)
+
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +41,12 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sample_mixture(profiles).drop("draw")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good; a language's worst tenth is not `kept`."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality.threshold_by_language(quality.score_perplexity(_documents(spark, data_dir), trusted))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that has not seen the fifth that is `held_out`."""
     docs = _documents(spark, data_dir)
@@ -33,6 +54,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", is_held_out(*LANGUAGE_FOLD).alias("held_out"), "lang_pred", "score", "code_bits")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files beneath `spark.checkpoint.dir`, read them back, and list what they hold."""
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    return warc.list_pages(read_archives(warc.archive_pages(pages, work_folder(spark, "warc"))))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. The URLs that the rules decide are the labelled examples for the others."""
+    pages = read_table(spark, data_dir, "pages")
+    return urls.judge_urls(pages, URL_RULES, urls.train_url_classifier(urls.apply_rules(pages, URL_RULES)))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and the spans of its toxic passages; no label of the `held_out` third is learned."""
+    docs = _documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(*TOXICITY_FOLD))
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        is_held_out(*TOXICITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    wanted = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(index, wanted, N_NEIGHBOURS, neighbours.candidates_for_recall(index, wanted, N_NEIGHBOURS))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all that equal it apart from whitespace."""
     verdicts = exact_dedup.find_exact_duplicates(_documents(spark, data_dir))

@@ -1,6 +1,6 @@
 """Arrow text columns as NumPy bytes, in portions of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,16 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.R
             start = stop
 
 
+def groups_of(
+    batches: Iterable[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[tuple[tuple[pa.Scalar, ...], pa.RecordBatch]]:
+    """Each batch parted by the values of the `by` columns."""
+    for batch in batches:
+        numbered = pa.table(batch.select(by).append_column("row", pa.array(np.arange(len(batch)))))
+        for *values, rows in zip(*numbered.group_by(by, use_threads=False).aggregate([("row", "list")]).columns):
+            yield tuple(values), batch.take(rows.values)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these lengths start when laid end to end, followed by their total."""
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

@@ -66,7 +66,7 @@ def link_close_fingerprints(fingerprints: DataFrame, max_distance: int, shard_si
     return dealt.groupBy("shard").applyInArrow(link_shard, "left bigint, right bigint")
 
 
-def close_pairs(points: np.ndarray, visiting: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(points: np.ndarray, visiting: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Leaf by leaf, the places of all close pairs among distinct points, other than pairs of two visitors."""
     branches = [(np.arange(len(points)), visiting)]
     while branches:
