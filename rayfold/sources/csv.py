@@ -16,10 +16,9 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file or a folder of them by column position, failing on a line that does not fit.
+    """Read a CSV file or a folder of them, failing on a header or a line that does not fit the schema.
 
     With `multi_line` a value may hold line breaks, but each file is read by one task, which suits a folder of parts.
     """
-    return spark.read.csv(
-        path, schema, header=True, escape='"', multiLine=multi_line, nullValue=_NULL_MARKER, mode="FAILFAST"
-    )
+    strict = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    return strict.csv(path, schema, escape='"', multiLine=multi_line, nullValue=_NULL_MARKER)

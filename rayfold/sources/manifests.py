@@ -1,8 +1,10 @@
 """Manifests and split files as header CSV."""
 
+import csv
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,12 @@ _FILE_SCHEMA = StructType([StructField(title, column.dataType) for title, column
 
 
 def read_manifest(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A manifest from a header CSV file or a folder of them; fails on a line that does not fit.
+    """A manifest from a header CSV file or a folder of them; fails on a header or a line that does not fit.
 
     The schema is declared, so labels are doubles even in a column that is blank or holds whole numbers.
     To set bad lines aside instead, start from `read_delivery_lines`.
     """
+    _check_first_header(spark, path)
     return read_csv(spark, path, _FILE_SCHEMA, multi_line).toDF(*MANIFEST_COLUMNS)
 
 
@@ -81,6 +84,15 @@ def load_split(spark: SparkSession, root: str, name: str, image_root: str = "../
     )
 
 
+def _check_first_header(spark: SparkSession, path: str) -> None:
+    """Name a misplaced column before any work is done. Spark checks the other files' headers as it reads them."""
+    for (line,) in spark.read.text(path).head(1):
+        (titles,) = csv.reader([line])
+        for place, (wanted, found) in enumerate(zip_longest(MANIFEST_HEADER, titles), start=1):
+            if wanted != found:
+                raise ValueError(f"column {place} of {path} should be {wanted!r}, but is {found!r}")
+
+
 def _write_split(rows: DataFrame, path: str, single_file: bool) -> None:
     rows = rows.select(*MANIFEST_COLUMNS).toDF(*MANIFEST_HEADER)
     if not single_file:
