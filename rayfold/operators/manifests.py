@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.functions.text import csv_fields, decimal_number_sql, whole_number_sql, without_carriage_return
-from rayfold.operators.joins import skew_join
+from rayfold.operators.joins import fits_broadcast, skew_join
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient, prepare_splits
 from rayfold.schema import FINDINGS, MANIFEST, MANIFEST_COLUMNS, N_FINDINGS
 
@@ -87,23 +87,32 @@ def without_provenance(prepared: DataFrame) -> DataFrame:
     return prepared.selectExpr("*", "timestamp(NULL) received_at", "bigint(NULL) delivery_id", "bigint(NULL) line_no")
 
 
-def merge_deliveries(table: DataFrame, parsed: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
-    """Upsert parsed lines into a table of prepared rows: a path's newest line replaces all of its rows.
+def delivered_rows(parsed: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
+    """The newest usable line of each path, prepared, in the form of a merged table."""
+    prepared = prepare_splits(parsed.where("status = 'ok'"), preparation)
+    return _newest_per_path(prepared.select(*MANIFEST_COLUMNS, "split", *PROVENANCE))
 
-    Rows that came from earlier deliveries compete again by their provenance, which makes the merge
-    indifferent to the order of deliveries and to repeats.
+
+def merge_deliveries(table: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Upsert `delivered_rows` into a table of prepared rows: a path's newest line replaces all of its rows.
+
+    A row that came from an earlier delivery competes with the new one by its provenance, which makes the merge
+    indifferent to the order of deliveries and to repeats. While the delivered paths are few, no other row is shuffled.
     """
-    delivered = prepare_splits(parsed.where("status = 'ok'"), preparation).select(*table.columns)
-    others = [name for name in table.columns if name not in ("image_path", *PROVENANCE)]
-    winners = (
-        delivered.unionByName(table.where("delivery_id IS NOT NULL"))
-        .groupBy("image_path")
-        .agg(F.max(F.struct(*PROVENANCE, *others)).alias("newest"))
-        .select("image_path", "newest.*")
-    )
-    delivered_paths = delivered.select("image_path").distinct()
-    untouched = skew_join(table.where("delivery_id IS NULL"), delivered_paths, "image_path", "left_anti")
-    return untouched.unionByName(winners)
+    paths = delivered.select("image_path")
+    if fits_broadcast(paths):
+        paths = F.broadcast(paths)
+        untouched = table.join(paths, "image_path", "left_anti")
+    else:
+        untouched = skew_join(table, paths, "image_path", "left_anti")
+    rivals = table.where("delivery_id IS NOT NULL").join(paths, "image_path", "left_semi")
+    return untouched.unionByName(_newest_per_path(delivered.unionByName(rivals)))
+
+
+def _newest_per_path(rows: DataFrame) -> DataFrame:
+    others = [name for name in rows.columns if name not in ("image_path", *PROVENANCE)]
+    newest = rows.groupBy("image_path").agg(F.max(F.struct(*PROVENANCE, *others)).alias("newest"))
+    return newest.select("image_path", "newest.*").select(*rows.columns)
 
 
 def failing_rows(train: DataFrame, test: DataFrame) -> DataFrame:

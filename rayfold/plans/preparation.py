@@ -1,17 +1,38 @@
 """Jobs that turn raw manifests into training data."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rayfold.defaults import SPLIT_FILES
 from rayfold.operators import manifests
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation, has_patient, prepare_splits
 from rayfold.runtime import run_together
+from rayfold.schema import MANIFEST
 from rayfold.sources import files
 from rayfold.sources.manifests import write_splits
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions
 
+_MERGED_ROWS = (
+    StructType(list(MANIFEST))
+    .add("split", "string")
+    .add("received_at", "timestamp")
+    .add("delivery_id", "long")
+    .add("line_no", "long")
+)
+
+# Each layer of a prepared table has at least this many times the rows of the one above it.
+_LAYER_GROWTH = 2
+
+
+class _Layer(NamedTuple):
+    path: str
+    n_rows: int
+
 
 def write_prepared_splits(
     manifest: DataFrame,
@@ -63,28 +84,50 @@ def create_prepared_table(manifest: DataFrame, table: str, preparation: Preparat
         raise FileExistsError(f"{table} already holds a prepared table")
     with versions.publish() as folder:
         files.write_json(manifest.sparkSession, f"{table}/preparation.json", preparation.to_json())
-        manifests.without_provenance(prepare_splits(manifest, preparation)).write.parquet(f"{folder}/rows")
+        rows = store(manifests.without_provenance(prepare_splits(manifest, preparation)), f"{folder}/rows")
+        _write_layers(manifest.sparkSession, table, folder, [_Layer(f"{folder}/rows", rows.count())])
 
 
 def read_prepared_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of a prepared table."""
-    return spark.read.parquet(f"{Versions(spark, table).current()}/rows")
+    return _flatten(spark, _read_layers(spark, table, Versions(spark, table).current()))
 
 
 def merge_into_prepared_table(lines: DataFrame, table: str) -> DataFrame:
     """Publish a version of the table with the delivered lines merged in, beside a `quarantine` of rejected ones.
 
-    Until the new version is complete, readers see the one before.
+    Until the new version is complete, readers see the one before. A version is a stack of layers, and a delivery
+    only adds its own rows on top. Layers are folded together once they are of like size, so the stack stays
+    logarithmic in the table, and so does the number of times that a row is rewritten.
     """
     spark = lines.sparkSession
     versions = Versions(spark, table)
-    current = spark.read.parquet(f"{versions.current()}/rows")
+    layers = _read_layers(spark, table, versions.current())
     preparation = Preparation.from_json(files.read_json(spark, f"{table}/preparation.json"))
     with versions.publish() as folder:
         parsed = ingest_deliveries(lines, folder)
-        run_together(
+        n_delivered, _ = run_together(
             spark,
-            lambda: manifests.merge_deliveries(current, parsed, preparation).write.parquet(f"{folder}/rows"),
+            lambda: store(manifests.delivered_rows(parsed, preparation), f"{folder}/delivered").count(),
             lambda: manifests.rejected_lines(parsed).write.parquet(f"{folder}/quarantine"),
         )
-    return spark.read.schema(current.schema).parquet(f"{folder}/rows")
+        top = [_Layer(f"{folder}/delivered", n_delivered)] if n_delivered else []
+        while layers and layers[-1].n_rows < _LAYER_GROWTH * sum(layer.n_rows for layer in top):
+            top.insert(0, layers.pop())
+        if len(top) > 1:
+            top = [_Layer(f"{folder}/rows", store(_flatten(spark, top), f"{folder}/rows").count())]
+        _write_layers(spark, table, folder, layers + top)
+    return _flatten(spark, layers + top)
+
+
+def _read_layers(spark: SparkSession, table: str, folder: str) -> list[_Layer]:
+    return [_Layer(table + path, n_rows) for path, n_rows in files.read_json(spark, f"{folder}/layers.json")]
+
+
+def _write_layers(spark: SparkSession, table: str, folder: str, layers: list[_Layer]) -> None:
+    files.write_json(spark, f"{folder}/layers.json", [(path.removeprefix(table), n_rows) for path, n_rows in layers])
+
+
+def _flatten(spark: SparkSession, layers: list[_Layer]) -> DataFrame:
+    bottom, *upper = (spark.read.schema(_MERGED_ROWS).parquet(layer.path) for layer in layers)
+    return manifests.merge_deliveries(bottom, reduce(DataFrame.unionByName, upper)) if upper else bottom

@@ -103,6 +103,16 @@ def test_labels_of_a_csv_manifest_are_doubles_even_if_blank_or_whole(spark, tmp_
     assert manifest.collect() == [("a/b/c", "Male", None, "Frontal", None, 1.0, *[None] * 13)]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_the_header_of_every_file_is_checked(spark, tmp_path, multi_line):
+    swapped = HEADER.replace("Edema", "?").replace("Fracture", "Edema").replace("?", "Fracture")
+    (tmp_path / "large.csv").write_text("\n".join([f"\ufeff{HEADER}", *[f"a/b/c,,,,,1{BLANKS}"] * 9]))
+    assert len(read_manifest(spark, str(tmp_path), multi_line).collect()) == 9
+    (tmp_path / "small.csv").write_text(f"{swapped}\na/b/d,,,,,1{BLANKS}")
+    with pytest.raises(Exception, match="small.csv"):
+        read_manifest(spark, str(tmp_path), multi_line).collect()
+
+
 def test_a_folder_of_deliveries_is_numbered_across_blocks_and_quarantined(spark, tmp_path):
     folder = tmp_path / "deliveries"
     folder.mkdir()
@@ -144,6 +154,19 @@ def test_deliveries_merge_to_the_same_table_in_any_order_and_twice(spark, awkwar
     assert reasons == {"blank", "field_count", "bad_value", "no_patient"}
 
 
+def test_small_deliveries_rewrite_neither_the_table_nor_pile_up(spark, tmp_path):
+    rows = [manifest_row(f"a/b/{no % 50}") for no in range(100)]
+    preparation.create_prepared_table(table(spark, "train_manifest", rows), str(tmp_path))
+    for no, patient in enumerate([0, 1, 0, 77, 2, 1]):
+        line = (no, 2, moment(-no), f"a/b/{patient},,{no},,,1{BLANKS}")
+        merged = preparation.merge_into_prepared_table(table(spark, "manifest_lines", [line]), str(tmp_path))
+        assert len({path.rpartition("/")[0] for path in merged.inputFiles()}) <= 3
+    rewritten = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("*/rows"))[1:]]
+    assert max(rewritten) <= 4 and merged.count() == 98
+    ages = dict(merged.where("delivery_id IS NOT NULL").select("image_path", "age").collect())
+    assert ages == {"a/b/0": 0, "a/b/1": 1, "a/b/77": 3, "a/b/2": 4}
+
+
 def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, awkward_dir, tmp_path, monkeypatch):
     manifest, lines = read_tables(spark, awkward_dir, "train_manifest", "manifest_lines")
     preparation.create_prepared_table(manifest, str(tmp_path))
