@@ -73,7 +73,7 @@ def cached_blocks(examples: DataFrame) -> Iterator[Blocks]:
         yield Blocks(rows, rows.rdd.getNumPartitions())
 
 
-def _mean_over(blocks: Blocks, terms: Callable[[np.ndarray, np.ndarray], Iterable]) -> tuple | None:
+def _mean_over(blocks: Blocks, terms: Callable[[np.ndarray, np.ndarray], Iterable], n_numbers: int) -> tuple | None:
     """The number of examples and the means of `terms(inputs, labels)`, where inputs end in a 1 for the bias."""
 
     def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -83,7 +83,7 @@ def _mean_over(blocks: Blocks, terms: Callable[[np.ndarray, np.ndarray], Iterabl
                 features = np.frombuffer(features.as_buffer(), np.float32).reshape(len(labels), -1)
                 yield len(labels), *terms(np.column_stack([features, np.ones(len(labels))]), labels.T)
 
-    total = sum_over_partitions(blocks.rows, blocks.n_partitions, summands)
+    total = sum_over_partitions(blocks.rows, blocks.n_partitions, summands, n_numbers)
     if total is None:
         return None
     n_examples, *sums = total
@@ -108,7 +108,7 @@ def measure_slope(
         if with_loss:
             yield cross_entropy(targets, scores).sum(axis=-1)
 
-    means = _mean_over(blocks, terms)
+    means = _mean_over(blocks, terms, heads.size)
     if means is None:
         return None
     slope = Slope(*means)
@@ -176,7 +176,7 @@ def fit_to_optimum(
     with cached_blocks(examples) as blocks:
         for iteration in range(1, max_iterations + 1):
             trial = best - step
-            means = _mean_over(blocks, partial(_newton_terms, trial))
+            means = _mean_over(blocks, partial(_newton_terms, trial), trial.size * (n_features + 2))
             if means is None:
                 return small_frame(examples.sparkSession, [], columns)
             n_examples, loss, gradient, curvature = means

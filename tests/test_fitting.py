@@ -40,8 +40,9 @@ def test_fit_head(spark, data_dir):
     assert not rows
 
 
-def test_a_deep_tree_of_sums_gives_the_same_saved_head(spark, awkward_dir, examples, tmp_path, monkeypatch):
-    monkeypatch.setattr(sums, "FAN_IN", 3)
+@pytest.mark.parametrize("limit", ["FAN_IN", "FAN_IN_BYTES"])
+def test_a_deep_tree_of_sums_gives_the_same_saved_head(spark, awkward_dir, examples, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(sums, limit, 3)
     plans.fit_head(examples.repartition(11), str(tmp_path), epochs=2, rate=0.1, run_id=7)
     _, head, *_ = brute_force.adam_path(*brute_force.examples(awkward_dir), 0.1)
     np.testing.assert_allclose(load_heads(spark.read.parquet(f"{tmp_path}/head"))[7], head, atol=1e-12)
