@@ -27,7 +27,8 @@ def _is_usable() -> Column:
     return F.expr("(batch_size > 0) IS TRUE") & is_finite("loss") & is_finite("auc")
 
 
-def _block() -> Column:
+def block_no() -> Column:
+    """The stretch of its pass that a batch lies in."""
     return F.shiftright("batch_no", BLOCK_BITS)
 
 
@@ -38,7 +39,7 @@ def usable_batches(log: DataFrame) -> DataFrame:
 
 def _with_running_means(log: DataFrame) -> DataFrame:
     terms = {"n_seen": "bigint(batch_size)", "loss_sum": "loss * batch_size", "auc_sum": "auc * batch_size"}
-    return running_sums(usable_batches(log), PASS_KEYS, _block(), ["batch_no"], terms).selectExpr(
+    return running_sums(usable_batches(log), PASS_KEYS, block_no(), ["batch_no"], terms).selectExpr(
         "*", "loss_sum / n_seen AS running_loss", "auc_sum / n_seen AS running_auc"
     )
 
@@ -68,7 +69,7 @@ def running_label_auc(log: DataFrame, phase: str = "valid") -> DataFrame:
     terms = {"n_seen": "1L", **{name: f"finding_aucs[{place}]" for place, name in enumerate(FINDINGS)}}
     keys = (*EPOCH_KEYS, "batch_no")
     return (
-        running_sums(batches, EPOCH_KEYS, _block(), ["batch_no"], terms)
+        running_sums(batches, EPOCH_KEYS, block_no(), ["batch_no"], terms)
         .select(*keys, "n_seen", "finding_aucs", F.array(*FINDINGS).alias("sums"))
         .select("*", F.posexplode("finding_aucs").alias("finding_no", "batch_auc"))
         .select(*keys, finding_name(), "batch_auc", F.expr("sums[finding_no] / n_seen AS running_auc"))
@@ -90,21 +91,19 @@ def learning_curves(log: DataFrame) -> DataFrame:
     return usable_batches(log).groupBy(*EPOCH_KEYS).agg(*_curves())
 
 
-def condense_log(log: DataFrame) -> DataFrame:
-    """Each batch's latest entry, its `block_no`, and `had_nan` if any entry had a NaN loss. Takes its own output."""
-    was_nan = "had_nan" if "had_nan" in log.columns else "isnan(loss)"
+def _condense_log(log: DataFrame) -> DataFrame:
+    """Each batch's latest entry, its `block_no`, and `had_nan` if any entry had a NaN loss."""
     batches = log.groupBy(*BATCH_KEYS).agg(
         *(F.expr(f"max_by({name}, logged_at) AS {name}") for name in ("batch_size", "loss", "auc")),
-        F.expr("max(logged_at) AS logged_at"),
-        F.expr(f"bool_or({was_nan}) AS had_nan"),
+        F.expr("bool_or(isnan(loss)) AS had_nan"),
     )
-    return batches.withColumn("block_no", _block())
+    return batches.withColumn("block_no", block_no())
 
 
 def block_figures(log: DataFrame) -> DataFrame:
     """Each block of a pass as if its usable batches were one, and whether any of its entries `had_nan`."""
     return (
-        condense_log(log)
+        _condense_log(log)
         .withColumn("weight", F.when(_is_usable(), F.col("batch_size")))
         .groupBy(*BLOCK_KEYS)
         .agg(

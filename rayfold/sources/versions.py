@@ -1,7 +1,7 @@
 """Outputs that are replaced or extended over time without ever being seen half-written."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,11 +16,15 @@ class Versions:
     in `_committed`. A stopped job thus leaves a folder that nobody reads, and the job that redoes the work
     takes a new one. Nothing is renamed or deleted, so object stores are as safe as HDFS, and readers of an
     earlier version are never disturbed. One job at a time may publish.
+
+    A stream publishes without end, and its checkpoint already shuts out a second writer. With `for_stream`,
+    publishing lists nothing and only the newest version is remembered.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, for_stream: bool = False):
         self._spark = spark
         self._root = root
+        self._for_stream = for_stream
         names = files.find_names(spark, f"{root}/_committed", "[0-9]*")
         self.folders = {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
 
@@ -41,12 +45,23 @@ class Versions:
             number = max(self.folders, default=-1) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self._root}/{name}"
-        if files.find_names(self._spark, f"{self._root}/_committed", f"{number:010d}-*"):
+        if self._for_stream:
+            self.folders.clear()
+        elif files.find_names(self._spark, f"{self._root}/_committed", f"{number:010d}-*"):
             raise RuntimeError(f"another job has published version {number} of {self._root}")
         files.write_bytes(self._spark, f"{self._root}/_committed/{name}", b"")
         self.folders[number] = f"{self._root}/{name}"
 
 
+def once(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
+    """The folder that `write` filled, now or in an earlier start. An attempt that was cut short is made anew."""
+    versions = Versions(spark, root)
+    if not versions.folders:
+        with versions.publish() as folder:
+            write(folder)
+    return versions.current()
+
+
 def record_start(spark: SparkSession, output: str, settings: dict) -> int:
     """Log a start of a restartable job and return its number, from 1.
 

@@ -1,16 +1,15 @@
-"""Live metrics of running jobs. A micro-batch recomputes only what its rows touch, with the batch operators.
-
-Rows are thinned out to one per key before they are journalled, so repeats never pile up in the history.
-"""
+"""Live metrics of running jobs. A micro-batch recomputes only what its rows touch, with the batch operators."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rayfold.functions.labels import pack_hard_labels
+from rayfold.functions.vectors import is_unit_vector
 from rayfold.operators import history, passes, predictions
-from rayfold.operators.ordered import latest_per_key
+from rayfold.operators.joins import keep_wanted
 from rayfold.schema import BATCH_KEYS, EPOCH_KEYS, PASS_KEYS
-from rayfold.streaming.sinks import Journal, SummaryTable, start
+from rayfold.streaming.sinks import SummaryTable, for_touched_keys, start
 
 
 def track_passes(outputs: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -19,17 +18,16 @@ def track_passes(outputs: DataFrame, output: str, every: str | None = None) -> S
     Only the batches that gained rows are ranked again: what they added to their pass until now is taken back,
     and what they add now is put in. The rest of the pass is not read, however long it is.
     """
-    journal = Journal(outputs.sparkSession, f"{output}/rows", BATCH_KEYS)
     table = _history_table(outputs.sparkSession, output)
 
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        new, old = journal.record(passes.usable_outputs(arrived), batch_id)
-        added = passes.evaluate_passes(new.unionByName(old))
-        taken_back = passes.evaluate_passes(old).withColumns({name: -F.col(name) for name in ("n_rows", "n_batches")})
-        so_far = table.read().join(new.select(*PASS_KEYS).distinct(), list(PASS_KEYS), "left_semi")
-        table.upsert(passes.combine_passes(so_far.unionByName(added).unionByName(taken_back)), batch_id)
+    def update(touched: DataFrame, batch_id: int) -> None:
+        figures = passes.evaluate_passes(_now_and_before(touched), [*PASS_KEYS, "sign"])
+        changes = figures.withColumns({name: F.col(name) * F.col("sign") for name in ("n_rows", "n_batches")})
+        so_far = table.read().join(touched.select(*PASS_KEYS).distinct(), list(PASS_KEYS), "left_semi")
+        table.upsert(passes.combine_passes(changes.drop("sign").unionByName(so_far)), batch_id)
 
-    return start(outputs.writeStream.foreachBatch(update), output, every)
+    usable = outputs.where(passes.is_well_formed()).drop("logged_at")
+    return start(for_touched_keys(usable, BATCH_KEYS, update), output, every)
 
 
 def read_passes(spark: SparkSession, output: str) -> DataFrame:
@@ -44,18 +42,16 @@ def track_curves(log: DataFrame, output: str, every: str | None = None) -> Strea
     large to take back out of a sum without trace, so the blocks of batches that gained entries are summed anew,
     and their epochs from the stored sums of their blocks.
     """
-    entries = Journal(log.sparkSession, f"{output}/entries", history.BLOCK_KEYS)
-    blocks = Journal(log.sparkSession, f"{output}/blocks", EPOCH_KEYS)
+    blocks = _blocks_table(log.sparkSession, output)
     table = _curves_table(log.sparkSession, output)
 
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        new_entries, old_entries = entries.record(history.condense_log(arrived), batch_id)
-        revised = history.block_figures(new_entries.unionByName(old_entries))
-        new_blocks, old_blocks = blocks.record(revised.selectExpr("*", f"{batch_id}L AS revision"), batch_id)
-        current = latest_per_key(new_blocks.unionByName(old_blocks), history.BLOCK_KEYS, "revision")
-        table.upsert(history.monitored_curves(current), batch_id)
+    def update(touched: DataFrame, batch_id: int) -> None:
+        blocks.upsert(history.block_figures(touched), batch_id)
+        of_touched_epochs = blocks.read().join(touched.select(*EPOCH_KEYS).distinct(), list(EPOCH_KEYS), "left_semi")
+        table.upsert(history.monitored_curves(of_touched_epochs), batch_id)
 
-    return start(log.drop("finding_aucs").writeStream.foreachBatch(update), output, every)
+    entries = log.drop("finding_aucs").withColumn("block_no", history.block_no())
+    return start(for_touched_keys(entries, history.BLOCK_KEYS, update), output, every)
 
 
 def read_curves(spark: SparkSession, output: str) -> DataFrame:
@@ -67,27 +63,26 @@ def track_confusion(scores: DataFrame, manifest: DataFrame, output: str, every:
     """Keep each run's confusion counts and F1 current in `confusion`.
 
     For each image of a micro-batch, what its latest scores counted for until now is taken back and what they
-    count for now is added. So a replaced score leaves no trace, and other images are not counted again.
+    count for now is added. So a replaced score leaves no trace, and other images are not counted again. The
+    manifest is scanned once per micro-batch, and only the rows of the images at hand are counted and shuffled.
     """
-    spark = scores.sparkSession
-    journal = Journal(spark, f"{output}/scores", predictions.SCORE_KEYS)
-    table = _confusion_table(spark, output)
-
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        new, old = journal.record(predictions.latest_scores(arrived), batch_id)
-        added = predictions.latest_scores(new.unionByName(old)).withColumn("sign", F.lit(1))
-        taken_back = predictions.latest_scores(old).withColumn("sign", F.lit(-1))
-        pairs = predictions.with_truth(added.unionByName(taken_back), manifest)
-        pairs = predictions.with_every_group(pairs, new.select("run_id").distinct())
+    table = _confusion_table(scores.sparkSession, output)
+    truth = manifest.select("image_path", pack_hard_labels().alias("targets"))
+
+    def update(touched: DataFrame, batch_id: int) -> None:
+        by_image = _now_and_before(touched).groupBy(*predictions.SCORE_KEYS, "sign")
+        latest = by_image.agg(F.max_by("scores", "scored_at").alias("scores")).where(is_unit_vector("scores"))
+        listings = keep_wanted(truth, touched.select("image_path").distinct()).groupBy(*truth.columns).count()
+        pairs = predictions.with_every_group(listings.join(latest, "image_path"), touched.select("run_id").distinct())
         counts = (
-            predictions.confusion_counts(pairs, ["run_id"], weight=F.col("sign"))
+            predictions.confusion_counts(pairs, ["run_id"], weight=F.col("sign") * F.col("count"))
             .unionByName(table.read().drop("f1"))
             .groupBy("run_id", "finding")
             .agg(*(F.sum(name).alias(name) for name in predictions.CONFUSION_COUNTS))
         )
         table.upsert(predictions.f1_per_label(counts), batch_id)
 
-    return start(scores.writeStream.foreachBatch(update), output, every)
+    return start(for_touched_keys(scores, predictions.SCORE_KEYS, update), output, every)
 
 
 def read_confusion(spark: SparkSession, output: str) -> DataFrame:
@@ -95,11 +90,22 @@ def read_confusion(spark: SparkSession, output: str) -> DataFrame:
     return _confusion_table(spark, output).read()
 
 
+def _now_and_before(touched: DataFrame) -> DataFrame:
+    """All rows with `sign` 1, and those that were there before this micro-batch once more with `sign` -1."""
+    return touched.selectExpr("* EXCEPT (is_new)", "explode(IF(is_new, array(1), array(1, -1))) AS sign")
+
+
 def _history_table(spark: SparkSession, output: str) -> SummaryTable:
     columns = "run_id bigint, epoch_no int, phase string, n_rows bigint, n_batches bigint, loss double, auc double"
     return SummaryTable(spark, f"{output}/history", columns, PASS_KEYS)
 
 
+def _blocks_table(spark: SparkSession, output: str) -> SummaryTable:
+    keys = "run_id bigint, epoch_no int, phase string, block_no bigint"
+    figures = "batch_size bigint, loss double, auc double, had_nan boolean"
+    return SummaryTable(spark, f"{output}/blocks", f"{keys}, {figures}", history.BLOCK_KEYS)
+
+
 def _curves_table(spark: SparkSession, output: str) -> SummaryTable:
     figures = "train_loss double, valid_loss double, train_auc double, valid_auc double, diverged boolean"
     return SummaryTable(spark, f"{output}/curves", f"run_id bigint, epoch_no int, {figures}", EPOCH_KEYS)

@@ -1,27 +1,16 @@
-"""Starting streams, and tables that a replayed micro-batch may write again without harm."""
+"""Starting streams, their keyed state, and tables that a replayed micro-batch may write again without harm."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rayfold.operators.joins import keep_wanted
 from rayfold.operators.ordered import latest_per_key
-from rayfold.runtime import small_frame
-from rayfold.sources import files
-from rayfold.sources.tables import store
+from rayfold.operators.sums import cached
+from rayfold.runtime import ship_package, small_frame
 from rayfold.sources.versions import Versions
 
-# A journal notes at most this many key ranges per micro-batch, and pushes at most this many into a scan.
-MAX_NOTED_RANGES = 5000
-_MAX_PUSHED_RANGES = 50
-
-# For each value of the leading keys, the lowest and highest value of the last one. None stands for all keys.
-_Ranges = dict[tuple, tuple] | None
-
 
 def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
     """Start a stream with its checkpoint in `output`.
@@ -32,12 +21,36 @@ def start(writer: DataStreamWriter, output: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
+def for_touched_keys(
+    rows: DataFrame, keys: Sequence[str], update: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Call `update` with all rows so far of the keys that a micro-batch touches; `is_new` marks its own rows.
+
+    The rows are kept by key in Spark's state store, so a trigger costs what it touches, in whatever order rows
+    arrive, and the application remembers nothing. Copies within a micro-batch are folded before the shuffle.
+    """
+    # Within a stream, the current time is that of the micro-batch, and a replay gets the same.
+    now = F.current_timestamp()
+    entries = F.collect_set(F.struct(*(name for name in rows.columns if name not in keys), "arrived_at"))
+    by_key = rows.withColumn("arrived_at", now).groupBy(*keys).agg(entries.alias("entries"))
+    touched = by_key.select(*keys, F.inline("entries"))
+
+    def update_once(history: DataFrame, batch_id: int) -> None:
+        with cached(history):
+            update(history, batch_id)
+
+    # A stream works on a copy of the session, which must know the package by then.
+    ship_package(rows.sparkSession)
+    marked = touched.select(*rows.columns, (F.col("arrived_at") == now).alias("is_new"))
+    return marked.writeStream.outputMode("update").foreachBatch(update_once)
+
+
 class SummaryTable:
     """A small table of current figures. Each micro-batch publishes a whole version, so readers need no merging."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._versions = Versions(spark, path, for_stream=True)
         self._columns = columns
         self._keys = keys
 
@@ -59,58 +72,3 @@ class SummaryTable:
             changes = latest_per_key(new.unionByName(old), self._keys, "_is_new").drop("_is_new")
         with self._versions.publish(batch_id) as folder:
             changes.write.parquet(folder)
-
-
-class Journal:
-    """What each micro-batch brought, kept in Parquet so that a late row can be set beside its predecessors.
-
-    Each entry notes the range of the last key under each value of the others, such as the batches of each pass.
-    Looking back opens only the entries whose ranges overlap those at hand, so finished work costs nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._spark = spark
-        self._entries = Versions(spark, path)
-        self._keys = keys
-        self._ranges: dict[int, _Ranges] = {}
-
-    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a micro-batch's rows once. Returns them, and what earlier ones stored under the same keys."""
-        folders = self._entries.folders
-        if batch_id not in folders:
-            with self._entries.publish(batch_id) as folder:
-                files.write_json(self._spark, f"{folder}/_ranges.json", self._measure(store(rows, folder)))
-        stored = self._spark.read.schema(rows.schema).parquet(folders[batch_id])
-        ranges = self._ranges_of(batch_id)
-        related = [folders[other] for other in folders if other < batch_id and _overlap(ranges, self._ranges_of(other))]
-        if not related:
-            return stored, stored.limit(0)
-        earlier = self._spark.read.schema(rows.schema).parquet(*related).where(self._within(ranges))
-        return stored, keep_wanted(earlier, stored.select(*self._keys).distinct())
-
-    def _measure(self, rows: DataFrame) -> list[Row] | None:
-        *leading, last = self._keys
-        ranges = rows.groupBy(*leading).agg(F.min(last), F.max(last)).limit(MAX_NOTED_RANGES + 1).collect()
-        return ranges if len(ranges) <= MAX_NOTED_RANGES else None
-
-    def _ranges_of(self, batch_id: int) -> _Ranges:
-        if batch_id not in self._ranges:
-            noted = files.read_json(self._spark, f"{self._entries.folders[batch_id]}/_ranges.json")
-            self._ranges[batch_id] = None if noted is None else {tuple(row[:-2]): tuple(row[-2:]) for row in noted}
-        return self._ranges[batch_id]
-
-    def _within(self, ranges: _Ranges) -> Column:
-        if ranges is None or len(ranges) > _MAX_PUSHED_RANGES:
-            return F.lit(True)
-        *leading, last = map(F.col, self._keys)
-        in_each = [
-            reduce(operator.and_, map(operator.eq, leading, values), last.between(*bounds))
-            for values, bounds in ranges.items()
-        ]
-        return reduce(operator.or_, in_each, F.lit(False))
-
-
-def _overlap(these: _Ranges, those: _Ranges) -> bool:
-    if these is None or those is None:
-        return True
-    return any(these[key][0] <= those[key][1] and those[key][0] <= these[key][1] for key in these.keys() & those.keys())

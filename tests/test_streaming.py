@@ -1,8 +1,10 @@
 """Streams give the batch results however they are cut, ordered, stopped and replayed."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from rayfold.queries import manifests_sql, metrics_sql, streams
 from rayfold.sources.tables import read_table, stream_table
 from rayfold.streaming import images, manifests, metrics, sinks
 from tests.brute_force import rgb_pictures, rows_of, six_figures
-from tests.helpers import assert_close, assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_close, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -109,19 +111,26 @@ def test_confusion_counts_survive_rescoring_and_a_crash(spark, awkward_dir, feed
     assert_same_rows(metrics.read_confusion(spark, output), run_sql(metrics_sql.CONFUSION_COUNTS, awkward_dir))
 
 
-@pytest.mark.parametrize("max_noted_ranges", [0, 10])
-def test_a_journal_looks_back_only_where_the_keys_at_hand_can_be(spark, tmp_path, monkeypatch, max_noted_ranges):
-    monkeypatch.setattr(sinks, "MAX_NOTED_RANGES", max_noted_ranges)
-    rows = spark.range(100).selectExpr("id DIV 10 AS run_id", "id % 10 AS batch_no")
-    for batch_id, part in enumerate(["run_id > 2", "run_id < 4 OR batch_no > 5", "batch_no < 3"]):
-        sinks.Journal(spark, str(tmp_path), rows.columns).record(rows.where(part), batch_id)
-    journal = sinks.Journal(spark, str(tmp_path), rows.columns)
-    _, earlier = journal.record(rows.where("run_id = 4 AND batch_no IN (2, 5)"), 3)
-
-    assert sorted(earlier.collect()) == [(4, 2), (4, 2), (4, 5)]
-    if max_noted_ranges:
-        assert not any("/0000000001-" in path for path in earlier.inputFiles())
-        assert "LessThanOrEqual(batch_no,5)" in plan_of(earlier)
+def test_a_trigger_sees_only_the_history_of_its_own_keys(spark, tmp_path):
+    arrivals = [random.Random(no).sample(range(300), 10) for no in range(12)]
+    (tmp_path / "in").mkdir()
+    for no, keys in enumerate(arrivals):
+        pq.write_table(pa.table({"key": keys * 2, "file_no": [no] * 20}), tmp_path / f"in/{no}.parquet")
+    counts = sinks.SummaryTable(spark, f"{tmp_path}/counts", "key bigint, count bigint", ["key"])
+    seen = set()
+
+    def update(touched, batch_id):
+        rows = touched.collect()
+        new = {row[:2] for row in rows if row.is_new}
+        earlier = {(key, file_no) for key, file_no in seen if key in dict(new)}
+        assert len(new) == 10 and sorted(row[:2] for row in rows) == sorted(new | earlier)
+        seen.update(new)
+        counts.upsert(touched.groupBy("key").count(), batch_id)
+        assert list(counts._versions.folders) == [batch_id] and len(counts.read().inputFiles()) <= 8
+
+    source = spark.readStream.schema("key long, file_no long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    sinks.start(sinks.for_touched_keys(source, ["key"], update), str(tmp_path)).awaitTermination()
+    assert dict(counts.read().collect()) == Counter(key for keys in arrivals for key in keys)
 
 
 @pytest.mark.parametrize("query", [streams.stream_image_statistics, streams.stream_score_images])
