@@ -52,14 +52,6 @@ def tally(targets: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
         "fp": (negative & predicted).sum(-1),
         "positives_at_one": (positive & (scores == 1)).sum(-1),
         "negatives_at_zero": (negative & (scores == 0)).sum(-1),
-        "loss_sum": np.nansum(cross_entropy(targets, scores), axis=-1),
+        "loss_sum": np.where(np.isnan(targets), 0, cross_entropy(targets, scores)).sum(-1),
         "wins": (n_positive * n_negative + lead) / 2,
     }
-
-
-def penalized_auc(targets: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The AUC of one batch as `rayfold.functions.scores.penalized_auc` defines it."""
-    counts, n = tally(targets, scores), targets.shape[-1]
-    ties = counts["positives_at_one"] * (counts["n_soft"] + 1) + counts["negatives_at_zero"]
-    pairs = (counts["n_positive"] + 1) * (n - counts["n_positive"] + 1)
-    return (n + 2) / n * (counts["wins"] + ties / 2) / pairs

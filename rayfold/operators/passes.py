@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rayfold.defaults import BATCH_SIZE, SEED
@@ -20,6 +20,7 @@ from rayfold.functions.scores import (
 from rayfold.functions.vectors import is_unit_vector
 from rayfold.operators.batching import assign_batches
 from rayfold.operators.tallies import large_groups, tally_batches, tally_groups, to_cells
+from rayfold.runtime import task_count
 from rayfold.schema import BATCH_KEYS, PASS_KEYS, SLOT_KEYS
 
 # Scores that share one of this many bins differ by less than 0.001.
@@ -86,11 +87,11 @@ def penalized_cells(outputs: DataFrame) -> DataFrame:
     return padded.select(*SLOT_KEYS, finding_name(), "target", "score", "origin")
 
 
-def batch_metrics(outputs: DataFrame, by: Sequence[str] = PASS_KEYS, batch_size: int | None = None) -> DataFrame:
+def batch_metrics(outputs: DataFrame, by: Sequence[str] = PASS_KEYS) -> DataFrame:
     """Each batch's size, its loss, and its penalized AUC averaged over the findings."""
     keys = [*by, "batch_no"]
     return (
-        tally_batches(outputs.where(is_well_formed()), keys, batch_size)
+        tally_batches(outputs.where(is_well_formed()), keys)
         .groupBy(*keys)
         .agg(F.max("n").alias("batch_size"), F.avg(mean_loss()).alias("loss"), macro_auc().alias("auc"))
     )
@@ -111,19 +112,49 @@ def epoch_metrics(batches: DataFrame, by: Sequence[str] = PASS_KEYS) -> DataFram
     return combine_passes(batches.selectExpr("*", "batch_size AS n_rows", "1 AS n_batches"), by)
 
 
-def evaluate_passes(outputs: DataFrame, by: Sequence[str] = PASS_KEYS, batch_size: int | None = None) -> DataFrame:
+def evaluate_passes(outputs: DataFrame, by: Sequence[str] = PASS_KEYS) -> DataFrame:
     """Loss and batch-averaged penalized AUC of each pass whose rows already have `batch_no` and `slot_no`."""
-    return epoch_metrics(batch_metrics(outputs, by, batch_size), by)
+    return epoch_metrics(batch_metrics(outputs, by), by)
+
+
+def measure_batches(batched: DataFrame, by: Sequence[str], batch_size: int) -> DataFrame:
+    """For the rows of `assign_batches`, each batch's `batch_size`, `n_cells`, `loss`, `auc` and `finding_aucs`.
+
+    A null target leaves its cell out, and each finding weighs as much as the cells that it has left. Figures
+    without cells are null.
+    """
+    keys = [*by, "batch_no", "batch_size"]
+    sized = batched.withColumn("batch_size", F.count("*").over(Window.partitionBy(*by, "batch_no")).cast("int"))
+    return (
+        tally_batches(sized, keys, batch_size)
+        .withColumn("finding_auc", penalized_auc())
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n) AS n_cells"),
+            F.expr("try_divide(sum(loss_sum), sum(n)) AS loss"),
+            F.expr("try_divide(sum(finding_auc * n), sum(n)) AS auc"),
+            F.expr("sort_array(collect_list(struct(finding_no, finding_auc))).finding_auc AS finding_aucs"),
+        )
+    )
+
+
+def pass_mean(figure: Column) -> Column:
+    """The aggregate mean of a figure of `measure_batches`, by cells; a sum of decimals is alike in any order."""
+    total = F.sum((figure * F.col("n_cells")).try_cast("decimal(38, 18)")).cast("double")
+    mean = F.try_divide(total, F.sum(F.when(figure.isNotNull(), F.col("n_cells"))))
+    return F.when(F.isnan(F.max(figure)), F.max(figure)).otherwise(mean)
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
-    """Shuffle each group of scored rows into batches and evaluate it as a pass.
+    """Shuffle each group of rows with well-formed `scores` into batches and evaluate it as a pass.
 
-    The penalized AUC depends on the batch size, so only figures taken this way can be set beside those of
-    the validation passes.
+    The penalized AUC depends on the batch size, so only figures taken this way can be set beside those of the
+    validation passes. Scores play no part in the shuffle: groups that hold the same examples get the same batches.
     """
-    batched = assign_batches(scored.where(is_well_formed()), batch_size, seed=seed, by=by)
-    return evaluate_passes(batched, by, batch_size)
+    batched = assign_batches(scored.where(is_unit_vector("scores")), batch_size, seed=seed, by=by)
+    batches = measure_batches(batched, by, batch_size).groupBy(*by)
+    figures = (pass_mean(F.col(name)).alias(name) for name in ("loss", "auc"))
+    return batches.agg(F.sum("batch_size").alias("n_rows"), F.count("*").alias("n_batches"), *figures)
 
 
 def loss_by_finding(outputs: DataFrame) -> DataFrame:
@@ -207,17 +238,14 @@ def histogram_auc(rows: DataFrame, keys: Sequence[str], n_bins: int = HISTOGRAM_
 
 
 def approx_roc_auc(outputs: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """The ROC AUC of each pass and finding without a distributed sort, and a guaranteed `error_bound`.
+    """The ROC AUC of each pass and finding from histograms of its scores, and a guaranteed `error_bound`.
 
-    Large passes are estimated from histograms. They are dealt to tasks in long stretches, since a task that saw
-    a little of every pass would have as many bins as cells. A pass that fits in a task gets its exact value.
+    Passes are dealt to tasks in long stretches, since a task that saw a little of every pass would have as many
+    bins as cells. The copies of a row meet in their stretch, so that one shuffle also removes them.
     """
-    is_large = F.lit(large_groups(outputs, PASS_KEYS))
-    stretches = usable_outputs(outputs.where(is_large)).repartition(*PASS_KEYS, F.expr(_STRETCH))
-    estimated = histogram_auc(stretches, PASS_KEYS, n_bins)
-    small = outputs.where(~is_large & is_well_formed())
-    exact = tally_groups(small, PASS_KEYS, is_large=False, row_keys=_ROW_KEYS).withColumn("unsure", F.lit(0.0))
-    return estimated.unionByName(exact.select(*estimated.columns)).select(
+    rows = outputs.where(is_well_formed()).selectExpr(*SLOT_KEYS, "targets", "scores", f"{_STRETCH} AS stretch")
+    stretches = rows.repartition(task_count(rows.sparkSession), *PASS_KEYS, "stretch")
+    return histogram_auc(stretches.distinct(), PASS_KEYS, n_bins).select(
         *PASS_KEYS,
         finding_name(),
         "n_positive",

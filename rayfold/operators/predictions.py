@@ -172,3 +172,35 @@ def threshold_sweep(pairs: DataFrame, by: Sequence[str], percents: Sequence[int]
     return f1_per_label(swept).select(
         *by, finding_name(), "threshold_pct", *CONFUSION_COUNTS, "f1", is_best.alias("is_best")
     )
+
+
+def score_calibration(pairs: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """The reliability table of each group and finding: per equal bin of the score, its mean and the positive rate.
+
+    `brier`, the mean squared error, and `calibration_error`, the mean gap between a pair's bin's two figures, cover
+    the whole group and finding and repeat in each of its bins. Only labels 0 and 1 count, and empty bins get no row.
+    """
+    unit = [*by, "finding_no"]
+    whole = f"OVER (PARTITION BY {', '.join(unit)})"
+    return (
+        to_cells(pairs, by)
+        .where("target IN (0, 1)")
+        .groupBy(*unit, F.expr(f"least(int(double(score) * {n_bins}), {n_bins - 1}) AS bin_no"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(target = 1) AS n_positive"),
+            F.expr("sum(double(score)) AS score_sum"),
+            F.expr("sum(pow(double(score) - target, 2)) AS squared_errors"),
+        )
+        .select(
+            *by,
+            finding_name(),
+            "bin_no",
+            "n",
+            "n_positive",
+            F.expr("score_sum / n AS mean_score"),
+            F.expr("n_positive / n AS positive_rate"),
+            F.expr(f"sum(squared_errors) {whole} / sum(n) {whole} AS brier"),
+            F.expr(f"sum(abs(score_sum - n_positive)) {whole} / sum(n) {whole} AS calibration_error"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rayfold.operators import comparison, history, passes, predictions
+from rayfold.operators import comparison, history, passes, predictions, significance
 from rayfold.operators.labels import DEFAULT_POLICY, load_policies
 from rayfold.operators.splits import Preparation, prepare_splits
 from rayfold.plans import evaluation
@@ -100,7 +100,7 @@ def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test loss and batch-averaged AUC, taken in shuffled batches as in its validation passes.
 
-    A batch needs whole label vectors, so the pass is over the scored images whose labels are all 0 or 1.
+    Every scored manifest row takes part; a label other than 0 or 1 leaves out only its own cell.
     """
     scores, manifest = read_tables(spark, data_dir, "test_scores", "test_manifest")
     pairs = predictions.with_truth(predictions.latest_scores(scores), manifest)
@@ -131,6 +131,19 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.threshold_sweep(_run_pairs(spark, data_dir), _BY_RUN)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's probabilities lie from the test frequencies, in ten bins of the score."""
+    bins = predictions.score_calibration(_run_pairs(spark, data_dir), _BY_RUN)
+    policies = read_table(spark, data_dir, "training_runs").select("run_id", "policy_name")
+    return bins.join(policies, "run_id", "left").select(*policies.columns, *bins.columns[1:])
+
+
+def policy_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finding's test AUC under another label policy minus that under the default, with a 95% interval."""
+    tables = read_tables(spark, data_dir, "test_scores", "test_manifest", "training_runs")
+    return significance.policy_significance(*tables)
+
+
 def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label policies ranked by test performance, for each architecture."""
     return comparison.compare_policies(*read_tables(spark, data_dir, "test_scores", "test_manifest", "training_runs"))

@@ -199,13 +199,60 @@ FULL JOIN ({_LATEST_SCORES}) USING (run_id, image_path)
 
 # The AUC of a test pass depends on its shuffle; these are the figures that do not.
 TEST_PASS_LOSSES = f"""
-SELECT run_id, count(*) // 14 AS n_rows, ceil(n_rows / 64)::bigint AS n_batches, avg({COST}) AS loss
+SELECT run_id, count(*) // 14 AS n_rows, ceil(n_rows / 64)::bigint AS n_batches,
+       avg({COST}) FILTER (y IN (0, 1)) AS loss
 FROM (SELECT run_id, unnest({LABELS}) AS y, unnest(scores)::double AS p
-      FROM ({_LATEST_SCORES}) JOIN test_manifest USING (image_path)
-      WHERE {holds("scores")} AND {holds(LABELS, "x IN (0, 1)")})
+      FROM ({_LATEST_SCORES}) JOIN test_manifest USING (image_path) WHERE {holds("scores")})
 GROUP BY run_id
 """
 
+SCORE_CALIBRATION = f"""
+WITH {_TEST_CELLS}, bins AS (
+    SELECT run_id, finding, least(9, floor(10 * p))::int AS bin_no, count(*) AS n,
+           count(*) FILTER (y = 1) AS n_positive, avg(p) AS mean_score, avg(y) AS positive_rate,
+           avg((p - y) ^ 2) AS squared_error
+    FROM pairs GROUP BY ALL
+)
+SELECT run_id, policy_name, finding, bin_no, n, n_positive, mean_score, positive_rate,
+       sum(n * squared_error) OVER whole / sum(n) OVER whole AS brier,
+       sum(n * abs(mean_score - positive_rate)) OVER whole / sum(n) OVER whole AS calibration_error
+FROM bins LEFT JOIN training_runs USING (run_id) WINDOW whole AS (PARTITION BY run_id, finding)
+"""
+
+POLICY_SIGNIFICANCE = f"""
+WITH runs AS (
+    FROM training_runs SEMI JOIN test_scores USING (run_id)
+), units AS (
+    SELECT baseline.run_id AS baseline_run_id, other.run_id, other.policy_name, unnest(range(1, 15)) AS place
+    FROM runs baseline JOIN runs other USING (architecture, pretrained, learning_rate)
+    WHERE baseline.policy_name = 'izeros_u066' AND other.policy_name != 'izeros_u066'
+), latest AS (
+    FROM ({_LATEST_SCORES}) WHERE {holds("scores")}
+), cells AS MATERIALIZED (
+    SELECT units.*, row_number() OVER () AS cell_no, {LABELS}[place] AS y, b.scores[place] AS q, r.scores[place] AS p
+    FROM units JOIN latest b ON b.run_id = baseline_run_id
+    JOIN latest r ON r.run_id = units.run_id AND r.image_path = b.image_path
+    JOIN test_manifest m ON m.image_path = b.image_path
+    WHERE {LABELS}[place] IN (0, 1)
+), placements AS (
+    SELECT own.baseline_run_id, own.run_id, own.place, own.cell_no, own.y,
+           avg(sign(own.q::double - rival.q) * (own.y - 0.5) + 0.5) AS in_baseline,
+           avg(sign(own.p::double - rival.p) * (own.y - 0.5) + 0.5) AS in_run
+    FROM cells own LEFT JOIN cells rival
+      ON own.baseline_run_id = rival.baseline_run_id AND own.run_id = rival.run_id AND own.place = rival.place
+     AND own.y = 1 - rival.y
+    GROUP BY ALL
+)
+SELECT *, auc - baseline_auc - 1.96 * std_error AS ci_low, auc - baseline_auc + 1.96 * std_error AS ci_high
+FROM (SELECT baseline_run_id, run_id, policy_name, {NAMES}[place] AS finding,
+             count(*) FILTER (y = 1) AS n_positive, count(*) FILTER (y = 0) AS n_negative,
+             avg(in_baseline) FILTER (y = 1) AS baseline_auc, avg(in_run) FILTER (y = 1) AS auc,
+             sqrt(var_samp(in_run - in_baseline) FILTER (y = 1) / n_positive
+                  + var_samp(in_run - in_baseline) FILTER (y = 0) / n_negative) AS std_error
+      FROM units LEFT JOIN placements USING (baseline_run_id, run_id, place)
+      GROUP BY baseline_run_id, run_id, policy_name, place)
+"""
+
 CONFUSION_COUNTS = f"""
 WITH {_TEST_CELLS} SELECT *, {F1} AS f1 FROM (SELECT run_id, finding, {confusion()} FROM cells GROUP BY ALL)
 """

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rayfold.functions import scores as formulas
-from rayfold.operators import history, passes, predictions, tallies
+from rayfold.operators import history, passes, predictions, significance, tallies
 from rayfold.operators.batching import assign_batches
 from rayfold.plans import evaluation
 from rayfold.queries import metrics, metrics_sql
+from rayfold.runtime import small_frame
 from rayfold.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.datasets import NAN, manifest_row, moment
-from tests.helpers import assert_close, assert_same_rows, run_sql, table
+from tests.helpers import assert_close, assert_same_rows, plan_of, run_sql, table
 
 VECTORS = "group_no int, targets array<double>, scores array<double>"
 
@@ -69,9 +70,7 @@ def test_known_losses(spark, target, score, loss):
     assert_close(spark.range(1).select(formulas.bce_loss(F.lit(target), F.lit(score))).first(), [loss])
 
 
-@pytest.mark.parametrize("max_task_rows", [0, 60, tallies.MAX_TASK_ROWS])
-def test_the_approximate_auc_keeps_a_tight_error_bound(spark, data_dir, monkeypatch, max_task_rows):
-    monkeypatch.setattr(tallies, "MAX_TASK_ROWS", max_task_rows)
+def test_the_approximate_auc_keeps_a_tight_error_bound(spark, data_dir):
     exact = {tuple(row.values())[:6]: row["auc"] for row in run_sql(metrics_sql.ROC_AUC, data_dir).to_pylist()}
     outputs = passes.usable_outputs(read_table(spark, data_dir, "pass_outputs"))
     cells = outputs.toPandas().groupby(["run_id", "epoch_no", "phase"])
@@ -87,6 +86,15 @@ def test_the_approximate_auc_keeps_a_tight_error_bound(spark, data_dir, monkeypa
     assert not exact
 
 
+def test_the_approximate_auc_is_the_same_however_often_a_row_is_repeated(spark, study_dir):
+    outputs = read_table(spark, study_dir, "pass_outputs")
+    one_row = spark.createDataFrame(outputs.where(passes.is_well_formed()).limit(1).toArrow())
+    copies = one_row.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(tallies.MAX_TASK_ROWS))))
+    estimate = passes.approx_roc_auc(outputs)
+    assert "Arrow" not in plan_of(estimate)
+    assert_same_rows(passes.approx_roc_auc(outputs.unionByName(copies.drop("copy_no"))), estimate)
+
+
 def test_evaluate_averages_the_shuffled_batches(spark):
     generator = np.random.default_rng(0)
     rows = [(no % 2, generator.choice([0, 1, 0.66], 14).tolist(), generator.random(14).tolist()) for no in range(140)]
@@ -102,8 +110,40 @@ def test_evaluate_averages_the_shuffled_batches(spark):
         assert_close(row[1:], (80, 3, loss, auc_sum / 80))
 
 
-def test_a_test_pass_covers_every_fully_labelled_image(spark, data_dir):
-    assert_same_rows(metrics.evaluate(spark, data_dir).drop("auc"), run_sql(metrics_sql.TEST_PASS_LOSSES, data_dir))
+def test_a_test_pass_covers_every_scored_image_and_skips_only_cells(spark, data_dir):
+    result = metrics.evaluate(spark, data_dir).toArrow()
+    assert_same_rows(result.drop_columns("auc"), run_sql(metrics_sql.TEST_PASS_LOSSES, data_dir))
+
+    scores, manifest = read_tables(spark, data_dir, "test_scores", "test_manifest")
+    pairs = predictions.with_truth(predictions.latest_scores(scores), manifest).drop("scored_at")
+    batches = assign_batches(pairs, by=["run_id"]).toPandas()
+    for row in result.to_pylist():
+        parts = []
+        for _, batch in batches[batches.run_id == row["run_id"]].groupby("batch_no"):
+            for targets, found in zip(np.stack(batch.targets).astype(float).T, np.stack(batch.scores).T):
+                if (known := ~np.isnan(targets)).any():
+                    parts.append((brute_force.penalized_auc(targets[known], found[known]), known.sum()))
+        aucs, n_cells = zip(*parts)
+        assert row["auc"] == pytest.approx(np.average(aucs, weights=n_cells))
+
+
+def test_runs_that_rank_alike_get_the_same_test_auc(spark):
+    generator = np.random.default_rng(0)
+    images = [(str(no), generator.choice([0.0, 1.0, None], 14).tolist(), generator.random(14)) for no in range(150)]
+    rows = [(path, no, targets, (scores**no).tolist()) for path, targets, scores in images * 2 for no in (1, 2, 3)]
+    figures = passes.evaluate(spark.createDataFrame(rows, f"image_path string, {VECTORS}"), ["group_no"]).collect()
+    assert len({(row.n_rows, row.auc) for row in figures}) == 1 and figures[0].n_rows == 300
+
+
+def test_the_paired_interval_of_a_known_case(spark):
+    cells = [(1, 0.9, 0.9), (1, 0.4, 0.8), (1, 0.0, 0.5), (0, 0.4, 0.5), (0, 0.0, 0.0), (None, 0.7, 0.1)]
+    rows = [(1, [target] * 14, [new] * 14, [old] * 14) for target, old, new in cells]
+    pairs = small_frame(spark, rows, f"{VECTORS}, baseline_scores array<double>")
+    groups = small_frame(spark, [(1,), (2,)], "group_no int")
+    one, empty = sorted(significance.paired_auc_difference(pairs, groups).where("finding = 'edema'").collect())
+    error = np.sqrt(np.var([0, 1 / 4, 1 / 2], ddof=1) / 3 + np.var([1 / 3, 1 / 6], ddof=1) / 2)
+    assert_close(one[2:], (3, 2, 2 / 3, 11 / 12, error, 1 / 4 - 1.96 * error, 1 / 4 + 1.96 * error))
+    assert empty[2:] == (0, 0, *[None] * 5)
 
 
 @pytest.mark.parametrize(
@@ -163,3 +203,6 @@ def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     (file,) = Path(folder).glob("predictions/run_id=2/finding=edema/*.csv")
     assert file.read_text() == 'Image id,P.value\n" a,b",0.25\n'
     assert [row.image_path for row in spark.read.parquet(f"{folder}/rejected").collect()] == ["short"]
+
+    listed = Path(output, "current.txt").read_text().splitlines()
+    assert len(listed) == 14 and {Path(output, name).read_text() for name in listed} == {file.read_text()}
