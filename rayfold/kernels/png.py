@@ -1,6 +1,6 @@
 """Decoding of PNG bytes held in a table column, which Spark's own image source cannot read.
 
-Covers non-interlaced 8-bit gray, RGB and RGBA files. Other formats are read from a folder tree with
+Covers non-interlaced 8-bit gray, RGB and RGBA files. JPEG files are read from a folder tree with
 `rayfold.sources.images.read_decoded_images`.
 """
 

@@ -1,20 +1,33 @@
 """Decoding an image tree and matching it with the manifests."""
 
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+
 import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.functions.labels import pack_labels
-from rayfold.operators.joins import keep_wanted, skew_join
+from rayfold.kernels.arrays import chunked
+from rayfold.operators.joins import find_hot_keys, fits_broadcast, keep_probably_wanted, keep_wanted, skew_join
 from rayfold.operators.pictures import SWAP_RED_AND_BLUE, map_pictures, path_and_picture
 from rayfold.operators.transforms import RGB_PIXELS
+from rayfold.runtime import scanned_bytes, task_count
 from rayfold.schema import MANIFEST_COLUMNS
 
+# A table of pictures, or a function that does the work of `attach_files` by opening each row's file.
+Images = DataFrame | Callable[[DataFrame], DataFrame]
+
 # A scan is narrowed to a list of at most this many files.
 MAX_LISTED_FILES = 10_000
 
+# A job that saves its progress does so after about this many images.
+IMAGES_PER_PART = 5_000_000
+
 _IMAGES_WORTH_A_TASK = 128
+_SHUFFLED_BYTES_PER_TASK = 128 << 20
 
 
 def in_folder(images: DataFrame, prefix: str) -> DataFrame:
@@ -38,13 +51,41 @@ def prune_scan(images: DataFrame, picked: DataFrame) -> DataFrame:
     files = picked.select("source_file").distinct().limit(MAX_LISTED_FILES + 1).collect()
     if len(files) > MAX_LISTED_FILES:
         return images
-    return images.where(source_file(images).isin([row.source_file for row in files]))
+    return _in_files(images, [row.source_file for row in files])
+
+
+def pending_parts(images: DataFrame, done: DataFrame, images_per_part: int = IMAGES_PER_PART) -> Iterator[DataFrame]:
+    """The images whose path is not among the distinct ones of `done`, in parts of about the given size.
+
+    One pass over the paths alone sorts the table's files into finished, wholly new and partly done. Finished files
+    are not opened again, and new ones are read without any join. Only in the others are pictures matched by path.
+    """
+    marked = images.select("image_path", source_file(images)).join(
+        done.select("image_path", F.lit(True).alias("is_done")), "image_path", "left"
+    )
+    files = marked.groupBy("source_file").agg(F.expr("count_if(is_done IS NULL) AS n_new"), F.count("*").alias("n_all"))
+    unfinished = files.where("n_new > 0").toLocalIterator()
+    for part in chunked(unfinished, lambda file: max(file.n_new, images_per_part / MAX_LISTED_FILES), images_per_part):
+        scans = []
+        if new := [file.source_file for file in part if file.n_new == file.n_all]:
+            scans.append(_in_files(images, new))
+        if begun := [file.source_file for file in part if file.n_new < file.n_all]:
+            rows = _in_files(images, begun)
+            scans.append(keep_wanted(rows, rows.select("image_path").join(done, "image_path", "left_anti")))
+        pending = reduce(DataFrame.unionByName, scans)
+        # A table that is no plain scan counts as a single file, and is cut by the hashes of its paths.
+        n_slices = math.ceil(max(file.n_new for file in part) / images_per_part)
+        for slice_no in range(n_slices):
+            yield pending.where(f"pmod(xxhash64(image_path), {n_slices}) = {slice_no}") if n_slices > 1 else pending
 
 
 def not_yet_done(images: DataFrame, done: DataFrame) -> DataFrame:
-    """The images whose path is not in `done`. Paths are compared by themselves, so few new ones cost little."""
-    new = images.select("image_path", source_file(images)).join(done, "image_path", "left_anti")
-    return keep_wanted(prune_scan(images, new), new.select("image_path"))
+    """All `pending_parts` as one table."""
+    return reduce(DataFrame.unionByName, pending_parts(images, done), images.limit(0))
+
+
+def _in_files(images: DataFrame, files: Sequence[str]) -> DataFrame:
+    return images.where(source_file(images).isin(files))
 
 
 def mark_readable(images: DataFrame) -> DataFrame:
@@ -65,14 +106,45 @@ def decode_images(images: DataFrame) -> DataFrame:
     )
 
 
-def attach_files(rows: DataFrame, images: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add each row's still encoded picture, and `has_file`, which is null if its path names none.
+def listed_pictures(paths: DataFrame, images: Images) -> DataFrame:
+    """Distinct paths with their still encoded pictures and `has_file`; a path without a file may be left out."""
+    if callable(images) or not fits_broadcast(paths):
+        return attach_files(paths, images)
+    return _pictures(images).join(F.broadcast(paths), "image_path")
+
+
+def attach_files(rows: DataFrame, images: Images, *others: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add each row's still encoded picture, the named other columns, and `has_file`, null if its path names none.
 
-    Joining comes before decoding, so only compressed bytes are shuffled. The rows of a path that is listed
-    very often are spread over many tasks; see `skew_join`.
+    Rows that are measured to be few go to the pictures, which stay where they are read. Otherwise unlisted files are
+    filtered out at the scan, and the listed ones are shuffled to as many tasks as their bytes need. Either way the
+    rows of a path that is listed very often are spread over many tasks; see `skew_join`, also for `keys_from`.
     """
-    pictures = path_and_picture(images).withColumn("has_file", F.lit(True))
-    return skew_join(rows, pictures, "image_path", "left", rows_per_task=_IMAGES_WORTH_A_TASK, keys_from=keys_from)
+    if callable(images):
+        return images(rows)
+    listed = rows if keys_from is None else keys_from
+    if not fits_broadcast(listed):
+        n_bytes = images.agg(F.sum("n_bytes")).first()[0] if "n_bytes" in images.columns else scanned_bytes(images)
+        n_tasks = max(task_count(rows.sparkSession), (n_bytes or 0) // _SHUFFLED_BYTES_PER_TASK)
+        pictures = keep_probably_wanted(_pictures(images, *others), listed, "image_path")
+        return skew_join(rows, pictures, "image_path", "left", n_tasks=n_tasks, keys_from=listed)
+
+    _, hot_hashes = find_hot_keys(listed, "image_path")
+    is_hot = F.xxhash64("image_path").isin(list(hot_hashes))
+    usual = rows.where(~is_hot)
+    present = images.select("image_path").join(F.broadcast(listed.select("image_path")), "image_path", "left_semi")
+    missing = usual.join(F.broadcast(present), "image_path", "left_anti")
+    found = _pictures(images, *others).join(F.broadcast(usual), "image_path")
+    attached = found.unionByName(missing, allowMissingColumns=True)
+    if not hot_hashes:
+        return attached
+    hot = _pictures(prune_scan(images, images.where(is_hot).select(source_file(images))), *others).where(is_hot)
+    spread = skew_join(rows.where(is_hot), hot, "image_path", "left", rows_per_task=_IMAGES_WORTH_A_TASK)
+    return attached.unionByName(spread)
+
+
+def _pictures(images: DataFrame, *others: str) -> DataFrame:
+    return path_and_picture(images, *others).withColumn("has_file", F.lit(True))
 
 
 def file_status() -> Column:
@@ -104,9 +176,8 @@ def audit_image_tree(manifest: DataFrame, files: DataFrame) -> DataFrame:
     Files shrink to a flag and a size where they are read, and meet the manifest in one aggregation rather
     than an outer join, so a path that is listed very often is counted before the shuffle.
     """
-    checked = map_pictures(
-        files.selectExpr("image_path", "file_bytes", "bigint(length(file_bytes)) AS n_bytes"), lambda _: (), ""
-    ).select("image_path", "readable", "n_bytes")
+    sized = files if "n_bytes" in files.columns else files.selectExpr("*", "bigint(length(file_bytes)) AS n_bytes")
+    checked = map_pictures(path_and_picture(sized, "n_bytes"), lambda _: (), "").drop("source_height", "source_width")
     listings = manifest.where("image_path IS NOT NULL").select("image_path", F.lit(True).alias("listed"))
     problem = "CASE WHEN readable IS NULL THEN 'missing' WHEN NOT readable THEN 'unreadable' ELSE 'unlisted' END"
     return (

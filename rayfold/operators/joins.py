@@ -22,6 +22,7 @@ _PIECES_PER_PARTITION = 64
 _PIECES_OF_A_HOT_KEY = 16
 
 _SKETCH_ITEMS = 8192
+_FILTER_WORDS = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -45,6 +46,7 @@ def skew_join(
     *,
     also_on: Sequence[str] = (),
     rows_per_task: int | None = None,
+    n_tasks: int | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a few values of `key` may dominate, to a `lookup` with few rows per value.
@@ -54,6 +56,7 @@ def skew_join(
     have the same type on both sides.
 
     Where later work costs far more than its bytes suggest, `rows_per_task` says how few rows are worth a task.
+    Where the lookup is what weighs, `n_tasks` says how many partitions it needs.
     Where `rows` are costly to compute, `keys_from` is a cheaper table with the same keys to look for hot ones in.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -67,9 +70,10 @@ def skew_join(
         on = [*on, "_salt"]
     if rows_per_task:
         n_tasks = tasks_for(rows.sparkSession, n_rows, rows_per_task)
+    if n_tasks:
         rows = rows.repartition(n_tasks, *on)
         lookup = lookup.repartition(n_tasks, *on)
-    if rows_per_task or (pieces and how == "inner"):
+    if n_tasks or (pieces and how == "inner"):
         # Were Spark to broadcast `rows`, a hot value's rows would all meet in the task that reads its lookup row.
         lookup = lookup.hint("merge")
     return rows.join(lookup, on, how).drop("_salt")
@@ -90,6 +94,18 @@ def keep_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
 
 
+def keep_probably_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among any number of `wanted` ones, and a few others, filtered where they are read.
+
+    The hashes of the wanted keys are marked in a bitmap of fixed size, which is broadcast.
+    """
+    word_no = F.expr(f"pmod(xxhash64({key}), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word_no == F.col("_word_no")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Repeat each row for every variant of a job, such as its label policies or its runs.
 

@@ -1,7 +1,7 @@
 """The one place where image rows cross into Python.
 
 Every image job is a single Arrow pass that decodes, computes and returns only what the job keeps.
-An image table holds its pictures in one of three forms:
+An image table holds each picture in one of three forms, of which the first two may be mixed:
 
 - `file_bytes`: an encoded PNG;
 - `height`, `width`, `n_channels`, `pixels`: gray, BGR or BGRA bytes, as Spark's image source gives them;
@@ -10,6 +10,7 @@ An image table holds its pictures in one of three forms:
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import repeat
 from typing import Any
 
 import numpy as np
@@ -91,9 +92,12 @@ def _slice_cost(picture: np.ndarray | None) -> int:
 
 def pictures_of(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
     """Inside a task: each row's gray, RGB or RGBA picture, or None if it has no readable one."""
-    if "file_bytes" in batch.schema.names:
-        yield from png.decode(batch["file_bytes"].to_pylist())
-        return
+    encoded = png.decode(batch["file_bytes"].to_pylist()) if "file_bytes" in batch.schema.names else repeat(None)
+    decoded = _from_pixels(batch) if "pixels" in batch.schema.names else repeat(None, len(batch))
+    return (one if other is None else other for one, other in zip(encoded, decoded))
+
+
+def _from_pixels(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
     is_bgr = "n_channels" in batch.schema.names
     for height, width, data in zip(*(batch[name].to_pylist() for name in ("height", "width", "pixels"))):
         if not data:

@@ -1,12 +1,24 @@
 """Jobs that decode or score an image tree. Each decodes a file once and sets the unreadable ones aside."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rayfold.functions.labels import pack_labels
 from rayfold.operators import inference
-from rayfold.operators.images import attach_images, decode_images, not_yet_done, require_status
+from rayfold.operators.images import (
+    IMAGES_PER_PART,
+    attach_images,
+    decode_images,
+    file_status,
+    pending_parts,
+    require_status,
+)
+from rayfold.operators.pictures import map_pictures
+from rayfold.operators.transforms import RGB_PIXELS
+from rayfold.schema import MANIFEST_COLUMNS
 from rayfold.sources.features import read_extracted
+from rayfold.sources.folders import is_safe_path
+from rayfold.sources.images import open_listed_files
 from rayfold.sources.tables import store
 from rayfold.sources.versions import Versions
 
@@ -36,17 +48,39 @@ def write_image_scores(images: DataFrame, model: inference.FrozenModel, output:
     return _store_by_status(inference.batch_inference(images, model), output, "scored", strict)
 
 
-def extend_feature_table(parts: Iterable[DataFrame], model: inference.FrozenModel, table: str) -> None:
-    """Add the features of the images that the table lacks, committing after each part of the image tree.
+def open_listed_images(manifest: DataFrame, root: str, *, jpeg: bool = False, strict: bool = False) -> DataFrame:
+    """Each manifest row with the RGB pixels of its file beneath `root`, its raw `labels`, `n_bytes` and a `status`.
+
+    No other file is opened. The status is `bad_path` for a null path or one that could leave the root, `missing`,
+    `unreadable` or `ok`; with `strict`, any but `ok` fails the job. `jpeg` reads JPEG files as well as PNGs.
+    Columns that are not a manifest's own are kept.
+    """
+    extras = [name for name in manifest.columns if name not in MANIFEST_COLUMNS]
+    files = open_listed_files(manifest.select(*extras, "image_path", pack_labels().alias("labels")), root, jpeg)
+    status = F.when(is_safe_path(F.col("image_path")), file_status()).otherwise("bad_path")
+    decoded = map_pictures(files, RGB_PIXELS.render, RGB_PIXELS.columns)
+    if strict:
+        complaint = F.format_string("image %s is %s", "image_path", status)
+        decoded = decoded.where(F.assert_true(status == "ok", complaint).isNull())
+    return decoded.select(*extras, "image_path", status.alias("status"), "n_bytes", *RGB_PIXELS.names, "labels")
+
+
+def extend_feature_table(
+    images: DataFrame, model: inference.FrozenModel, table: str, images_per_part: int = IMAGES_PER_PART
+) -> None:
+    """Add the features of the images that the table lacks, committing after each of the `pending_parts`.
 
     A job that is stopped loses one part at most. Unreadable files are listed in each part's `quarantine`
     and are not tried again.
     """
-    for images in parts:
-        spark = images.sparkSession
-        versions = Versions(spark, table)
-        if versions.latest():
-            images = not_yet_done(images, read_extracted(spark, versions))
+    versions = Versions(images.sparkSession, table)
+
+    def commit(part: DataFrame) -> None:
         with versions.publish() as folder:
-            extracted = store(inference.extract_features(images, model), f"{folder}/features")
+            extracted = store(inference.extract_features(part, model), f"{folder}/features")
             extracted.where("NOT readable").select("image_path").write.parquet(f"{folder}/quarantine")
+
+    for part in pending_parts(images, read_extracted(images.sparkSession, versions), images_per_part):
+        commit(part)
+    if not versions.folders:
+        commit(images)

@@ -11,7 +11,7 @@ from rayfold.plans import images as image_plans
 from rayfold.plans import statistics as statistics_plans
 from rayfold.runtime import work_folder
 from rayfold.sources.features import read_features
-from rayfold.sources.images import read_image_table, read_image_table_in_parts
+from rayfold.sources.images import read_image_table
 from rayfold.sources.tables import read_table, read_tables
 
 
@@ -30,8 +30,8 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every row of both manifests with its decoded image and its label vector."""
-    train, test, files = read_tables(spark, data_dir, "train_manifest", "test_manifest", "image_files")
-    return image_plans.write_attached_images(stack_manifests(train, test), files, work_folder(spark, "attached"))
+    listed = stack_manifests(*read_tables(spark, data_dir, "train_manifest", "test_manifest"))
+    return image_plans.write_attached_images(listed, read_image_table(spark, data_dir), work_folder(spark, "attached"))
 
 
 def audit_image_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +135,7 @@ def preprocess_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the frozen network over all images once, and store the features that heads are trained on."""
     table = work_folder(spark, "features")
-    parts = read_image_table_in_parts(spark, data_dir)
-    network = _network(spark, data_dir)
-    image_plans.extend_feature_table(parts, network.features, table)
+    image_plans.extend_feature_table(read_image_table(spark, data_dir), _network(spark, data_dir).features, table)
     return read_features(spark, table)
 
 

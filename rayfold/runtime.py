@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from rayfold.sources import files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_UNKNOWN_SIZE = 2**63 - 1
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -77,6 +78,13 @@ def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     return min(n_rows // rows_per_task + 1, task_count(spark))
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the files and local rows that a table is read from, as far as Spark knows it without a job."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """The rows of a table of settings or model parameters, refusing one that is too large to be that."""
     rows = frame.limit(limit + 1).collect()

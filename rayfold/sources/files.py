@@ -4,8 +4,10 @@ import io
 import json
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
 import numpy as np
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `qualified` path, since Python tasks cannot use Hadoop's."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -1,17 +1,26 @@
 """Image trees, as Parquet tables of file bytes or as folders of image files."""
 
-from collections.abc import Iterator
-from itertools import batched
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rayfold.operators.images import attach_files
+from rayfold.runtime import task_count
 from rayfold.sources import files
+from rayfold.sources.folders import file_content, is_safe_path, list_tree
 from rayfold.sources.tables import read_table, stream_table
 
 _TABLE = "image_files"
 
+# Opening a file costs far more than its line in a list suggests, so a task is given no more than this many.
+_FILES_PER_TASK = 2000
+
+# The names of JPEG files as a glob and as a pattern, and the paths that Spark's file sources cannot open.
+_JPEG_GLOB = "*.[jJ][pP]{[eE],}[gG]"
+_JPEG_NAME = r"(?i)\.jpe?g\z"
+_HIDDEN_PATH = r"(^|/)[_.]|:"
+
 
 def for_decoding(images: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread a scan of image files over all cores if it has no more than one input split for each.
@@ -30,45 +39,77 @@ def read_image_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_decoding(read_table(spark, data_dir, _TABLE))
 
 
-def read_image_table_in_parts(spark: SparkSession, data_dir: str, files_per_part: int = 10_000) -> Iterator[DataFrame]:
-    """The `image_files` table a number of Parquet files at a time, for jobs that save their progress."""
-    table = read_table(spark, data_dir, _TABLE)
-    for part in list(batched(sorted(table.inputFiles()), files_per_part)) or [()]:
-        yield for_decoding(spark.read.schema(table.schema).parquet(*map(unquote, part)))
-
-
 def stream_image_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `image_files` table of a data folder as a stream, ready for decoding."""
     return for_decoding(stream_table(spark, data_dir, _TABLE), read_table(spark, data_dir, _TABLE))
 
 
 def read_image_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files in or beneath whatever a glob matches under `root`, in the form of the `image_files` table.
+    """Every file that `list_tree` finds, in the form of the `image_files` table, with paths relative to `root`."""
+    return _with_file_bytes(list_tree(spark, root, pattern), root)
+
 
-    Paths are relative to `root`, as in a manifest. Spark's file sources pass over files of zero bytes.
+def read_decoded_images(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The same files, of which Spark's image source decodes those named as JPEGs. Every image operator takes them.
+
+    All other files are judged exactly as in a table. So is a JPEG that Spark passes over, which is then unreadable.
     """
-    found = spark.read.load(f"{root}/{pattern}", format="binaryFile", recursiveFileLookup=True)
-    return found.select(
-        _relative_path(spark, root),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    listed = list_tree(spark, root, pattern)
+    is_decoded = _is_jpeg() & (F.col("n_bytes") > 0)
+    encoded = _with_file_bytes(listed.where(~is_decoded), root)
+    if listed.where(is_decoded).isEmpty():
+        return encoded
+    return encoded.unionByName(_read_jpegs(spark, root, [pattern]), allowMissingColumns=True)
 
 
-def read_decoded_images(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The same files decoded by Spark's image source, which also reads JPEG; every image operator takes them.
+def open_listed_files(rows: DataFrame, root: str, jpeg: bool = False) -> DataFrame:
+    """`attach_files` for a folder tree, with each file's `n_bytes`. Only the files that the rows name are opened.
 
-    An unreadable file keeps its row, without pixels.
+    Each row's task opens its file itself, so nothing is listed and no picture is shuffled. With `jpeg`, the files
+    named as JPEGs go to Spark's image source instead, which like any file source holds its list of files in the
+    application's memory.
     """
-    found = spark.read.load(f"{root}/{pattern}", format="image", recursiveFileLookup=True)
+    is_decoded = _is_jpeg() & F.lit(jpeg)
+    opened = _with_file_bytes(rows.where(~is_decoded), root)
+    opened = opened.selectExpr("*", "bigint(length(file_bytes)) AS n_bytes", "length(file_bytes) >= 0 AS has_file")
+    jpeg_rows = rows.where(is_decoded)
+    if jpeg_rows.isEmpty():
+        return opened
+    spark = rows.sparkSession
+    present = list_tree(spark, root).join(jpeg_rows.select("image_path").distinct(), "image_path")
+    pictures = _with_file_bytes(present.where("n_bytes = 0"), root)
+    if globs := [_literal(row.image_path) for row in present.where("n_bytes > 0").toLocalIterator()]:
+        pictures = pictures.unionByName(_read_jpegs(spark, root, globs), allowMissingColumns=True)
+    return opened.unionByName(attach_files(jpeg_rows, pictures, "n_bytes"), allowMissingColumns=True)
+
+
+def _with_file_bytes(rows: DataFrame, root: str) -> DataFrame:
+    spark = rows.sparkSession
+    dealt = rows.repartition(max(task_count(spark), rows.count() // _FILES_PER_TASK))
+    return dealt.withColumn("file_bytes", file_content(spark, root, F.col("image_path")))
+
+
+def _is_jpeg() -> Column:
+    path = F.col("image_path")
+    return is_safe_path(path) & path.rlike(_JPEG_NAME) & ~path.rlike(_HIDDEN_PATH)
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _read_jpegs(spark: SparkSession, root: str, globs: list[str]) -> DataFrame:
+    paths = [f"{_literal(root)}/{glob}" for glob in globs]
+    found = spark.read.load(paths, format="image", recursiveFileLookup=True, pathGlobFilter=_JPEG_GLOB)
     return found.select(
         _relative_path(spark, root),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("n_bytes"),
         "image.height",
         "image.width",
         F.col("image.nChannels").alias("n_channels"),
         F.col("image.data").alias("pixels"),
-    )
+    ).where(_is_jpeg())
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

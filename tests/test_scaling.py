@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rayfold import runtime
 from rayfold.operators import batching, joins, sampling, splits, statistics, tallies
-from rayfold.operators.images import in_folder, not_yet_done
+from rayfold.operators.images import attach_files, in_folder, not_yet_done, pending_parts
 from rayfold.operators.ordered import running_sums
 from rayfold.queries import images, manifests, metrics, models
 from rayfold.sources.images import for_decoding
@@ -114,6 +114,52 @@ def test_a_few_picked_images_open_only_their_own_files(spark, tmp_path, monkeypa
     assert sorted(files_read_by_scans(picked, "file_bytes")) in ([1], [2], [3])
 
 
+@pytest.fixture
+def image_table(spark, tmp_path):
+    """200 stand-ins for pictures, in 20 files."""
+    rows = spark.range(200, numPartitions=20).selectExpr("string(id) AS image_path", "X'00' AS file_bytes")
+    rows.write.parquet(f"{tmp_path}/images")
+    return spark.read.parquet(f"{tmp_path}/images")
+
+
+def _exchanges_of_pictures(frame):
+    return [step for step in plan_of(frame).split("\n\n") if re.match(r"\s*\(\d+\) \w*Exchange\n.*file_bytes", step)]
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_small_manifest_goes_to_the_pictures(spark, image_table):
+    attached = attach_files(spark.range(195, 205).selectExpr("string(id) AS image_path"), image_table)
+    assert not _exchanges_of_pictures(attached) and "SinglePartition" not in plan_of(attached)
+    assert [row.has_file for row in sorted(attached.collect())] == [True] * 5 + [None] * 5
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_for_a_large_manifest_only_listed_pictures_are_shuffled_by_their_size(spark, image_table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("rayfold.operators.images._SHUFFLED_BYTES_PER_TASK", 200)
+    manifest = spark.range(195, 205).selectExpr("string(id) AS image_path")
+    attached = attach_files(manifest, image_table)
+    (exchange,) = _exchanges_of_pictures(attached)
+    assert f", {runtime.scanned_bytes(image_table) // 200})" in exchange
+    assert joins.keep_probably_wanted(image_table, manifest, "image_path").count() == 5
+    assert [row.has_file for row in sorted(attached.collect())] == [True] * 5 + [None] * 5
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_picture_that_is_listed_very_often_is_spread_over_the_tasks(spark, image_table):
+    attached = attach_files(_one_third_hot(spark, "'1'").toDF("image_path"), image_table)
+    assert attached.count() == 90_000 and attached.where("has_file").count() == 30_133
+    assert largest_share(attached.where("has_file")) < BALANCED
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_wholly_new_files_reach_the_model_without_a_join(spark, image_table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    parts = list(pending_parts(image_table, image_table.where("image_path < 45"), images_per_part=30))
+    assert sorted(int(row.image_path) for part in parts for row in part.collect()) == list(range(45, 200))
+    assert len(parts) >= 5 and sum("Exchange" in plan_of(part) for part in parts) == 1
+
+
 def test_only_a_scan_with_few_splits_is_shuffled_for_decoding(spark):
     n_cores = spark.sparkContext.defaultParallelism
     few, many = (spark.range(1000, numPartitions=n).toDF("image_path") for n in (1, n_cores + 1))
