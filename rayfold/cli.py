@@ -14,25 +14,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rayfold import defaults
-from rayfold.operators.images import in_folder
+from rayfold.operators.images import IMAGES_PER_PART, Images, audit_image_tree, in_folder
 from rayfold.operators.inference import Backbone, BlockNetwork
 from rayfold.operators.labels import LabelPolicy
+from rayfold.operators.manifests import stack_manifests
 from rayfold.operators.models import ConvNet
 from rayfold.operators.splits import Preparation
 from rayfold.operators.statistics import PRETRAINED, STD_MODES, ChannelStats
 from rayfold.operators.training import HEAD_TRAINING, NETWORK_TRAINING, Training
 from rayfold.plans import evaluation, preparation, training
-from rayfold.plans.images import extend_feature_table
+from rayfold.plans.images import extend_feature_table, open_listed_images
 from rayfold.plans.statistics import update_image_statistics, write_image_statistics
 from rayfold.plans.study import STAGES, Study
 from rayfold.queries import images, manifests, metrics, models, streams
 from rayfold.schema import FINDINGS
 from rayfold.sources.features import read_features
-from rayfold.sources.images import for_decoding, read_decoded_images, stream_image_table
+from rayfold.sources.images import for_decoding, open_listed_files, read_decoded_images, stream_image_table
 from rayfold.sources.manifests import read_delivery_lines, read_manifest
 from rayfold.sources.networks import read_onnx_model
 from rayfold.sources.predictions import DEFAULT_HEADER
-from rayfold.sources.tables import read_table, stream_table
+from rayfold.sources.tables import read_table, store, stream_table
+from rayfold.sources.versions import Versions
 from rayfold.streaming import images as image_streams
 from rayfold.streaming import manifests as manifest_streams
 from rayfold.streaming import metrics as metric_streams
@@ -84,9 +86,14 @@ def _parser() -> ArgumentParser:
     statistics.add_argument("--std-mode", choices=STD_MODES, default="mean_of_stds")
 
     command("update-statistics", _update_statistics, "images", "output", options=[folder])
-    command("extract-features", _extract_features, "images", "network", "output")
+    extract = command("extract-features", _extract_features, "images", "network", "output")
+    extract.add_argument("--images-per-part", type=int, default=IMAGES_PER_PART, help="how often to save progress")
 
     data = ("manifest", "test_manifest")
+    command("audit-images", _audit_images, *data, "images", "output")
+    listed = command("open-listed", _open_listed, *data, "root", "output")
+    listed.add_argument("--jpeg", action="store_true", help="read JPEG files as well as PNGs")
+    listed.add_argument("--strict", action="store_true", help="fail on a row whose picture cannot be had")
     head = command("train-head", _train_head, *data, "features", "output", options=[labels, learning])
     head.add_argument("--n-features", type=int, default=defaults.N_FEATURES)
     command("train-transfer", _train_transfer, *data, "images", "network", "output", options=[labels, learning])
@@ -133,7 +140,8 @@ def _training_options() -> ArgumentParser:
     options.add_argument("--batch-size", type=int)
     options.add_argument("--learning-rate", type=float)
     options.add_argument("--weight-decay", type=float)
-    options.add_argument("--shards", type=int, help="how many tasks train side by side")
+    options.add_argument("--updates-per-epoch", type=int, help="each is one Spark job over its share of the examples")
+    options.add_argument("--run-id", type=int, help="the number under which the run's batches are logged")
     return options
 
 
@@ -163,10 +171,16 @@ def _manifests(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFra
     return _manifest(spark, args.manifest), _manifest(spark, args.test_manifest)
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _images(spark: SparkSession, path: str) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return for_decoding(spark.read.parquet(path))
-    return read_decoded_images(spark, path)
+    return for_decoding(spark.read.parquet(path)) if _is_table(path) else read_decoded_images(spark, path)
+
+
+def _listed_images(spark: SparkSession, path: str) -> Images:
+    return _images(spark, path) if _is_table(path) else partial(open_listed_files, root=path, jpeg=True)
 
 
 def _backbone(spark: SparkSession, path: str) -> Backbone:
@@ -204,7 +218,20 @@ def _update_statistics(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _extract_features(spark: SparkSession, args: Namespace) -> None:
     """Store a frozen network's features of the images that have none yet."""
-    extend_feature_table([_images(spark, args.images)], _backbone(spark, args.network)(PRETRAINED), args.output)
+    model = _backbone(spark, args.network)(PRETRAINED)
+    extend_feature_table(_images(spark, args.images), model, args.output, args.images_per_part)
+
+
+def _audit_images(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files that are missing, unreadable or in no manifest."""
+    problems = audit_image_tree(stack_manifests(*_manifests(spark, args)), _images(spark, args.images))
+    return store(problems, args.output).groupBy("problem").count()
+
+
+def _open_listed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every manifest row with its pixels or its problem, opening no file that the manifests do not name."""
+    rows = open_listed_images(stack_manifests(*_manifests(spark, args)), args.root, jpeg=args.jpeg, strict=args.strict)
+    return store(rows, args.output, "status").groupBy("manifest", "status").count()
 
 
 def _train_head(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -215,24 +242,24 @@ def _train_head(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train_transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a new last layer for a frozen network, on augmented images."""
-    pictures = _images(spark, args.images)
+    pictures = _listed_images(spark, args.images)
     backbone = _backbone(spark, args.network)(PRETRAINED)
     return training.train_classifier_from_images(*_manifests(spark, args), pictures, backbone, **_settings(args))
 
 
 def _train_network(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, validate and test a convolutional network from scratch."""
-    pictures = _images(spark, args.images)
+    pictures = _listed_images(spark, args.images)
     settings = _settings(args, NETWORK_TRAINING)
-    network = ConvNet(ChannelStats.of(in_folder(pictures, args.folder)), args.size, args.widths)
+    network = ConvNet(ChannelStats.of(in_folder(_images(spark, args.images), args.folder)), args.size, args.widths)
     return training.train_full_network(*_manifests(spark, args), pictures, network, **settings)
 
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run statistics, splits, training and testing, skipping the stages that an earlier start finished."""
-    pictures = _images(spark, args.images)
-    backbone = _backbone(spark, args.network)
-    return Study(*_manifests(spark, args), pictures, backbone, **_settings(args)).run(args.stop_after)
+    inputs = *_manifests(spark, args), _images(spark, args.images), _backbone(spark, args.network)
+    open_files = None if _is_table(args.images) else _listed_images(spark, args.images)
+    return Study(*inputs, image_folder=args.folder, open_files=open_files, **_settings(args)).run(args.stop_after)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -242,7 +269,8 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _test_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Test saved heads: loss, AUC, F1 and confusion matrices by finding."""
-    inputs = spark.read.parquet(args.heads), _manifest(spark, args.test_manifest), read_features(spark, args.features)
+    heads = spark.read.parquet(Versions(spark, args.heads).latest() or args.heads)
+    inputs = heads, _manifest(spark, args.test_manifest), read_features(spark, args.features)
     return evaluation.report_on_saved_heads(*inputs, args.output, args.n_features)
 
 

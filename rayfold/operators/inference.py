@@ -6,7 +6,7 @@ from functools import cached_property, lru_cache, partial
 from itertools import batched, chain, islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rayfold.defaults import IMAGE_SIZE
@@ -17,7 +17,7 @@ from rayfold.kernels.layers import affine
 from rayfold.kernels.metrics import sigmoid
 from rayfold.operators.pictures import map_picture_batches, path_and_picture
 from rayfold.operators.statistics import PRETRAINED, ChannelStats
-from rayfold.runtime import collect_bounded
+from rayfold.runtime import collect_bounded, small_frame
 from rayfold.schema import N_FINDINGS
 
 # A frozen model: from a list of pictures of any size to a matrix with one row for each.
@@ -110,6 +110,13 @@ def extract_features(images: DataFrame, model: FrozenModel) -> DataFrame:
     return extracted.select("image_path", "features", "readable")
 
 
+def probe_model(spark: SparkSession, model: FrozenModel) -> list[float]:
+    """What a model makes of a fixed pattern of colours, by which it can be told from other models."""
+    pattern = bytes(place * place % 251 for place in range(8 * 8 * 3))
+    picture = small_frame(spark, [("", 8, 8, pattern)], "image_path string, height int, width int, pixels binary")
+    return extract_features(picture, model).first().features
+
+
 def batch_inference(images: DataFrame, model: FrozenModel) -> DataFrame:
     """Each file's `status`, `scored` or `unreadable`, and its `scores` and `predictions` by finding."""
 

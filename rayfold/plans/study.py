@@ -1,15 +1,17 @@
 """The whole study as one restartable job: image statistics, splits, training and testing."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rayfold.defaults import SPLIT_FILES, TRAINING_FOLDER
-from rayfold.operators.examples import BACKBONE_EXAMPLES, backbone_examples
-from rayfold.operators.inference import Backbone
+from rayfold.operators.examples import backbone_examples
+from rayfold.operators.inference import Backbone, probe_model
 from rayfold.operators.models import LinearHead
 from rayfold.operators.splits import DEFAULT_PREPARATION, Preparation
+from rayfold.operators.statistics import PRETRAINED
 from rayfold.operators.training import HEAD_TRAINING, Training
 from rayfold.plans import training
 from rayfold.plans.preparation import write_prepared_splits
@@ -18,6 +20,7 @@ from rayfold.runtime import small_frame
 from rayfold.sources import files
 from rayfold.sources.channel_stats import STATISTICS_FILE, read_channel_stats
 from rayfold.sources.manifests import read_split
+from rayfold.sources.runs import RunFolder
 from rayfold.sources.versions import Versions, record_start
 
 STAGES = ("statistics", "splits", "training", "testing")
@@ -31,7 +34,8 @@ class Study:
     """A study's inputs, settings and output folder.
 
     Stages hand over through files alone, and each commits its folder as a whole. A later start on the same
-    output skips the committed stages and redoes one that was cut short.
+    output skips the committed stages and redoes one that was cut short; training keeps its stored examples and
+    its finished epochs. If `open_files` is given, it fetches the listed pictures and `images` serve the statistics.
     """
 
     train_manifest: DataFrame
@@ -42,11 +46,13 @@ class Study:
     preparation: Preparation = DEFAULT_PREPARATION
     settings: Training = HEAD_TRAINING
     image_folder: str = TRAINING_FOLDER
+    open_files: Callable[[DataFrame], DataFrame] | None = None
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
         """Do the unfinished stages up to `stop_after`; returns each one's summary and the `attempt` that did it."""
         wanted = STAGES[: STAGES.index(stop_after) + 1]
         chosen = {"splits": self.preparation.to_json(), "training": asdict(self.settings), "images": self.image_folder}
+        training.require_same_network(self._spark, self.output, probe_model(self._spark, self.backbone(PRETRAINED)))
         attempt = record_start(self._spark, self.output, chosen)
         for stage, work in zip(wanted, (self._statistics, self._splits, self._training, self._testing)):
             versions = self._versions(stage)
@@ -60,6 +66,11 @@ class Study:
         """Where a finished stage's files lie."""
         return self._versions(stage).current()
 
+    @property
+    def training_run(self) -> RunFolder:
+        """The examples, log, history and models, which all attempts at the training stage share."""
+        return RunFolder(self._spark, f"{self.output}/training/run")
+
     @property
     def _spark(self) -> SparkSession:
         return self.images.sparkSession
@@ -77,16 +88,17 @@ class Study:
         prepared = write_prepared_splits(self.train_manifest, folder, self.preparation, test=self.test_manifest)
         return prepared.count(), None
 
-    def _training(self, folder: str) -> _Summary:
+    def _examples(self) -> DataFrame:
         stats = read_channel_stats(self._spark, f"{self.folder_of('statistics')}/{STATISTICS_FILE}")
         prepared = self._split("train").unionByName(self._split("valid"))
-        test = self._split("test")
-        examples = backbone_examples(prepared, test, self.images, self.backbone(stats), self.preparation, self.settings)
-        stored = training.store_examples(examples, folder)
-        return training.fit(stored, LinearHead.for_examples(stored), folder, self.settings)
+        images = self.open_files or self.images
+        return backbone_examples(prepared, self._split("test"), images, self.backbone(stats), self.settings)
+
+    def _training(self, folder: str) -> _Summary:
+        run = self.training_run
+        return training.fit(run, LinearHead.for_examples(run.store_examples(self._examples)), self.settings)
 
     def _testing(self, folder: str) -> _Summary:
-        trained = self.folder_of("training")
-        examples = self._spark.read.schema(BACKBONE_EXAMPLES).parquet(f"{trained}/examples")
-        report = training.report_on_best_model(examples, LinearHead.for_examples(examples), trained, folder)
-        return examples.where("split = 'test'").count(), report.agg(F.avg("auc")).first()[0]
+        run = self.training_run
+        report = training.report_on_best_model(run, LinearHead.for_examples(run.examples()), self.settings, folder)
+        return run.examples().where("split = 'test'").count(), report.agg(F.avg("auc")).first()[0]

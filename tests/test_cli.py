@@ -35,6 +35,16 @@ def _write_manifest(path, patients):
     return path
 
 
+@pytest.fixture
+def tree(tiny_dir, tmp_path):
+    """The study's readable images as a folder of files."""
+    for row in rows_of(tiny_dir, "image_files"):
+        if row["image_path"] in rgb_pictures(tiny_dir):
+            (tmp_path / "tree" / row["image_path"]).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "tree" / row["image_path"]).write_bytes(row["file_bytes"])
+    return tmp_path / "tree"
+
+
 def test_prepare_splits_takes_policy_values_weights_and_seed(spark, tmp_path):
     options = "--blank 0.33 --uncertain no_finding=0 --uncertain 1 --weight a=1 --weight b=1 --seed 5 --single-file"
     _run("prepare-splits", _write_manifest(tmp_path / "train.csv", range(100)), tmp_path / "out", *options.split())
@@ -43,6 +53,15 @@ def test_prepare_splits_takes_policy_values_weights_and_seed(spark, tmp_path):
     assert {row[5:8] for row in one + other} == {(0, 1, 0.33)}
 
 
+def test_prepare_splits_refuses_swapped_label_columns(tmp_path):
+    manifest = _write_manifest(tmp_path / "train.csv", range(3))
+    text = manifest.read_text()
+    manifest.write_text(text.replace("Edema", "?").replace("Fracture", "Edema").replace("?", "Fracture"))
+    with pytest.raises(ValueError, match="column 11 of .*train.csv should be 'Edema', but is 'Fracture'"):
+        _run("prepare-splits", manifest, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_prepared_table_keeps_its_settings_for_later_deliveries(spark, tmp_path):
     manifest, monday, tuesday = (_write_manifest(tmp_path / f"{no}.csv", range(no, no + 3)) for no in (0, 2, 4))
     _run("merge-deliveries", monday, tmp_path / "table", "--create-from", manifest, "--weight", "all=1", "--blank", 0.5)
@@ -51,13 +70,9 @@ def test_a_prepared_table_keeps_its_settings_for_later_deliveries(spark, tmp_pat
 
 
 @pytest.mark.parametrize("mode", ["mean_of_stds", "pooled", "legacy"])
-def test_image_statistics_of_a_folder_of_files(tiny_dir, tmp_path, mode):
+def test_image_statistics_of_a_folder_of_files(tiny_dir, tree, tmp_path, mode):
     pictures = rgb_pictures(tiny_dir)
-    for row in rows_of(tiny_dir, "image_files"):
-        if row["image_path"] in pictures:
-            (tmp_path / "tree" / row["image_path"]).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / "tree" / row["image_path"]).write_bytes(row["file_bytes"])
-    _run("image-statistics", tmp_path / "tree", tmp_path / "out", "--limit", 40, "--std-mode", mode)
+    _run("image-statistics", tree, tmp_path / "out", "--limit", 40, "--std-mode", mode)
 
     first = [pictures[path] for path in sorted(rgb_pictures(tiny_dir, "xray/train/"))[:40]]
     means, stds = np.reshape(six_figures(first), (2, 3))
@@ -66,6 +81,18 @@ def test_image_statistics_of_a_folder_of_files(tiny_dir, tmp_path, mode):
     assert_close(np.loadtxt(tmp_path / "out/image_statistics.csv", delimiter=","), [*means, *expected])
 
 
+def test_jobs_over_a_folder_of_files(spark, tiny_dir, tree, tmp_path):
+    *manifests, network = _tables(tiny_dir, "train_manifest", "test_manifest", "frozen_network")
+    _run("extract-features", tree, network, tmp_path / "features", "--images-per-part", 70)
+    assert len(list(tmp_path.glob("features/*/features"))) == 2
+    assert by_path(read_features(spark, f"{tmp_path}/features")).keys() == rgb_pictures(tiny_dir).keys()
+
+    _run("open-listed", *manifests, tree, tmp_path / "listed")
+    _run("audit-images", *manifests, tree, tmp_path / "audit")
+    _run("study", *manifests, tree, network, tmp_path / "study", "--epochs", 1)
+    assert all(list(tmp_path.glob(name)) for name in ("listed/status=ok", "audit/_SUCCESS", "study/*/*/confusion"))
+
+
 def test_features_are_extracted_trained_on_and_tested(spark, tiny_dir, tmp_path):
     manifest, test = _tables(tiny_dir, "train_manifest", "test_manifest")
     features = tmp_path / "features"
@@ -74,7 +101,7 @@ def test_features_are_extracted_trained_on_and_tested(spark, tiny_dir, tmp_path)
     _run("train-head", manifest, test, features, tmp_path / "run", "--n-features", 32, *options.split())
     _run("test-report", tmp_path / "run/head", test, features, tmp_path / "again", "--n-features", 32)
     assert spark.read.parquet(f"{tmp_path}/run/history").count() == 2
-    first, again = (spark.read.parquet(f"{tmp_path}/{folder}/report").collect() for folder in ("run/test", "again"))
+    first, again = (spark.read.parquet(f"{tmp_path}/{name}/report").collect() for name in ("run/test/0*", "again"))
     assert {row.finding: row.auc for row in first} == {row.finding: row.auc for row in again}
 
 
@@ -97,7 +124,7 @@ def test_an_onnx_network_gives_features_and_carries_a_study(spark, tiny_dir, tmp
     ("command", "tables", "options", "written"),
     [
         ("update-statistics", "image_files", "", "image_statistics.csv"),
-        ("train-transfer", "train_manifest test_manifest image_files frozen_network", "--epochs 1", "test/confusion"),
+        ("train-transfer", "train_manifest test_manifest image_files frozen_network", "--epochs 1", "test/*/confusion"),
         ("train-network", "train_manifest test_manifest image_files", "--epochs 1", "model/*/model.npz"),
         ("study", "train_manifest test_manifest image_files frozen_network", "--stop-after splits", "*/*/valid.csv"),
         ("evaluate", "pass_outputs", "", "history"),
