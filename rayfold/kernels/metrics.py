@@ -55,3 +55,11 @@ def tally(targets: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
         "loss_sum": np.where(np.isnan(targets), 0, cross_entropy(targets, scores)).sum(-1),
         "wins": (n_positive * n_negative + lead) / 2,
     }
+
+
+def penalized_auc(counts: dict[str, np.ndarray]) -> np.ndarray:
+    """A tally's AUC as `rayfold.functions.scores.penalized_auc` defines it; NaN without cells."""
+    n = counts["n_positive"] + counts["n_negative"] + counts["n_soft"]
+    ties = counts["positives_at_one"] * (counts["n_soft"] + 1) + counts["negatives_at_zero"]
+    pairs = (counts["n_positive"] + 1) * (n - counts["n_positive"] + 1)
+    return (n + 2) / np.where(n, n, np.nan) * (counts["wins"] + ties / 2) / pairs

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.defaults import BATCH_SIZE, SEED
@@ -19,7 +19,7 @@ from rayfold.functions.scores import (
 )
 from rayfold.functions.vectors import is_unit_vector
 from rayfold.operators.batching import assign_batches
-from rayfold.operators.tallies import large_groups, tally_batches, tally_groups, to_cells
+from rayfold.operators.tallies import large_groups, measure_batches, tally_batches, tally_groups, to_cells
 from rayfold.runtime import task_count
 from rayfold.schema import BATCH_KEYS, PASS_KEYS, SLOT_KEYS
 
@@ -117,32 +117,11 @@ def evaluate_passes(outputs: DataFrame, by: Sequence[str] = PASS_KEYS) -> DataFr
     return epoch_metrics(batch_metrics(outputs, by), by)
 
 
-def measure_batches(batched: DataFrame, by: Sequence[str], batch_size: int) -> DataFrame:
-    """For the rows of `assign_batches`, each batch's `batch_size`, `n_cells`, `loss`, `auc` and `finding_aucs`.
-
-    A null target leaves its cell out, and each finding weighs as much as the cells that it has left. Figures
-    without cells are null.
-    """
-    keys = [*by, "batch_no", "batch_size"]
-    sized = batched.withColumn("batch_size", F.count("*").over(Window.partitionBy(*by, "batch_no")).cast("int"))
-    return (
-        tally_batches(sized, keys, batch_size)
-        .withColumn("finding_auc", penalized_auc())
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(n) AS n_cells"),
-            F.expr("try_divide(sum(loss_sum), sum(n)) AS loss"),
-            F.expr("try_divide(sum(finding_auc * n), sum(n)) AS auc"),
-            F.expr("sort_array(collect_list(struct(finding_no, finding_auc))).finding_auc AS finding_aucs"),
-        )
-    )
-
-
-def pass_mean(figure: Column) -> Column:
+def pass_mean(figure: str) -> Column:
     """The aggregate mean of a figure of `measure_batches`, by cells; a sum of decimals is alike in any order."""
-    total = F.sum((figure * F.col("n_cells")).try_cast("decimal(38, 18)")).cast("double")
-    mean = F.try_divide(total, F.sum(F.when(figure.isNotNull(), F.col("n_cells"))))
-    return F.when(F.isnan(F.max(figure)), F.max(figure)).otherwise(mean)
+    total = f"double(sum(try_cast({figure} * n_cells AS decimal(38, 18))))"
+    mean = f"try_divide({total}, sum(n_cells * int({figure} IS NOT NULL)))"
+    return F.expr(f"IF(isnan(max({figure})), double('NaN'), {mean})")
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
@@ -152,8 +131,8 @@ def evaluate(scored: DataFrame, by: Sequence[str], batch_size: int = BATCH_SIZE,
     validation passes. Scores play no part in the shuffle: groups that hold the same examples get the same batches.
     """
     batched = assign_batches(scored.where(is_unit_vector("scores")), batch_size, seed=seed, by=by)
-    batches = measure_batches(batched, by, batch_size).groupBy(*by)
-    figures = (pass_mean(F.col(name)).alias(name) for name in ("loss", "auc"))
+    batches = measure_batches(batched, by).groupBy(*by)
+    figures = (pass_mean(name).alias(name) for name in ("loss", "auc"))
     return batches.agg(F.sum("batch_size").alias("n_rows"), F.count("*").alias("n_batches"), *figures)
 
 

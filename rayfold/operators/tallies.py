@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from rayfold.functions.scores import bce_loss
 from rayfold.kernels import metrics
-from rayfold.kernels.arrays import to_matrix
+from rayfold.kernels.arrays import rebatched, to_matrix
 from rayfold.runtime import map_in_arrow, ship_package
 
 # The most rows of one group that a task ranks in memory (about 150 MB of working space).
@@ -91,20 +91,46 @@ def tally_bounded(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataF
     return tally_groups(rows, keys, most_rows > MAX_TASK_ROWS)
 
 
-def tally_batches(rows: DataFrame, keys: Sequence[str], batch_size: int | None = None) -> DataFrame:
+def tally_batches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The tally of each mini-batch, in which copies of a row (the same keys and `slot_no`) count once.
 
     One aggregation drops the copies and packs each batch, and tasks then rank many batches in one step.
-    Unless `batch_size` vouches for it, the bound on a batch is checked on `slot_no`, which Parquet answers
-    from its statistics; should it fail, the batches are sorted like any large group.
+    The bound on a batch is checked on `slot_no`, which Parquet answers from its statistics; only the batches
+    that break it are sorted like any large group.
     """
-    if batch_size is None:
-        are_small = rows.where(f"slot_no < 0 OR slot_no >= {MAX_PACKED_ROWS}").isEmpty()
-    else:
-        are_small = batch_size <= MAX_PACKED_ROWS
-    if not are_small:
-        return tally_groups(rows, keys, row_keys=["slot_no"])
+    oversized = rows.where(f"slot_no < 0 OR slot_no >= {MAX_PACKED_ROWS}").select(*keys)
+    if oversized.isEmpty():
+        return _tally_packed(rows, keys)
+    large, small = (rows.join(oversized.distinct(), list(keys), how) for how in ("left_semi", "left_anti"))
+    return _tally_packed(small, keys).unionByName(tally_groups(large, keys, row_keys=["slot_no"]))
 
+
+def measure_batches(batched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For the rows of `assign_batches`, each batch's `batch_size`, `n_cells`, `loss`, `auc` and `finding_aucs`.
+
+    A null target leaves its cell out, and each finding weighs as much as the cells that it has left. Figures
+    without cells are null.
+    """
+    keys = [*by, "batch_no"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in rebatched(batches, _BATCHES_PER_STEP):
+            counts = metrics.tally(*(_padded(step["slots"], name) for name in ("targets", "scores")))
+            n = counts["n_positive"] + counts["n_negative"] + counts["n_soft"]
+            aucs, n_cells = metrics.penalized_auc(counts), n.sum(axis=1)
+            sums = counts["loss_sum"].sum(axis=1), np.nansum(aucs * n, axis=1)
+            means = (pa.array(total / np.maximum(n_cells, 1), mask=n_cells == 0) for total in sums)
+            by_finding = pa.array(list(aucs), pa.list_(pa.float64()), from_pandas=True)
+            sizes = step["slots"].value_lengths(), n_cells
+            yield pa.record_batch([*step.select(keys).columns, *sizes, *means, by_finding], names=schema.names)
+
+    figures = "batch_size int, n_cells bigint, loss double, auc double, finding_aucs array<double>"
+    schema = StructType([*(batched.schema[key] for key in keys), *StructType.fromDDL(figures)])
+    packed = batched.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(slot_no, targets, scores))) AS slots"))
+    return map_in_arrow(packed, run, schema)
+
+
+def _tally_packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _BATCHES_PER_STEP):

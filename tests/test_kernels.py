@@ -72,11 +72,12 @@ def test_jitter_follows_its_definition(rgb, factors, hue, order):
 
 
 @given(cells)
-def test_tally_equals_a_count_of_all_pairs(pairs):
+def test_tally_and_penalized_auc_equal_a_count_of_all_pairs(pairs):
     targets, scores = np.array(pairs, float).T
     tally = metrics.tally(targets, scores)
     n_pairs = tally["n_positive"] * tally["n_negative"]
     assert tally["wins"] == pytest.approx((brute_force.auc(targets, scores) or 0) * n_pairs)
+    assert metrics.penalized_auc(tally) == pytest.approx(brute_force.penalized_auc(targets, scores))
 
 
 def test_extreme_logits_give_probabilities_and_a_finite_loss():
