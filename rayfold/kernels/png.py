@@ -40,6 +40,11 @@ def decode(files: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
         yield from (next(pictures[lines.shape]) if lines else None for lines in chunk)
 
 
+def is_complete(file: bytes | None) -> bool:
+    """Whether `decode` would give a picture. This skips the row filters, which cost the most."""
+    return _try_inflate(file) is not None
+
+
 def _try_inflate(file: bytes | None) -> _Scanlines | None:
     if not file or not file.startswith(_SIGNATURE):
         return None

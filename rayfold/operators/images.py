@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rayfold.functions.labels import pack_labels
 from rayfold.kernels.arrays import chunked
 from rayfold.operators.joins import find_hot_keys, fits_broadcast, keep_probably_wanted, keep_wanted, skew_join
-from rayfold.operators.pictures import SWAP_RED_AND_BLUE, map_pictures, path_and_picture
+from rayfold.operators.pictures import SWAP_RED_AND_BLUE, map_pictures, mark_readable, path_and_picture
 from rayfold.operators.transforms import RGB_PIXELS
 from rayfold.runtime import scanned_bytes, task_count
 from rayfold.schema import MANIFEST_COLUMNS
@@ -88,11 +88,6 @@ def _in_files(images: DataFrame, files: Sequence[str]) -> DataFrame:
     return images.where(source_file(images).isin(files))
 
 
-def mark_readable(images: DataFrame) -> DataFrame:
-    """Add `readable` and leave the pictures as they are stored."""
-    return map_pictures(images, lambda _: (), "", keep_picture=True).select(*images.columns, "readable")
-
-
 def decode_images(images: DataFrame) -> DataFrame:
     """Each file's stored pixels in the layout of Spark's image source, and its `status`: `ok` or `unreadable`."""
 
@@ -177,7 +172,7 @@ def audit_image_tree(manifest: DataFrame, files: DataFrame) -> DataFrame:
     than an outer join, so a path that is listed very often is counted before the shuffle.
     """
     sized = files if "n_bytes" in files.columns else files.selectExpr("*", "bigint(length(file_bytes)) AS n_bytes")
-    checked = map_pictures(path_and_picture(sized, "n_bytes"), lambda _: (), "").drop("source_height", "source_width")
+    checked = mark_readable(path_and_picture(sized, "n_bytes"), keep_picture=False)
     listings = manifest.where("image_path IS NOT NULL").select("image_path", F.lit(True).alias("listed"))
     problem = "CASE WHEN readable IS NULL THEN 'missing' WHEN NOT readable THEN 'unreadable' ELSE 'unlisted' END"
     return (

@@ -40,7 +40,6 @@ def map_picture_batches(
     *,
     using: Sequence[str] = (),
     keep_alpha: bool = False,
-    keep_picture: bool = False,
 ) -> DataFrame:
     """Replace the picture of each row by `readable`, `source_height`, `source_width` and computed `columns`.
 
@@ -48,7 +47,7 @@ def map_picture_batches(
     and gives one tuple per picture. Unreadable files keep their row, with nulls. All other columns pass
     through Python, which hides them from the optimizer: select and filter first.
     """
-    kept = [column for column in images.schema if keep_picture or column.name not in PICTURE_COLUMNS]
+    kept = [column for column in images.schema if column.name not in PICTURE_COLUMNS]
     added = StructType.fromDDL(f"readable boolean, source_height int, source_width int, {columns}".rstrip(", "))
     added_fields = to_arrow_schema(added)
     unreadable = (False, *[None] * (len(added) - 1))
@@ -81,6 +80,20 @@ def map_pictures(images: DataFrame, compute: Callable[..., Sequence], columns: s
     return map_picture_batches(images, partial(map, compute), columns, **options)
 
 
+def mark_readable(images: DataFrame, keep_picture: bool = True) -> DataFrame:
+    """Add `readable` without building any pixels. The pictures stay as they are stored, or are left out."""
+    kept = StructType([column for column in images.schema if keep_picture or column.name not in PICTURE_COLUMNS])
+    checks = {"file_bytes": png.is_complete, "pixels": bool}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            forms = checks.keys() & batch.column_names
+            passed = [[checks[name](value.as_py()) for value in batch[name]] for name in forms]
+            yield batch.select(kept.names).append_column("readable", pa.array(np.any(passed, axis=0)))
+
+    return map_in_arrow(images, run, StructType(list(kept)).add("readable", "boolean"))
+
+
 def path_and_picture(images: DataFrame, *others: str) -> DataFrame:
     """Only `image_path`, the columns that hold the picture, and the named others."""
     return images.select("image_path", *others, *(name for name in PICTURE_COLUMNS if name in images.columns))
