@@ -27,6 +27,7 @@ from rayfold.plans.images import extend_feature_table, open_listed_images
 from rayfold.plans.statistics import update_image_statistics, write_image_statistics
 from rayfold.plans.study import STAGES, Study
 from rayfold.queries import images, manifests, metrics, models, streams
+from rayfold.runtime import SESSION_SETTINGS
 from rayfold.schema import FINDINGS
 from rayfold.sources.features import read_features
 from rayfold.sources.images import for_decoding, open_listed_files, read_decoded_images, stream_image_table
@@ -54,7 +55,7 @@ _ROWS_SHOWN = 50
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show its summary."""
     args = _parser().parse_args(arguments)
-    summary = args.job(SparkSession.builder.appName("rayfold").getOrCreate(), args)
+    summary = args.job(SparkSession.builder.appName("rayfold").config(map=SESSION_SETTINGS).getOrCreate(), args)
     if summary is not None:
         summary.show(_ROWS_SHOWN, truncate=40)
 

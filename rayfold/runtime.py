@@ -20,6 +20,13 @@ from pyspark.sql.types import StructType
 
 from rayfold.sources import files
 
+# What the command line starts its sessions with. Noting the Python line behind every column expression costs
+# several calls into the JVM each, and iterative jobs reuse more generated classes than Spark keeps by default.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _UNKNOWN_SIZE = 2**63 - 1
 _shipped_to = weakref.WeakSet()

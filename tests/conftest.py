@@ -32,15 +32,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def study_dir() -> str:
+def data_root() -> Path:
+    """The folder that holds the realistic tables in their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def study_dir(data_root: Path) -> str:
     """A study of about a thousand images."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
+def tiny_dir(data_root: Path) -> str:
     """A study of about a hundred images."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
