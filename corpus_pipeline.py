@@ -4,6 +4,8 @@ Each stage is a function of `(spark, docs, sf_dir)` that works on all that the s
 last return rows of `docs` unchanged, with every column that came in. A stage that gets no rows returns none.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rayfold.llm import exact_dedup, language, mixing, near_dedup, queries
@@ -52,3 +54,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data_dir).write.parquet(args.output)

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from rayfold.llm.__main__ import main
 from rayfold.llm.frames import stored
 from tests.llm.corpora import odd_documents, prose, records, table, with_clashing_columns
 
@@ -26,3 +27,8 @@ def test_each_stage_carries_out_its_decisions(spark):
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, "documents", []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["document_languages", tiny_dir, str(tmp_path / "languages")])
+    assert spark.read.parquet(str(tmp_path / "languages")).count() == 200
