@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rayfold.functions.draws import uniform
 from rayfold.operators.joins import skew_join
-from rayfold.runtime import work_folder
+from rayfold.runtime import scanned_bytes, work_folder
 from rayfold.sources.tables import store
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -26,7 +26,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a table that is too small for its scan to use every core. A larger one stays where it is read."""
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_bytes = scanned_bytes(rows)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     if _TEXT_BYTES_PER_TASK < n_bytes < n_cores * _SCAN_BYTES_PER_TASK:
         return rows.repartition(min(n_cores, n_bytes // _TEXT_BYTES_PER_TASK + 1), key)

@@ -22,7 +22,6 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -81,7 +80,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = 1 << 30, in
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_system, path in map(_locate, batch["path"].to_pylist()):
+            for file_system, path in map(files.locate_in_task, batch["path"].to_pylist()):
                 if not file_system.get_file_info(path).is_file:
                     file_system.move(f"{path}.open", path)
             yield batch
@@ -107,16 +106,9 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return map_in_arrow(listed, read, from_arrow_schema(_CHUNKS))
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _fill_archive(uri: str, records: Iterable[Iterator[dict]], file_bytes: int) -> int:
     """Take records until the file is full, and return their number."""
-    file_system, path = _locate(uri)
+    file_system, path = files.locate_in_task(uri)
     file_system.create_dir(posixpath.dirname(path))
     n_records = 0
     with file_system.open_output_stream(path, compression=None, buffer_size=CHUNK_BYTES) as file:
@@ -145,7 +137,7 @@ def _record_bytes(chunks: Iterator[dict]) -> Iterator[bytes]:
 
 
 def _read_archive(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    file_system, path = _locate(uri)
+    file_system, path = files.locate_in_task(uri)
     try:
         with io.BufferedReader(file_system.open_input_stream(path, compression=None), CHUNK_BYTES) as file:
             stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(b"\x1f\x8b") else file
