@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rayfold.kernels.arrays import rebatched, to_matrix
-from rayfold.llm.frames import hashed_sample, stored
+from rayfold.llm.frames import attach, hashed_sample, stored
 from rayfold.llm.multi_index import Codebooks
 from rayfold.llm.text_arrays import offsets_of
 from rayfold.runtime import map_in_arrow, task_count, tasks_for
@@ -25,10 +25,11 @@ from rayfold.runtime import map_in_arrow, task_count, tasks_for
 ENTRIES_PER_CELL = 16
 MAX_CENTROIDS = 1024
 
-# A task reranks about so many entries for so many queries at a time.
+# A task reranks at most about so many entries for so many queries at a time.
 BLOCK_ENTRIES = 8192
 BLOCK_QUERIES = 1024
 
+_ENTRIES_WORTH_A_BLOCK = 512
 _QUERIES_PER_TASK = 64
 _MATCHES = "query_id bigint, vec_id bigint, score double, cell bigint"
 
@@ -98,7 +99,8 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768) -> MultiIndex:
     occupied = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.n_cells, np.int64)
     sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()
-    directory = Directory(codebooks, offsets_of(sizes), BLOCK_ENTRIES)
+    even_share = n_entries // tasks_for(embeddings.sparkSession, n_entries, _ENTRIES_WORTH_A_BLOCK) + 1
+    directory = Directory(codebooks, offsets_of(sizes), min(even_share, BLOCK_ENTRIES))
 
     extents = occupied.append_column("before", pa.array(directory.entries_before[occupied["cell"].to_numpy()]))
     located = entries.join(F.broadcast(embeddings.sparkSession.createDataFrame(extents)), "cell")
@@ -125,7 +127,7 @@ def candidates_for_recall(
     About `n_trials` of the queries are searched by brute force, and each true neighbour is placed in its query's walk.
     """
     queries = _queries(index, queries)
-    trials = hashed_sample(queries, "embedding", queries.count(), n_trials)
+    trials = hashed_sample(queries, "query_id", queries.count(), n_trials)
     truth = _search(index, trials, k, index.n_entries).groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
     shared = queries.sparkSession.sparkContext.broadcast(index.directory)
 
@@ -158,7 +160,6 @@ def _vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _search(index: MultiIndex, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
     spark = queries.sparkSession
-    n_queries = queries.count()
     shared = spark.sparkContext.broadcast(index.directory)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +174,17 @@ def _search(index: MultiIndex, queries: DataFrame, k: int, n_candidates: int) ->
     def rerank(visits: pa.Table, entries: pa.Table) -> pa.Table:
         return _rerank(visits, entries, k)
 
-    dealt = queries.repartition(tasks_for(spark, n_queries, _QUERIES_PER_TASK), "query_id")
+    dealt = queries.repartition(tasks_for(spark, queries.count(), _QUERIES_PER_TASK), "query_id")
     visits = map_in_arrow(dealt, probe, dealt.selectExpr("*", "0L AS block", "NULL::array<int> AS cells").schema)
-    n_waves = n_queries // BLOCK_QUERIES + 1
-    visits = visits.withColumn("wave", F.pmod(F.hash("query_id"), F.lit(n_waves)))
-    entries = index.entries.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(n_waves - 1))))
-    visits, entries = (side.repartition(task_count(spark), "block", "wave") for side in (visits, entries))
-    matches = visits.groupBy("block", "wave").cogroup(entries.groupBy("block", "wave")).applyInArrow(rerank, _MATCHES)
+    visits = stored(visits, "visits")
+
+    # A block meets its visitors in waves, and is copied once for each.
+    waves = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_waves"))
+    visits = attach(visits, waves, "block").withColumn("wave", F.pmod(F.hash("query_id"), "n_waves"))
+    entries = attach(index.entries, waves, "block").withColumn("wave", F.expr("explode(sequence(0, n_waves - 1))"))
+    meeting = ("block", "wave")
+    visits, entries = (side.drop("n_waves").repartition(task_count(spark), *meeting) for side in (visits, entries))
+    matches = visits.groupBy(*meeting).cogroup(entries.groupBy(*meeting)).applyInArrow(rerank, _MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return matches.select("query_id", rank, "vec_id", "score", "cell").where(F.col("rank") <= k)
 
