@@ -5,20 +5,24 @@ Tokens are summed into cells of source, language and topic. Iterative proportion
 above 1 counting as 1. Each document is then drawn with the probability of its cell, at most once.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rayfold.functions.draws import draw_key, uniform
 from rayfold.llm.documents import whole_text
-from rayfold.llm.frames import attach, broadcast_if_small, is_small, stored
+from rayfold.llm.frames import attach, is_small, most_frequent, stored
 from rayfold.llm.topics import topic_of
 
 DIMENSIONS = ("source", "lang", "topic")
 
+# Where the cells are too many to broadcast, this many of the fullest still are.
+MAX_HOT_CELLS = 20_000
+
 _SWEEPS_PER_CHECK = 4
 
 # The rate of cells that are to be taken whole, whatever the other dimensions would like.
@@ -66,14 +70,15 @@ def profile_documents(docs: DataFrame, *carried: Column | str, seed: int = 0) ->
 
 
 def calibrate(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """One row per cell: its three dimensions, `tokens`, sampling `probability`, and the `misfit` that remains.
+    """One row per cell: its dimensions, `n_documents`, `tokens`, sampling `probability`, and remaining `misfit`.
 
     The misfit is the largest relative gap between one of the cell's marginals and its target. It stays above the
     tolerance only if the targets contradict each other; the topics then fit best, being raked last.
     """
-    cells = stored(profiles.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    sums = profiles.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_documents"))
+    cells = stored(sums, "cells")
     margins = _Margins(is_small(cells))
-    cells = margins.settle(_with_targets(margins.gather(cells), mixture))
+    cells = _with_targets(margins.gather(cells), mixture, margins)
     for _ in range(0, max(mixture.max_sweeps, 1), _SWEEPS_PER_CHECK):
         for dimension in DIMENSIONS * _SWEEPS_PER_CHECK:
             factor = F.nvl(F.try_divide(f"{dimension}_target", "expected"), F.lit(0.0))
@@ -82,7 +87,7 @@ def calibrate(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         cells = margins.settle(_with_misfit(cells, margins))
         if cells.where(F.col("misfit") > mixture.tolerance).isEmpty():
             break
-    return cells.select(*DIMENSIONS, "tokens", _probability().alias("probability"), "misfit")
+    return cells.select(*DIMENSIONS, "n_documents", "tokens", _probability().alias("probability"), "misfit")
 
 
 def sample_mixture(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -91,10 +96,9 @@ def sample_mixture(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFra
     A null source or language is a value like any other. A document without tokens has the probability of its
     cell, which is 0 if its source, language or topic has no tokens at all. No rows give no rows.
     """
-    cell = F.struct(*DIMENSIONS)
-    probabilities = calibrate(profiles, mixture).select(*DIMENSIONS, "probability")
-    by_cell = broadcast_if_small(probabilities).select(cell.alias("cell"), "probability")
-    drawn = profiles.drop("probability").withColumn("cell", cell).join(by_cell, "cell", "left").drop("cell")
+    cell = F.md5(F.to_json(F.struct(*DIMENSIONS)))
+    cells = calibrate(profiles, mixture).select(cell.alias("cell"), "n_documents", "probability")
+    drawn = _join_cells(profiles.drop("probability").withColumn("cell", cell), cells).drop("cell")
     return drawn.withColumn("selected", F.col("draw") < F.col("probability"))
 
 
@@ -125,6 +129,17 @@ class _Margins:
         return attach(cells.drop(name), sums, "level").drop("level")
 
 
+def _join_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each row's `probability`. Rows that get it by broadcast go through any shuffle under a key of their own."""
+    if is_small(cells):
+        return rows.join(F.broadcast(cells.drop("n_documents")), "cell", "left")
+    hot = most_frequent(cells, F.col("n_documents"), MAX_HOT_CELLS).selectExpr("cell", "probability AS if_hot")
+    scattered = F.nvl2("if_hot", F.col("draw").cast("string"), "cell")
+    rows = rows.join(F.broadcast(hot), "cell", "left").withColumn("cell", scattered)
+    joined = rows.join(cells.drop("n_documents"), "cell", "left")
+    return joined.withColumn("probability", F.nvl("if_hot", "probability")).drop("if_hot")
+
+
 def _probability() -> Column:
     return F.least("rate", F.lit(1.0))
 
@@ -135,40 +150,43 @@ def _listed_weight(dimension: str, weights: Mapping[str | None, float]) -> Colum
     return F.nvl2(dimension, F.nvl(by_name[F.col(dimension)], F.lit(0.0)), F.lit(float(weights.get(None, 0))))
 
 
-def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
+def _with_targets(cells: DataFrame, mixture: Mixture, margins: _Margins) -> DataFrame:
     """Add the tokens that each of a cell's three marginals should have, and the `rate` to start from."""
     targets = {dimension: getattr(mixture, dimension) for dimension in DIMENSIONS}
     listed = {name: _listed_weight(name, target) for name, target in targets.items() if isinstance(target, Mapping)}
     is_wanted = F.array_min(F.array(F.lit(1.0), *listed.values())) > 0
-    with_targets = cells.withColumn("rate", F.when(is_wanted, mixture.token_share).otherwise(0.0))
-    for dimension, target in targets.items():
-        levels = cells.where(is_wanted & (F.col("tokens") > 0)).groupBy(dimension).agg(F.sum("tokens").alias("supply"))
-        weight = listed[dimension] if dimension in listed else F.pow("supply", F.lit(float(target)))
-        quotas = _fill_quotas(levels.withColumn("weight", weight), dimension, mixture.token_share)
-        joined = with_targets.withColumn("level", F.struct(dimension)).join(quotas, "level", "left")
-        is_taken_whole = is_wanted & (F.col("quota") >= F.col("supply") * (1 - 1e-12))
-        changes = {
-            f"{dimension}_target": F.nvl("quota", F.lit(0.0)),
-            "rate": F.when(is_taken_whole, _MAX_RATE).otherwise(F.col("rate")),
-        }
-        with_targets = joined.withColumns(changes).drop("level", "quota", "supply")
-    return with_targets
-
-
-def _fill_quotas(levels: DataFrame, dimension: str, token_share: float) -> DataFrame:
-    """Share the sample among a dimension's values by `weight`, giving none more than its `supply`.
-
-    Values run dry in the order of supply per weight. Supposing that all before a given one do yields the tokens
-    per weight that are left for the others, and the largest such figure is the true one.
+    for name, target in targets.items():
+        cells = margins.add(cells, name, f"{name}_supply", F.when(is_wanted, F.col("tokens")).otherwise(0))
+        weight = listed[name] if name in listed else F.pow(f"{name}_supply", F.lit(float(target)))
+        cells = cells.withColumn(f"{name}_weight", weight)
+    cells = margins.settle(cells).withColumn("rate", F.when(is_wanted, mixture.token_share).otherwise(0.0))
+
+    for name, scale in _tokens_per_weight(cells.where("rate > 0 AND tokens > 0"), mixture.token_share).items():
+        supply, quota = F.col(f"{name}_supply"), F.col(f"{name}_weight") * scale
+        rate = F.when(is_wanted & (quota >= supply * (1 - 1e-12)), _MAX_RATE).otherwise(F.col("rate"))
+        cells = cells.withColumns({f"{name}_target": F.least(supply, quota), "rate": rate})
+    return cells.select(*DIMENSIONS, "n_documents", "tokens", "rate", *(f"{name}_target" for name in DIMENSIONS))
+
+
+def _tokens_per_weight(cells: DataFrame, token_share: float) -> dict[str, float]:
+    """For each dimension, the tokens per weight at which its values fill the sample, none giving more than it has.
+
+    The values that a figure would drain leave the rest of the sample to the others, which raises the figure. That is
+    repeated until no further value runs dry.
     """
-    by_depth = Window.orderBy(F.col("supply") / F.col("weight"), dimension)
-    everything = by_depth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = by_depth.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tokens_left = F.sum("supply").over(everything) * token_share - F.sum("supply").over(so_far) + F.col("supply")
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
-    quota = F.least(F.col("supply").cast("double"), F.col("weight") * F.max("per_weight").over(everything))
-    supposed = levels.withColumn("per_weight", tokens_left / weight_left)
-    return supposed.select(F.struct(dimension).alias("level"), "supply", quota.alias("quota"))
+
+    def raised(dimension: str, scale: float) -> Column:
+        supply, weight, tokens = F.col(f"{dimension}_supply"), F.col(f"{dimension}_weight"), F.col("tokens")
+        is_dry = supply <= weight * scale
+        tokens_left = F.sum(tokens) * token_share - F.sum(F.when(is_dry, tokens).otherwise(0))
+        weight_left = F.sum(F.when(~is_dry, weight * tokens / supply))
+        return F.greatest(tokens_left / weight_left, F.lit(scale)).alias(dimension)
+
+    scales = dict.fromkeys(DIMENSIONS, 0.0)
+    while True:
+        earlier, scales = scales, cells.agg(*starmap(raised, scales.items())).first().asDict()
+        if all(math.isclose(earlier[name], scales[name], rel_tol=1e-12) for name in DIMENSIONS):
+            return scales
 
 
 def _with_misfit(cells: DataFrame, margins: _Margins) -> DataFrame:
