@@ -34,4 +34,5 @@ def stream_table(
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return it as read from there, so that later steps never compute it again."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
