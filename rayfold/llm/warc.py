@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rayfold.llm.documents import keep_once
 from rayfold.llm.frames import attach, stored
 from rayfold.llm.warc_files import CHUNK_BYTES, write_archives
+from rayfold.operators.joins import keep_wanted
 
 # The standard's name for revisits of an equal payload, and the extension field that holds a page's id.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,9 +75,10 @@ def list_pages(chunks: DataFrame) -> DataFrame:
     records = stored(records, "records")
     responses = records.where("record_type = 'response'")
     payload = ("payload_bytes", "payload_digest")
-    originals = responses.selectExpr("record_id AS response_id", "page_id AS refers_to", *payload).distinct()
-    revisits = attach(records.where("record_type = 'revisit'").drop(*payload), originals, "response_id", "left")
-    pages = responses.unionByName(revisits, allowMissingColumns=True)
+    revisits = records.where("record_type = 'revisit'").drop(*payload)
+    originals = responses.selectExpr("record_id AS response_id", "page_id AS refers_to", *payload)
+    revisited = stored(keep_wanted(originals, revisits.select("response_id").distinct()).distinct(), "revisited")
+    pages = responses.unionByName(attach(revisits, revisited, "response_id", "left"), allowMissingColumns=True)
     is_intact = F.nvl(F.concat(F.lit("sha1:"), "payload_digest") == F.col("declared_digest"), F.lit(False))
     return pages.select("page_id", *payload, "record_type", "refers_to", is_intact.alias("is_intact"))
 
