@@ -25,6 +25,9 @@ MAX_HOT_CELLS = 20_000
 
 _SWEEPS_PER_CHECK = 4
 
+# Contradictory targets are given up once no probability moves by more than this share of the tolerance.
+_STALLED = 0.1
+
 # The rate of cells that are to be taken whole, whatever the other dimensions would like.
 _MAX_RATE = 1e9
 
@@ -73,19 +76,21 @@ def calibrate(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """One row per cell: its dimensions, `n_documents`, `tokens`, sampling `probability`, and remaining `misfit`.
 
     The misfit is the largest relative gap between one of the cell's marginals and its target. It stays above the
-    tolerance only if the targets contradict each other; the topics then fit best, being raked last.
+    tolerance only if the targets contradict each other; the sources then fit best, being raked last.
     """
     sums = profiles.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_documents"))
     cells = stored(sums, "cells")
     margins = _Margins(is_small(cells))
     cells = _with_targets(margins.gather(cells), mixture, margins)
     for _ in range(0, max(mixture.max_sweeps, 1), _SWEEPS_PER_CHECK):
-        for dimension in DIMENSIONS * _SWEEPS_PER_CHECK:
+        cells = cells.withColumn("earlier", _probability())
+        for dimension in DIMENSIONS[::-1] * _SWEEPS_PER_CHECK:
             factor = F.nvl(F.try_divide(f"{dimension}_target", "expected"), F.lit(0.0))
             cells = margins.add(cells, dimension, "expected", F.col("tokens") * _probability())
             cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
         cells = margins.settle(_with_misfit(cells, margins))
-        if cells.where(F.col("misfit") > mixture.tolerance).isEmpty():
+        misfit, movement = cells.agg(F.max("misfit"), F.max(F.abs(_probability() - F.col("earlier")))).first()
+        if misfit is None or misfit <= mixture.tolerance or movement <= mixture.tolerance * _STALLED:
             break
     return cells.select(*DIMENSIONS, "n_documents", "tokens", _probability().alias("probability"), "misfit")
 
