@@ -31,10 +31,13 @@ from rayfold.runtime import map_in_arrow, task_count
 from rayfold.sources import files
 from rayfold.sources.tables import store
 
-CHUNK_BYTES = 1 << 20
+# Small enough that Spark can hold its usual batches of thousands of rows.
+CHUNK_BYTES = 64 << 10
+
 MAX_HEADER_BYTES = 4 << 20
 
 _BATCH_BYTES = 8 << 20
+_BUFFER_BYTES = 1 << 20
 _HEADER_COST = 1024
 _GZIP_LEVEL = 4
 _END_OF_RECORD = b"\r\n\r\n"
@@ -111,7 +114,7 @@ def _fill_archive(uri: str, records: Iterable[Iterator[dict]], file_bytes: int)
     file_system, path = files.locate_in_task(uri)
     file_system.create_dir(posixpath.dirname(path))
     n_records = 0
-    with file_system.open_output_stream(path, compression=None, buffer_size=CHUNK_BYTES) as file:
+    with file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as file:
         for chunks in records:
             with gzip.GzipFile("", "wb", _GZIP_LEVEL, file, mtime=0) as member:
                 member.writelines(_record_bytes(chunks))
@@ -139,7 +142,7 @@ def _record_bytes(chunks: Iterator[dict]) -> Iterator[bytes]:
 def _read_archive(uri: str, chunk_bytes: int) -> Iterator[dict]:
     file_system, path = files.locate_in_task(uri)
     try:
-        with io.BufferedReader(file_system.open_input_stream(path, compression=None), CHUNK_BYTES) as file:
+        with io.BufferedReader(file_system.open_input_stream(path, compression=None), _BUFFER_BYTES) as file:
             stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(b"\x1f\x8b") else file
             while line := stream.readline(MAX_HEADER_BYTES):
                 if line.startswith(b"WARC/"):
