@@ -14,7 +14,7 @@ from rayfold.plans.images import extend_feature_table
 from rayfold.queries import images
 from rayfold.schema import FINDINGS
 from rayfold.sources.features import read_features
-from rayfold.sources.images import read_image_table, read_image_table_in_parts
+from rayfold.sources.images import read_image_table
 from rayfold.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import rgb_pictures
@@ -207,14 +207,17 @@ def test_feature_extraction_goes_on_after_a_stop(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "image_files")
     features = f"{tmp_path}/features"
     files.repartition(4).write.parquet(f"{tmp_path}/my data/image_files.parquet")
-    parts = list(read_image_table_in_parts(spark, f"{tmp_path}/my data", files_per_part=3))
+    images = read_image_table(spark, f"{tmp_path}/my data")
+
+    def failing_after_one_part(pictures):
+        return 1 / 0 if (tmp_path / "features/_committed").exists() else np.ones((len(pictures), 1))
 
-    extend_feature_table(parts[:1], lambda pictures: np.ones((len(pictures), 1)), features)
     with pytest.raises(PythonException):
-        extend_feature_table(parts, lambda pictures: 1 / 0, features)
-    extend_feature_table(parts, lambda pictures: np.full((len(pictures), 1), 2), features)
+        extend_feature_table(images, failing_after_one_part, features, images_per_part=files.count() // 3)
+    first_part = by_path(read_features(spark, features))
+    assert 0 < len(first_part) < len(rgb_pictures(awkward_dir))
+    extend_feature_table(images, lambda pictures: np.full((len(pictures), 1), 2), features)
 
-    first_part = by_path(parts[0])
     for row, _ in _with_sources(read_features(spark, features), awkward_dir):
         assert row["features"] == [1 if row["image_path"] in first_part else 2]
     unreadable = by_path(files).keys() - rgb_pictures(awkward_dir).keys()
