@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.llm.byte_grams import UNITS_PER_BIT, count_grams, gram_windows
@@ -13,11 +13,13 @@ from rayfold.llm.documents import UNDETERMINED, whole_text
 from rayfold.llm.frames import attach, broadcast_if_small, most_frequent, stored
 from rayfold.llm.kneser_ney import estimate_model, gram_probabilities
 from rayfold.llm.text_arrays import groups_of, offsets_of
+from rayfold.operators.ordered import running_sums
 from rayfold.runtime import map_in_arrow
 
 # Quantiles are read from a histogram of all documents with this many bins per bit of cross-entropy.
 BINS_PER_BIT = 10_000
 
+_BLOCK_BITS = 6
 _ROW = ("row_no", "doc_id", "lang", "trusted")
 _STRETCHES = "row_no long, doc_id long, lang string, trusted boolean, n_symbols long, cost long, rare array<long>"
 
@@ -72,9 +74,9 @@ def threshold_by_language(scores: DataFrame, keep_quantile: float = 0.9) -> Data
         raise ValueError(f"the quantile must lie in (0, 1], not {keep_quantile}")
     scores = stored(scores.drop("max_perplexity", "kept"), "perplexities")
     histogram = scores.groupBy("lang", (F.floor(F.log2("perplexity") * BINS_PER_BIT) + 1).alias("edge")).count()
-    language = Window.partitionBy("lang")
-    share_so_far = F.sum("count").over(language.orderBy("edge")) / F.sum("count").over(language)
-    wide_enough = histogram.withColumn("share", share_so_far).where(F.col("share") >= keep_quantile)
+    summed = running_sums(histogram, ["lang"], F.shiftright("edge", _BLOCK_BITS), ["edge"], {"n_so_far": "count"})
+    sizes = broadcast_if_small(scores.groupBy("lang").agg(F.count("*").alias("n_documents")))
+    wide_enough = summed.join(sizes, "lang").where(F.col("n_so_far") / F.col("n_documents") >= keep_quantile)
     thresholds = wide_enough.groupBy("lang").agg(F.pow(2, F.min("edge") / BINS_PER_BIT).alias("max_perplexity"))
     judged = attach(scores, stored(thresholds, "thresholds"), "lang")
     return judged.select(*scores.columns, "max_perplexity", F.expr("perplexity <= max_perplexity AS kept"))
