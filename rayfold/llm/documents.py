@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rayfold.llm.frames import broadcast_if_small, unused_name
+from rayfold.llm.listed import join_listed
 
 # The language code of a text whose language is not known.
 UNDETERMINED = "und"
@@ -34,13 +34,13 @@ def is_held_out(n_folds: int, fold_no: int) -> Column:
 def keep_once(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """One row for each key that is kept, given `verdicts` with the `key` and `kept` of every row.
 
-    Only the keys that go are joined, so the rows stay where they are read while those are few. Of several
-    rows with a kept key, the first by the JSON form of all columns stays.
+    Only the keys that go or repeat are joined, so all other rows stay where they are read. Of several rows with a
+    kept key, the first by the JSON form of all columns stays.
     """
-    name = unused_name(rows, "dropped_key")
-    dropped = broadcast_if_small(verdicts.where(~F.col("kept")).select(F.col("key").alias(name)))
-    kept = rows.join(dropped, key == F.col(name), "left_anti")
-    if verdicts.where("kept").groupBy("key").count().where("count > 1").isEmpty():
-        return kept
-    packed = kept.select(key.alias("key"), F.struct("*").alias("row"))
-    return packed.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    dropped = verdicts.where("NOT kept").select("key")
+    repeated = verdicts.where("kept").groupBy("key").count().where("count > 1").select("key")
+    if repeated.isEmpty():
+        return join_listed(rows, key, dropped, "left_anti")
+    repeats = join_listed(rows, key, repeated).select(key.alias("key"), F.struct("*").alias("row"))
+    firsts = repeats.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return join_listed(rows, key, dropped.union(repeated), "left_anti").union(firsts)

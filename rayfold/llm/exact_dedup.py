@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.llm.documents import document_key, keep_once, whole_text
-from rayfold.llm.frames import attach, broadcast_if_small, stored
+from rayfold.llm.frames import attach, stored
+from rayfold.llm.listed import join_listed
 from rayfold.runtime import task_count
 
 # Entries are merged only if their digest and a second, independent hash of the text both agree.
@@ -99,7 +100,7 @@ def _exchange_and_merge(runs: DataFrame, n_runs: int) -> DataFrame:
 
 
 def _compare_texts(docs: DataFrame, normalise: Callable[[Column], Column], copies: DataFrame) -> None:
-    texts = docs.select(document_key().alias("key"), "text").join(broadcast_if_small(copies.distinct()), "key")
+    texts = join_listed(docs.select(document_key().alias("key"), "text"), F.col("key"), copies.distinct())
     variants = texts.select("content", normalise(whole_text())).distinct()
     if clash := variants.groupBy("content").count().where("count > 1").first():
         raise ValueError(f"different texts share the digest {clash.content.digest.hex()} and its witness")

@@ -12,6 +12,7 @@ from rayfold.llm.byte_grams import UNITS_PER_BIT, count_grams, gram_windows
 from rayfold.llm.documents import UNDETERMINED, whole_text
 from rayfold.llm.frames import attach, broadcast_if_small, most_frequent, stored
 from rayfold.llm.kneser_ney import estimate_model, gram_probabilities
+from rayfold.llm.listed import join_listed
 from rayfold.llm.text_arrays import groups_of, offsets_of
 from rayfold.operators.ordered import running_sums
 from rayfold.runtime import map_in_arrow
@@ -20,8 +21,8 @@ from rayfold.runtime import map_in_arrow
 BINS_PER_BIT = 10_000
 
 _BLOCK_BITS = 6
-_ROW = ("row_no", "doc_id", "lang", "trusted")
-_STRETCHES = "row_no long, doc_id long, lang string, trusted boolean, n_symbols long, cost long, rare array<long>"
+_ROW = ("row_no", "doc_id", "lang")
+_STRETCHES = "row_no long, doc_id long, lang string, n_symbols long, cost long, rare array<long>"
 
 
 def score_perplexity(
@@ -37,11 +38,11 @@ def score_perplexity(
     The grams of the corpus get their costs by joins with the model. Up to `max_hot_grams` of the most frequent,
     which would be the hot keys of a join with the documents, go to every task. All others are joined in shards.
     """
-    trusted = broadcast_if_small(trusted_ids.select("doc_id").distinct()).withColumn("trusted", F.lit(True))
+    trusted_ids = stored(trusted_ids.select(F.col("doc_id").cast("bigint")).distinct(), "trusted-ids")
     lang = F.nvl(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
-    texts = docs.select(F.col("doc_id").cast("bigint"), lang, "text").join(trusted, "doc_id", "left").fillna(False)
+    texts = docs.select(F.col("doc_id").cast("bigint"), lang, "text")
 
-    by_trust = count_grams(texts, order, ["lang", "trusted"]).groupBy("lang", "gram")
+    by_trust = count_grams(_with_trust(texts, trusted_ids), order, ["lang", "trusted"]).groupBy("lang", "gram")
     counts = by_trust.agg(F.sum("count").alias("count"), F.expr("sum(count) FILTER (WHERE trusted) AS trusted_count"))
     counts = stored(counts, "gram-counts")
     model = estimate_model(counts.selectExpr("lang", "gram", "trusted_count AS count").dropna(), order)
@@ -52,11 +53,12 @@ def score_perplexity(
     hot_grams = most_frequent(costs, F.col("count"), max_hot_grams)
     stretches = stored(_cost_hot_grams(texts, hot_grams, order), "hot-costs")
     rare = stretches.select("row_no", "lang", F.explode("rare").alias("gram")).join(costs, ["lang", "gram"])
-    parts = stretches.drop("rare").unionByName(rare.select("row_no", "cost"), allowMissingColumns=True)
+    hot = _with_trust(stretches.drop("rare"), trusted_ids)
+    parts = hot.unionByName(rare.select("row_no", "cost"), allowMissingColumns=True)
     return (
         parts.groupBy("row_no")
         .agg(
-            *(F.max(name).alias(name) for name in _ROW[1:]),
+            *(F.max(name).alias(name) for name in (*_ROW[1:], "trusted")),
             F.sum("n_symbols").alias("n_symbols"),
             F.pow(2, F.sum("cost") / F.sum("n_symbols") / UNITS_PER_BIT).alias("perplexity"),
         )
@@ -82,6 +84,10 @@ def threshold_by_language(scores: DataFrame, keep_quantile: float = 0.9) -> Data
     return judged.select(*scores.columns, "max_perplexity", F.expr("perplexity <= max_perplexity AS kept"))
 
 
+def _with_trust(rows: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    return join_listed(rows, F.col("doc_id"), trusted_ids.withColumn("trusted", F.lit(True)), "left").fillna(False)
+
+
 def _cost_hot_grams(texts: DataFrame, hot_grams: DataFrame, order: int) -> DataFrame:
     """For each bounded stretch of each text, the summed `cost` of its hot grams and a list of the `rare` others."""
     hot_costs = hot_grams.select("lang", "gram", "cost").toArrow().to_pandas().set_index("gram")

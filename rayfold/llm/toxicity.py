@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.llm.documents import whole_text
-from rayfold.llm.frames import broadcast_if_small, most_frequent, stored
+from rayfold.llm.frames import most_frequent, stored
+from rayfold.llm.listed import join_listed
 from rayfold.llm.segments import high_segments
 from rayfold.llm.text_arrays import from_bytes, offsets_of, portions, to_bytes
 from rayfold.runtime import ship_package
@@ -132,12 +133,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, scoring: Scoring =
     document would otherwise make all of its words look toxic. Without examples of both classes no term scores, and
     every text gets the same probability.
     """
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    texts = docs.select("doc_id", "text")
-    labelled = texts.join(broadcast_if_small(known), "doc_id").select("doc_id", "toxic", _words().alias("words"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    known = labels.where("toxic IN (0, 1)").groupBy(doc_id).agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    texts = docs.select(doc_id, "text")
+    labelled = join_listed(texts, F.col("doc_id"), known).select("doc_id", "toxic", _words().alias("words"))
     originals = labelled.groupBy(_least_shingle().alias("shingle"), "toxic").agg(F.min("doc_id").alias("doc_id"))
     fold = F.pmod(F.hash("shingle"), F.lit(N_FOLDS)).alias("fold")
-    examples = texts.join(broadcast_if_small(stored(originals.select("doc_id", "toxic", fold), "examples")), "doc_id")
+    examples = join_listed(texts, F.col("doc_id"), stored(originals.select("doc_id", "toxic", fold), "examples"))
 
     lexicon = _learn_lexicon(examples, scoring)
     scans = examples.select("toxic", _scan(examples, lexicon, F.col("fold")).alias("scan")).select("toxic", "scan.*")

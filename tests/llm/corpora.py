@@ -14,9 +14,9 @@ from rayfold.runtime import small_frame
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "key kept dropped_key row guess score digest content fingerprint component topic draw probability selected cell "
+    "key kept listed_key row guess score digest content fingerprint component topic draw probability selected cell "
     "document count gram trusted toxic fold words scan start length offset host path rule verdict payload block "
-    "with.dot `quoted"
+    "word word_no with.dot `quoted"
 ).split()
 
 ODD_TEXTS = [
