@@ -34,7 +34,8 @@ def find_exact_duplicates(
 
     Texts are equal if they are identical once normalised; a null text is empty. Of equal texts the one with the
     most code points stays, and among those the smallest `doc_id`, null ids coming last. Rows that agree in id and
-    text are each reported and counted, and share their verdict. No rows give no rows.
+    text are each reported and counted, and share their verdict. No rows give no rows. Texts of any length are
+    compared whole, and other columns are ignored whatever their names.
 
     Only digests are shuffled to find the groups. The texts of each group are then compared byte for byte, so
     that not even a collision of both hashes can lose a document; it raises an error instead.

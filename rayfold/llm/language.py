@@ -118,6 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is that language's posterior probability if all are equally likely beforehand. Equal code lengths go
     to the first language in alphabetical order. A text that is null or has no letter is `und` with score 0 and no
     code length, and so is every text under a model that has learned no language. No rows give no rows.
+    Long texts are coded in bounded windows, repeated rows each time, and other columns are ignored.
     """
     return docs.select("doc_id", _guess(docs, model).alias("guess")).select("doc_id", "guess.*")
 

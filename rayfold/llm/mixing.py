@@ -108,7 +108,10 @@ def sample_mixture(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFra
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), seed: int = 0) -> DataFrame:
-    """The rows, unchanged, that `sample_mixture` selects. The texts are read twice and stay where they are read."""
+    """The rows, unchanged, that `sample_mixture` selects. The texts are read twice and stay where they are read.
+
+    Every column comes back as it was, even one named like those of a profile. A long text weighs all of its tokens.
+    """
     profiles = profile_documents(docs, F.struct("*").alias("document"), seed=seed)
     return sample_mixture(profiles, mixture).where("selected").select("document.*")
 

@@ -57,6 +57,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     reach; it is named after its smallest `doc_id`, and that document is kept. Null ids come last. Null, empty and
     blank texts share the fingerprint 0. Rows that agree in id and text are each reported and share their verdict.
     No rows give no rows. Copies of a fingerprint are folded before the search, so their number does not matter.
+    Texts of any length are shingled whole, and other columns are ignored whatever their names.
     """
     prints = stored(fingerprint_documents(docs, shingle_words), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n")), "nodes")

@@ -80,7 +80,8 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768) -> MultiIndex:
     """Index every usable row, with codebooks fitted on a hashed sample of about `sample_size` of them.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, holds a null or non-finite component,
-    or differs in length from most others. Rows that agree in id and vector are one entry.
+    or differs in length from most others. Rows that agree in id and vector are one entry. No rows give an index in
+    which nothing is found, and other columns are ignored whatever their names.
     """
     vectors = stored(_usable(embeddings), "vectors")
     lengths = vectors.groupBy(F.size("embedding").alias("dimension")).count()

@@ -33,6 +33,8 @@ def decompose_documents(docs: DataFrame, tokenizer_path: str, max_length: int =
     A document is the ids of its whole text followed by `end_id`. It is cut into as many pieces of `max_length`, a
     power of two, as it fills, and then into one piece for each binary digit of the rest, longest first. A null or
     empty text is the single id `end_id`. Every row is cut, even if its id is null or repeated; no rows give no rows.
+    Other columns are ignored whatever their names.
+
     The vocabulary file may lie on any file system that Spark reads, and executors need no access to it.
     """
     if max_length < 1 or max_length.bit_count() != 1:

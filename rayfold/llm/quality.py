@@ -33,7 +33,7 @@ def score_perplexity(
     The model of a language is trained on all of its documents whose `doc_id` is in `trusted_ids`. Documents with a
     null language form the language `und`. Where a language has no trusted text, every perplexity is 256. A null
     text is empty, and is scored on its end alone. Each row counts and is scored, even if its id is null or
-    repeated; no rows give no rows.
+    repeated; no rows give no rows. Long texts are scored whole, and other columns are ignored whatever their names.
 
     The grams of the corpus get their costs by joins with the model. Up to `max_hot_grams` of the most frequent,
     which would be the hot keys of a join with the documents, go to every task. All others are joined in shards.

@@ -155,7 +155,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_expected: float =
     A passage is significant if clean text of the same length is `expected` to hold at most `max_expected` as good.
     It has its `start` and `end` in code points from 0, and its `log_odds`. Texts that are null, empty or without any
     segment get the lowest score and no passage. Rows with null or repeated ids are scored like any other, and no rows
-    give no rows.
+    give no rows. Long texts are scanned whole, and other columns are ignored whatever their names.
     """
     scan = _scan(docs, model.lexicon, F.lit(N_FOLDS)).alias("scan")
     scans = docs.select("doc_id", whole_text().alias("text"), scan).select("doc_id", "text", "scan.*")

@@ -136,7 +136,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifie
     """For every row: `page_id`, `host`, `path`, `rule`, `verdict` and `block_score`.
 
     Where no rule fits, a score above the threshold blocks; one equal to it allows. A null URL is judged as an empty
-    one. Rows with null or repeated ids are judged like any other, and no rows give no rows.
+    one. Rows with null or repeated ids are judged like any other, and no rows give no rows. URLs of any length are
+    read whole, and other columns are ignored whatever their names.
     """
     scored = score_urls(apply_rules(pages, rules), classifier)
     verdict = F.nvl("verdict", F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))

@@ -22,6 +22,7 @@ def page_chunks(pages: DataFrame, captured_at: datetime, chunk_bytes: int = CHUN
     Of pages with equal payloads, the one with the largest `page_id` is a `response`. The others are `revisit` records,
     which refer to it and have no payload of their own. Null ids count as the smallest, null HTML is empty, and a null
     or empty URL becomes `about:blank`. Rows that agree in id, URL and payload are one page. No rows give no rows.
+    A payload of any length is cut into rows of `chunk_bytes`, and other columns are ignored whatever their names.
     """
     contents = pages.select(
         F.col("page_id").cast("bigint"),
