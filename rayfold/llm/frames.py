@@ -34,8 +34,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure whether a table may be broadcast. Nested columns must have a small fixed size."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    """Measure whether a table may be broadcast. Arrays count as their JSON; structs must be small and fixed."""
+    varying = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    varying += [F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")]
+    lengths = [F.coalesce(F.octet_length(column), F.lit(0)) for column in varying]
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 

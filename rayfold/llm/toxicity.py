@@ -7,7 +7,7 @@ long document around it. In clean text of n tokens, segments that exceed the lea
 significance, and the passages together give the document's probability of being toxic.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rayfold.llm.documents import whole_text
-from rayfold.llm.frames import most_frequent, stored
+from rayfold.llm.frames import attach, most_frequent, stored
 from rayfold.llm.listed import join_listed
 from rayfold.llm.segments import high_segments
 from rayfold.llm.text_arrays import from_bytes, offsets_of, portions, to_bytes
+from rayfold.operators.joins import keep_probably_wanted
 from rayfold.runtime import ship_package
 
 # Calibration sees each training document only through the log-odds of the other folds.
@@ -43,8 +44,8 @@ class Scoring:
 
     The prior gives each term `prior_count` documents, shared between the classes by their sizes. A term's log-odds
     count only as far as they exceed `min_effect` by `standard_errors`. Each token costs `token_cost`, which makes
-    segments end where the evidence does. Segments below `min_segment` are not considered. The lexicon goes to
-    every task, so beyond `max_terms` its rarest terms are left out.
+    segments end where the evidence does. Segments below `min_segment` are not considered. Up to `max_terms` of
+    the most frequent terms go to every task. All others are joined to the texts that hold them, with the same result.
     """
 
     prior_count: float = 2.0
@@ -63,6 +64,14 @@ class Lexicon:
     log_odds: np.ndarray
     scoring: Scoring
 
+    def including(self, entries: pa.StructArray) -> "Lexicon":
+        """This lexicon with more entries of `term` and `log_odds`, which may repeat."""
+        if not len(entries):
+            return self
+        log_odds = pc.list_flatten(entries.field("log_odds")).to_numpy().reshape(-1, N_FOLDS + 1)
+        terms = pa.concat_arrays([self.terms, entries.field("term").cast(self.terms.type)])
+        return replace(self, terms=terms, log_odds=np.vstack([self.log_odds, log_odds]))
+
     def scan(self, texts: pa.Array, folds: np.ndarray) -> pa.StructArray:
         """The number of tokens and the high segments of each folded text, with offsets in code points."""
         data, offsets = to_bytes(texts)
@@ -118,9 +127,13 @@ class Tail:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The token scores, the tail of chance segments, and the logistic curve from evidence to probability."""
+    """The token scores, the tail of chance segments, and the logistic curve from evidence to probability.
+
+    The `lexicon` holds the frequent terms, and the table `rare_terms` the `term` and `log_odds` of all others.
+    """
 
     lexicon: Lexicon
+    rare_terms: DataFrame
     tail: Tail
     intercept: float
     slope: float
@@ -141,12 +154,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, scoring: Scoring =
     fold = F.pmod(F.hash("shingle"), F.lit(N_FOLDS)).alias("fold")
     examples = join_listed(texts, F.col("doc_id"), stored(originals.select("doc_id", "toxic", fold), "examples"))
 
-    lexicon = _learn_lexicon(examples, scoring)
-    scans = examples.select("toxic", _scan(examples, lexicon, F.col("fold")).alias("scan")).select("toxic", "scan.*")
+    lexicon, rare_terms = _learn_terms(examples, scoring)
+    scans = _scan(examples, lexicon, rare_terms).select("toxic", "scan.*")
     scans = stored(scans, "example-segments")
     tail = _fit_tail(scans.where("NOT toxic"), scoring.min_segment)
     histogram = scans.groupBy(F.round(tail.evidence(), 2), "toxic").count().collect()
-    return ToxicityModel(lexicon, tail, *_fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T))
+    intercept, slope = _fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T)
+    return ToxicityModel(lexicon, rare_terms, tail, intercept, slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_expected: float = 0.05) -> DataFrame:
@@ -157,8 +171,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_expected: float =
     segment get the lowest score and no passage. Rows with null or repeated ids are scored like any other, and no rows
     give no rows. Long texts are scanned whole, and other columns are ignored whatever their names.
     """
-    scan = _scan(docs, model.lexicon, F.lit(N_FOLDS)).alias("scan")
-    scans = docs.select("doc_id", whole_text().alias("text"), scan).select("doc_id", "text", "scan.*")
+    texts = docs.select("doc_id", whole_text().alias("text"), F.lit(N_FOLDS).alias("fold"))
+    scans = _scan(texts, model.lexicon, model.rare_terms).select("doc_id", "text", "scan.*")
     judged = F.transform("segments", lambda found: found.withField("expected", F.exp(-model.tail.surprise(found))))
     passages = F.filter(judged, lambda passage: passage["expected"] <= max_expected)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * model.tail.evidence()))
@@ -188,10 +202,15 @@ def _least_shingle() -> Column:
     return F.array_min(F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, _SHINGLE_WORDS))))
 
 
-def _learn_lexicon(examples: DataFrame, scoring: Scoring) -> Lexicon:
-    distinct = examples.select("toxic", "fold", F.array_distinct(_words()).alias("words"))
+def _terms_of(texts: DataFrame, *carried: str) -> DataFrame:
+    """The `carried` columns with each different word and stem (`term`) of each text."""
+    distinct = texts.select(*carried, F.array_distinct(_words()).alias("words"))
     stems = F.transform("words", lambda word: F.concat(F.left(word, F.lit(STEM_LENGTH)), F.lit("-")))
-    terms = distinct.select("toxic", "fold", F.explode_outer(F.concat("words", F.array_distinct(stems))).alias("term"))
+    return distinct.select(*carried, F.explode_outer(F.concat("words", F.array_distinct(stems))).alias("term"))
+
+
+def _learn_terms(examples: DataFrame, scoring: Scoring) -> tuple[Lexicon, DataFrame]:
+    terms = _terms_of(examples, "toxic", "fold")
     tallies = {
         f"{name}_{left_out}": F.count_if(is_member & (F.col("fold") != left_out))
         for left_out in range(N_FOLDS + 1)
@@ -212,21 +231,38 @@ def _learn_lexicon(examples: DataFrame, scoring: Scoring) -> Lexicon:
         return F.greatest(estimate - doubt - scoring.min_effect, F.lit(0.0))
 
     scored = counts.withColumn("log_odds", F.array(*map(log_odds, range(N_FOLDS + 1)))).where("array_max(log_odds) > 0")
-    kept = most_frequent(scored, F.col(f"toxic_{N_FOLDS}"), scoring.max_terms).select("term", "log_odds").toArrow()
-    matrix = pc.list_flatten(kept["log_odds"]).to_numpy().reshape(-1, N_FOLDS + 1)
-    return Lexicon(kept["term"].combine_chunks(), matrix, scoring)
-
-
-def _scan(docs: DataFrame, lexicon: Lexicon, fold: Column) -> Column:
+    scored = stored(scored.select("term", "log_odds", F.col(f"toxic_{N_FOLDS}").alias("count")), "term-scores")
+    frequent = most_frequent(scored, F.col("count"), scoring.max_terms)
+    entries = frequent.select(F.struct("term", "log_odds")).toArrow().column(0).combine_chunks()
+    lexicon = Lexicon(pa.array([], pa.string()), np.zeros((0, N_FOLDS + 1)), scoring).including(entries)
+    return lexicon, stored(scored.join(frequent, "term", "left_anti").drop("count"), "rare-terms")
+
+
+def _with_rare_terms(docs: DataFrame, rare_terms: DataFrame) -> DataFrame:
+    """Add to each row the `rare` entries that its own text holds, or null. Copies of a text share one list."""
+    if rare_terms.isEmpty():
+        return docs.withColumn("rare", F.lit(None).cast(f"array<{rare_terms.schema.simpleString()}>"))
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    candidates = keep_probably_wanted(_terms_of(docs.withColumn("digest", digest), "digest"), rare_terms, "term")
+    held = attach(stored(candidates.distinct(), "held-terms"), rare_terms, "term")
+    lists = stored(held.groupBy("digest").agg(F.collect_list(F.struct("term", "log_odds")).alias("rare")), "term-lists")
+    return join_listed(docs, digest, lists, "left")
+
+
+def _scan(docs: DataFrame, lexicon: Lexicon, rare_terms: DataFrame) -> DataFrame:
+    """Add the `scan` of each `text` under the log-odds that were learned without its `fold`."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf(_SCAN)
-    def scan(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        parts = portions([pa.record_batch({"text": texts, "fold": folds})], PORTION_BYTES)
-        return pa.concat_arrays([shared.value.scan(part["text"], part["fold"].to_numpy()) for part in parts])
-
-    return scan(_folded_text(), fold)
+    def scan(texts: pa.Array, folds: pa.Array, rare: pa.Array) -> pa.Array:
+        scans = [
+            shared.value.including(part["rare"].flatten()).scan(part["text"], part["fold"].to_numpy())
+            for part in portions([pa.record_batch({"text": texts, "fold": folds, "rare": rare})], PORTION_BYTES)
+        ]
+        return pa.concat_arrays(scans)
+
+    return _with_rare_terms(docs, rare_terms).withColumn("scan", scan(_folded_text(), "fold", "rare"))
 
 
 def _code_points(utf8: np.ndarray) -> int:

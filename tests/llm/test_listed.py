@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rayfold.llm import listed
+from rayfold.llm import frames, listed
 from rayfold.llm.documents import document_key, keep_once
 from rayfold.llm.frames import stored
 from rayfold.runtime import small_frame
@@ -53,6 +53,12 @@ def test_dropping_moves_only_dropped_and_repeated_texts(spark, nothing_is_small,
     assert kept.count() == 19_900
 
 
+def test_arrays_count_towards_the_size_of_a_list(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
+    assert frames.is_small(spark.sql("SELECT sequence(1, 10) AS numbers"))
+    assert not frames.is_small(spark.sql("SELECT sequence(1, 1000) AS numbers"))
+
+
 def test_an_empty_list_and_an_unsupported_join(spark, nothing_is_small, corpus):
     assert listed.join_listed(corpus, F.col("doc_id"), spark.range(0), "left_anti").count() == 20_000
     with pytest.raises(ValueError, match="not supported"):

@@ -32,13 +32,18 @@ def insulting(seed):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     rows = [(seed, insulting(seed) if seed % 5 == 0 else prose(seed, 80)) for seed in range(500)]
     copies = [(1000 + 5 * number, f"{insulting(0)} harmless {number}") for number in range(200)]
     labels = [(doc_id, None, int(doc_id % 5 == 0)) for doc_id, _ in rows + copies]
     odd_labels = [(None, 1, 1), (0, 1, 0), (900, 1, 0), (901, 1, 1), (903, 1, None), (904, 1, 7), (77_777, 1, 1)]
     docs = with_clashing_columns(table(spark, "documents", rows + copies + odd_documents()))
-    return toxicity.train_toxicity_model(docs, table(spark, "labels", labels + odd_labels))
+    return docs, table(spark, "labels", labels + odd_labels)
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return toxicity.train_toxicity_model(*examples)
 
 
 @given(st.lists(st.lists(st.integers(-4, 4), max_size=14), min_size=1, max_size=3), st.integers(1, 6))
@@ -61,6 +66,16 @@ def test_copies_do_not_taint_their_other_words(model):
     assert {term for term in model.lexicon.terms.to_pylist() if not term.endswith("-")} == set(INSULTS)
 
 
+@pytest.mark.parametrize("max_terms", [0, 4])
+def test_terms_that_do_not_fit_the_lexicon_score_all_the_same(examples, model, request, max_terms):
+    if not max_terms:
+        request.getfixturevalue("nothing_is_small")
+    docs, labels = examples
+    narrow = toxicity.train_toxicity_model(docs, labels, toxicity.Scoring(max_terms=max_terms))
+    assert len(narrow.lexicon.terms) <= max_terms < len(model.lexicon.terms)
+    assert records(toxicity.score_toxicity(docs, narrow)) == records(toxicity.score_toxicity(docs, model))
+
+
 def test_every_passage_of_a_long_document_is_found_in_place(spark, model):
     first, second = "GROBNIK, İ zlurf", "quäxls grobnik"
     text = f"😀 İ {prose(1, 5000)} {first}! {prose(2, 5000)} {second}"
