@@ -20,8 +20,8 @@ from rayfold.operators.ordered import running_sums
 from rayfold.runtime import map_in_arrow, task_count
 from rayfold.sources import files
 
-# So much text is tokenized at once; the more it is, the more of its words are repeats.
-PORTION_BYTES = 12 << 20
+# So much text is tokenized at once, which bounds the memory of a task.
+PORTION_BYTES = 3 << 20
 
 _BLOCKS_PER_TASK = 4
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"

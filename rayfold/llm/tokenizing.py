@@ -7,10 +7,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rayfold.llm.text_arrays import from_bytes, offsets_of, to_bytes
 
+# A tokenizer remembers the ids of so many bytes of the words that it met last.
+REMEMBERED_BYTES = 4 << 20
+
 _WORDS_PER_LINE = 256
 
 # The bytes of ASCII whitespace, and the last but one byte of every other whitespace character in UTF-8.
@@ -21,8 +25,8 @@ _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 class ColumnTokenizer:
     """Gives the ids of `Tokenizer.encode` without added special tokens, for many texts at once.
 
-    Byte-level BPE never merges across the start of whitespace that follows a word. With such a vocabulary each
-    different word of a column is encoded only once, which is several times faster. Others encode text by text.
+    Byte-level BPE never merges across the start of whitespace that follows a word. With such a vocabulary a word
+    is encoded only if it was not met recently, which is many times faster. Others encode text by text.
     """
 
     def __init__(self, definition: str):
@@ -31,6 +35,7 @@ class ColumnTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._recent = pa.schema({"word": pa.large_binary(), "ids": pa.large_list(pa.uint32())}).empty_table()
         self._token_bytes = None
         if _encodes_words_alone(json.loads(definition)):
             vocabulary = self._tokenizer.get_vocab()
@@ -46,7 +51,7 @@ class ColumnTokenizer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall_words(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +60,21 @@ class ColumnTokenizer:
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(ids), offsets_of(np.array([len(own) for own in ids]))
 
+    def _recall_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. They move to the front of the memory, and those unused for longest leave it."""
+        places = pc.index_in(self._recent["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        parts = self._recent["ids"].filter(places.is_valid()).chunks
+        if len(new):
+            parts.append(self._encode_words(words.take(new)))
+        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
+
+        recent = pa.concat_tables([pa.table({"word": words, "ids": ids}), self._recent.filter(places.is_null())])
+        bytes_so_far = pc.binary_length(recent["word"]).to_numpy().cumsum()
+        self._recent = recent.slice(0, np.searchsorted(bytes_so_far, REMEMBERED_BYTES, "right")).combine_chunks()
+        return ids
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Calls are costly, so words are encoded in lines wherever one ends as it would before the next."""
         data, offsets = to_bytes(words)
