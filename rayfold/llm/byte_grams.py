@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rayfold.llm.documents import whole_text
-from rayfold.llm.text_arrays import groups_of, to_bytes
+from rayfold.llm.text_arrays import groups_of, portions, to_bytes
 from rayfold.runtime import map_in_arrow
 
 # The padding and the end mark are bytes that UTF-8 never uses.
@@ -30,7 +30,7 @@ MAX_LENGTH = 7
 UNITS_PER_BIT = 1 << 24
 
 # A task looks at so many grams at a time, and passes its counts on once it holds so many.
-WINDOW_GRAMS = 1 << 21
+WINDOW_GRAMS = 1 << 20
 MAX_HELD_COUNTS = 1 << 21
 
 
@@ -61,6 +61,14 @@ def all_suffixes(grams: DataFrame, max_length: int) -> DataFrame:
 
 def gram_windows(texts: pa.Array, length: int) -> Iterator[GramWindow]:
     """One gram for every byte and for the end of each text. A long text continues over several windows."""
+    n_before = 0
+    for portion in portions([pa.record_batch({"text": texts})], WINDOW_GRAMS):
+        for rows, starts, grams in _windows_of_portion(portion["text"], length):
+            yield GramWindow(slice(n_before + rows.start, n_before + rows.stop), starts, grams)
+        n_before += len(portion)
+
+
+def _windows_of_portion(texts: pa.Array, length: int) -> Iterator[GramWindow]:
     front, end, nothing = pa.array([bytes([PADDING] * (length - 1)), bytes([END_MARK]), b""], pa.large_binary())
     data, offsets = to_bytes(pc.binary_join_element_wise(front, texts.cast(pa.large_binary()), end, nothing))
     grams_before = offsets - (length - 1) * np.arange(len(offsets))
