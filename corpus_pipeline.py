@@ -9,34 +9,34 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from rayfold.llm import exact_dedup, language, mixing, near_dedup, queries
-from rayfold.llm.frames import spread, stored
+from rayfold.llm.frames import stored
 from rayfold.llm.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages that `docs` declare."""
-    docs = spread(docs, "doc_id")
+    docs = queries.for_text_work(docs)
     return language.drop_unidentified(docs, queries.learn_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in whitespace keep one row: the longest, then the smallest id."""
-    return exact_dedup.drop_exact_duplicates(spread(docs, "doc_id"))
+    return exact_dedup.drop_exact_duplicates(queries.for_text_work(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHashes of three-word shingles are linked within two bits keep one row: the smallest id."""
-    return near_dedup.drop_near_duplicates(spread(docs, "doc_id"), shingle_words=3, max_distance=2)
+    return near_dedup.drop_near_duplicates(queries.for_text_work(docs), shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, to tempered shares of source, language and topic; null is a value of its own."""
-    return mixing.mix_documents(spread(docs, "doc_id"))
+    return mixing.mix_documents(queries.for_text_work(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row, a null text as an empty one, into sequences of 1 to 1,024 tokens that need no padding."""
-    return queries.sequence_layout(spread(docs, "doc_id"))
+    return queries.sequence_layout(queries.for_text_work(docs))
 
 
 STAGES = [

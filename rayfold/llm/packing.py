@@ -21,7 +21,7 @@ from rayfold.runtime import map_in_arrow, task_count
 from rayfold.sources import files
 
 # So much text is tokenized at once, which bounds the memory of a task.
-PORTION_BYTES = 3 << 20
+PORTION_BYTES = 4 << 20
 
 _BLOCKS_PER_TASK = 4
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -45,6 +45,8 @@ def decompose_documents(docs: DataFrame, tokenizer_path: str, max_length: int =
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, PORTION_BYTES):
             ids, offsets = load_tokenizer(definition.value).encode(batch["text"])
+            # A worker outlives its task, and Arrow's allocator would go on holding all that tokenizing has freed.
+            pa.default_memory_pool().release_unused()
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             doc_tokens = np.diff(offsets) + 1
             rows, lengths = _binary_pieces(doc_tokens, max_length)

@@ -15,6 +15,10 @@ from rayfold.runtime import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Spark hands Python batches of up to 64 MB, and each running task holds several copies of one outside the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
 # The documents that a model does not learn from, so that its accuracy can be measured: (folds, held-out fold).
 LANGUAGE_FOLD = (5, 0)
 TOXICITY_FOLD = (3, 1)
@@ -120,5 +124,13 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return packing.bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def for_text_work(docs: DataFrame) -> DataFrame:
+    """The documents spread over the cores. A session that has not chosen a size for Arrow batches gets small ones."""
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(docs, "doc_id")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return for_text_work(read_table(spark, data_dir, "documents"))

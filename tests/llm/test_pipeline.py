@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from rayfold.llm import queries
 from rayfold.llm.__main__ import main
 from rayfold.llm.frames import stored
 from tests.llm.corpora import odd_documents, prose, records, table, with_clashing_columns
@@ -24,6 +25,16 @@ def test_each_stage_carries_out_its_decisions(spark):
     assert len(mixed) == pytest.approx(len(unlike) / 2, rel=0.3) and packed == mixed
 
 
+@pytest.mark.parametrize(("chosen", "in_effect"), [(None, str(queries.BATCH_BYTES)), ("16m", "16m")])
+def test_arrow_batches_are_small_unless_the_session_chose_a_size(spark, request, chosen, in_effect):
+    spark.conf.unset(queries.BATCH_SETTING)
+    request.addfinalizer(lambda: spark.conf.unset(queries.BATCH_SETTING))
+    if chosen:
+        spark.conf.set(queries.BATCH_SETTING, chosen)
+    queries.for_text_work(table(spark, "documents", []))
+    assert spark.conf.get(queries.BATCH_SETTING) == in_effect
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, "documents", []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
