@@ -4,21 +4,29 @@ Each language gets a tree of byte contexts, counted by Spark over all training t
 every tree, with the statistics frozen, and the language that needs the fewest bits wins.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from rayfold.llm.byte_grams import N_SYMBOLS, UNITS_PER_BIT, all_suffixes, count_grams, gram_windows, last_bytes
 from rayfold.llm.documents import UNDETERMINED, whole_text
 from rayfold.llm.frames import most_frequent, stored, unused_name
-from rayfold.runtime import collect_bounded, ship_package, small_frame
+from rayfold.llm.listed import join_listed
+from rayfold.llm.text_arrays import offsets_of
+from rayfold.runtime import collect_bounded, map_in_arrow, ship_package, small_frame, task_count
 
 MAX_LANGUAGES = 2000
 
+# Where contexts are joined to the grams, a shard holds about so many counts and costs.
+SHARD_ENTRIES = 1 << 19
+
 _GUESS = "lang_pred string, score double, code_bits double"
 
 
@@ -42,6 +50,19 @@ class ContextTree:
             counts_in_parent[of_length] = counts[np.searchsorted(grams, last_bytes(grams[of_length], length - 1))]
         self.totals_in_parent = np.add.reduceat(counts_in_parent, starts)
 
+    def including(self, entries: pa.Table) -> "ContextTree":
+        """This tree with the `gram` and `count` entries of further contexts."""
+        if not entries:
+            return self
+        grams = np.concatenate([self.grams, entries["gram"].to_numpy()])
+        counts = np.concatenate([self.counts, entries["count"].to_numpy()])
+        ascending = np.argsort(grams, kind="stable")
+        return ContextTree(grams[ascending], counts[ascending], self.order)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """`code_lengths` in whole units, which add up to the same in any order."""
+        return np.rint(self.code_lengths(grams) * UNITS_PER_BIT).astype(np.int64)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after the `order` bytes before it."""
         bits = np.zeros(len(grams))
@@ -67,13 +88,20 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in alphabetical order."""
+    """A context tree for each language, in alphabetical order.
+
+    Where the trees hold only the frequent contexts, the table `rare_contexts` has the `lang`, `gram` and `count`
+    of all others.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    rare_contexts: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text and its end (rows) under each language (columns)."""
+        if self.rare_contexts is not None:
+            raise ValueError("part of this model is a table, so only `identify_languages` can code texts with it")
         units = np.zeros((len(texts), len(self.trees)), np.int64)
         for window in gram_windows(texts, self.order + 1):
             encoded = pa.array(window.grams).dictionary_encode()
@@ -81,7 +109,7 @@ class LanguageModel:
             ascending = np.argsort(distinct)
             places = np.argsort(ascending)[encoded.indices.to_numpy()]
             for column, tree in enumerate(self.trees.values()):
-                costs = np.rint(tree.code_lengths(distinct[ascending]) * UNITS_PER_BIT).astype(np.int64)
+                costs = tree.costs(distinct[ascending])
                 units[window.rows, column] += np.add.reduceat(costs.take(places), window.starts)
         return units / UNITS_PER_BIT
 
@@ -89,9 +117,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000) -> LanguageModel:
     """Count contexts of up to `order` bytes in every `text` that has a `lang`.
 
-    Rows with a null language or a null or empty text teach nothing; repeated rows count each time. The model goes
-    to every task, so it is held to `max_entries` pairs of context and byte, at about 20 bytes each: contexts that
-    are rare within their language are pruned, and their parents stand in for them.
+    Rows with a null language or a null or empty text teach nothing; repeated rows count each time. Up to
+    `max_entries` pairs of context and byte, at about 20 bytes each, go to every task. The contexts beyond that,
+    which are the rare ones within their language, stay in a table and are joined in shards, with the same result.
     """
     examples = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text != ''")
     grams = all_suffixes(count_grams(examples, order + 1, ["lang"]), order + 1)
@@ -106,10 +134,11 @@ def train_language_model(docs: DataFrame, order: int = 3, max_entries: int = 2_0
     trees = {}
     for lang, _ in sorted(sizes):
         own = entries.filter(pc.field("lang") == lang).sort_by("gram")
-        if not own:
-            raise ValueError(f"{max_entries} entries cannot hold even the single bytes of {len(sizes)} languages")
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    if len(entries) == counts.count():
+        return LanguageModel(order, trees)
+    rare = counts.join(kept.select("lang", "gram"), ["lang", "gram"], "left_anti").select("lang", "gram", "count")
+    return LanguageModel(order, trees, stored(rare, "rare-contexts"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,6 +149,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     code length, and so is every text under a model that has learned no language. No rows give no rows.
     Long texts are coded in bounded windows, repeated rows each time, and other columns are ignored.
     """
+    if model.rare_contexts is not None:
+        return _guess_by_joins(docs, F.col("doc_id"), model).selectExpr("key AS doc_id", "guess.*")
     return docs.select("doc_id", _guess(docs, model).alias("guess")).select("doc_id", "guess.*")
 
 
@@ -128,6 +159,10 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     name = unused_name(docs, "guess")
     guess = F.col(name)
     is_identified = guess["code_bits"].isNotNull() & (guess["score"] >= min_score)
+    if model.rare_contexts is not None:
+        digest = F.unhex(F.sha2(whole_text(), 256))
+        dropped = _guess_by_joins(docs, digest, model).toDF("key", name).where(~is_identified)
+        return join_listed(docs, digest, stored(dropped.select("key").distinct(), "unidentified"), "left_anti")
     return docs.withColumn(name, _guess(docs, model)).where(is_identified).drop(name)
 
 
@@ -139,15 +174,104 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     def guess(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         languages = list(shared.value.trees)
         bits = shared.value.code_lengths(texts) if languages else np.zeros((len(texts), 1))
-        is_undetermined = ~has_letter.to_numpy(zero_copy_only=False) | (not languages)
-        least = bits.min(axis=1)
-        best = np.where(is_undetermined, len(languages), bits.argmin(axis=1))
-        score = np.where(is_undetermined, 0.0, 1 / np.exp2(least[:, None] - bits).sum(axis=1))
-        columns = [pa.array([*languages, UNDETERMINED]).take(best), score, pa.array(least, mask=is_undetermined)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
+        return _best_languages(bits, has_letter, languages)
 
     # The mark keeps the optimizer from copying this costly call into filters, or moving it before a repartition.
-    return guess.asNondeterministic()(whole_text(), whole_text().rlike(r"\p{L}"))
+    return guess.asNondeterministic()(whole_text(), _has_letter())
+
+
+def _best_languages(bits: np.ndarray, has_letter: pa.Array, languages: list[str]) -> pa.StructArray:
+    is_undetermined = ~has_letter.to_numpy(zero_copy_only=False) | (not languages)
+    least = bits.min(axis=1)
+    best = np.where(is_undetermined, len(languages), bits.argmin(axis=1))
+    score = np.where(is_undetermined, 0.0, 1 / np.exp2(least[:, None] - bits).sum(axis=1))
+    columns = [pa.array([*languages, UNDETERMINED]).take(best), score, pa.array(least, mask=is_undetermined)]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
+
+
+def _guess_by_joins(docs: DataFrame, key: Column, model: LanguageModel) -> DataFrame:
+    """Every row's `key` and `guess` under a model that has a table of rare contexts.
+
+    The most frequent grams would be the hot keys of a join with the texts, so their costs go to every task: no more
+    of them than the trees have entries. All other grams are joined.
+    """
+    languages = list(model.trees)
+    costs = stored(_cost_grams(docs, model), "gram-costs")
+    n_hot = sum(len(tree.grams) for tree in model.trees.values()) // len(languages)
+    stretches = stored(_cost_hot_grams(docs, key, most_frequent(costs, F.col("count"), n_hot), model), "hot-costs")
+    rare = stretches.select("row_no", F.explode("rare").alias("gram")).join(costs.hint("merge"), "gram")
+    parts = stretches.drop("rare").unionByName(rare.select("row_no", "costs"), allowMissingColumns=True)
+    sums = F.array(*(F.sum(F.col("costs")[place]) for place in range(len(languages)))).alias("costs")
+    totals = parts.groupBy("row_no").agg(F.max("key").alias("key"), F.max("has_letter").alias("has_letter"), sums)
+
+    @F.arrow_udf(_GUESS)
+    def guess(units: pa.Array, has_letter: pa.Array) -> pa.Array:
+        return _best_languages(_to_matrix(units, len(languages)) / UNITS_PER_BIT, has_letter, languages)
+
+    return totals.select("key", guess.asNondeterministic()("costs", "has_letter").alias("guess"))
+
+
+def _cost_grams(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each different `gram` of the texts with its `count` and its `costs` under all languages.
+
+    A shard of the grams is joined to every rare context that one of them ends in, and adds those to the trees.
+    """
+    spark, length = docs.sparkSession, model.order + 1
+    grams = stored(count_grams(docs.select(F.lit(0).alias("corpus"), "text"), length, ["corpus"]), "gram-counts")
+    n_entries = grams.count() * len(model.trees) + model.rare_contexts.count()
+    context = F.shiftright("gram", 8)
+    shard = F.pmod(F.xxhash64(context), F.lit(max(task_count(spark), n_entries // SHARD_ENTRIES))).alias("shard")
+    wanted = all_suffixes(grams.select(shard, "gram"), length).select("shard", context.alias("context")).distinct()
+    entries = wanted.join(model.rare_contexts.withColumn("context", context).hint("merge"), "context").drop("context")
+    shared = spark.sparkContext.broadcast(model.trees)
+
+    def cost_shard(own: pa.Table, rare: pa.Table) -> pa.Table:
+        own = own.select(["gram", "count"]).sort_by("gram")
+        trees = (tree.including(rare.filter(pc.equal(rare["lang"], lang))) for lang, tree in shared.value.items())
+        costs = np.column_stack([tree.costs(own["gram"].to_numpy()) for tree in trees])
+        return own.append_column("costs", _to_lists(costs))
+
+    shards = grams.select(shard, "gram", "count").groupBy("shard").cogroup(entries.groupBy("shard"))
+    return shards.applyInArrow(cost_shard, "gram long, count long, costs array<long>")
+
+
+def _cost_hot_grams(docs: DataFrame, key: Column, hot_grams: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each bounded stretch of each text, the summed `costs` of its hot grams and a list of the `rare` others."""
+    length, hot = model.order + 1, hot_grams.select("gram", "costs").toArrow()
+    costs_or_nothing = np.pad(_to_matrix(hot["costs"], len(model.trees)), [(0, 1), (0, 0)]).T.copy()
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(hot["gram"].to_numpy()), costs_or_nothing))
+
+    def cost_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, by_language = shared.value
+        for batch in batches:
+            for window in gram_windows(batch["text"], length):
+                places = index.get_indexer(window.grams)
+                costs = np.column_stack([np.add.reduceat(own.take(places), window.starts) for own in by_language])
+                n_rare = np.add.reduceat(places < 0, window.starts)
+                rare = pa.ListArray.from_arrays(offsets_of(n_rare), window.grams[places < 0])
+                rows = batch.drop_columns("text")[window.rows]
+                yield rows.append_column("costs", _to_lists(costs)).append_column("rare", rare)
+
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        key.alias("key"),
+        _has_letter().alias("has_letter"),
+        whole_text().alias("text"),
+    )
+    schema = numbered.schema[:-1].add("costs", ArrayType(LongType())).add("rare", ArrayType(LongType()))
+    return map_in_arrow(numbered, cost_batches, schema)
+
+
+def _has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
+def _to_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -78,6 +78,18 @@ def test_pruned_trees_are_bounded_and_still_give_distributions(spark, model):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_entries", [0, 150])
+def test_contexts_that_do_not_fit_the_trees_code_all_the_same(spark, model, request, max_entries):
+    if not max_entries:
+        request.getfixturevalue("nothing_is_small")
+    narrow = language.train_language_model(table(spark, "documents", TRAINING), max_entries=max_entries)
+    longer_than_a_window = (60, "tane grü " * (byte_grams.WINDOW_GRAMS // 9))
+    docs = with_clashing_columns(table(spark, "documents", [*TRAINING, longer_than_a_window, *odd_documents()]))
+    for operator in (language.identify_languages, language.drop_unidentified):
+        assert records(operator(docs, narrow)) == records(operator(docs, model))
+    assert language.identify_languages(table(spark, "documents", []), narrow).isEmpty()
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(table(spark, "documents", odd_documents()))
     guesses = language.identify_languages(docs, model).collect()
