@@ -8,6 +8,7 @@ significance, and the passages together give the document's probability of being
 """
 
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rayfold.llm.documents import whole_text
+from rayfold.llm.documents import document_key, whole_text
 from rayfold.llm.frames import attach, most_frequent, stored
 from rayfold.llm.listed import join_listed
 from rayfold.llm.segments import high_segments
@@ -32,6 +33,9 @@ STEM_LENGTH = 5
 # Log-odds are summed as whole multiples of this share of a nat, so that ties between segments are exact.
 UNITS_PER_NAT = 1000
 
+# Two texts are near copies if the Jaccard similarity of their shingles is at least this.
+MIN_SIMILARITY = 0.8
+
 PORTION_BYTES = 4 << 20
 
 _SHINGLE_WORDS = 5
@@ -143,16 +147,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, scoring: Scoring =
     """Learn from all documents whose `doc_id` has `toxic` 0 or 1 in `labels`; other and null labels are ignored.
 
     An id with both labels is toxic. Copies and most near copies count once, since a thousand copies of one toxic
-    document would otherwise make all of its words look toxic. Without examples of both classes no term scores, and
-    every text gets the same probability.
+    document would otherwise make all of its words look toxic. A document is left out only if one that counts
+    has the same label, and either the same words or five-word shingles verified to reach `MIN_SIMILARITY`. Without
+    examples of both classes no term scores, and every text gets the same probability.
     """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     known = labels.where("toxic IN (0, 1)").groupBy(doc_id).agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    texts = docs.select(doc_id, "text")
-    labelled = join_listed(texts, F.col("doc_id"), known).select("doc_id", "toxic", _words().alias("words"))
-    originals = labelled.groupBy(_least_shingle().alias("shingle"), "toxic").agg(F.min("doc_id").alias("doc_id"))
-    fold = F.pmod(F.hash("shingle"), F.lit(N_FOLDS)).alias("fold")
-    examples = join_listed(texts, F.col("doc_id"), stored(originals.select("doc_id", "toxic", fold), "examples"))
+    examples = _without_copies(docs.select(doc_id, "text"), known)
 
     lexicon, rare_terms = _learn_terms(examples, scoring)
     scans = _scan(examples, lexicon, rare_terms).select("toxic", "scan.*")
@@ -196,10 +197,55 @@ def _words() -> Column:
     return F.array_remove(F.split(_folded_text(), " "), "")
 
 
-def _least_shingle() -> Column:
-    """The smallest hash of a shingle of `words`; two texts share it with the chance of their Jaccard similarity."""
+def _shingles() -> Column:
+    """The hash of each shingle of `words`. Two texts share the least with the chance of their Jaccard similarity."""
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
-    return F.array_min(F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, _SHINGLE_WORDS))))
+    return F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, _SHINGLE_WORDS)))
+
+
+def _without_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The labelled texts that count, each once, with `toxic` and a `fold` that similar texts tend to share."""
+    key = document_key()
+    labelled = join_listed(texts, F.col("doc_id"), known).select(key.alias("key"), "toxic", _words().alias("words"))
+    digest = F.unhex(F.sha2(F.array_join("words", " "), 256)).alias("digest")
+    marks = labelled.select("key", "toxic", digest, F.array_min(_shingles()).alias("shingle"))
+    marks = stored(marks, "labelled").groupBy("key", "toxic", "digest", "shingle").count()
+    firsts = marks.groupBy("toxic", "digest", "shingle").agg(F.min(F.struct("key", "count")).alias("first"))
+    firsts = stored(firsts.selectExpr("first.*", "toxic", "shingle", "xxhash64(shingle, toxic) AS bucket"), "distinct")
+
+    crowded = stored(firsts.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
+    suspects = join_listed(texts, key, stored(attach(firsts, crowded, "bucket").select("key", "bucket"), "suspects"))
+    suspects = suspects.select(key.alias("key"), "bucket", _words().alias("words"))
+    copies = _near_copies(suspects.select("key", "bucket", F.array_distinct(_shingles()).alias("shingles")))
+
+    fold = F.pmod(F.hash("shingle"), F.lit(N_FOLDS)).alias("fold")
+    originals = stored(firsts.join(copies, "key", "left_anti").select("key", "toxic", fold, "count"), "examples")
+    examples, repeated = join_listed(texts, key, originals.where("count = 1")), originals.where("count > 1")
+    return examples if repeated.isEmpty() else examples.union(join_listed(texts, key, repeated).distinct())
+
+
+def _near_copies(suspects: DataFrame) -> DataFrame:
+    """The `key` of each suspect whose `shingles` are verified to be near those of one that stays.
+
+    The first of each `bucket` stays, and the others are compared with it alone, so the work is linear in a bucket.
+    Those that differ from it may still be copies of one another. They are parted into finer buckets by the least
+    shingle under a new hash, until no bucket has two members.
+    """
+    suspects = stored(suspects, "shingles")
+    copies = suspects.select("key").limit(0)
+    for seed in count():
+        buckets = suspects.groupBy("bucket").agg(F.min("key").alias("key"), F.count("*").alias("n_members"))
+        leaders = suspects.join(buckets.where("n_members > 1").select("key"), "key", "left_semi")
+        leaders = stored(leaders.selectExpr("bucket", "key AS leader", "shingles AS model"), "leaders")
+        if leaders.isEmpty():
+            return copies
+        pairs = attach(suspects, leaders, "bucket").where("key != leader")
+        pairs = pairs.withColumn("n_shared", F.size(F.array_intersect("shingles", "model")))
+        differs = F.expr("n_shared / (size(shingles) + size(model) - n_shared)") < MIN_SIMILARITY
+        judged = stored(pairs.select("key", "bucket", F.when(differs, F.col("shingles")).alias("shingles")), "shingles")
+        copies = copies.union(judged.where("shingles IS NULL").select("key"))
+        finer = F.expr(f"xxhash64(bucket, array_min(transform(shingles, shingle -> xxhash64(shingle, {seed}))))")
+        suspects = judged.where("shingles IS NOT NULL").withColumn("bucket", finer)
 
 
 def _terms_of(texts: DataFrame, *carried: str) -> DataFrame:

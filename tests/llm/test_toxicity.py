@@ -66,6 +66,30 @@ def test_copies_do_not_taint_their_other_words(model):
     assert {term for term in model.lexicon.terms.to_pylist() if not term.endswith("-")} == set(INSULTS)
 
 
+def test_documents_that_only_share_a_passage_all_teach(spark):
+    passage = prose(7000, 60)
+    toxic = [(seed, f"{passage} {INSULTS[0]} {prose(seed, 11)}") for seed in range(6)]
+    clean = [(seed, prose(seed, 72)) for seed in range(100, 600)]
+    labels = table(spark, "labels", [(doc_id, None, int(doc_id < 100)) for doc_id, _ in toxic + clean])
+    shuffled = [(seed, " ".join(random.Random(seed).sample(text.split(), 72))) for seed, text in toxic]
+    lexicons = [
+        toxicity.train_toxicity_model(table(spark, "documents", rows + clean), labels).lexicon
+        for rows in (toxic, shuffled)
+    ]
+    sharing, apart = (dict(zip(each.terms.to_pylist(), each.log_odds[:, -1])) for each in lexicons)
+    assert sharing.get(INSULTS[0]) == apart[INSULTS[0]] > 0
+
+
+def test_only_verified_copies_are_left_out(spark, any_size):
+    words = [f"word{number}" for number in range(104)]
+    whole, four_fifths, just_less = (" ".join(words[:length]) for length in (104, 84, 83))
+    counted = [(1, whole), (2, just_less), (5, whole), (6, "one text"), (6, "another text"), (7, None)]
+    copies = [(1, whole), (3, four_fifths), (4, whole.upper()), (8, " ".join(words[:82]))]
+    known = table(spark, "labels", [(doc_id,) for doc_id in range(9)]).selectExpr("doc_id", "doc_id = 5 AS toxic")
+    examples = toxicity._without_copies(table(spark, "documents", counted + copies).select("doc_id", "text"), known)
+    assert records(examples, "doc_id", "text") == sorted(counted, key=repr)
+
+
 @pytest.mark.parametrize("max_terms", [0, 4])
 def test_terms_that_do_not_fit_the_lexicon_score_all_the_same(examples, model, request, max_terms):
     if not max_terms:
