@@ -5,10 +5,11 @@ Tokens are summed into cells of source, language and topic. Iterative proportion
 above 1 counting as 1. Each document is then drawn with the probability of its cell, at most once.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain, starmap
+from itertools import chain, count, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ DIMENSIONS = ("source", "lang", "topic")
 # Where the cells are too many to broadcast, this many of the fullest still are.
 MAX_HOT_CELLS = 20_000
 
+_FIT = ("probability", "misfit")
 _SWEEPS_PER_CHECK = 4
 
 # Contradictory targets are given up once no probability moves by more than this share of the tolerance.
@@ -31,6 +33,8 @@ _STALLED = 0.1
 # The rate of cells that are to be taken whole, whatever the other dimensions would like.
 _MAX_RATE = 1e9
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -40,6 +44,7 @@ class Mixture:
     left out get nothing, or an exponent: each value then weighs its tokens to that power, so 1 keeps the shares of
     the corpus and 0 makes them equal. A value that cannot fill its share is taken whole, and the other values make
     up the rest in proportion. `token_share` is the size of the sample as a share of the tokens that may be drawn.
+    Raking goes on until it meets the `tolerance` or stalls, however long that takes, unless `max_sweeps` is given.
     """
 
     source: Mapping[str | None, float] | float = 0.5
@@ -47,11 +52,13 @@ class Mixture:
     topic: Mapping[str | None, float] | float = 0.9
     token_share: float = 0.5
     tolerance: float = 1e-4
-    max_sweeps: int = 40
+    max_sweeps: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.token_share <= 1:
             raise ValueError(f"the token share must lie in (0, 1], not {self.token_share}")
+        if self.max_sweeps is None and not self.tolerance > 0:
+            raise ValueError(f"raking without a limit of sweeps needs a positive tolerance, not {self.tolerance}")
 
 
 def profile_documents(docs: DataFrame, *carried: Column | str, seed: int = 0) -> DataFrame:
@@ -76,13 +83,14 @@ def calibrate(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """One row per cell: its dimensions, `n_documents`, `tokens`, sampling `probability`, and remaining `misfit`.
 
     The misfit is the largest relative gap between one of the cell's marginals and its target. It stays above the
-    tolerance only if the targets contradict each other; the sources then fit best, being raked last.
+    tolerance, and a warning is logged, if the probabilities stall first or a given `max_sweeps` runs out. They stall
+    where the targets contradict each other or can barely be met. The sources then fit best, being raked last.
     """
     sums = profiles.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_documents"))
     cells = stored(sums, "cells")
     margins = _Margins(is_small(cells))
     cells = _with_targets(margins.gather(cells), mixture, margins)
-    for _ in range(0, max(mixture.max_sweeps, 1), _SWEEPS_PER_CHECK):
+    for n_sweeps in count(_SWEEPS_PER_CHECK, _SWEEPS_PER_CHECK):
         cells = cells.withColumn("earlier", _probability())
         for dimension in DIMENSIONS[::-1] * _SWEEPS_PER_CHECK:
             factor = F.nvl(F.try_divide(f"{dimension}_target", "expected"), F.lit(0.0))
@@ -90,20 +98,24 @@ def calibrate(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
             cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
         cells = margins.settle(_with_misfit(cells, margins))
         misfit, movement = cells.agg(F.max("misfit"), F.max(F.abs(_probability() - F.col("earlier")))).first()
-        if misfit is None or misfit <= mixture.tolerance or movement <= mixture.tolerance * _STALLED:
+        if misfit is None or misfit <= mixture.tolerance:
+            break
+        is_out_of_sweeps = mixture.max_sweeps is not None and n_sweeps >= mixture.max_sweeps
+        if movement <= mixture.tolerance * _STALLED or is_out_of_sweeps:
+            _log.warning("the mixture misses a target by a share of %.3g after %d sweeps", misfit, n_sweeps)
             break
     return cells.select(*DIMENSIONS, "n_documents", "tokens", _probability().alias("probability"), "misfit")
 
 
 def sample_mixture(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Every row of `profile_documents` with its calibrated `probability` and whether it is `selected`.
+    """Every row of `profile_documents` with its cell's `probability` and `misfit`, and whether it is `selected`.
 
     A null source or language is a value like any other. A document without tokens has the probability of its
     cell, which is 0 if its source, language or topic has no tokens at all. No rows give no rows.
     """
     cell = F.md5(F.to_json(F.struct(*DIMENSIONS)))
-    cells = calibrate(profiles, mixture).select(cell.alias("cell"), "n_documents", "probability")
-    drawn = _join_cells(profiles.drop("probability").withColumn("cell", cell), cells).drop("cell")
+    cells = calibrate(profiles, mixture).select(cell.alias("cell"), "n_documents", *_FIT)
+    drawn = _join_cells(profiles.drop(*_FIT).withColumn("cell", cell), cells).drop("cell")
     return drawn.withColumn("selected", F.col("draw") < F.col("probability"))
 
 
@@ -138,14 +150,15 @@ class _Margins:
 
 
 def _join_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add each row's `probability`. Rows that get it by broadcast go through any shuffle under a key of their own."""
+    """Add `probability` and `misfit`. Rows that get them by broadcast go through any shuffle under their own key."""
     if is_small(cells):
         return rows.join(F.broadcast(cells.drop("n_documents")), "cell", "left")
-    hot = most_frequent(cells, F.col("n_documents"), MAX_HOT_CELLS).selectExpr("cell", "probability AS if_hot")
+    hot = most_frequent(cells, F.col("n_documents"), MAX_HOT_CELLS)
+    hot = hot.select("cell", F.struct(*_FIT).alias("if_hot"))
     scattered = F.nvl2("if_hot", F.col("draw").cast("string"), "cell")
     rows = rows.join(F.broadcast(hot), "cell", "left").withColumn("cell", scattered)
     joined = rows.join(cells.drop("n_documents"), "cell", "left")
-    return joined.withColumn("probability", F.nvl("if_hot", "probability")).drop("if_hot")
+    return joined.withColumns({name: F.nvl(f"if_hot.{name}", name) for name in _FIT}).drop("if_hot")
 
 
 def _probability() -> Column:

@@ -40,6 +40,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its cell, its tokens, its calibrated probability and whether it is `selected`.
 
     The sample holds half of the tokens, with the shares of sources, languages and topics evened out by tempering.
+    `misfit` is the largest relative gap that remains between one of the cell's three shares and its target.
     """
     profiles = stored(mixing.profile_documents(_documents(spark, data_dir), "doc_id"), "profiles")
     return mixing.sample_mixture(profiles).drop("draw")
