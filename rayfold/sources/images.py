@@ -1,12 +1,13 @@
 """Image trees, as Parquet tables of file bytes or as folders of image files."""
 
 import re
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rayfold.operators.images import attach_files
-from rayfold.runtime import task_count
+from rayfold.runtime import task_count, work_folder
 from rayfold.sources import files
 from rayfold.sources.folders import file_content, is_safe_path, list_tree
 from rayfold.sources.tables import read_table, stream_table
@@ -16,6 +17,9 @@ _TABLE = "image_files"
 # Opening a file costs far more than its line in a list suggests, so a task is given no more than this many.
 _FILES_PER_TASK = 2000
 
+# Spark's image source holds its list of files in the application's memory, so it is given so many at a time.
+JPEGS_PER_PART = 10_000
+
 # The names of JPEG files as a glob and as a pattern, and the paths that Spark's file sources cannot open.
 _JPEG_GLOB = "*.[jJ][pP]{[eE],}[gG]"
 _JPEG_NAME = r"(?i)\.jpe?g\z"
@@ -66,8 +70,8 @@ def open_listed_files(rows: DataFrame, root: str, jpeg: bool = False) -> DataFra
     """`attach_files` for a folder tree, with each file's `n_bytes`. Only the files that the rows name are opened.
 
     Each row's task opens its file itself, so nothing is listed and no picture is shuffled. With `jpeg`, the files
-    named as JPEGs go to Spark's image source instead, which like any file source holds its list of files in the
-    application's memory.
+    named as JPEGs go to Spark's image source instead, in parts of bounded size whose pixels are stored in the
+    shared work folder and then joined to the rows.
     """
     is_decoded = _is_jpeg() & F.lit(jpeg)
     opened = _with_file_bytes(rows.where(~is_decoded), root)
@@ -78,8 +82,8 @@ def open_listed_files(rows: DataFrame, root: str, jpeg: bool = False) -> DataFra
     spark = rows.sparkSession
     present = list_tree(spark, root).join(jpeg_rows.select("image_path").distinct(), "image_path")
     pictures = _with_file_bytes(present.where("n_bytes = 0"), root)
-    if globs := [_literal(row.image_path) for row in present.where("n_bytes > 0").toLocalIterator()]:
-        pictures = pictures.unionByName(_read_jpegs(spark, root, globs), allowMissingColumns=True)
+    if (decoded := _read_listed_jpegs(present.where("n_bytes > 0"), root)) is not None:
+        pictures = pictures.unionByName(decoded, allowMissingColumns=True)
     return opened.unionByName(attach_files(jpeg_rows, pictures, "n_bytes"), allowMissingColumns=True)
 
 
@@ -98,6 +102,18 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _read_listed_jpegs(listed: DataFrame, root: str) -> DataFrame | None:
+    """The decoded files, or None if none is listed. Their paths are fetched in partitions of about one part each."""
+    spark = listed.sparkSession
+    folder, schema = work_folder(spark, "jpegs"), None
+    paths = listed.select("image_path").repartition(listed.count() // JPEGS_PER_PART + 1)
+    for part in batched(paths.toLocalIterator(), JPEGS_PER_PART):
+        decoded = _read_jpegs(spark, root, [_literal(row.image_path) for row in part])
+        decoded.write.mode("append").parquet(folder)
+        schema = decoded.schema
+    return None if schema is None else spark.read.schema(schema).parquet(folder)
+
+
 def _read_jpegs(spark: SparkSession, root: str, globs: list[str]) -> DataFrame:
     paths = [f"{_literal(root)}/{glob}" for glob in globs]
     found = spark.read.load(paths, format="image", recursiveFileLookup=True, pathGlobFilter=_JPEG_GLOB)
