@@ -1,6 +1,7 @@
 """The NumPy routines, without Spark. The corrupt files are made up for the tests."""
 
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -111,6 +112,48 @@ def test_gradients_agree_with_finite_differences(model, shape):
         assert ((above - below) * slope).sum() / 2e-7 == pytest.approx((gradient * direction).sum(), rel=1e-5)
 
 
+@pytest.mark.parametrize(("height", "width"), [(1, 1), (7, 7), (1, 16), (9, 20)])
+def test_refining_adds_a_plain_convolution_to_maps_of_any_width(height, width):
+    generator = np.random.default_rng(2)
+    units, maps = generator.normal(size=(3, 28)), generator.normal(size=(2, height, width, 3))
+    slope = generator.normal(size=maps.shape)
+    padded = np.pad(maps, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    shifts = [np.s_[:, row : row + height, column : column + width] for row, column in np.ndindex(3, 3)]
+    taps = list(zip(shifts, np.split(units[:, :-1], 9, axis=1)))
+    sums = sum(padded[shift] @ weights.T for shift, weights in taps) + units[:, -1]
+    gated, of_padded = slope * (sums > 0), np.zeros_like(padded)
+    for shift, weights in taps:
+        of_padded[shift] += gated @ weights
+    of_weights = [np.einsum("nhwk,nhwc->kc", gated, padded[shift]) for shift in shifts]
+
+    outputs, backward = layers.refine(units, maps)
+    of_units, to_inputs = backward(slope)
+    np.testing.assert_allclose(outputs, maps + np.maximum(sums, 0))
+    np.testing.assert_allclose(of_units, np.column_stack([*of_weights, gated.sum(axis=(0, 1, 2))]))
+    np.testing.assert_allclose(to_inputs(), slope + of_padded[:, 1:-1, 1:-1])
+
+
+def test_refining_a_wide_map_does_not_copy_it_for_each_of_the_nine_neighbours():
+    units, maps = np.ones((16, 145), np.float32), np.ones((8, 56, 56, 16), np.float32)
+    tracemalloc.start()
+    layers.refine(units, maps)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * maps.nbytes
+
+
+def test_a_network_decodes_files_together_and_keeps_each_with_its_row(monkeypatch):
+    decode, sizes = png.decode, []
+    monkeypatch.setattr(png, "decode", lambda files: sizes.append(len(files)) or decode(files))
+    files = [encode_png(np.full((2, 3, 1), level)) for level in range(45)]
+    batch, network = pa.record_batch({"level": range(45), "file_bytes": files}), ConvNet(size=8, widths=(2,))
+    calls = list(network.inputs([batch[:3], batch[3:43], batch[43:]]))
+    assert sizes == [40, 5] and [len(rows) for rows, _ in calls] == [8] * 5 + [5]
+    for rows, tensors in calls:
+        expected = (rows["level"].to_numpy()[:, None] / 255 - network.stats.means) / network.stats.stds
+        np.testing.assert_allclose(tensors, np.broadcast_to(expected[:, None, None], tensors.shape), atol=1e-6)
+
+
 def test_a_network_refuses_a_size_that_would_cut_off_pixels():
     with pytest.raises(ValueError, match="shrunk evenly"):
         ConvNet(size=18, widths=(3, 4))
