@@ -1,9 +1,9 @@
 """Running a frozen model over an image table, from file bytes to a vector per image in one pass."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache, partial
-from itertools import batched, chain, islice
+from functools import cached_property, lru_cache
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,13 +143,49 @@ def scores_to_long(scored: DataFrame, *keys: str) -> DataFrame:
 def extract_views(rows: DataFrame, model: FrozenModel, draws: Column) -> DataFrame:
     """Replace each row's picture by `views`: its features under each of a list of augmentation draws.
 
-    A null draw stands for the picture as it is. A file is decoded once, however many epochs it serves.
+    A null draw stands for the picture as it is. A file is decoded once, however many epochs it serves, and the
+    epochs that leave it as it is, or only mirror it, share one pass through the model.
     """
 
     def compute(pictures: Sequence[np.ndarray], draw_lists: Sequence[list]) -> list[tuple]:
-        views = chain.from_iterable(map(partial(pixels.augment, size=IMAGE_SIZE), pictures, draw_lists))
-        features = (row for some in batched(views, _VIEWS_PER_CALL) for row in np.float32(model(some)))
-        return [(list(islice(features, len(draw_list))),) for draw_list in draw_lists]
+        wanted, place_lists = [], []
+        for picture, draw_list in zip(pictures, draw_lists):
+            names = list(map(_view_name, draw_list, range(len(draw_list))))
+            distinct = dict(zip(names, draw_list))
+            places = {name: place for place, name in enumerate(distinct, len(wanted))}
+            wanted.extend((picture, drawn) for drawn in distinct.values())
+            place_lists.append([places[name] for name in names])
+        features = [row for some in batched(wanted, _VIEWS_PER_CALL) for row in np.float32(model(_Views(some)))]
+        return [([features[place] for place in places],) for places in place_lists]
 
     drawn = rows.withColumn("_draws", draws)
     return map_picture_batches(drawn, compute, "views array<array<float>>", using=["_draws"]).drop("_draws")
+
+
+def _view_name(drawn: Mapping | None, view_no: int) -> int | str:
+    if drawn and drawn["augmented"]:
+        return view_no
+    return "mirrored" if drawn and drawn["flipped"] else "plain"
+
+
+@dataclass(frozen=True)
+class _Views(Sequence):
+    """Pictures under their draws, each made when a model gets to it, so that it is still in the processor's cache."""
+
+    wanted: Sequence[tuple[np.ndarray, Mapping | None]]
+
+    def __len__(self) -> int:
+        return len(self.wanted)
+
+    def __getitem__(self, place: int | slice) -> "np.ndarray | _Views":
+        if isinstance(place, slice):
+            return _Views(self.wanted[place])
+        picture, drawn = self.wanted[place]
+        return pixels.Augmenter(picture, IMAGE_SIZE).view(drawn)
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        augmenter = None
+        for picture, drawn in self.wanted:
+            if augmenter is None or augmenter.picture is not picture:
+                augmenter = pixels.Augmenter(picture, IMAGE_SIZE)
+            yield augmenter.view(drawn)

@@ -159,8 +159,7 @@ def random_apply(
     """One epoch's augmentation, with its draws: resize, mirror half, and both jitter and crop another half."""
 
     def augment(picture: np.ndarray, drawn: dict) -> np.ndarray:
-        (view,) = pixels.augment(picture, [drawn], size)
-        return pixels.resize(view, size)
+        return pixels.resize(pixels.Augmenter(picture, size).view(drawn), size)
 
     drawn = path_and_picture(images).withColumn("draws", draws.training_draws(draws.image_key(epoch_no, seed), size))
     return _transform(drawn, augment, output, "draws").select("image_path", "draws.*", *output.names)

@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rayfold.functions import draws
+from rayfold.kernels import pixels
 from rayfold.operators import inference, transforms
 from rayfold.plans.images import extend_feature_table
 from rayfold.queries import images
@@ -19,7 +20,7 @@ from rayfold.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import rgb_pictures
 from tests.datasets import encode_png, moment, write_tables
-from tests.helpers import assert_same_rows, by_path
+from tests.helpers import assert_same_rows, by_path, plan_of
 
 # Levels are rounded once, so a pixel is within half a level of the exact value, plus float32 arithmetic.
 ONE_ROUNDING = 0.51
@@ -167,6 +168,31 @@ def test_draws_are_uniform_and_independent(spark):
     np.testing.assert_allclose((2 * boxes[:, :2] + boxes[:, 2:]).mean(axis=0), 224, atol=0.5)
 
 
+def test_a_path_is_hashed_once_for_all_draws_of_an_epoch(spark):
+    paths = spark.createDataFrame([("a.png",)], "image_path string")
+    drawn = F.transform(F.lit([0, 1]), lambda epoch_no: draws.training_draws(draws.image_key(epoch_no, 918273645)))
+    assert plan_of(paths.select(drawn.alias("draws"))).count("xxhash64(918273645") == 1
+
+
+def test_epochs_that_show_the_same_picture_share_a_pass_through_the_model(spark):
+    rgb = np.random.default_rng(0).integers(0, 256, (5, 6, 3), np.uint8)
+    files = spark.createDataFrame([(f"{no}.png", encode_png(rgb)) for no in range(30)], ["image_path", "file_bytes"])
+    drawn = F.transform(F.lit(list(range(10))), lambda epoch_no: draws.training_draws(draws.image_key(epoch_no)))
+    n_seen = spark.sparkContext.accumulator(0)
+
+    def corners(pictures):
+        n_seen.add(len(pictures))
+        found = np.array([picture[:, 0, 0] for picture in pictures])
+        np.testing.assert_array_equal(pictures[-1:][0][:, 0, 0], found[-1])
+        return found
+
+    rows = by_path(inference.extract_views(files.coalesce(1).withColumn("draws", drawn), corners, F.col("draws")))
+    for row in rows.values():
+        views = (pixels.Augmenter(rgb.transpose(2, 0, 1), 224).view(epoch) for epoch in row["draws"])
+        assert row["views"] == [view[:, 0, 0].tolist() for view in views]
+    assert n_seen.value == sum(len(set(map(repr, row["draws"]))) for row in rows.values()) < 300
+
+
 def test_extract_features(spark, data_dir):
     for row, rgb in _with_sources(images.extract_features(spark, data_dir), data_dir):
         np.testing.assert_allclose(row["features"], brute_force.network_features(data_dir, rgb), atol=1e-4)
