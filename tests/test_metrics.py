@@ -146,6 +146,32 @@ def test_the_paired_interval_of_a_known_case(spark):
     assert empty[2:] == (0, 0, *[None] * 5)
 
 
+@pytest.mark.parametrize("block_cells", [3, 1000])
+def test_the_paired_interval_with_ties_copies_and_null_groups(spark, monkeypatch, block_cells):
+    monkeypatch.setattr(significance, "MAX_BLOCK_CELLS", block_cells)
+    generator = np.random.default_rng(0)
+    levels = [-0.0, 0.0, 1e-300, 0.25, 0.5, 0.5, 0.5, 0.501, 0.502, 1.0]
+    cells = np.column_stack([generator.integers(2, size=60), generator.choice(levels, (60, 2))])
+    cells = np.vstack([cells, [[1, 0.7, 0.1], [0, 0.701, 0.1]], *[cells[:1]] * 20])
+    rows = [(no, [target] * 14, [new] * 14, [old] * 14) for target, old, new in cells.tolist() for no in (1, None)]
+    pairs = small_frame(spark, rows, f"{VECTORS}, baseline_scores array<double>")
+    figures = significance.paired_auc_difference(pairs, small_frame(spark, [(1,), (1,), (None,)], "group_no int"))
+    unnamed, one = figures.where("finding = 'edema'").orderBy("group_no").collect()
+
+    positives, negatives = (cells[cells[:, 0] == target, 1:] for target in (1, 0))
+    wins = (np.sign(positives[:, None] - negatives) + 1) / 2
+    gains = wins[..., 1] - wins[..., 0]
+    error = np.sqrt(gains.mean(1).var(ddof=1) / len(positives) + gains.mean(0).var(ddof=1) / len(negatives))
+    assert_close(one[2:7], (len(positives), len(negatives), *wins.mean((0, 1)), error))
+    assert unnamed[2:] == (0, 0, *[None] * 5)
+
+
+def test_policy_significance_with_crowded_blocks_matches_sql(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(significance, "MAX_BLOCK_CELLS", 3)
+    expected = run_sql(metrics_sql.POLICY_SIGNIFICANCE, awkward_dir)
+    assert_same_rows(metrics.policy_significance(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize(
     ("aucs", "expected"),
     [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rayfold import runtime
-from rayfold.operators import batching, joins, sampling, splits, statistics, tallies
+from rayfold.operators import batching, joins, sampling, significance, splits, statistics, tallies
 from rayfold.operators.images import attach_files, in_folder, not_yet_done, pending_parts
 from rayfold.operators.ordered import running_sums
 from rayfold.queries import images, manifests, metrics, models
@@ -57,6 +57,33 @@ def test_the_running_sum_of_a_single_group_is_taken_by_many_tasks(spark):
     assert largest_share(summed.where("total >= 0")) < BALANCED
 
 
+def _tied_in_the_run(spark):
+    """20,000 pairs with one labelled finding, all of which the run gives the same score."""
+    return spark.range(20_000).selectExpr(
+        "id DIV 20000 AS group_no",
+        "array(double(id % 2)) AS targets",
+        "array(id / 20000) AS baseline_scores",
+        "array(0.3D) AS scores",
+    )
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_paired_cells_are_ranked_in_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    monkeypatch.setattr(significance, "CELLS_PER_TASK", 10_000)
+    pairs = _tied_in_the_run(spark)
+    plan = plan_of(significance.paired_auc_difference(pairs, pairs.select("group_no").distinct()))
+    of_cells = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange\n.*target#", step)]
+    assert len(of_cells) == 2 and all(", 28), REPARTITION_BY_NUM" in step for step in of_cells)
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_score_that_all_paired_cells_share_is_ranked_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(significance, "MAX_BLOCK_CELLS", 50)
+    ranked = significance._rank_in_both(_tied_in_the_run(spark), ["group_no"], 8, may_crowd=True)
+    assert ranked.where("outranked = 5000").count() == 20_000
+    assert largest_share(ranked.where("outranked > 0")) < BALANCED
+
+
 @pytest.mark.usefixtures("cluster_like")
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_wanted_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, join):
