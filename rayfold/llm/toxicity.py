@@ -7,6 +7,7 @@ long document around it. In clean text of n tokens, segments that exceed the lea
 significance, and the passages together give the document's probability of being toxic.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -15,14 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rayfold.llm.documents import document_key, whole_text
 from rayfold.llm.frames import attach, most_frequent, stored
 from rayfold.llm.listed import join_listed
 from rayfold.llm.segments import high_segments
-from rayfold.llm.text_arrays import from_bytes, offsets_of, portions, to_bytes
+from rayfold.llm.text_arrays import groups_of, portions, to_bytes
+from rayfold.llm.words import SEPARATOR, Alphabet, Tokens
 from rayfold.operators.joins import keep_probably_wanted
-from rayfold.runtime import ship_package
+from rayfold.runtime import map_in_arrow, ship_package
 
 # Calibration sees each training document only through the log-odds of the other folds.
 N_FOLDS = 4
@@ -67,6 +70,7 @@ class Lexicon:
     terms: pa.Array
     log_odds: np.ndarray
     scoring: Scoring
+    alphabet: Alphabet
 
     def including(self, entries: pa.StructArray) -> "Lexicon":
         """This lexicon with more entries of `term` and `log_odds`, which may repeat."""
@@ -77,13 +81,10 @@ class Lexicon:
         return replace(self, terms=terms, log_odds=np.vstack([self.log_odds, log_odds]))
 
     def scan(self, texts: pa.Array, folds: np.ndarray) -> pa.StructArray:
-        """The number of tokens and the high segments of each folded text, with offsets in code points."""
+        """The number of tokens and the high segments of each lowered text, with offsets in code points."""
         data, offsets = to_bytes(texts)
-        edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2]
-        tokens_before = np.searchsorted(starts, offsets)
+        starts, ends, tokens_before, tokens = self.alphabet.split(texts)
         n_tokens = np.diff(tokens_before)
-        tokens = from_bytes(data[data != ord(" ")], offsets_of(ends - starts))
         scores = self._token_scores(tokens, np.repeat(folds, n_tokens))
 
         segments = [[] for _ in texts]
@@ -99,13 +100,12 @@ class Lexicon:
         return pa.StructArray.from_arrays([n_tokens, pa.array(segments, kind)], ["n_tokens", "segments"])
 
     def _token_scores(self, tokens: pa.Array, folds: np.ndarray) -> np.ndarray:
-        encoded = tokens.dictionary_encode()
-        words = encoded.dictionary.cast(pa.string())
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LENGTH), "", "-")
+        known_stems = pc.if_else(pc.ends_with(self.terms, "-"), pc.utf8_rtrim(self.terms, "-"), None)
+        places = pc.index_in(tokens, self.terms), pc.index_in(_stems(tokens), known_stems)
         with_unknown = np.vstack([self.log_odds, np.zeros(N_FOLDS + 1)])
         units = np.rint((with_unknown - self.scoring.token_cost) * UNITS_PER_NAT).astype(np.int32)
-        by_word, by_stem = (units[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()] for terms in (words, stems))
-        return np.maximum(by_word, by_stem)[encoded.indices.to_numpy(), folds]
+        by_word, by_stem = (units.take(place.fill_null(-1).to_numpy() * (N_FOLDS + 1) + folds) for place in places)
+        return np.maximum(by_word, by_stem)
 
 
 @dataclass(frozen=True)
@@ -186,30 +186,49 @@ def list_passages(scores: DataFrame) -> DataFrame:
     return spans.selectExpr("* EXCEPT (text)", "substring(text, start + 1, end - start) AS passage")
 
 
-def _folded_text() -> Column:
-    """Lower case, with spaces for all but letters and digits and one at the end. Each code point keeps its place."""
+def _lowered_text() -> Column:
+    """Lower case, with a space at the end. Each code point keeps its place."""
     # The dotted capital I is the one letter whose lower case is longer.
-    lower = F.lower(F.replace(whole_text(), F.lit("\u0130"), F.lit("I")))
-    return F.concat(F.regexp_replace(lower, r"[^ \p{L}\p{M}\p{N}]", " "), F.lit(" "))
+    return F.concat(F.lower(F.replace(whole_text(), F.lit("\u0130"), F.lit("I"))), F.lit(" "))
+
+
+def _folded_text() -> Column:
+    """The lowered text with spaces for all but letters and digits."""
+    return F.regexp_replace(_lowered_text(), SEPARATOR, " ")
 
 
 def _words() -> Column:
     return F.array_remove(F.split(_folded_text(), " "), "")
 
 
+def _shingle_count() -> Column:
+    return F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1))
+
+
 def _shingles() -> Column:
     """The hash of each shingle of `words`. Two texts share the least with the chance of their Jaccard similarity."""
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    firsts = F.sequence(F.lit(1), _shingle_count())
     return F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, _SHINGLE_WORDS)))
 
 
+def _least_shingles(texts: DataFrame, *keys: str) -> DataFrame:
+    """For the texts that agree in `keys`, their `count` and the least of their `_shingles` as `shingle`.
+
+    Spark interprets a lambda over an array, but generates code for this aggregate. Only its result is shuffled.
+    """
+    shifted = (F.slice("words", first + 1, _shingle_count()) for first in range(_SHINGLE_WORDS))
+    shingles = texts.select(*keys, F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "shingle"))
+    return shingles.groupBy(*keys).agg(
+        F.expr("min(xxhash64(shingle)) AS shingle"), F.expr("count_if(nvl(place, 0) = 0) AS count")
+    )
+
+
 def _without_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
     """The labelled texts that count, each once, with `toxic` and a `fold` that similar texts tend to share."""
     key = document_key()
     labelled = join_listed(texts, F.col("doc_id"), known).select(key.alias("key"), "toxic", _words().alias("words"))
-    digest = F.unhex(F.sha2(F.array_join("words", " "), 256)).alias("digest")
-    marks = labelled.select("key", "toxic", digest, F.array_min(_shingles()).alias("shingle"))
-    marks = stored(marks, "labelled").groupBy("key", "toxic", "digest", "shingle").count()
+    digest = F.unhex(F.sha2(F.array_join("words", " "), 256))
+    marks = _least_shingles(labelled.withColumn("digest", digest), "key", "toxic", "digest")
     firsts = marks.groupBy("toxic", "digest", "shingle").agg(F.min(F.struct("key", "count")).alias("first"))
     firsts = stored(firsts.selectExpr("first.*", "toxic", "shingle", "xxhash64(shingle, toxic) AS bucket"), "distinct")
 
@@ -248,22 +267,50 @@ def _near_copies(suspects: DataFrame) -> DataFrame:
         suspects = judged.where("shingles IS NOT NULL").withColumn("bucket", finer)
 
 
-def _terms_of(texts: DataFrame, *carried: str) -> DataFrame:
-    """The `carried` columns with each different word and stem (`term`) of each text."""
-    distinct = texts.select(*carried, F.array_distinct(_words()).alias("words"))
-    stems = F.transform("words", lambda word: F.concat(F.left(word, F.lit(STEM_LENGTH)), F.lit("-")))
-    return distinct.select(*carried, F.explode_outer(F.concat("words", F.array_distinct(stems))).alias("term"))
+def _stems(words: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, STEM_LENGTH)
+
+
+def _count_terms(tokens: Tokens) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The different words of a batch with the number of texts that hold each, and then the same for their stems."""
+    n_texts = len(tokens.before_text) - 1
+    text_nos = np.repeat(np.arange(n_texts), np.diff(tokens.before_text))
+    words = tokens.words.dictionary_encode()
+    stems = pc.binary_join_element_wise(_stems(words.dictionary), "", "-").dictionary_encode()
+    word_nos = words.indices.to_numpy()
+    for terms, term_nos in ((words.dictionary, word_nos), (stems.dictionary, stems.indices.to_numpy()[word_nos])):
+        pairs = np.sort(text_nos * len(terms) + term_nos)
+        distinct_pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        yield terms, np.bincount(distinct_pairs % len(terms))
+
+
+def _terms_of(texts: DataFrame, alphabet: Alphabet, *carried: str) -> DataFrame:
+    """The `carried` columns with each word and stem (`term`) of their texts, and the `n_texts` that hold it.
+
+    Texts are counted batch by batch, so a term has a row for each batch that it is in.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+    schema = StructType([*texts.select(*carried).schema, *StructType.fromDDL("term string, n_texts bigint")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values, group in groups_of(portions(batches, PORTION_BYTES), carried):
+            for terms, n_texts in _count_terms(shared.value.split(group["text"])):
+                repeated = (pa.repeat(value, len(terms)) for value in values)
+                yield pa.record_batch([*repeated, terms, n_texts], names=schema.names)
+
+    return map_in_arrow(texts.select(*carried, _lowered_text().alias("text")), run, schema)
 
 
 def _learn_terms(examples: DataFrame, scoring: Scoring) -> tuple[Lexicon, DataFrame]:
-    terms = _terms_of(examples, "toxic", "fold")
+    alphabet = Alphabet.of(examples.sparkSession)
+    terms = _terms_of(examples, alphabet, "toxic", "fold")
     tallies = {
-        f"{name}_{left_out}": F.count_if(is_member & (F.col("fold") != left_out))
+        f"{name}_{left_out}": F.sum(F.when(is_member & (F.col("fold") != left_out), F.col("n_texts")).otherwise(0))
         for left_out in range(N_FOLDS + 1)
         for name, is_member in (("toxic", F.col("toxic")), ("clean", ~F.col("toxic")))
     }
     counts = terms.groupBy("term").agg(*(tally.alias(name) for name, tally in tallies.items()))
-    counts = stored(counts, "term-counts").where("term IS NOT NULL")
+    counts = stored(counts, "term-counts")
     totals = counts.agg(*(F.nvl(F.sum(name), F.lit(0)).alias(name) for name in tallies)).first()
 
     def log_odds(left_out: int) -> Column:
@@ -280,16 +327,17 @@ def _learn_terms(examples: DataFrame, scoring: Scoring) -> tuple[Lexicon, DataFr
     scored = stored(scored.select("term", "log_odds", F.col(f"toxic_{N_FOLDS}").alias("count")), "term-scores")
     frequent = most_frequent(scored, F.col("count"), scoring.max_terms)
     entries = frequent.select(F.struct("term", "log_odds")).toArrow().column(0).combine_chunks()
-    lexicon = Lexicon(pa.array([], pa.string()), np.zeros((0, N_FOLDS + 1)), scoring).including(entries)
+    lexicon = Lexicon(pa.array([], pa.string()), np.zeros((0, N_FOLDS + 1)), scoring, alphabet).including(entries)
     return lexicon, stored(scored.join(frequent, "term", "left_anti").drop("count"), "rare-terms")
 
 
-def _with_rare_terms(docs: DataFrame, rare_terms: DataFrame) -> DataFrame:
+def _with_rare_terms(docs: DataFrame, rare_terms: DataFrame, alphabet: Alphabet) -> DataFrame:
     """Add to each row the `rare` entries that its own text holds, or null. Copies of a text share one list."""
     if rare_terms.isEmpty():
         return docs.withColumn("rare", F.lit(None).cast(f"array<{rare_terms.schema.simpleString()}>"))
     digest = F.unhex(F.sha2(whole_text(), 256))
-    candidates = keep_probably_wanted(_terms_of(docs.withColumn("digest", digest), "digest"), rare_terms, "term")
+    terms = _terms_of(docs.withColumn("digest", digest), alphabet, "digest").drop("n_texts")
+    candidates = keep_probably_wanted(terms, rare_terms, "term")
     held = attach(stored(candidates.distinct(), "held-terms"), rare_terms, "term")
     lists = stored(held.groupBy("digest").agg(F.collect_list(F.struct("term", "log_odds")).alias("rare")), "term-lists")
     return join_listed(docs, digest, lists, "left")
@@ -308,7 +356,8 @@ def _scan(docs: DataFrame, lexicon: Lexicon, rare_terms: DataFrame) -> DataFrame
         ]
         return pa.concat_arrays(scans)
 
-    return _with_rare_terms(docs, rare_terms).withColumn("scan", scan(_folded_text(), "fold", "rare"))
+    with_rare = _with_rare_terms(docs, rare_terms, lexicon.alphabet)
+    return with_rare.withColumn("scan", scan(_lowered_text(), "fold", "rare"))
 
 
 def _code_points(utf8: np.ndarray) -> int:

@@ -1,13 +1,19 @@
 import random
+import sys
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rayfold.llm import queries, toxicity
 from rayfold.llm.segments import high_segments, maximal_segments
 from rayfold.llm.tables import read_table
+from rayfold.llm.words import Alphabet
+from tests.helpers import plan_of
 from tests.llm.corpora import odd_documents, prose, records, table, with_clashing_columns
 
 # Made-up words that stand in for insults.
@@ -62,6 +68,46 @@ def test_scan_stays_linear_on_a_falling_staircase():
     assert len(maximal_segments(np.tile([1, -2], 100_000))) == 100_000
 
 
+def test_every_code_point_is_cut_as_spark_cuts_it(spark):
+    characters = [chr(no) for no in range(sys.maxunicode + 1) if not 0xD800 <= no < 0xE000]
+    rows = [(first, "a".join(characters[first : first + 5000])) for first in range(0, len(characters), 5000)]
+    cut = table(spark, "documents", rows).select(toxicity._lowered_text(), toxicity._words()).toArrow()
+    lowered, words = (column.combine_chunks() for column in cut.columns)
+    tokens = Alphabet.of(spark).split(lowered)
+    assert tokens.words == words.flatten() and pa.array(tokens.before_text, pa.int32()) == words.offsets
+
+
+@pytest.fixture
+def odd_texts(spark):
+    # Made up for the test: texts around the length of a shingle, Greek final sigmas, and bytes that are not UTF-8.
+    rows = [(length, prose(length, length)) for length in range(8)] + [(8, "ΟΔΟΣ ΟΔΟΣ.Σ οδοσήμανση a-b a_b"), (0, "")]
+    broken = spark.sql("SELECT 9L AS doc_id, string(X'6162FF63EDA08064C3') AS text")
+    return table(spark, "documents", rows + odd_documents()).select("doc_id", "text").union(broken)
+
+
+@pytest.mark.parametrize("n_groups", [2, 1000])
+def test_a_term_counts_once_for_each_text_that_holds_it(spark, odd_texts, n_groups):
+    texts = odd_texts.withColumn("group_no", F.col("doc_id") % n_groups)
+    expected = Counter(
+        (group_no, term)
+        for group_no, words in texts.select("group_no", toxicity._words()).collect()
+        for term in {*words, *(f"{word[: toxicity.STEM_LENGTH]}-" for word in words)}
+    )
+    counts = toxicity._terms_of(texts, Alphabet.of(spark), "group_no").groupBy("group_no", "term").sum("n_texts")
+    assert {(group_no, term): n_texts for group_no, term, n_texts in counts.collect()} == expected
+
+
+def test_the_least_shingle_is_found_without_a_lambda(odd_texts):
+    texts = odd_texts.withColumn("words", toxicity._words())
+    least = toxicity._least_shingles(texts, "doc_id", "text")
+    assert "lambdafunction" not in plan_of(least)
+    assert records(least) == records(texts.groupBy("doc_id", "text", F.array_min(toxicity._shingles())).count())
+
+
+def test_scoring_runs_no_pattern_over_the_texts(spark, tiny_dir, model):
+    assert "regexp_replace" not in plan_of(toxicity.score_toxicity(read_table(spark, tiny_dir, "documents"), model))
+
+
 def test_copies_do_not_taint_their_other_words(model):
     assert {term for term in model.lexicon.terms.to_pylist() if not term.endswith("-")} == set(INSULTS)
 
