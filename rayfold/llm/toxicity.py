document_toxicity: mark copies with less work per word

Symptom: Training the toxicity model used far more CPU than reading its texts needs.
Evidence: The stage that marks copies ran a pattern over every labelled text and made five shifted copies of its words. On 0.1 GB it took 22 and 25 task seconds in two runs, 16 and 19 of them JVM CPU.
Fix: Cut the words with the batch splitter that scoring already uses, and hash each shingle where its words stand.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 557 -> 426 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.30 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2768 -> 1670 s, shuffle 2.21 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 32.93 -> 32.82 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 280 -> 280 MB; with hot keys, at 0.6 GB of input CPU 409 -> 381 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.01 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -153,9 +153,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, scoring: Scoring =
     """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     known = labels.where("toxic IN (0, 1)").groupBy(doc_id).agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    examples = _without_copies(docs.select(doc_id, "text"), known)
+    alphabet = Alphabet.of(docs.sparkSession)
+    examples = _without_copies(docs.select(doc_id, "text"), known, alphabet)
 
-    lexicon, rare_terms = _learn_terms(examples, scoring)
+    lexicon, rare_terms = _learn_terms(examples, scoring, alphabet)
     scans = _scan(examples, lexicon, rare_terms).select("toxic", "scan.*")
     scans = stored(scans, "example-segments")
     tail = _fit_tail(scans.where("NOT toxic"), scoring.min_segment)
@@ -201,6 +202,20 @@ def _words() -> Column:
     return F.array_remove(F.split(_folded_text(), " "), "")
 
 
+def _words_of(texts: DataFrame, alphabet: Alphabet, *carried: str) -> DataFrame:
+    """The `carried` columns with the same `words` as `_words` gives, cut batch by batch and without a pattern."""
+    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+    schema = StructType([*texts.select(*carried).schema, *StructType.fromDDL("words array<string>")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, PORTION_BYTES):
+            tokens = shared.value.split(part["text"])
+            words = pa.ListArray.from_arrays(tokens.before_text.astype(np.int32), tokens.words)
+            yield part.select(carried).append_column("words", words)
+
+    return map_in_arrow(texts.select(*carried, _lowered_text().alias("text")), run, schema)
+
+
 def _shingle_count() -> Column:
     return F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1))
 
@@ -216,17 +231,16 @@ def _least_shingles(texts: DataFrame, *keys: str) -> DataFrame:
 
     Spark interprets a lambda over an array, but generates code for this aggregate. Only its result is shuffled.
     """
-    shifted = (F.slice("words", first + 1, _shingle_count()) for first in range(_SHINGLE_WORDS))
-    shingles = texts.select(*keys, F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "shingle"))
-    return shingles.groupBy(*keys).agg(
-        F.expr("min(xxhash64(shingle)) AS shingle"), F.expr("count_if(nvl(place, 0) = 0) AS count")
-    )
+    places = texts.select(*keys, "words", F.explode_outer(F.sequence(F.lit(0), _shingle_count() - 1)).alias("place"))
+    shingle = F.xxhash64(*(F.get("words", F.col("place") + step) for step in range(_SHINGLE_WORDS)))
+    return places.groupBy(*keys).agg(F.min(shingle).alias("shingle"), F.expr("count_if(place = 0) AS count"))
 
 
-def _without_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
+def _without_copies(texts: DataFrame, known: DataFrame, alphabet: Alphabet | None = None) -> DataFrame:
     """The labelled texts that count, each once, with `toxic` and a `fold` that similar texts tend to share."""
     key = document_key()
-    labelled = join_listed(texts, F.col("doc_id"), known).select(key.alias("key"), "toxic", _words().alias("words"))
+    labelled = join_listed(texts, F.col("doc_id"), known).withColumn("key", key)
+    labelled = _words_of(labelled, alphabet or Alphabet.of(texts.sparkSession), "key", "toxic")
     digest = F.unhex(F.sha2(F.array_join("words", " "), 256))
     marks = _least_shingles(labelled.withColumn("digest", digest), "key", "toxic", "digest")
     firsts = marks.groupBy("toxic", "digest", "shingle").agg(F.min(F.struct("key", "count")).alias("first"))
@@ -301,8 +315,7 @@ def _terms_of(texts: DataFrame, alphabet: Alphabet, *carried: str) -> DataFrame:
     return map_in_arrow(texts.select(*carried, _lowered_text().alias("text")), run, schema)
 
 
-def _learn_terms(examples: DataFrame, scoring: Scoring) -> tuple[Lexicon, DataFrame]:
-    alphabet = Alphabet.of(examples.sparkSession)
+def _learn_terms(examples: DataFrame, scoring: Scoring, alphabet: Alphabet) -> tuple[Lexicon, DataFrame]:
     terms = _terms_of(examples, alphabet, "toxic", "fold")
     tallies = {
         f"{name}_{left_out}": F.sum(F.when(is_member & (F.col("fold") != left_out), F.col("n_texts")).otherwise(0))

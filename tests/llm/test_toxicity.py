@@ -104,6 +104,16 @@ def test_the_least_shingle_is_found_without_a_lambda(odd_texts):
     assert records(least) == records(texts.groupBy("doc_id", "text", F.array_min(toxicity._shingles())).count())
 
 
+def test_copies_are_marked_without_a_pattern_or_shifted_word_lists(spark, odd_texts):
+    texts = odd_texts.union(odd_texts).withColumn("key", toxicity.document_key())
+    words, by_pattern = toxicity._words_of(texts, Alphabet.of(spark), "key"), toxicity._words().alias("words")
+    assert records(words) == records(texts.select("key", by_pattern))
+    least = toxicity._least_shingles(words, "key")
+    assert "regexp_replace" not in plan_of(least) and "arrays_zip" not in plan_of(least)
+    expected = texts.select("key", by_pattern).groupBy("key", F.array_min(toxicity._shingles())).count()
+    assert records(least) == records(expected)
+
+
 def test_scoring_runs_no_pattern_over_the_texts(spark, tiny_dir, model):
     assert "regexp_replace" not in plan_of(toxicity.score_toxicity(read_table(spark, tiny_dir, "documents"), model))
 
